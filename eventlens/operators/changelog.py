@@ -19,6 +19,9 @@ from eventlens.streaming.state import WHOLE_INPUT, State
 
 IS_ADD = "is_add"
 
+# A result field of this name tells results apart, but does not appear in the changelog.
+VERSION = "_version"
+
 
 @dataclass(frozen=True)
 class TableAggregate:
@@ -38,11 +41,21 @@ def count_of(value: ColumnOrName, name: str) -> TableAggregate:
 
 
 def sum_of(value: ColumnOrName, name: str) -> TableAggregate:
-    """The sum of finite doubles, kept as a decimal so that a retraction equals the add it undoes."""
-    return TableAggregate(
-        {"_exact": Total(exact_part(value)), "_inexact": Total(inexact_part(value))},
-        lambda m: _one_row(name, m["_exact"] + m["_inexact"]),
-    )
+    """The sum of finite doubles, kept as a decimal so that a retraction equals the add it undoes.
+
+    Every value but zero counts as a change, even one too small to show in the sum.
+    """
+    measures = {
+        "_exact": Total(exact_part(value)),
+        "_inexact": Total(inexact_part(value)),
+        VERSION: Count(F.nullifzero(value)),
+    }
+
+    def emit(sums: Mapping[str, Column]) -> Column:
+        total = sums["_exact"] + sums["_inexact"]
+        return F.array(F.struct(total.alias(name), sums[VERSION].alias(VERSION)))
+
+    return TableAggregate(measures, emit)
 
 
 def weighted_average_of(value: ColumnOrName, weight: ColumnOrName, name: str) -> TableAggregate:
@@ -90,8 +103,10 @@ def changelog(
         return F.struct(F.lit(is_add).alias(IS_ADD), changed.alias("_changed"))
 
     changes = F.array(change(False, "_old", "_new"), change(True, "_new", "_old"))
-    return results.select(*order, *keys, F.inline(changes)).select(
-        *order, IS_ADD, *keys, F.inline("_changed")
+    return (
+        results.select(*order, *keys, F.inline(changes))
+        .select(*order, IS_ADD, *keys, F.inline("_changed"))
+        .drop(VERSION)
     )
 
 

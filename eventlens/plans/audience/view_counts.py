@@ -14,7 +14,7 @@ from eventlens.operators.running import totals
 from eventlens.operators.windows import WINDOW_START, assign_windows
 from eventlens.sinks.batch_log import BatchLog
 from eventlens.sinks.keyed_table import KeyedTable
-from eventlens.sources.catalog import register_view
+from eventlens.sources.catalog import query_as_view
 from eventlens.streaming.job import Job, append_job, custom_job, stateful_job, upsert_job
 from eventlens.streaming.run import OUTPUT, Run
 from eventlens.streaming.state import State
@@ -36,8 +36,7 @@ def count_hourly_views(
 ) -> Job:
     """Count each user's urls per hour with a continuous SQL query, emitting each hour once."""
     hourly = assign_windows(page_views, "view_time", "1 hour", watermark=run.watermark(max_delay))
-    register_view(hourly, view, event_time="view_time")
-    return append_job(run.spark.sql(HOURLY_VIEWS_SQL, {"view": view}), run)
+    return append_job(query_as_view(hourly, view, HOURLY_VIEWS_SQL, event_time="view_time"), run)
 
 
 def maintain_view_counts(page_views: DataFrame, run: Run) -> Job:

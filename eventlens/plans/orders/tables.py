@@ -9,7 +9,7 @@ from eventlens.folders import Folder, materialize
 from eventlens.functions.registry import SPLIT_WORDS, SUBSTRING_BETWEEN
 from eventlens.operators.rows import name_fields
 from eventlens.sinks.csv_table import CsvTable
-from eventlens.sources.catalog import describe, register_view, scratch_table, temporary_view
+from eventlens.sources.catalog import describe, query_as_view, scratch_table, temporary_view
 from eventlens.streaming.job import Job, append_job
 from eventlens.streaming.run import Run
 
@@ -62,8 +62,8 @@ def list_buyers(shop_orders: DataFrame) -> DataFrame:
 def publish_order_view(shop_orders: DataFrame, run: Run, *, view: str = "order_stream") -> Job:
     """Expose orders as a view with business names, and append what a query of it returns."""
     records = shop_orders.select(*ORDER_FIELDS)
-    register_view(name_fields(records, "country", "customer_id", "customer_name", "revenue"), view)
-    return append_job(run.spark.sql("SELECT * FROM IDENTIFIER(:view)", {"view": view}), run)
+    named = name_fields(records, "country", "customer_id", "customer_name", "revenue")
+    return append_job(query_as_view(named, view, "SELECT * FROM IDENTIFIER(:view)"), run)
 
 
 def abbreviate_regions(shop_orders: DataFrame, run: Run, *, begin: int = 0, end: int = 2) -> Job:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ log = logging.getLogger(__name__)
 LONGITUDE_SCALE = 0.757
 MAX_SECONDS = 7200
 HOLD_OUT_ONE_IN = 5
-MIN_RIDES_PER_FEATURE = 50
+FOLDS = 10
 SAVED_MODEL = "weights map<string, double>, held_out_rmse double"
 
 # The models to choose from, each extending the one before: distance, street layout, time of day.
@@ -91,29 +92,47 @@ def completed_rides(taxi_rides: DataFrame) -> DataFrame:
 def fit_weights(rides: DataFrame) -> dict[str, float]:
     """Least-squares weights by feature name; empty if there are no rides.
 
-    One Spark aggregation sums the products of all pairs of features. Every candidate model is solved
-    from those few numbers, and the Bayesian information criterion picks among them, so features
-    that explain nothing are left out.
+    One Spark aggregation sums the products of all pairs of features, per fold of the rides. All
+    candidate models are fitted and cross-validated from those few numbers. Durations have heavy
+    tails, so a larger model is only chosen if it predicts better in every single fold.
     """
     names = [name for group in FEATURE_GROUPS for name in group]
-    columns = [*names, "actual_seconds"]
+    folds = _product_sums(rides.withColumns(_features()), [*names, "actual_seconds"])
+    if not folds:
+        return {}
+    whole = sum(folds)
+
+    def validation_errors(size: int) -> np.ndarray:
+        return np.array([_squared_error(fold, _solve(whole - fold, size)) for fold in folds])
+
+    best, *larger = accumulate(map(len, FEATURE_GROUPS))
+    for size in larger:
+        if len(folds) == FOLDS and (validation_errors(size) < validation_errors(best)).all():
+            best = size
+    return dict(zip(names, _solve(whole, best).tolist(), strict=False))
+
+
+def _product_sums(rides: DataFrame, columns: list[str]) -> list[np.ndarray]:
+    """For each fold that has rides, the symmetric matrix of the summed products of ``columns``."""
     upper = np.triu_indices(len(columns))
     sums = (F.sum(F.col(columns[i]) * F.col(columns[j])) for i, j in zip(*upper, strict=True))
-    summed = rides.withColumns(_features()).agg(*sums).first()
-    count = summed[0]
-    if not count:
-        return {}
-    products = np.zeros((len(columns), len(columns)))
-    products[upper] = products[upper[::-1]] = list(summed)
+    matrices = []
+    for _, *summed in rides.groupBy(F.pmod(F.xxhash64("ride_id"), F.lit(FOLDS))).agg(*sums).collect():
+        matrix = np.zeros((len(columns), len(columns)))
+        matrix[upper] = matrix[upper[::-1]] = summed
+        matrices.append(matrix)
+    return matrices
+
+
+def _solve(products: np.ndarray, size: int) -> np.ndarray:
+    """The weights of the first ``size`` columns that best predict the last one."""
+    return np.linalg.lstsq(products[:size, :size], products[:size, -1])[0]
 
-    def fit(size: int) -> tuple[float, list[float]]:
-        weights = np.linalg.lstsq(products[:size, :size], products[:size, -1])[0]
-        residual = max(products[-1, -1] - weights @ products[:size, -1], 1e-9 * products[-1, -1])
-        return count * math.log(residual / count) + size * math.log(count), weights.tolist()
 
-    smallest, *larger = np.cumsum([len(group) for group in FEATURE_GROUPS])
-    sizes = [smallest, *(size for size in larger if count >= size * MIN_RIDES_PER_FEATURE)]
-    return dict(zip(names, min(map(fit, sizes))[1], strict=False))
+def _squared_error(products: np.ndarray, weights: np.ndarray) -> float:
+    residual = np.zeros(len(products))
+    residual[: len(weights)], residual[-1] = weights, -1
+    return residual @ products @ residual
 
 
 def _features() -> dict[str, Column]:

@@ -13,7 +13,7 @@ from eventlens.sinks.buckets import Layout, split_job
 from eventlens.sinks.console import Console, PrintTable
 from eventlens.sinks.csv_table import CsvTable
 from eventlens.sinks.rolling import Rolling
-from eventlens.sources.catalog import register_view
+from eventlens.sources.catalog import query_as_view
 from eventlens.streaming.job import Job, append_job
 from eventlens.streaming.run import Run
 
@@ -65,9 +65,9 @@ def insert_into_csv_table(
     rate_events: DataFrame, run: Run, *, view: str = "tick_stream", rolling: Rolling = Rolling()
 ) -> Job:
     """Insert ticks, from a named view of their stream, into a CSV table of event and ts_ms."""
-    register_view(rate_events, view)
+    records = query_as_view(rate_events, view, "SELECT id, ts_ms FROM IDENTIFIER(:view)")
     table = CsvTable(run.output(), "event bigint, ts_ms bigint", rolling=rolling)
-    return table.insert_stream(run.spark.table(view).select(*RECORD), run)
+    return table.insert_stream(records, run)
 
 
 def log_ticks(

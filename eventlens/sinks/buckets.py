@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from eventlens.functions import ColumnOrName
 from eventlens.sinks.rolling import Rolling
+from eventlens.sources.generated import literal_rows
 from eventlens.streaming.job import Job
 from eventlens.streaming.run import OUTPUT, Run
 
@@ -75,8 +76,10 @@ def write_buckets(
 
 def read_buckets(run: Run, schema: str, file_format: str = "parquet") -> DataFrame:
     """All buckets of a run. A field is null in the buckets whose files lack it."""
+    if not any("=" in name for name in run.output().names()):
+        return literal_rows(run.spark, [], schema)
     reader = run.spark.read.format(file_format).schema(schema)
-    return reader.load(run.output().create().path).select(*StructType.fromDDL(schema).names)
+    return reader.load(run.output().path).select(*StructType.fromDDL(schema).names)
 
 
 def _laid_out(rows: DataFrame, bucket: str, layouts: Sequence[Layout]) -> list[DataFrame]:

@@ -1,5 +1,6 @@
 """Catalog tables, and views that mark a column as their event time."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,6 +12,8 @@ from eventlens.sources.generated import literal_rows
 
 EVENT_TIME_FLAG = "is_event_time"
 
+_naming = threading.Lock()
+
 
 @contextmanager
 def scratch_table(spark: SparkSession, name: str, schema: str) -> Iterator[str]:
@@ -41,6 +44,16 @@ def register_view(rows: DataFrame, name: str, event_time: str | None = None) ->
     rows.createOrReplaceTempView(name)
 
 
+def query_as_view(rows: DataFrame, name: str, sql: str, event_time: str | None = None) -> DataFrame:
+    """Register a view and run ``sql``, which calls it ``IDENTIFIER(:view)``.
+
+    The query is bound to these rows even if another thread registers the same name.
+    """
+    with _naming:
+        register_view(rows, name, event_time)
+        return rows.sparkSession.sql(sql, {"view": name})
+
+
 def describe(spark: SparkSession, name: str) -> DataFrame:
     """One row per column of a table or view: its place, name, type and flags."""
     columns = [

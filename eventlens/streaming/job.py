@@ -39,6 +39,13 @@ STREAM_DEFAULTS = {
 # which the next batch with rows does anyway.
 NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# On a local disk, Spark's default way to commit a checkpoint file starts several shell commands.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 _starting = threading.Lock()
 
 
@@ -73,7 +80,10 @@ class Job:
         if not self.run.has_ended:
             self.catch_up()
             self.run.end_input()
-        return self.catch_up().result()
+        if not self.run.is_closed:
+            self.catch_up()
+            self.run.close()
+        return self.result()
 
     def result(self, name: str = OUTPUT) -> DataFrame:
         """What the job has committed to its main output, or to the named side output."""
@@ -96,11 +106,15 @@ class Job:
         return replace(self, every=every)
 
     def _start(self, **trigger) -> StreamingQuery:
+        if self.run.is_closed:
+            raise RuntimeError("nothing can be added after the run's last micro-batch")
         spark = self.run.spark
         defaults = {**STREAM_DEFAULTS, **self.settings}
         if is_local(spark):
             defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        checkpoint = (self.run.folder / "checkpoint").path
+        checkpoint = (self.run.folder / "checkpoint").qualified_path()
+        if checkpoint.startswith("file:"):
+            defaults |= LOCAL_DISK_DEFAULTS
         with _session_defaults(spark, defaults):
             return self.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 

@@ -70,6 +70,14 @@ class Run:
         """Declare that the next micro-batch is the last one."""
         self._end_of_input.write_line("marker", "end")
 
+    @property
+    def is_closed(self) -> bool:
+        return (self.folder / "closed").exists()
+
+    def close(self) -> None:
+        """Record that the last micro-batch is committed."""
+        (self.folder / "closed").create()
+
     def end_marker(self) -> DataFrame:
         """A stream that delivers one row when the input is declared ended."""
         return self.spark.readStream.text(self._end_of_input.create().path)

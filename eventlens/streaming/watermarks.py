@@ -40,9 +40,11 @@ class Watermark:
             return clocked.withWatermark(CLOCK, delay)
         end_of_time = F.timestamp_millis(F.lit(END_OF_TIME_MS))
         marker = self.end_marker.select(end_of_time.alias(CLOCK))
+        is_data = F.col(CLOCK) < end_of_time
+        # The marker's row is null in every other column. They must be nullable in batches without
+        # it too, or Spark rejects the state that those batches saved.
+        required = [f.name for f in stream.schema if not f.nullable]
+        clocked = clocked.withColumns({name: F.when(is_data, F.col(name)) for name in required})
         # Spark keeps a filter on the watermarked column above the watermark, which sees the marker.
-        return (
-            clocked.unionByName(marker, allowMissingColumns=True)
-            .withWatermark(CLOCK, delay)
-            .where(F.col(CLOCK) < end_of_time)
-        )
+        both = clocked.unionByName(marker, allowMissingColumns=True)
+        return both.withWatermark(CLOCK, delay).where(is_data)

@@ -1,54 +1,46 @@
 """Comparing results as multisets of rows, with each other and with DuckDB."""
 
-import inspect
 import math
 from collections import Counter
-from importlib import import_module
 from pathlib import Path
-from pkgutil import iter_modules
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from eventlens import plans
 from eventlens.sources.tables import SCHEMAS, table_path
 
 
-def all_queries() -> dict[str, plans.Query]:
-    modules = [import_module(f"{plans.__name__}.{m.name}.queries") for m in iter_modules(plans.__path__)]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
             if name in sql:
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+                path = Path(table_path(data_dir, name))
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(name)
         return pa.table(connection.sql(sql))
 
 
 def bag(rows: DataFrame) -> Counter:
-    return Counter(tuple(row) for row in rows.collect())
+    """The rows as tuples with their multiplicity. Timestamps become epoch milliseconds."""
+    columns = [
+        [None if micros is None else micros // 1000 for micros in c.cast(pa.int64()).to_pylist()]
+        if pa.types.is_timestamp(c.type)
+        else c.to_pylist()
+        for c in rows.toArrow().columns
+    ]
+    return Counter(zip(*columns, strict=True))
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows. Doubles may differ by what summing in another order causes."""
-    actual, expected = _in_utc(actual), _in_utc(expected)
-    assert _columns(actual) == _columns(expected)
+    actual, expected = _comparable(actual), _comparable(expected)
+    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
-    order = sorted(actual.schema, key=lambda field: field.type == pa.float64())
-    actual, expected = (t.sort_by([(f.name, "ascending") for f in order]) for t in (actual, expected))
-    for field in actual.schema:
-        if actual[field.name].equals(expected[field.name]):
+    for name in actual.column_names:
+        if actual[name].equals(expected[name]):
             continue
-        pairs = zip(actual[field.name].to_pylist(), expected[field.name].to_pylist(), strict=True)
+        pairs = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
         for row, (got, wanted) in enumerate(pairs):
             assert _is_close(got, wanted), [t.slice(row, 1).to_pylist() for t in (actual, expected)]
 
@@ -60,10 +52,9 @@ def _is_close(got, wanted) -> bool:
     return got == wanted
 
 
-def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
-    return [(field.name, field.type) for field in table.schema]
-
-
-def _in_utc(table: pa.Table) -> pa.Table:
+def _comparable(table: pa.Table) -> pa.Table:
+    """The table with UTC timestamps, sorted by its exact columns first."""
     types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
-    return table.cast(pa.schema(zip(table.column_names, types, strict=True)))
+    table = table.cast(pa.schema(zip(table.column_names, types, strict=True)))
+    order = sorted(table.schema, key=lambda field: field.type == pa.float64())
+    return table.sort_by([(field.name, "ascending") for field in order])
