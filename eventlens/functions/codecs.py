@@ -47,10 +47,11 @@ def decode_json(payload: ColumnOrName, schema: T.StructType, required: Collectio
     # it. The checksum is only reached if the payload is one complete value and nothing more.
     checksum = F.xxhash64(payload)
     wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":'), checksum.cast("string"), F.lit("}]"))
-    members = T.StructType([T.StructField(n, T.VariantType()) for n in [*schema.names, "_end"]])
+    members = T.StructType([T.StructField(name, T.VariantType()) for name in schema.names])
+    members.add("_end", T.LongType())
 
     def typed(elements: Column) -> Column:
-        checks = [F.try_variant_get(F.get(elements, 1)["_end"], "$", "bigint") == checksum]
+        checks = [F.get(elements, 1)["_end"] == checksum]
         values = []
         for field in schema:
             member = F.get(elements, 0)[field.name]

@@ -48,3 +48,8 @@ def weighted_average(value: ColumnOrName, weight: ColumnOrName) -> Column:
 def remainder(value: ColumnOrName, divisor: int) -> Column:
     """The remainder with the sign of ``value``, so -13 divided by 10 leaves -3."""
     return (column(value) % divisor).cast("int")
+
+
+def floor_div(value: ColumnOrName, divisor: int) -> Column:
+    """Exact integer division that, like Python's ``//``, goes down for negative values too."""
+    return F.call_function("div", column(value) - F.pmod(value, F.lit(divisor)), F.lit(divisor))

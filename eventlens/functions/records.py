@@ -2,9 +2,11 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType, StringType, StructType, TimestampType
 
 from eventlens.functions import ColumnOrName, column
-from eventlens.functions.time import wall_clock
+from eventlens.functions.numbers import floor_div
+from eventlens.functions.time import local_date, local_hour
 
 FLOAT_DIGITS = 9
 
@@ -19,6 +21,12 @@ def tuple_text(*fields: ColumnOrName) -> Column:
     return F.concat(F.lit("("), joined_text(*fields), F.lit(")"))
 
 
+def record_text(schema: StructType) -> Column:
+    """All columns as one comma-joined line, in forms that no session or Java version changes."""
+    forms = {StringType: single_line, TimestampType: instant_text, FloatType: float_text}
+    return joined_text(*(forms.get(type(field.dataType), F.col)(field.name) for field in schema))
+
+
 def single_line(text: ColumnOrName) -> Column:
     """The text with a space for each line break character."""
     return F.translate(text, "\r\n", "  ")
@@ -26,19 +34,22 @@ def single_line(text: ColumnOrName) -> Column:
 
 def instant_text(time: ColumnOrName) -> Column:
     """``2024-02-29T07:05:00Z``, with a fraction of three or six digits only where needed."""
-    seconds = F.substring_index(_utc_text(time), ".", 1)
-    micros = F.lpad(F.pmod(F.unix_micros(time), F.lit(1_000_000)).cast("string"), 6, "0")
+    minute, second, micros = (
+        F.pmod(floor_div(F.unix_micros(time), unit), F.lit(limit))
+        for unit, limit in ((60 * 10**6, 60), (10**6, 60), (1, 10**6))
+    )
     fraction = (
-        F.when(micros == "000000", "")
-        .when(micros.endswith("000"), F.concat(F.lit("."), F.substring(micros, 1, 3)))
-        .otherwise(F.concat(F.lit("."), micros))
+        F.when(micros == 0, "")
+        .when(micros % 1000 == 0, F.concat(F.lit("."), _padded(floor_div(micros, 1000), 3)))
+        .otherwise(F.concat(F.lit("."), _padded(micros, 6)))
     )
-    return F.concat(F.replace(seconds, F.lit(" "), F.lit("T")), fraction, F.lit("Z"))
+    clock = F.concat_ws(":", *(_padded(part, 2) for part in (local_hour(time), minute, second)))
+    return F.concat(local_date(time).cast("string"), F.lit("T"), clock, fraction, F.lit("Z"))
 
 
 def hour_text(time: ColumnOrName) -> Column:
     """The UTC hour in the form ``2024-02-29--07``."""
-    return F.replace(F.substring_index(_utc_text(time), ":", 1), F.lit(" "), F.lit("--"))
+    return F.concat(local_date(time).cast("string"), F.lit("--"), _padded(local_hour(time), 2))
 
 
 def float_text(value: ColumnOrName) -> Column:
@@ -55,6 +66,5 @@ def float_text(value: ColumnOrName) -> Column:
     return F.when(text.contains("E"), tidy).otherwise(text)
 
 
-def _utc_text(time: ColumnOrName) -> Column:
-    # date_format would pass the value through the session's zone and its daylight-saving gaps.
-    return wall_clock(time).cast("string")
+def _padded(number: Column, digits: int) -> Column:
+    return F.lpad(number.cast("string"), digits, "0")

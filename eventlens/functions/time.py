@@ -7,9 +7,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from eventlens.functions import ColumnOrName
+from eventlens.functions.numbers import floor_div
 
 Duration = str | timedelta
 
+HOUR_MICROS = 3_600_000_000
+
 
 def millis(duration: Duration) -> int:
     """The whole milliseconds in a duration such as ``"5 minutes"`` or ``"-2 milliseconds"``."""
@@ -53,19 +56,20 @@ def in_ms(name: str) -> Column:
     return F.unix_millis(name).alias(f"{name}_ms")
 
 
-def wall_clock(time: ColumnOrName, zone: str = "UTC") -> Column:
-    """What a clock in ``zone`` shows at the instant, as a timestamp without time zone."""
-    utc = F.timestamp_add("MICROSECOND", F.unix_micros(time), _wall_clock_epoch())
-    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+def local_date(time: ColumnOrName, zone: str = "UTC") -> Column:
+    """The calendar date in ``zone``."""
+    return F.date_from_unix_date(floor_div(_local_micros(time, zone), 24 * HOUR_MICROS).cast("int"))
+
+
+def local_hour(time: ColumnOrName, zone: str = "UTC") -> Column:
+    """The hour of the day in ``zone``, from 0 to 23."""
+    return F.pmod(floor_div(_local_micros(time, zone), HOUR_MICROS), F.lit(24)).cast("int")
 
 
-def instant(clock: ColumnOrName, zone: str) -> Column:
-    """The instant at which a clock in ``zone`` shows ``clock``."""
-    utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), clock)
-    days = F.unix_date(utc.cast("date")).cast("long")
-    minutes = (days * 24 + F.hour(utc)) * 60 + F.minute(utc)
-    micros = (F.extract(F.lit("SECOND"), utc) * 1_000_000).cast("long")
-    return F.timestamp_micros(minutes * 60_000_000 + micros)
+def hour_on(day: ColumnOrName, hour: Column | int, zone: str = "UTC") -> Column:
+    """The instant at which clocks in ``zone`` show a full ``hour`` on ``day``, 24 being its end."""
+    hours = F.unix_date(day).cast("long") * 24 + hour
+    return F.to_utc_timestamp(F.timestamp_micros(hours * HOUR_MICROS), zone)
 
 
 def processing_time(clock: str | None) -> Column:
@@ -73,5 +77,5 @@ def processing_time(clock: str | None) -> Column:
     return F.col(clock) if clock else F.current_timestamp()
 
 
-def _wall_clock_epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+def _local_micros(time: ColumnOrName, zone: str) -> Column:
+    return F.unix_micros(time if zone == "UTC" else F.from_utc_timestamp(time, zone))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from eventlens.folders import materialize
 from eventlens.functions.geo import Grid
+from eventlens.session import shuffle_partitions
 
 # Each pair of touching cells is found once, from the cell that comes first in reading order.
 LATER_NEIGHBOURS = ((1, 0), (-1, 1), (0, 1), (1, 1))
@@ -31,7 +32,7 @@ def crossing_counts(trips: DataFrame) -> DataFrame:
     entered = F.when(dx == 0, 0).otherwise(rows_passed(F.greatest(2 * step - 1, F.lit(0)), 0))
     left = F.when(dx == 0, dy).otherwise(rows_passed(F.least(2 * step + 1, 2 * dx), 1))
     # An explicit partition count, because each distinct trip expands to up to hundreds of cells.
-    partitions = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(trips.sparkSession)
     return (
         trips.groupBy("x0", "y0", "x1", "y1")
         .count()

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.numbers import floor_div
 from eventlens.operators.measures import Count
 from eventlens.operators.running import before, running
 from eventlens.streaming.state import WHOLE_INPUT, State
@@ -27,7 +28,7 @@ def count_window_aggregate(
     if size < 1:
         raise ValueError(f"expected at least one row per window, got {size}")
     numbered = running(rows, keys, order, {"_rows": Count()}, state / "counts")
-    window_no = F.call_function("div", F.col("_rows") + (size - 1), F.lit(size))
+    window_no = floor_div(F.col("_rows") - 1, size) + 1
     windowed = numbered.withColumn(WINDOW_NO, window_no).drop("_rows", before("_rows"))
     windowed = (state / "waiting").with_saved(windowed)
 

@@ -13,7 +13,7 @@ class Counters:
     def count(self, rows: DataFrame, name: str) -> DataFrame:
         """The same rows, counted as they pass.
 
-        Count right before the write: there Spark takes each task's count once, even if it is retried.
+        Count right before the write: there Spark takes a task's count once even if it is retried.
         """
         if name in self._observations:
             raise ValueError(f"there already is a counter named {name!r}")

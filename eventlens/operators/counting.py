@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import ColumnOrName
+from eventlens.session import shuffle_partitions
 from eventlens.streaming.state import WHOLE_INPUT, State
 
 OCCURRENCES_PER_ROW = 10_000
@@ -41,12 +42,15 @@ def number_occurrences(
     shuffle, and the numbers are generated afterwards in ranges that are spread over all tasks.
     """
     first = F.coalesce("old_count", F.lit(0)) + 1
-    starts = F.sequence(first, "new_count", F.lit(OCCURRENCES_PER_ROW))
-    ranges = count_changes(rows, keys, state=state).withColumn("_start", F.explode(starts))
+    ranges = count_changes(rows, keys, state=state).select(
+        *keys, first.alias("_first"), F.col("new_count").alias("_last")
+    )
+    # Cut in two steps, so that no array is long even for a key that occurs a trillion times.
+    for length in (OCCURRENCES_PER_ROW**2, OCCURRENCES_PER_ROW):
+        starts = F.explode(F.sequence("_first", "_last", F.lit(length)))
+        last = F.least(F.col("_first") + (length - 1), "_last")
+        ranges = ranges.withColumn("_first", starts).withColumn("_last", last)
     # An explicit partition count, because adaptive execution would size tasks by the ranges and not
     # by the rows that they expand to.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    last = F.least(F.col("_start") + (OCCURRENCES_PER_ROW - 1), "new_count")
-    return ranges.repartition(partitions, *keys, "_start").select(
-        *keys, F.explode(F.sequence("_start", last)).alias(name)
-    )
+    spread = ranges.repartition(shuffle_partitions(rows.sparkSession), *keys, "_first")
+    return spread.select(*keys, F.explode(F.sequence("_first", "_last")).alias(name))

@@ -21,7 +21,7 @@ def quiet_counts(
     timeout: Duration,
     state: State = WHOLE_INPUT,
 ) -> DataFrame:
-    """One row per row after which its key goes quiet, with ``quiet_at`` and the key's ``row_count``.
+    """One row per row after which its key goes quiet, with ``quiet_at`` and the ``row_count``.
 
     Each row sets its key's timer to its event time plus ``timeout``. The timer fires if the whole
     stream's event time gets there before the key's next row arrives, or if the input ends. The

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import ColumnOrName, column, present
-from eventlens.functions.time import Duration, floor_time, millis, minus, plus
+from eventlens.functions.time import Duration, floor_time, millis, minus, plus, positive_millis
 from eventlens.operators.measures import Count, Last
 from eventlens.operators.progress import advance_watermark
 from eventlens.operators.running import running
@@ -35,10 +35,21 @@ def window_join(
     watermark: Watermark | None = None,
 ) -> DataFrame:
     """A row, with ``window_start``, for each pair and each tumbling or sliding window it shares."""
-    clock = [] if watermark is None else [CLOCK]
-    left = assign_windows(left, left_time, size, slide, watermark).drop(WINDOW_END)
-    right = assign_windows(right, right_time, size, slide, watermark).drop(WINDOW_END)
-    return left.join(right, [*keys, WINDOW_START, *clock]).drop(CLOCK)
+    if slide is None:
+        clock = [] if watermark is None else [CLOCK]
+        left = assign_windows(left, left_time, size, watermark=watermark).drop(WINDOW_END)
+        right = assign_windows(right, right_time, size, watermark=watermark).drop(WINDOW_END)
+        return left.join(right, [*keys, WINDOW_START, *clock]).drop(CLOCK)
+
+    # Pairs are found once and then given their windows, so the rows shuffled and held in state do
+    # not multiply with the overlap of the windows.
+    reach, step = timedelta(milliseconds=positive_millis(size)), positive_millis(slide)
+    near = interval_join(left, right, keys, left_time, right_time, -reach, reach, watermark)
+    first = F.unix_millis(floor_time(minus(F.greatest(left_time, right_time), size), slide)) + step
+    last = F.unix_millis(floor_time(F.least(left_time, right_time), slide))
+    starts = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step))))
+    windowed = near.withColumn(WINDOW_START, starts)
+    return windowed.withColumn(WINDOW_START, F.timestamp_millis(WINDOW_START))
 
 
 def interval_join(

@@ -37,7 +37,7 @@ class KeyContext:
 
 
 class KeyedLogic:
-    """Subclass this. Both handlers return output records, as dicts or tuples, that fit ``schema``."""
+    """Subclass this. Both handlers return output records, dicts or tuples, of type ``schema``."""
 
     schema: str
 

@@ -1,4 +1,4 @@
-"""Row-level steps that work alike on tables and streams."""
+"""Small steps that treat every row on its own."""
 
 from collections.abc import Mapping
 
@@ -23,6 +23,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return named.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a table out to all cores if it is too small for its scan to use them, else leave it."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def with_route(rows: DataFrame, side_outputs: Mapping[str, Column]) -> DataFrame:
     """Add ``route``: the first side output whose condition is true, otherwise ``main``."""
     tags = (F.when(condition, name) for name, condition in side_outputs.items())

@@ -41,7 +41,7 @@ def running(
     groups = list(keys)
     if segments is not None:
         groups.append(SEGMENT)
-        values = values.withColumn(SEGMENT, F.when(F.col(IS_INPUT), segments.number).otherwise(0))
+        values = segments.assign(values, only=F.col(IS_INPUT))
         summaries = _summarise(values.where(segments.is_split), groups, order, measures)
         carried = _scan(summaries, _window(keys, [SEGMENT]), measures).select(
             *groups, *(F.col(before(name)).alias(name) for name in measures)
@@ -96,4 +96,7 @@ def _scan(values: DataFrame, window: WindowSpec, measures: Measures) -> DataFram
 
 
 def _window(groups: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*groups).orderBy(*order)
+    # There are no groups only for the summaries of segments, or for an input that was counted and
+    # is too small to cut. Spark would warn about each such window unless it has some partition key.
+    always_zero = F.hash(*order).bitwiseAND(0)
+    return Window.partitionBy(*groups or [always_zero]).orderBy(*order)

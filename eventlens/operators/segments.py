@@ -8,25 +8,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from eventlens.session import shuffle_partitions
+
 SEGMENT = "_segment"
 
 MIN_ROWS_SETTING = "spark.eventlens.minSegmentRows"
 DEFAULT_MIN_ROWS = 16_384
-SEGMENTS_PER_PARTITION = 8
+SEGMENTS_PER_PARTITION = 16
 MAX_SEGMENTS = 20_000
 SAMPLES_PER_SEGMENT = 10
 
 
 @dataclass(frozen=True)
 class Segments:
-    """How busy keys are cut into consecutive stretches of their rows.
-
-    ``number`` is 0 for rows of ordinary keys. For rows where ``is_split`` holds, it is positive and
-    never falls along the key's order.
-    """
+    """A sorted array of ``cuts`` at which the ``position`` of a row starts a new segment."""
 
     is_split: Column
-    number: Column
+    position: Column
+    cuts: Column
+    cut_count: int
+
+    def assign(self, rows: DataFrame, only: Column | None = None) -> DataFrame:
+        """Add the segment number, which never falls along a key's order.
+
+        It is positive for the rows of split keys that meet ``only``, and 0 for all other rows.
+        """
+        applies = self.is_split if only is None else self.is_split & only
+        rows = rows.withColumns(
+            {"_position": F.when(applies, self.position), SEGMENT: F.when(applies, 1).otherwise(0)}
+        )
+        # A binary search with one projection per step, which keeps it inside generated code.
+        number = F.col(SEGMENT)
+        for power in reversed(range(self.cut_count.bit_length())):
+            is_past = F.get(self.cuts, number + (2**power - 2)) <= F.col("_position")
+            rows = rows.withColumn(SEGMENT, F.when(is_past, number + 2**power).otherwise(number))
+        return rows.drop("_position")
 
 
 def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Segments | None:
@@ -35,11 +51,10 @@ def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     The cuts come from a random sample whose size is bounded whatever the input's. They only decide
     how evenly work is spread: results are the same for any cuts.
     """
-    settings = rows.sparkSession.conf
-    total = rows.count()
+    spark, total = rows.sparkSession, rows.count()
     wanted = min(
-        total // int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))),
-        int(settings.get("spark.sql.shuffle.partitions")) * SEGMENTS_PER_PARTITION,
+        total // int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))),
+        shuffle_partitions(spark) * SEGMENTS_PER_PARTITION,
         MAX_SEGMENTS,
     )
     if wanted < 2:
@@ -49,8 +64,9 @@ def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     position = F.struct(key_hash.alias("_key"), *order)
     sample_size = min(total, wanted * SAMPLES_PER_SEGMENT)
     sample = (
-        rows.select(position.alias("position"))
+        rows.select(*keys, *order)
         .sample(sample_size / total, seed=0)
+        .select(position.alias("position"))
         .orderBy("position")
         .limit(2 * sample_size)
     )
@@ -64,20 +80,11 @@ def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     ]
     if not cuts:
         return None
-    cut_array = F.from_json(
-        F.lit(f"[{','.join(text for _, text in cuts)}]"),
-        ArrayType(sample.schema["position"].dataType),
+    position_type = sample.schema["position"].dataType.toNullable()
+    listed = ",".join(text for _, text in cuts)
+    return Segments(
+        is_split=key_hash.isin(sorted({key for key, _ in cuts})),
+        position=position.cast(position_type),
+        cuts=F.from_json(F.lit(f"[{listed}]"), ArrayType(position_type)),
+        cut_count=len(cuts),
     )
-    is_split = key_hash.isin(sorted({key for key, _ in cuts}))
-    number = F.when(is_split, _count_up_to(position, cut_array, len(cuts)) + 1).otherwise(0)
-    return Segments(is_split, number)
-
-
-def _count_up_to(value: Column, ascending: Column, length: int) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = F.array(*(F.lit(2**power) for power in reversed(range(length.bit_length()))))
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)

@@ -31,8 +31,8 @@ def with_sessions(
         return rows.withColumn(SESSION_START, _local_start(keys, time, gap))
 
     def local_sessions(part: DataFrame) -> DataFrame:
-        segmented = part.withColumn(SEGMENT, segments.number)
-        return segmented.withColumn(SESSION_START, _local_start([*keys, SEGMENT], time, gap))
+        start = _local_start([*keys, SEGMENT], time, gap)
+        return segments.assign(part).withColumn(SESSION_START, start)
 
     across = Window.partitionBy(*keys).orderBy(SEGMENT)
     continues = F.col("_first") <= plus(F.lag("_last").over(across), gap)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
 from eventlens.functions import present
-from eventlens.functions.time import Duration, floor_time, instant, plus, wall_clock
+from eventlens.functions.time import Duration, floor_time, hour_on, local_date, local_hour, plus
 from eventlens.operators.cumulative import PERIOD_START, cumulative_distinct
 from eventlens.operators.distinct import first_sightings
 from eventlens.operators.measures import up_to_here
@@ -129,10 +129,10 @@ def backfill_daily_users(
     views = _sightings(page_views)
     wanted = sorted(date.fromisoformat(day) for day in days)
     if wanted:
-        first, last = (instant(F.lit(wanted[n]).cast("timestamp_ntz"), zone) for n in (0, -1))
-        # The loose range lets the scan skip files; the list of days decides.
-        views = views.where(F.col("view_time").between(first, plus(last, "2 days")))
-        views = views.where(wall_clock("view_time", zone).cast("date").isin(wanted))
+        start, end = hour_on(F.lit(wanted[0]), 0, zone), hour_on(F.lit(wanted[-1]), 24, zone)
+        # The range lets the scan skip files; the list of days decides.
+        views = views.where(F.col("view_time").between(start, end))
+        views = views.where(local_date("view_time", zone).isin(wanted))
     table = PartitionedTable(output, DAILY_CURVE, "local_day")
     table.replace_partitions(daily_user_curve(views, zone), map(str, wanted))
     return table.read()
@@ -140,20 +140,18 @@ def backfill_daily_users(
 
 def daily_user_curve(views: DataFrame, zone: str) -> DataFrame:
     """24 rows for each local day with views: the users first seen in each hour, and all so far."""
-    clock = wall_clock("view_time", zone)
     hour = F.col("local_hour")
-    hour_end = F.timestamp_add("HOUR", hour + 1, F.col("local_day").cast("timestamp_ntz"))
     day = Window.partitionBy("local_day").orderBy(hour)
     return (
-        views.groupBy(clock.cast("date").alias("local_day"), "user_name")
-        .agg(F.min(F.hour(clock)).alias("first_hour"))
+        views.groupBy(local_date("view_time", zone).alias("local_day"), "user_name")
+        .agg(F.min(local_hour("view_time", zone)).alias("first_hour"))
         .groupBy("local_day")
         .agg(F.array(*(F.count_if(F.col("first_hour") == h) for h in range(24))).alias("hours"))
         .select("local_day", F.posexplode("hours").alias("local_hour", "new_users"))
         .select(
             "local_day",
             hour,
-            instant(hour_end, zone).alias("hour_end"),
+            hour_on("local_day", hour + 1, zone).alias("hour_end"),
             "new_users",
             F.sum("new_users").over(up_to_here(day)).alias("users"),
         )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import present
-from eventlens.functions.time import Duration, wall_clock
+from eventlens.functions.numbers import floor_div
+from eventlens.functions.time import Duration, local_date
 from eventlens.operators.joins import look_back
 from eventlens.operators.progress import WATERMARK, with_watermark
 from eventlens.operators.sessions import session_aggregate
@@ -39,7 +40,9 @@ def attribute_orders(
     shop_orders: DataFrame, page_views: DataFrame, *, span: Duration = "30 minutes"
 ) -> DataFrame:
     """For every order, the number of its user's views shortly before it and the last of them."""
-    matched = look_back(shop_orders, page_views, ["user_name"], "seq", "order_time", "view_time", span)
+    matched = look_back(
+        shop_orders, page_views, ["user_name"], "seq", "order_time", "view_time", span
+    )
     return matched.select(
         F.col("seq").alias("order_seq"),
         F.col("matches").alias("views"),
@@ -59,12 +62,11 @@ def measure_disorder(
     The rank of each quantile is off by at most the day's number of rows divided by ``accuracy``.
     """
     views = page_views.where(present("view_time")).select("seq", "view_time")
-    lag_micros = F.unix_micros(WATERMARK) - F.unix_micros("view_time")
-    lag_ms = F.call_function("div", lag_micros, F.lit(1000))
+    lag_ms = floor_div(F.unix_micros(WATERMARK) - F.unix_micros("view_time"), 1000)
     quantiles = F.percentile_approx(lag_ms, [p / 1000 for p in permilles], accuracy)
     return (
         with_watermark(views, ["seq"], "view_time")
-        .groupBy(wall_clock("view_time").cast("date").alias("view_day"))
+        .groupBy(local_date("view_time").alias("view_day"))
         .agg(F.count("*").alias("row_count"), quantiles.alias("lag_ms"))
         .withColumn("permille", F.lit(list(permilles)))
         .select("view_day", "row_count", F.inline(F.arrays_zip("permille", "lag_ms")))

@@ -7,7 +7,7 @@ from eventlens.plans import Query
 from eventlens.plans.audience import active_users, journeys, view_counts
 from eventlens.plans.cards import fraud
 from eventlens.plans.orders import backfill, prices, tables
-from eventlens.plans.rides import durations, fares, geography, lifecycle
+from eventlens.plans.rides import durations, exports, fares, geography, lifecycle
 from eventlens.plans.sensors import arrivals, channels, windows
 from eventlens.plans.shapes import patterns
 from eventlens.plans.text import lines, words
@@ -62,7 +62,8 @@ JOBS = (
     fares.name_drivers,
     fares.rank_drivers_by_tips,
     fares.find_median_fares,
-    fares.export_fares,
+    exports.export_fares,
+    exports.export_rides,
     durations.train_duration_model,
     durations.predict_durations,
     arrivals.track_totals,
@@ -101,6 +102,7 @@ JOBS = (
     messages.land_in_buckets,
     messages.publish_ticks,
     messages.follow_order_topic,
+    messages.insert_orders,
 )
 
 

@@ -10,7 +10,7 @@ from eventlens.streaming.state import State
 
 
 def trace_order_progress(shop_orders: DataFrame, run: Run) -> Job:
-    """Record for every order the micro-batch that delivered it and the event time reached by then."""
+    """Record the micro-batch that delivered each order, and the event time reached by then."""
 
     def step(orders: DataFrame, state: State) -> DataFrame:
         batch_no = F.lit(state.batch_id).cast("long").alias("batch_no")

@@ -82,9 +82,10 @@ def predict_durations(taxi_rides: DataFrame, model: Folder) -> DataFrame:
 
 def completed_rides(taxi_rides: DataFrame) -> DataFrame:
     """Each ride's first END event, if it lies inside the city and has a plausible duration."""
-    ends = taxi_rides.where(~F.col("is_start"))
+    needed = ["ride_id", "seq", "start_time", "end_time", *START, *END]
+    ends = taxi_rides.where(~F.col("is_start")).select(*needed)
     seconds = (F.unix_micros("end_time") - F.unix_micros("start_time")) / 1e6
-    timed = ends.select("ride_id", "seq", "start_time", *START, *END, seconds.alias("actual_seconds"))
+    timed = ends.withColumn("actual_seconds", seconds).drop("end_time")
     is_plausible = (F.col("actual_seconds") > 0) & (F.col("actual_seconds") < MAX_SECONDS)
     return first_by(timed, ["ride_id"], "seq").where(is_plausible & in_city())
 
@@ -116,8 +117,9 @@ def _product_sums(rides: DataFrame, columns: list[str]) -> list[np.ndarray]:
     """For each fold that has rides, the symmetric matrix of the summed products of ``columns``."""
     upper = np.triu_indices(len(columns))
     sums = (F.sum(F.col(columns[i]) * F.col(columns[j])) for i, j in zip(*upper, strict=True))
+    fold = F.pmod(F.xxhash64("ride_id"), F.lit(FOLDS))
     matrices = []
-    for _, *summed in rides.groupBy(F.pmod(F.xxhash64("ride_id"), F.lit(FOLDS))).agg(*sums).collect():
+    for _, *summed in sorted(rides.groupBy(fold).agg(*sums).collect()):
         matrix = np.zeros((len(columns), len(columns)))
         matrix[upper] = matrix[upper[::-1]] = summed
         matrices.append(matrix)

@@ -1,12 +1,10 @@
-"""Fares: joined to their rides, reconciled, summarised and exported."""
+"""Fares: joined to their rides, reconciled and summarised."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.folders import Folder
 from eventlens.functions import present
 from eventlens.functions.numbers import is_finite
-from eventlens.functions.records import float_text, instant_text, joined_text, single_line
 from eventlens.functions.time import Duration, floor_time, processing_time
 from eventlens.operators.joins import window_join
 from eventlens.operators.lookup import Service, look_up
@@ -31,7 +29,7 @@ def join_rides_to_fares(
 ) -> Job:
     """Pair ride events with the fares of their ride that arrive in the same window.
 
-    ``clock`` names a column of both streams that recorded arrival; otherwise the wall clock is used.
+    ``clock`` names a column of both streams that recorded arrival. The default is the wall clock.
     """
     arrival = processing_time(clock)
     rides = taxi_rides.select(
@@ -113,20 +111,5 @@ def apply_to_fare_windows(
     return apply_to_windows(fares, ["payment_type"], "start_time", size, function, schema)
 
 
-def export_fares(taxi_fares: DataFrame, output: Folder) -> DataFrame:
-    """Write fares as comma-joined lines to a fresh run under the output folder; return the lines."""
-    line = joined_text(
-        "ride_id",
-        "taxi_id",
-        "driver_id",
-        instant_text("start_time"),
-        single_line("payment_type"),
-        *map(float_text, AMOUNTS),
-    )
-    path = Run.fresh(output.spark, output.path).output().path
-    taxi_fares.select(line).write.text(path)
-    return output.spark.read.text(path).toDF("line")
-
-
 def _timed_fares(taxi_fares: DataFrame) -> DataFrame:
     return taxi_fares.where(present("start_time") & is_finite("total_fare"))

@@ -63,13 +63,17 @@ def map_stops(taxi_rides: DataFrame, *, grid: Grid = NEW_YORK) -> DataFrame:
     """Count pick-ups and drop-offs per cell, placed at the cell's centre for a heat map."""
 
     def stop(lon: str, lat: str, is_pickup: bool) -> Column:
-        return F.struct(grid.x(lon).alias("x"), grid.y(lat).alias("y"), F.lit(is_pickup).alias("up"))
+        cell = grid.x(lon).alias("x"), grid.y(lat).alias("y")
+        return F.struct(*cell, F.lit(is_pickup).alias("is_pickup"))
 
     return (
         city_trips(taxi_rides, grid)
         .select(F.inline(F.array(stop(*START, True), stop(*END, False))))
         .groupBy("x", "y")
-        .agg(F.count_if("up").alias("pickups"), F.count_if(~F.col("up")).alias("dropoffs"))
+        .agg(
+            F.count_if("is_pickup").alias("pickups"),
+            F.count_if(~F.col("is_pickup")).alias("dropoffs"),
+        )
         .select(
             grid.cell("x", "y").alias("cell"),
             grid.center_lon("x").alias("center_lon"),

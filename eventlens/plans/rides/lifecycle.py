@@ -74,7 +74,7 @@ def alert_unfinished_rides(
     limit: Duration = "2 hours",
     max_delay: Duration = DEFAULT_MAX_DELAY,
 ) -> Job:
-    """Alert on rides that have not ended within the limit, in whatever order their events arrive."""
+    """Alert on rides that do not end within the limit, in whatever order their events arrive."""
     logic = RideDeadline(millis(limit) * 1000)
     is_start, micros = F.col("is_start"), F.unix_micros(event_time())
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.folders import scratch_folder
-from eventlens.plans.rides import durations, fares, geography, lifecycle
+from eventlens.plans.rides import durations, exports, fares, geography, lifecycle
 from eventlens.sources.tables import read_table
 from eventlens.streaming.backfill import stream_through
 
@@ -100,7 +100,12 @@ def hourly_fare_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the fare export."""
-    return fares.export_fares(read_table(spark, data_dir, "taxi_fares"), scratch_folder(spark))
+    return exports.export_fares(read_table(spark, data_dir, "taxi_fares"), scratch_folder(spark))
+
+
+def ride_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the ride export."""
+    return exports.export_rides(read_table(spark, data_dir, "taxi_rides"), scratch_folder(spark))
 
 
 def ride_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:

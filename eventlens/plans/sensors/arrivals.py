@@ -25,7 +25,7 @@ def track_totals(sensor_readings: DataFrame, run: Run) -> Job:
 
 
 def track_minimum(sensor_readings: DataFrame, run: Run) -> Job:
-    """Give every reading its sensor's minimum so far, with the channel and time of its first row."""
+    """Give every reading its sensor's minimum so far, and its first row's channel and time."""
     measures = {"min_reading": Lowest("reading"), "first": First(F.struct("channel", "ts_ms"))}
     return _track(sensor_readings, run, measures, ["min_reading", "first.*"])
 

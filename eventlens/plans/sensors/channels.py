@@ -57,7 +57,8 @@ def pair_in_sessions(
     """Pair readings of the same burst, which both channels together keep going."""
 
     def step(sides: DataFrame, state: State) -> DataFrame:
-        return session_join(sides, SENSOR, gap, max_delay, state).select(in_ms(SESSION_START), *PAIR)
+        pairs = session_join(sides, SENSOR, gap, max_delay, state)
+        return pairs.select(in_ms(SESSION_START), *PAIR)
 
     return stateful_job(stack_sides(*_channels(sensor_readings), SENSOR, *TIMES), run, step)
 

@@ -30,7 +30,8 @@ def sum_windows(
 ) -> Job:
     """Sum each sensor's readings per tumbling window."""
     sums = _per_window(sensor_readings, run, size, max_delay, F.sum("reading").alias("total"))
-    return append_job(sums.select("sensor_id", in_ms(WINDOW_START), in_ms(WINDOW_END), "total"), run)
+    bounds = in_ms(WINDOW_START), in_ms(WINDOW_END)
+    return append_job(sums.select("sensor_id", *bounds, "total"), run)
 
 
 def find_window_minima(

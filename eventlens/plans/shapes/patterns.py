@@ -42,7 +42,8 @@ def match_changing_rules(shape_events: DataFrame, pattern_rules: DataFrame, run:
         versions = (state / "rules").with_saved(merged.where(present(RULE)).select(*RULE_VERSION))
         (state / "rules").replace(versions)
         rules = rule_history(versions, "seq", "first_shape", "second_shape")
-        matches = match_patterns(_items(merged), rules, ["color"], "seq", "shape", state / "waiting")
+        items = _items(merged)
+        matches = match_patterns(items, rules, ["color"], "seq", "shape", state / "waiting")
         return matches.select(
             RULE,
             "color",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.records import tuple_text
 from eventlens.functions.text import tokenize
 from eventlens.operators.counting import number_occurrences
+from eventlens.operators.rows import spread
 from eventlens.sinks.batch_log import BatchLog
 from eventlens.sinks.console import print_lines
 from eventlens.sources.text import LINE, stream_lines
@@ -39,7 +40,7 @@ def count_words(lines: DataFrame, run: Run) -> Job:
 def count_words_in_files(
     spark: SparkSession, input_path: str, output_path: str | None = None
 ) -> DataFrame:
-    """Run :func:`count_words` over text files, as a fresh run under a path or else to the console."""
+    """Run :func:`count_words` over text files, into a fresh run or else to the console."""
     run = Run.fresh(spark, output_path) if output_path else Run.scratch(spark)
     job = count_words(stream_lines(spark, input_path), run)
     counts = job.finish()
@@ -50,7 +51,7 @@ def count_words_in_files(
 
 def total_words(documents: DataFrame) -> DataFrame:
     """Count how often each word occurs in a collection of documents."""
-    words = documents.select(F.explode(tokenize("text")).alias("word"))
+    words = spread(documents.select("text")).select(F.explode(tokenize("text")).alias("word"))
     return words.groupBy("word").agg(F.count("*").alias("occurrences"))
 
 

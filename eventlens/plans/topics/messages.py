@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from eventlens.functions import present
 from eventlens.functions.codecs import decode_json, encode_json
-from eventlens.functions.numbers import remainder
+from eventlens.functions.numbers import is_finite, remainder
 from eventlens.functions.text import decode_utf8
 from eventlens.operators.distinct import first_sightings
 from eventlens.sinks.batch_log import BatchLog
@@ -50,7 +50,8 @@ def ingest_ticks(
 
     def deliver(decoded: DataFrame, state: State) -> None:
         is_valid = present(RECORD).alias("is_valid")
-        output.append(decoded.select("partition_no", "msg_offset", is_valid, *_tick()), state.batch_id)
+        rows = decoded.select("partition_no", "msg_offset", is_valid, *_tick())
+        output.append(rows, state.batch_id)
 
     options = {"start": start, "readers": readers, "strict": strict}
     return consumer_job(source, topic, run, _decoded_tick(), deliver, output.read, **options)
@@ -101,7 +102,7 @@ def land_in_buckets(
     start: Start = "earliest",
     strict: bool = False,
 ) -> Job:
-    """Store each distinct tick once, in the Parquet folder of its bucket, however often it is sent."""
+    """Store each distinct tick once in its bucket's Parquet folder, however often it is sent."""
 
     def deliver(decoded: DataFrame, state: State) -> None:
         ticks = decoded.where(present(RECORD)).select(*_tick())
@@ -143,6 +144,18 @@ def follow_order_topic(source: Broker, run: Run, *, topic: str = "order_rows") -
     return order_topic_table(source, topic).follow(run)
 
 
+def insert_orders(
+    shop_orders: DataFrame, destination: Broker, *, topic: str = "order_rows"
+) -> DataFrame:
+    """Insert the orders that its columns can hold into the CSV topic, and return all its rows."""
+    fits_price = F.col("price").isNull() | is_finite("price")
+    fits_quantity = F.col("quantity").eqNullSafe(F.col("quantity").try_cast("int"))
+    table = order_topic_table(destination, topic)
+    orders = shop_orders.where(fits_price & fits_quantity)
+    table.insert(orders.select("user_id", "price", "quantity"))
+    return table.read()
+
+
 def _decoded_tick() -> Column:
     return decode_json("msg_value", TICK_MESSAGE, required={"id"})
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.folders import Folder, scratch_folder
 from eventlens.plans.topics import messages
-from eventlens.sources.tables import table_path
+from eventlens.sources.tables import read_table, table_path
 from eventlens.sources.topics import StoredBroker
 from eventlens.streaming.backfill import stream_through
 from eventlens.streaming.run import Run
@@ -41,7 +41,14 @@ def topic_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_json_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON messages published for all ticks, read back from their topic."""
     broker = StoredBroker(scratch_folder(spark))
-    return stream_through(messages.publish_ticks, spark, data_dir, "rate_events", destination=broker)
+    job = messages.publish_ticks
+    return stream_through(job, spark, data_dir, "rate_events", destination=broker)
+
+
+def order_topic_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop orders with their cost, after a round trip through a CSV topic."""
+    orders, broker = read_table(spark, data_dir, "shop_orders"), StoredBroker(scratch_folder(spark))
+    return messages.insert_orders(orders, broker).drop("partition_no", "msg_offset")
 
 
 def _dump(spark: SparkSession, data_dir: str) -> StoredBroker:

@@ -57,7 +57,7 @@ class KeyedTable:
             if len(parts) < MAX_PARTS:
                 self._write("changes", rows, batch_id)
                 return
-            rows = self._matching(self._merge(parts), rows, "left_anti").unionByName(rows)
+            rows = self._newest(self._scan(parts).unionByName(_stamped(rows, batch_id)))
         self.replace(rows if keep is None else rows.where(keep), batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
@@ -66,8 +66,7 @@ class KeyedTable:
 
     def _write(self, kind: str, rows: DataFrame, batch_id: int) -> None:
         part = OwnFolder.inside(self._folder, f"{kind}-{batch_id}")
-        stamped = rows.withColumn(WRITTEN_IN, F.lit(batch_id).cast("long"))
-        stamped.write.options(**MARK_FINISHED).parquet(part.path)
+        _stamped(rows, batch_id).write.options(**MARK_FINISHED).parquet(part.path)
         self._written[batch_id] = part
         needed_from = min((p.batch_id for p in self._parts(before=batch_id)), default=0)
         for superseded in [number for number in self._written if number < needed_from]:
@@ -89,15 +88,21 @@ class KeyedTable:
         return list(live.values())
 
     def _merge(self, parts: list[_Part], keys_of: DataFrame | None = None) -> DataFrame:
-        rows = self._folder.spark.read.parquet(*(part.folder.path for part in parts))
+        rows = self._scan(parts)
         if keys_of is not None and self._keys:
-            rows = self._matching(rows, keys_of, "left_semi")
-        if len(parts) > 1:
-            newest = F.max_by(F.struct(*rows.columns), WRITTEN_IN).alias("_newest")
-            rows = rows.groupBy(*self._keys).agg(newest).select("_newest.*")
-        return rows.drop(WRITTEN_IN)
-
-    def _matching(self, stored: DataFrame, other: DataFrame, how: str) -> DataFrame:
-        wanted = other.select(*(F.col(key).alias(f"_{key}") for key in self._keys)).distinct()
-        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys]
-        return stored.join(wanted, same_key, how)
+            wanted = keys_of.select(*(F.col(key).alias(f"_{key}") for key in self._keys)).distinct()
+            same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys]
+            rows = rows.join(wanted, same_key, "left_semi")
+        return (rows if len(parts) == 1 else self._newest(rows)).drop(WRITTEN_IN)
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        return self._folder.spark.read.parquet(*(part.folder.path for part in parts))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        others = (name for name in rows.columns if name not in self._keys)
+        newest = (F.max_by(name, WRITTEN_IN).alias(name) for name in others)
+        return rows.groupBy(*self._keys).agg(*newest).select(*rows.columns)
+
+
+def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(WRITTEN_IN, F.lit(batch_id).cast("long"))

@@ -29,6 +29,10 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress report costs a lookup on every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A micro-batch is cached for too short a time for compression to pay off.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # One state store per partition of a join instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
     # Merge a busy key's rows into sessions before they are shuffled to one task.
@@ -42,7 +46,8 @@ NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # On a local disk, Spark's default way to commit a checkpoint file starts several shell commands.
 LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
     )
 }
 

@@ -26,7 +26,8 @@ def test_records_survive_a_round_trip(table, schema):
 
 
 def test_json_members_must_have_the_declared_type(table, schema):
-    wrong = [b'{"id":2147483648}', b'{"id":1,"price":"2"}', b'{"id":1,"note":7}', b'{"id":1,"rush":1}']
+    members = [b'"price":"2"', b'"note":7', b'"rush":1']
+    wrong = [b'{"id":2147483648}', *(b'{"id":1,%s}' % member for member in members)]
     payloads = table("payload binary", *((p,) for p in [*wrong, b'{"id":1,"price":2}']))
     decoded = payloads.select(decode_json("payload", schema, required={"id"}).alias("r"))
     assert bag(decoded.where("r IS NOT NULL").select("r.*")) == Counter([(1, 2.0, None, None)])

@@ -21,7 +21,8 @@ def test_only_ascii_word_characters_survive_lower_casing(table):
 
 def test_malformed_bytes_are_replaced_as_python_does(table):
     # Byte strings made up to be broken in every way that UTF-8 allows.
-    rng, alphabet = random.Random(5), b"A\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe2\xed\xf0\xf4\xf5\xff"
+    rng = random.Random(5)
+    alphabet = b"A\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe2\xed\xf0\xf4\xf5\xff"
     values = [bytes(rng.choices(alphabet, k=rng.randint(0, 6))) for _ in range(2000)]
     decoded = table("data binary", *((v,) for v in values)).select("data", decode_utf8("data"))
     assert bag(decoded) == Counter((v, v.decode(errors="replace")) for v in values)
@@ -95,4 +96,5 @@ def test_python_functions_combine_with_the_registered_ones(spark, table):
     spark.udf.register("shout", shout)
     spark.udtf.register("letters", Letters)
     sql = "SELECT shout(letter) FROM {t} JOIN LATERAL split_words(name) JOIN LATERAL letters(word)"
-    assert bag(spark.sql(sql, t=table("name string", ("ab c",)))) == Counter([("A",), ("B",), ("C",)])
+    letters = spark.sql(sql, t=table("name string", ("ab c",)))
+    assert bag(letters) == Counter([("A",), ("B",), ("C",)])

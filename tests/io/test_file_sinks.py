@@ -60,7 +60,8 @@ def test_word_counts_are_printed_without_an_output_path(spark, tmp_path, capsys)
 def test_a_number_file_is_parsed_leniently_or_strictly(spark, tmp_path):
     (tmp_path / "numbers.txt").write_text("1\n21\n2147483647\nten\n")
     lines = read_lines(spark, str(tmp_path))
-    assert bag(parse_numbers(lines).select("incremented")) == Counter([(2,), (22,), (2**31,), (None,)])
+    incremented = parse_numbers(lines).select("incremented")
+    assert bag(incremented) == Counter([(2,), (22,), (2**31,), (None,)])
     with pytest.raises(Exception, match="'ten' is not a 32-bit integer"):
         parse_numbers(lines, strict=True).count()
 

@@ -52,7 +52,8 @@ def test_a_load_replaces_only_its_own_partitions(folder, table):
 
 
 def test_a_computed_column_is_not_stored_and_inserts_append(folder, run):
-    orders = CsvTable(folder, "user_id long, price double, quantity long", {"cost": "price * quantity"})
+    schema = "user_id long, price double, quantity long"
+    orders = CsvTable(folder, schema, computed={"cost": "price * quantity"})
     assert orders.read().count() == 0
     for _ in range(2):
         orders.insert_values([(1001, 100.0, 2), (None, None, None)])

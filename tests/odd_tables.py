@@ -31,6 +31,7 @@ LONGITUDES = [-73.984375, -73.985, -73.9864, -73.9878, -73.9836, -73.95] * 10 +
 LONGITUDES += [-74.05, -73.7, 73.98, 0.0, nan, inf, None]
 LATITUDES = [40.75, 40.7506, 40.7519, 40.7531, 40.7494] * 10 + [40.7506] * 40
 LATITUDES += [40.5, 41.0, 0.0, nan, -inf, None]
+PRICES = [19.99, 19.99, 0.1, 0.125, -0.125, 1.0, 250.5, 0.0, -7.0, 1e-30, nan, inf, None]
 FARES = [3.0, 0.125, 12.35, -12.35, 0.0, 7.5, 0.004, 1e7, 2e-4, nan, inf, None]
 TEXTS = ["", "7", "+007", "-0", " 7", "7\n", "٧", "2147483647", "2147483648", "-2147483648", "1.0"]
 TEXTS += ["To be, or NOT to_be", "naïve café\tend", "🙂 a🙂b 雨", "K a a a"]
@@ -95,6 +96,11 @@ def write_all(folder: Path, rows: int) -> str:
     return str(folder)
 
 
+def _payload(row: int) -> bytes | None:
+    pool = CSV_MESSAGES if row % 2 else JSON_MESSAGES
+    return pool[row // 4 % len(pool)]
+
+
 def _maker(rng: random.Random, table: str, column: str, kind: str) -> Callable[[int], object]:
     def one_of(*values):
         return lambda row: rng.choice(values)
@@ -123,7 +129,7 @@ def _maker(rng: random.Random, table: str, column: str, kind: str) -> Callable[[
         return one_of(*FARES)
     return {
         "ts_ms": or_null(lambda row: moment(row) // 1000),
-        "price": one_of(19.99, 19.99, 0.1, 0.125, -0.125, 1.0, 250.5, 0.0, -7.0, 1e-30, nan, inf, None),
+        "price": one_of(*PRICES),
         "quantity": one_of(1, -1, 2, -2, 0, 2**33, None),
         "amount": one_of(0.5, 0.5, 0.0, -3.0, 1.0, 500.0, 500.01, 900.0, nan, inf, -inf, None),
         "reading": one_of(-5, -5, -1, 0, 1, 7, 2**40, None),
@@ -139,5 +145,5 @@ def _maker(rng: random.Random, table: str, column: str, kind: str) -> Callable[[
         "topic": lambda row: ("rates", "order_rows", "heartbeats", "Rates")[row % 4],
         "partition_no": one_of(0, 1),
         "msg_key": one_of(b"4", None),
-        "msg_value": lambda row: (pool := CSV_MESSAGES if row % 2 else JSON_MESSAGES)[row // 4 % len(pool)],
+        "msg_value": _payload,
     }.get(column, one_of(*NAMES) if kind == "string" else one_of(1, 1, 1, 2, 3, -4, None))

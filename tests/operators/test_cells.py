@@ -10,7 +10,8 @@ SMALL_GRID = Grid(west=0, east=26.5, south=0, north=26.5, cell_width=1, cell_hei
 
 
 def test_touching_a_corner_is_not_crossing(table):
-    crossed = crossing_counts(table(TRIPS, (0, 0, 2, 2), (2, 2, 0, 0), (5, 5, 5, 5), (10, 1, 13, 0)))
+    trips = table(TRIPS, (0, 0, 2, 2), (2, 2, 0, 0), (5, 5, 5, 5), (10, 1, 13, 0))
+    crossed = crossing_counts(trips)
     assert bag(crossed) == Counter(
         [(0, 0, 2), (1, 1, 2), (2, 2, 2), (5, 5, 1), (10, 1, 1), (11, 1, 1), (12, 0, 1), (13, 0, 1)]
     )

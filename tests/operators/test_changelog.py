@@ -33,7 +33,10 @@ def log_of(table):
 
 @pytest.mark.parametrize(
     ("aggregate", "updated"),
-    [(lambda: sum_of("price", "v"), 1190), (lambda: weighted_average_of("price", "quantity", "v"), 325)],
+    [
+        (lambda: sum_of("price", "revenue"), 1190),
+        (lambda: weighted_average_of("price", "quantity", "average"), 325),
+    ],
 )
 def test_an_update_is_a_retraction_and_an_add(log_of, aggregate, updated):
     assert log_of(aggregate()) == [

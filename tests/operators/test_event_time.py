@@ -47,7 +47,8 @@ def test_a_window_function_sees_key_bounds_and_rows(table):
         width = rows["value"].max() - rows["value"].min()
         return pd.DataFrame({"key": key, "start": start, "end": end, "spread": width})
 
-    arguments = (["key"], time(), "3 ms", spread, "key long, start timestamp, end timestamp, spread long")
+    schema = "key long, start timestamp, end timestamp, spread long"
+    arguments = (["key"], time(), "3 ms", spread, schema)
     rows = table(KEYED, *KEYED_VALUES)
     assert bag(apply_to_windows(rows, *arguments)) == Counter([(1, 0, 3, 21), (2, 3, 6, 18)])
     with pytest.raises(ValueError, match="a window has 3 rows"):
@@ -84,7 +85,8 @@ def test_timers_fire_while_the_stream_runs_and_only_once(feed, run):
     rows = feed(ARRIVALS)
 
     def step(batch, state):
-        return quiet_counts(batch, ["key"], ["seq"], time(), "1 s", state).select("key", "row_count")
+        quiet = quiet_counts(batch, ["key"], ["seq"], time(), "1 s", state)
+        return quiet.select("key", "row_count")
 
     job = stateful_job(rows.stream, run, step)
     rows.add(*alternating([0, 1250, 2500]))

@@ -42,6 +42,19 @@ def test_sliding_join_repeats_a_pair_for_each_shared_window(sides):
     assert pairs(joined) == sorted(once + 2 * twice)
 
 
+@pytest.mark.parametrize(("size", "slide"), [(5, 2), (6, 6), (2, 5)])
+def test_sliding_join_matches_a_loop_over_all_windows(sides, size, slide):
+    times = range(-9, 9)
+    joined = window_join(*sides(times, times), *ON, f"{size} ms", f"{slide} ms")
+    assert bag(joined.select("window_start", "left_ms", "right_ms")) == Counter(
+        (start, a, b)
+        for start in range(-30, 30, slide)
+        for a in times
+        for b in times
+        if start <= min(a, b) and max(a, b) < start + size
+    )
+
+
 def test_sessions_form_over_both_sides_together(sides):
     both = stack_sides(*sides([1, 2, 5, 6, 8, 9], [0, 4, 5]), *ON)
     joined = session_join(both, ["key"], "1 ms")
@@ -62,13 +75,14 @@ def test_interval_join_matches_a_loop(sides, lower, upper):
 
 @pytest.mark.parametrize("steps", [[0, 1, 2], [0, 1, 2, 3], [0] * 30 + [2] * 30 + [3]])
 def test_sessions_are_joined_up_across_the_segments_of_a_busy_key(table, steps):
-    rng, expected, ms, start = random.Random(2), [], -50, -50
+    rng, rows, expected = random.Random(2), [], []
+    ms = start = -50
     for seq in range(300):
         step = rng.choice(steps) if seq else 0
         ms += step
         start = ms if step > 2 else start
         expected += [(key, seq, start) for key in ("hot", None)]
-        rows = [(key, seq, ms * 1000) for key in ("hot", None)] + (rows if seq else [])
+        rows += [(key, seq, ms * 1000) for key in ("hot", None)]
     frame = table("key string, seq int, time timestamp", *rows)
     sessions = with_sessions(frame, ["key"], "time", "2 ms", ["seq"])
     assert bag(sessions.drop("time")) == Counter(expected)
@@ -78,7 +92,8 @@ def test_a_late_row_joins_two_streamed_sessions_into_one(feed, run, table):
     schema, minute = "key int, time timestamp", 60 * 10**6
     views, gap, count = feed(schema), "30 minutes", F.count("*")
     watermark = run.watermark("2 hours")
-    job = append_job(session_aggregate(views.stream, ["key"], "time", gap, count, watermark=watermark), run)
+    sessions = session_aggregate(views.stream, ["key"], "time", gap, count, watermark=watermark)
+    job = append_job(sessions, run)
     rows = [(1, 0), (1, 60 * minute), (1, 90 * minute + 1000), (1, 30 * minute)]
     views.add(*rows[:3])
     job.catch_up()

@@ -42,4 +42,5 @@ def test_changing_rules_match_a_loop(table):
                 waiting[name, color].append(seq)
 
     history = table(RULES, *((seq, *version) for seq, version in versions.items()))
-    assert matches(table(ITEMS, *items), rule_history(history, "seq", "first", "second")) == expected
+    in_force = rule_history(history, "seq", "first", "second")
+    assert matches(table(ITEMS, *items), in_force) == expected

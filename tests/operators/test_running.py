@@ -9,7 +9,7 @@ from eventlens.operators.counting import OCCURRENCES_PER_ROW, number_occurrences
 from eventlens.operators.measures import Count, First, Highest, Largest, Last, Lowest, Total
 from eventlens.operators.ranking import exact_median, with_position
 from eventlens.operators.running import running
-from eventlens.operators.segments import plan_segments
+from eventlens.operators.segments import SEGMENT, plan_segments
 from tests.compare import bag
 
 KEYED = "key bigint, value bigint, ts bigint"
@@ -33,7 +33,11 @@ def test_without_keys_all_rows_form_one_sequence(table):
 def test_every_measure_matches_a_loop_across_the_segments_of_busy_keys(table):
     rng = random.Random(1)
     rows = [
-        (rng.choice(["hot", "hot", None, f"k{seq % 9}"]), seq, rng.choice([None, rng.randint(-9, seq)]))
+        (
+            rng.choice(["hot", "hot", None, f"k{seq % 9}"]),
+            seq,
+            rng.choice([None, rng.randint(-9, seq)]),
+        )
         for seq in range(400)
     ]
     measures = {
@@ -64,12 +68,13 @@ def test_every_measure_matches_a_loop_across_the_segments_of_busy_keys(table):
 def test_a_key_with_a_third_of_the_rows_is_cut_wherever_they_lie(spark, is_hot):
     rows = spark.range(30_000).withColumn("key", F.when(F.expr(is_hot), -1).otherwise(F.col("id")))
     segments = plan_segments(rows, ["key"], ["id"])
-    largest = rows.groupBy("key", segments.number).count().agg(F.max("count")).first()[0]
+    largest = segments.assign(rows).groupBy("key", SEGMENT).count().agg(F.max("count")).first()[0]
     assert largest < 30_000 / 8
 
 
 def test_evenly_spread_keys_are_not_cut(spark):
-    assert plan_segments(spark.range(10_000).withColumn("key", F.col("id")), ["key"], ["id"]) is None
+    rows = spark.range(10_000).withColumn("key", F.col("id"))
+    assert plan_segments(rows, ["key"], ["id"]) is None
 
 
 def test_positions_are_gapless_when_most_rows_tie_on_the_first_order_column(spark):

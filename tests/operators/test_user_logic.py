@@ -18,7 +18,9 @@ def test_a_fold_need_not_be_associative_and_continues_across_batches(feed, run):
     points = feed("key string, seq int, x int, y int")
 
     def step(batch, state):
-        return running_fold(batch, ["key"], ["seq"], ["x", "y"], lambda a, b: (sum(a), sum(b)), state)
+        return running_fold(
+            batch, ["key"], ["seq"], ["x", "y"], lambda a, b: (sum(a), sum(b)), state
+        )
 
     job = stateful_job(points.stream, run, step)
     points.add((None, 1, 4, 3), ("k", 2, 3, 4), (None, 0, 2, 1))

@@ -37,6 +37,13 @@ def test_no_single_task_cross_join_or_python(plan_of, name):
         assert operator not in plan
 
 
+@pytest.mark.parametrize("name", ["approx_disorder_quantiles", "ride_event_order"])
+def test_a_global_order_is_only_ever_sorted_within_segments(plan_of, name):
+    steps = plan_of(name).split("\n\n")
+    row_shuffles = [step for step in steps if ") Exchange\n" in step and "seq#" in step]
+    assert len(row_shuffles) == 1 and "hashpartitioning(_segment" in row_shuffles[0]
+
+
 def test_top_prices_are_filtered_at_the_scan_and_limited_before_the_shuffle(plan_of):
     plan = plan_of("top_prices")
     assert "GreaterThan(price,0.0)" in plan
@@ -45,7 +52,7 @@ def test_top_prices_are_filtered_at_the_scan_and_limited_before_the_shuffle(plan
 
 
 def test_the_bounding_box_reaches_the_scan(plan_of):
-    pushed = next(line for line in plan_of("ride_cleansing").splitlines() if "PushedFilters" in line)
+    pushed = plan_of("ride_cleansing").partition("PushedFilters")[2].splitlines()[0]
     assert "(start_lon,-74.05)" in pushed and "(end_lat,41.0)" in pushed
 
 

@@ -119,22 +119,28 @@ def test_every_subscribed_message_is_delivered_once_as_text(query, stored):
     )
 
 
-def test_exported_fares_are_formatted_field_by_field(query, data_dir):
+@pytest.mark.parametrize("kind", ["fare", "ride"])
+def test_exported_records_are_formatted_field_by_field(query, data_dir, kind):
     def text(value) -> str:
+        if isinstance(value, bool):
+            return "START" if value else "END"
         if isinstance(value, float):
             return shortest_text(value)
         if hasattr(value, "microsecond"):
             digits = "microseconds" if value.microsecond % 1000 else "milliseconds"
-            return value.astimezone(UTC).isoformat("T", digits).replace("+00:00", "Z").replace(".000Z", "Z")
+            utc = value.astimezone(UTC).replace(tzinfo=None)
+            return utc.isoformat("T", digits).removesuffix(".000") + "Z"
         return "null" if value is None else str(value).replace("\r", " ").replace("\n", " ")
 
-    fares = pq.read_table(table_path(data_dir, "taxi_fares")).drop_columns("arrived_at").to_pylist()
-    expected = Counter((",".join(map(text, fare.values())),) for fare in fares)
-    assert bag(query("fare_text_export")) == expected
+    rows = pq.read_table(table_path(data_dir, f"taxi_{kind}s"))
+    records = rows.select([name for name in rows.schema.names if name not in ("seq", "arrived_at")])
+    expected = Counter((",".join(map(text, record.values())),) for record in records.to_pylist())
+    assert bag(query(f"{kind}_text_export")) == expected
 
 
 def test_rerunning_one_day_of_the_backfill_keeps_the_others(spark, data_dirs, tmp_path):
-    views, output = read_table(spark, data_dirs["sample"], "page_views"), Folder(spark, str(tmp_path))
+    views = read_table(spark, data_dirs["sample"], "page_views")
+    output = Folder(spark, str(tmp_path))
     whole = bag(active_users.backfill_daily_users(views, output))
     one_user = views.withColumn("user_name", F.lit("only"))
     rerun = bag(active_users.backfill_daily_users(one_user, output, days=["2024-02-29"]))
@@ -144,7 +150,8 @@ def test_rerunning_one_day_of_the_backfill_keeps_the_others(spark, data_dirs, tm
 
 COMPLETED_RIDES = """
     SELECT ride_id, (epoch_us(end_time) - epoch_us(start_time)) / 1e6 AS seconds,
-           sqrt((end_lat::DOUBLE - start_lat) ^ 2 + (0.757 * (end_lon::DOUBLE - start_lon)) ^ 2) AS d
+           sqrt((end_lat::DOUBLE - start_lat) ^ 2
+                + (0.757 * (end_lon::DOUBLE - start_lon)) ^ 2) AS d
     FROM (FROM taxi_rides WHERE NOT is_start QUALIFY seq = min(seq) OVER (PARTITION BY ride_id))
     WHERE seconds > 0 AND seconds < 7200
       AND start_lon::DOUBLE BETWEEN -74.05 AND -73.7 AND start_lat BETWEEN 40.5 AND 41
@@ -164,12 +171,13 @@ def test_the_duration_model_is_as_good_as_a_line_on_held_out_rides(query, data_d
 def test_a_saved_model_has_learnt_the_time_of_day_from_training_rides_only(spark, tmp_path):
     started, north = F.col("id") * 40, (F.col("id") % 7 + 1) / 64
     seconds = 300 + north * (10_000 + 4_000 * F.sin(started * math.tau / 86_400))
+    held_out_delay = F.when(F.col("id") % 5 == 0, 60).otherwise(0)
     rides = spark.range(2160).select(
         F.col("id").alias("seq"),
         F.col("id").alias("ride_id"),
         F.lit(False).alias("is_start"),
         F.timestamp_seconds(started).alias("start_time"),
-        F.timestamp_seconds(started + seconds + F.when(F.col("id") % 5 == 0, 60).otherwise(0)).alias("end_time"),
+        F.timestamp_seconds(started + seconds + held_out_delay).alias("end_time"),
         *(F.lit(-74.0).alias(name) for name in ("start_lon", "end_lon")),
         F.lit(40.5).alias("start_lat"),
         (40.5 + north).alias("end_lat"),
