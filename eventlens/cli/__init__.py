@@ -73,14 +73,17 @@ def _add_streaming_arguments(command: argparse.ArgumentParser) -> None:
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    if args.output:
-        run = (Run.latest if args.resume else Run.fresh)(spark, args.output)
+    expects_more = args.catch_up or args.follow
+    if args.resume:
+        run = Run.latest(spark, args.output)
+    elif expects_more or args.replay:
+        run = Run.fresh(spark, args.output)
     else:
-        run = Run.scratch(spark)
+        run = Run.one_pass(spark, args.output)
     job = args.function(**inputs.open_all(spark, args, run), run=run, **options.values(args))
     every = (args.every or job.every) if args.follow else None
     run_with_restarts(job, args.restarts, args.restart_delay, every)
-    if not args.catch_up and not args.follow:
+    if not expects_more:
         job.finish()
     if not args.output:
         _print(job.result())

@@ -56,13 +56,15 @@ class Folder:
         return self
 
     def write_line(self, name: str, line: str) -> None:
-        """Create a one-line file, failing if it is already there."""
-        files, path = (self / name)._resolve()
-        stream = files.create(path, False)
+        """Create a file that readers see either complete or not at all."""
+        files, draft = (self / f"_draft-{uuid.uuid4().hex}")._resolve()
+        stream = files.create(draft, False)
         try:
             stream.write(f"{line}\n".encode())
         finally:
             stream.close()
+        if not files.rename(draft, (self / name)._resolve()[1]):
+            raise OSError(f"could not create {(self / name).path}")
 
     def set_modified(self, name: str, epoch_ms: int) -> None:
         """Set a file's modification time, failing on stores that ignore the request."""

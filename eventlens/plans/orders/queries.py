@@ -83,5 +83,5 @@ def region_words_lateral(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a job sees when the orders are replayed in arrival order over several micro-batches."""
     orders = read_table(spark, data_dir, "shop_orders").select("seq", "order_time")
-    run = Run.scratch(spark)
+    run = Run.fresh(spark)
     return backfill.trace_order_progress(replay(orders, ["seq"], run), run).catch_up().result()

@@ -20,14 +20,14 @@ ORDER_REPORT = (
 )
 
 
-def cost_table(folder: Folder) -> CsvTable:
-    """A CSV table of order lines whose cost is computed on read and never stored."""
-    return CsvTable(folder, ORDER_LINES, computed={"cost": "price * quantity"})
+def cost_table(run: Run) -> CsvTable:
+    """A run's CSV table of order lines, whose cost is computed on read and never stored."""
+    return CsvTable(run.output(), ORDER_LINES, computed={"cost": "price * quantity"})
 
 
-def load_cost_table(shop_orders: DataFrame, output: Folder) -> DataFrame:
-    """Append orders to the CSV table with a computed cost, and return all of the table."""
-    table = cost_table(output)
+def load_cost_table(shop_orders: DataFrame, output: Folder, *, append: bool = False) -> DataFrame:
+    """Load orders into a fresh CSV table with a computed cost, or the newest one, and return it."""
+    table = cost_table((Run.latest if append else Run.fresh)(output.spark, output.path))
     table.insert(shop_orders.select("user_id", "price", "quantity"))
     return table.read()
 

@@ -10,7 +10,7 @@ from eventlens.operators.joins import window_join
 from eventlens.operators.lookup import Service, look_up
 from eventlens.operators.ranking import exact_median, top_n
 from eventlens.operators.windows import WINDOW_START, WindowFunction, apply_to_windows
-from eventlens.streaming.job import NO_EMPTY_BATCHES, Job, append_job
+from eventlens.streaming.job import Job, append_job, join_job
 from eventlens.streaming.run import Run
 from eventlens.streaming.watermarks import DEFAULT_MAX_DELAY, Watermark
 
@@ -36,10 +36,12 @@ def join_rides_to_fares(
         "ride_id", F.col("seq").alias("ride_seq"), "is_start", "driver_id", arrival.alias("ride_at")
     )
     fares = taxi_fares.select("ride_id", "payment_type", *AMOUNTS, arrival.alias("fare_at"))
-    pairs = window_join(
-        rides, fares, ["ride_id"], "ride_at", "fare_at", size, watermark=Watermark(max_delay)
-    )
-    return append_job(pairs.drop("ride_at", "fare_at"), run, NO_EMPTY_BATCHES)
+    times = ("ride_at", "fare_at")
+
+    def join(left: DataFrame, right: DataFrame, watermark: Watermark | None) -> DataFrame:
+        return window_join(left, right, ["ride_id"], *times, size, watermark=watermark).drop(*times)
+
+    return join_job(rides, fares, run, join, max_delay)
 
 
 def reconcile_rides_with_fares(

@@ -8,7 +8,7 @@ from eventlens.functions.time import Duration, in_ms
 from eventlens.operators.joins import interval_join, session_join, stack_sides, window_join
 from eventlens.operators.sessions import SESSION_START
 from eventlens.operators.windows import WINDOW_START
-from eventlens.streaming.job import NO_EMPTY_BATCHES, Job, append_job, stateful_job
+from eventlens.streaming.job import Job, join_job, stateful_job
 from eventlens.streaming.run import Run
 from eventlens.streaming.state import State
 from eventlens.streaming.watermarks import DEFAULT_MAX_DELAY, Watermark
@@ -27,9 +27,12 @@ def pair_in_windows(
     max_delay: Duration = DEFAULT_MAX_DELAY,
 ) -> Job:
     """Pair readings once for each window they share. Windows tumble unless there is a slide."""
-    left, right = _channels(sensor_readings)
-    pairs = window_join(left, right, SENSOR, *TIMES, size, slide, Watermark(max_delay))
-    return append_job(pairs.select(in_ms(WINDOW_START), *PAIR), run, NO_EMPTY_BATCHES)
+
+    def join(left: DataFrame, right: DataFrame, watermark: Watermark | None) -> DataFrame:
+        pairs = window_join(left, right, SENSOR, *TIMES, size, slide, watermark)
+        return pairs.select(in_ms(WINDOW_START), *PAIR)
+
+    return join_job(*_channels(sensor_readings), run, join, max_delay)
 
 
 def pair_in_intervals(
@@ -41,10 +44,13 @@ def pair_in_intervals(
     max_delay: Duration = DEFAULT_MAX_DELAY,
 ) -> Job:
     """Pair readings whose offset, right time minus left time, lies within both bounds."""
-    left, right = _channels(sensor_readings)
-    pairs = interval_join(left, right, SENSOR, *TIMES, lower, upper, Watermark(max_delay))
     offset_ms = F.unix_millis("right_time") - F.unix_millis("left_time")
-    return append_job(pairs.select(*PAIR, offset_ms.alias("offset_ms")), run, NO_EMPTY_BATCHES)
+
+    def join(left: DataFrame, right: DataFrame, watermark: Watermark | None) -> DataFrame:
+        pairs = interval_join(left, right, SENSOR, *TIMES, lower, upper, watermark)
+        return pairs.select(*PAIR, offset_ms.alias("offset_ms"))
+
+    return join_job(*_channels(sensor_readings), run, join, max_delay)
 
 
 def pair_in_sessions(

@@ -41,8 +41,7 @@ def count_words_in_files(
     spark: SparkSession, input_path: str, output_path: str | None = None
 ) -> DataFrame:
     """Run :func:`count_words` over text files, into a fresh run or else to the console."""
-    run = Run.fresh(spark, output_path) if output_path else Run.scratch(spark)
-    job = count_words(stream_lines(spark, input_path), run)
+    job = count_words(stream_lines(spark, input_path), Run.one_pass(spark, output_path))
     counts = job.finish()
     if not output_path:
         print_lines(job.result("lines"))

@@ -29,12 +29,14 @@ def split_to_text(
     buckets: int = BUCKETS,
     narrow_buckets: Sequence[int] = (),
     rolling: Rolling = Rolling(),
+    gather: bool = False,
 ) -> Job:
     """Write ticks as (id,ts_ms) lines to one folder per bucket; narrow buckets get the bare id."""
     layouts = [Layout([tuple_text(*RECORD).alias("line")])]
     if narrow_buckets:
         layouts.insert(0, Layout([F.col("id").cast("string").alias("line")], _in(narrow_buckets)))
-    return split_job(_bucketed(rate_events, buckets), run, "bucket", layouts, "text", rolling)
+    ticks = _bucketed(rate_events, buckets)
+    return split_job(ticks, run, "bucket", layouts, "text", rolling, gather)
 
 
 def split_to_parquet(
@@ -44,12 +46,14 @@ def split_to_parquet(
     buckets: int = BUCKETS,
     flagged_buckets: Sequence[int] = (),
     rolling: Rolling = Rolling(),
+    gather: bool = False,
 ) -> Job:
     """Write ticks to one Parquet folder per bucket; flagged buckets also get the id's parity."""
     layouts = [Layout(RECORD)]
     if flagged_buckets:
         layouts.insert(0, Layout([*RECORD, remainder("id", 2).alias("flag")], _in(flagged_buckets)))
-    return split_job(_bucketed(rate_events, buckets), run, "bucket", layouts, "parquet", rolling)
+    ticks = _bucketed(rate_events, buckets)
+    return split_job(ticks, run, "bucket", layouts, "parquet", rolling, gather)
 
 
 def archive_hourly(
@@ -58,7 +62,7 @@ def archive_hourly(
     """Archive ticks as (id,ts_ms) lines in one folder per UTC hour of processing time."""
     hourly = rate_events.select(*RECORD, hour_text(processing_time(clock)).alias("hour_folder"))
     layout = Layout([tuple_text(*RECORD).alias("line")])
-    return split_job(hourly, run, "hour_folder", [layout], "text", rolling)
+    return split_job(hourly, run, "hour_folder", [layout], "text", rolling, gather=True)
 
 
 def insert_into_csv_table(

@@ -73,7 +73,7 @@ def fail_fast_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns what was stored, with the number of runs that failed on the way.
     """
-    ticks, run = stream_table(spark, data_dir, "rate_events"), Run.scratch(spark)
+    ticks, run = stream_table(spark, data_dir, "rate_events"), Run.fresh(spark)
     try:
         guarded = delivery.store_guarded(ticks, run, poison_id=POISON_ID)
         failed_runs = run_with_restarts(guarded, delay="0 seconds")

@@ -31,16 +31,21 @@ def split_job(
     layouts: Sequence[Layout],
     file_format: str,
     rolling: Rolling = Rolling(),
+    gather: bool = False,
 ) -> Job:
     """Write each row to the folder of its ``bucket`` column, in the first layout that it meets.
 
     A text layout has a single field. The job's result is all folders read back together.
+
+    Every task writes its own file into each bucket, which needs no shuffle. With many buckets those
+    files get small: ``gather`` first shuffles each bucket to as many tasks as its size calls for.
     """
     if layouts[-1].when is not None:
         raise ValueError("the last layout must take all remaining rows")
 
     def write(rows: DataFrame, batch_id: int) -> None:
         for number, part in enumerate(_laid_out(rows, bucket, layouts)):
+            part = part.hint("rebalance", bucket) if gather else part
             write_buckets(part, run, bucket, f"{batch_id}-{number}", file_format, rolling)
 
     fields = {f.name: f for part in _laid_out(stream, bucket, layouts) for f in part.schema}
@@ -60,8 +65,7 @@ def write_buckets(
     """Write one micro-batch to ``BUCKET=value/batch=BATCH`` in the run's output.
 
     Files are moved there only when complete, so each bucket's folder can be read alone, and a batch
-    that is run again takes the place of its own earlier attempt. Nothing is shuffled: every task
-    writes its share of each bucket, however large a bucket is.
+    that is run again takes the place of its own earlier attempt.
     """
     (
         rows.withColumn(BATCH, F.lit(batch))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from eventlens.folders import MARK_FINISHED
+from eventlens.session import shuffle_partitions
 from eventlens.sources.tables import stream_parquet
 from eventlens.streaming.run import Run
 
@@ -23,7 +24,7 @@ def replay(
     spark = run.spark
     staged = run.folder / name
     if not staged.is_finished():
-        per_batch = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // batches)
+        per_batch = max(1, shuffle_partitions(spark) // batches)
         ranges = table.repartitionByRange(batches * per_batch, *order)
         ranges.write.mode("overwrite").options(**MARK_FINISHED).parquet(staged.path)
 

@@ -111,6 +111,7 @@ class KafkaBroker:
     spark: SparkSession
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
     repeats_messages: ClassVar[bool] = False
 
     def subscribe(
@@ -121,7 +122,7 @@ class KafkaBroker:
     def publish(self, messages: DataFrame, write_id: str) -> None:
         # No "topic" option is set, because it would override the topic of every row.
         records = messages.select("topic", "msg_key", "msg_value").toDF("topic", "key", "value")
-        records.write.format("kafka").options(**self._connection()).save()
+        records.write.format(self.connector).mode("append").options(**self._connection()).save()
 
     def read(self, topics: Sequence[str]) -> DataFrame:
         return self._load(self.spark.read, self.reader_options(topics, "earliest"))
@@ -135,9 +136,8 @@ class KafkaBroker:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    @staticmethod
-    def _load(reader, options: Mapping[str, str]) -> DataFrame:
-        records = reader.format("kafka").options(**options).load()
+    def _load(self, reader, options: Mapping[str, str]) -> DataFrame:
+        records = reader.format(self.connector).options(**options).load()
         return records.select("topic", "partition", "offset", "key", "value", "timestamp").toDF(
             *POSITION, "msg_key", "msg_value", "sent_at"
         )

@@ -12,16 +12,19 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eventlens.functions import present
 from eventlens.functions.time import Duration, interval
-from eventlens.session import is_local
+from eventlens.session import shuffle_partitions
 from eventlens.sinks.batch_log import BatchLog
 from eventlens.sinks.keyed_table import KeyedTable
 from eventlens.streaming.run import OUTPUT, Run
 from eventlens.streaming.state import BatchState, State
+from eventlens.streaming.watermarks import Watermark
 
 log = logging.getLogger(__name__)
 
 Reader = Callable[[], DataFrame]
+Join = Callable[[DataFrame, DataFrame, Watermark | None], DataFrame]
 
 # Applied to a query unless the session sets them itself.
 STREAM_DEFAULTS = {
@@ -114,9 +117,8 @@ class Job:
         if self.run.is_closed:
             raise RuntimeError("nothing can be added after the run's last micro-batch")
         spark = self.run.spark
-        defaults = {**STREAM_DEFAULTS, **self.settings}
-        if is_local(spark):
-            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+        defaults = {**STREAM_DEFAULTS, **partitions, **self.settings}
         checkpoint = (self.run.folder / "checkpoint").qualified_path()
         if checkpoint.startswith("file:"):
             defaults |= LOCAL_DISK_DEFAULTS
@@ -124,12 +126,12 @@ class Job:
             return self.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def append_job(stream: DataFrame, run: Run, settings: Mapping[str, str] | None = None) -> Job:
+def append_job(stream: DataFrame, run: Run) -> Job:
     """Append the rows of a stream to the run's Parquet output."""
     path = run.output().create().path
     writer = stream.writeStream.format("parquet").option("path", path)
     outputs = {OUTPUT: lambda: run.spark.read.schema(stream.schema).parquet(path)}
-    return Job(run, writer, outputs, settings or {})
+    return Job(run, writer, outputs)
 
 
 def upsert_job(aggregate: DataFrame, run: Run, keys: Sequence[str]) -> Job:
@@ -139,6 +141,25 @@ def upsert_job(aggregate: DataFrame, run: Run, keys: Sequence[str]) -> Job:
     return Job(run, writer, {OUTPUT: table.read}, NO_EMPTY_BATCHES)
 
 
+def join_job(left: DataFrame, right: DataFrame, run: Run, join: Join, max_delay: Duration) -> Job:
+    """Append to the run's output what ``join(left, right, watermark)`` makes of two streams.
+
+    Spark's streaming join stores every row for the batches to come. A one-pass run has none, so its
+    single batch is joined as two tables, which costs far less and lets Spark split busy groups.
+    """
+    if not run.is_one_pass:
+        job = append_job(join(left, right, Watermark(max_delay)), run)
+        return replace(job, settings=NO_EMPTY_BATCHES)
+
+    def step(rows: DataFrame, state: State) -> DataFrame:
+        return join(*(rows.where(present(side)).select(f"{side}.*") for side in rows.columns), None)
+
+    both = left.select(F.struct("*").alias("left")).unionByName(
+        right.select(F.struct("*").alias("right")), allowMissingColumns=True
+    )
+    return stateful_job(both, run, step)
+
+
 def stateful_job(stream: DataFrame, run: Run, step: Callable[[DataFrame, State], DataFrame]) -> Job:
     """Append to the run's output what ``step`` makes of each micro-batch and its state."""
     output = BatchLog(run.output())
@@ -167,7 +188,8 @@ def custom_job(
             folder=run.folder / "state", batch_id=batch_id, is_last=run.has_ended, tables=tables
         )
         try:
-            process(state.pin(rows), state)
+            # The last batch saves no state, so it is read less often, and it can be a whole table.
+            process(rows if state.is_last else state.pin(rows), state)
         finally:
             state.unpin_all()
 

@@ -28,8 +28,10 @@ class Run:
         self._end_of_input = folder / "end-of-input"
 
     @classmethod
-    def fresh(cls, spark: SparkSession, root: str) -> Run:
-        """A new, empty run that supersedes all others under ``root``."""
+    def fresh(cls, spark: SparkSession, root: str | None = None) -> Run:
+        """A new run that supersedes all others under ``root``, or else one in scratch space."""
+        if root is None:
+            return cls(scratch_folder(spark))
         folder = Folder(spark, root)
         return cls._numbered(folder, max(cls._numbers(folder), default=0) + 1)
 
@@ -43,17 +45,20 @@ class Run:
         return cls._numbered(folder, max(numbers))
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Run:
-        """A run that lasts until the application exits."""
-        return cls(scratch_folder(spark))
+    def one_pass(cls, spark: SparkSession, root: str | None = None) -> Run:
+        """A fresh run for input that is already complete and is read as a single micro-batch.
 
-    @classmethod
-    def one_pass(cls, spark: SparkSession) -> Run:
-        """A scratch run for input that is already complete and is read as a single micro-batch."""
-        run = cls.scratch(spark)
+        No later batch follows, so jobs skip saving what only such a batch would need.
+        """
+        run = cls.fresh(spark, root)
+        (run.folder / "one-pass").create()
         run.end_input()
         return run
 
+    @property
+    def is_one_pass(self) -> bool:
+        return (self.folder / "one-pass").exists()
+
     @property
     def name(self) -> str:
         """Tells this run's writes from those of other runs in a folder that they share."""
@@ -67,7 +72,7 @@ class Run:
         return (self._end_of_input / "marker").exists()
 
     def end_input(self) -> None:
-        """Declare that the next micro-batch is the last one."""
+        """Declare, while the job is stopped, that its next micro-batch is the last one."""
         self._end_of_input.write_line("marker", "end")
 
     @property

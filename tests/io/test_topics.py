@@ -1,15 +1,24 @@
 """All messages here are made up for the tests, and some are corrupt on purpose."""
 
 from collections import Counter
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from eventlens.folders import Folder
 from eventlens.plans.topics import messages
 from eventlens.sources.topics import MESSAGE_SCHEMA, KafkaBroker, StoredBroker
 from eventlens.streaming.job import append_job
+from eventlens.streaming.run import Run
 from tests.compare import bag
 
 
@@ -81,3 +90,49 @@ def test_kafka_is_asked_for_more_readers_than_partitions(spark):
         "startingOffsets": "latest",
         "minPartitions": "64",
     }
+
+
+def test_a_job_reads_and_writes_the_columns_of_the_kafka_connector(spark, tmp_path):
+    sent = str(tmp_path)
+
+    class Reader(SimpleDataSourceStreamReader):
+        def initialOffset(self):
+            return {"next": 0}
+
+        def read(self, start):
+            return self.readBetweenOffsets(start, None), {"next": 1}
+
+        def readBetweenOffsets(self, start, end):
+            record = (None, b'{"id":5,"timestamp":1}', "rates", 2, 40, datetime.now(), 0)
+            return iter([record][start["next"] :])
+
+    class Writer(DataSourceWriter):
+        def write(self, records):
+            for record in records:
+                Path(sent, f"{record.topic}-{record.key.decode()}").write_bytes(record.value)
+            return WriterCommitMessage()
+
+    class StandIn(DataSource):
+        @classmethod
+        def name(cls):
+            return "kafka-stand-in"
+
+        def schema(self):
+            return (
+                "key binary, value binary, topic string, partition int, offset long,"
+                " timestamp timestamp, timestampType int"
+            )
+
+        def simpleStreamReader(self, schema):
+            return Reader()
+
+        def writer(self, schema, overwrite):
+            if "topic" in self.options:
+                raise ValueError("the option would override the topic of each row")
+            return Writer()
+
+    spark.dataSource.register(StandIn)
+    kafka = KafkaBroker(spark, "broker.invalid:9092", connector=StandIn.name())
+    routed = messages.route_by_parity(kafka, kafka, Run.one_pass(spark)).finish()
+    assert bag(routed) == Counter([(2, 40, "test1", "5", '{"id":5}')])
+    assert Path(sent, "test1-5").read_bytes() == b'{"id":5}'

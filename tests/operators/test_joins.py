@@ -12,7 +12,7 @@ from eventlens.operators.joins import (
     window_join,
 )
 from eventlens.operators.sessions import session_aggregate, with_sessions
-from eventlens.streaming.job import append_job
+from eventlens.streaming.job import append_job, join_job
 from tests.compare import bag
 
 ON = (["key"], "left_time", "right_time")
@@ -73,6 +73,23 @@ def test_interval_join_matches_a_loop(sides, lower, upper):
     assert pairs(joined) == [(a, b) for a in times for b in times if lower <= b - a <= upper]
 
 
+def test_streams_are_joined_across_batches_even_around_the_epoch(feed, run):
+    def timed(source, name):
+        return source.stream.withColumn(f"{name}_time", F.timestamp_millis(f"{name}_ms"))
+
+    def join(left, right, watermark):
+        return interval_join(left, right, *ON, "-2 ms", "1 ms", watermark)
+
+    lefts, rights = feed("key int, left_ms bigint"), feed("key int, right_ms bigint")
+    job = join_job(timed(lefts, "left"), timed(rights, "right"), run, join, max_delay="0 ms")
+    lefts.add((1, -9), (1, 0), (None, 0))
+    rights.add((1, -8), (1, 0), (None, 0))
+    job.catch_up()
+    lefts.add((1, 2), (1, 3))
+    rights.add((1, 1))
+    assert pairs(job.finish()) == [(-9, -8), (0, 0), (0, 1), (2, 0), (2, 1), (3, 1)]
+
+
 @pytest.mark.parametrize("steps", [[0, 1, 2], [0, 1, 2, 3], [0] * 30 + [2] * 30 + [3]])
 def test_sessions_are_joined_up_across_the_segments_of_a_busy_key(table, steps):
     rng, rows, expected = random.Random(2), [], []

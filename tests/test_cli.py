@@ -21,6 +21,7 @@ def test_options_get_the_types_of_the_jobs_parameters():
         "buckets": 10,
         "narrow_buckets": [1, 3],
         "rolling": Rolling(max_bytes=1024),
+        "gather": False,
     }
 
 
