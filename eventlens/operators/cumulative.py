@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import present
-from eventlens.functions.time import Duration, floor_time, millis, minus, plus, positive_millis
+from eventlens.functions.time import Duration, floor_time, millis, plus, positive_millis
 from eventlens.operators.measures import up_to_here
 from eventlens.operators.progress import advance_watermark, saved_watermark
 from eventlens.streaming.state import WHOLE_INPUT, State
@@ -45,27 +45,31 @@ def cumulative_distinct(
     rows = rows.where(present(member, time)).withColumn(PERIOD_START, floor_time(time, period))
     too_late = rows.where(was_closed).drop(PERIOD_START)
 
-    second = F.unix_millis(floor_time(time, "1 second"))
-    sightings = rows.where(~was_closed).select(
-        PERIOD_START, member, second.alias("first_ms"), second.alias("last_ms")
-    )
-    members = (
-        (state / "members")
-        .with_saved(sightings)
-        .groupBy(PERIOD_START, member)
-        .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
+    members = _members(rows.where(~was_closed), member, time, state / "members")
+    seconds = (
+        (state / "seconds")
+        .with_saved(_newcomers(members))
+        .groupBy(PERIOD_START, "first_ms")
+        .agg(F.sum("newcomers").alias("newcomers"), F.max("last_ms").alias("last_ms"))
     )
     if not state.is_last:
-        members = state.pin(members)
-    ticks = _ticks(members, positive_millis(step), millis(grace))
+        seconds = state.pin(seconds)
+    ticks = _ticks(seconds, positive_millis(step), millis(grace))
 
     if not state.is_last:
         now = advance_watermark(rows, time, state / "clock")
+        is_open = closes_at > now
         tick_is_complete = plus(plus("tick", "1 second"), max_delay) <= now
-        ticks = state.pin(ticks.where((closes_at <= now) | (tick_is_complete & ~F.col("is_final"))))
-        (state / "members").replace(members.where(closes_at > now))
+        ticks = state.pin(ticks.where(~is_open | (tick_is_complete & ~F.col("is_final"))))
+        (state / "members").upsert(
+            members.where("is_earlier").select(PERIOD_START, member, "first_ms"),
+            [PERIOD_START, member],
+            keep=is_open,
+            compact=not seconds.where(~is_open).isEmpty(),
+        )
+        (state / "seconds").replace(seconds.where(is_open))
         (state / "reported").replace(
-            ticks.where(closes_at > now).groupBy(PERIOD_START).agg(F.max("tick").alias("reported"))
+            ticks.where(is_open).groupBy(PERIOD_START).agg(F.max("tick").alias("reported"))
         )
 
     reported = (state / "reported").read()
@@ -75,21 +79,41 @@ def cumulative_distinct(
     return Curve(ticks, too_late)
 
 
-def _ticks(members: DataFrame, step_ms: int, grace_ms: int) -> DataFrame:
-    """All ticks of the periods in ``members``. A window here has at most one row per second."""
+def _members(rows: DataFrame, member: str, time: str, state: State) -> DataFrame:
+    """Each member's first and last second in ``rows``, beside the first that was ``known_ms``."""
+    keys = [PERIOD_START, member]
+    second = F.unix_millis(floor_time(time, "1 second"))
+    seen = rows.groupBy(*keys).agg(F.min(second).alias("first_ms"), F.max(second).alias("last_ms"))
+    known = state.read(keys, keys_of=rows)
+    if known is None:
+        seen = seen.withColumn("known_ms", F.lit(None).cast("long"))
+    else:
+        seen = seen.join(known.withColumnRenamed("first_ms", "known_ms"), keys, "left")
+    is_earlier = F.coalesce(F.col("first_ms") < F.col("known_ms"), F.lit(True))
+    members = seen.withColumn("is_earlier", is_earlier)
+    return members if state.is_last else state.pin(members)
+
+
+def _newcomers(members: DataFrame) -> DataFrame:
+    """Changes in the number of members first seen per second. A late row moves a member back."""
+    moved = F.col("is_earlier").cast("long")
+    joins = F.struct("first_ms", moved.alias("newcomers"))
+    leaves = F.struct(F.col("known_ms").alias("first_ms"), (-moved).alias("newcomers"))
+    changes = members.select(PERIOD_START, F.inline(F.array(joins, leaves)), "last_ms")
+    return changes.where(present("first_ms"))
+
+
+def _ticks(seconds: DataFrame, step_ms: int, grace_ms: int) -> DataFrame:
+    """All ticks of the periods in ``seconds``, which has at most one row per second of each."""
     period = Window.partitionBy(PERIOD_START)
     in_order = period.orderBy("first_ms")
-    levels = (
-        members.groupBy(PERIOD_START, "first_ms")
-        .agg(F.count("*").alias("newcomers"), F.max("last_ms").alias("last_ms"))
-        .select(
-            PERIOD_START,
-            F.col("first_ms").alias("since"),
-            F.lead("first_ms").over(in_order).alias("until"),
-            F.sum("newcomers").over(up_to_here(in_order)).alias("members"),
-            F.min("first_ms").over(period).alias("origin"),
-            (F.max("last_ms").over(period) + grace_ms).alias("final"),
-        )
+    levels = seconds.select(
+        PERIOD_START,
+        F.col("first_ms").alias("since"),
+        F.lead("first_ms").over(in_order).alias("until"),
+        F.sum("newcomers").over(up_to_here(in_order)).alias("members"),
+        F.min("first_ms").over(period).alias("origin"),
+        (F.max("last_ms").over(period) + grace_ms).alias("final"),
     )
     # Each level of the count owns the ticks from its own second up to the next level's.
     origin, since = F.col("origin"), F.col("since")

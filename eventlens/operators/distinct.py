@@ -29,5 +29,5 @@ def first_sightings(
         fresh = fresh.join(known, F.struct(*keys) == F.col("_seen"), "left_anti")
     if not state.is_last:
         fresh = state.pin(fresh)
-        state.upsert(fresh.select(*keys), keys, keep)
+        state.upsert(fresh.select(*keys), keys, keep=keep)
     return fresh

@@ -5,12 +5,12 @@ That is what lets a running value continue across the segments of a busy key and
 micro-batches. Null values are skipped. Subclass :class:`Measure` to add one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventlens.functions import ColumnOrName, column
+from eventlens.functions import ColumnOrName, column, present
 
 
 def up_to_here(window: WindowSpec) -> WindowSpec:
@@ -29,10 +29,14 @@ class Measure:
     def __init__(self, value: ColumnOrName):
         self.value = column(value)
 
-    def merge(self, name: str, position: Column) -> Column | None:
-        """The group aggregate of column ``name``, or None if only a scan can compute it."""
+    def merge(self, name: str, position: Column) -> Column:
+        """The group aggregate of column ``name``, for rows that ``position`` puts in order."""
         return self.aggregate(F.col(name))
 
+    def shortlist(self, rows: DataFrame, name: str, groups: Sequence[str]) -> DataFrame | None:
+        """The few rows per group that matter, if :meth:`merge` is not fit to see all of them."""
+        return None
+
     def prepare(self, rows: DataFrame, name: str, window: WindowSpec) -> DataFrame:
         """Add any working columns that :meth:`scan` needs."""
         return rows
@@ -88,11 +92,16 @@ class Largest(Measure):
     def __init__(self, value: ColumnOrName, count: int):
         if count < 1:
             raise ValueError(f"expected at least one rank, got {count}")
-        super().__init__(F.array(value))
+        super().__init__(F.when(present(value), F.array(value)))
         self._ranks = range(1, count + 1)
 
-    def merge(self, name: str, position: Column) -> None:
-        return None
+    def merge(self, name: str, position: Column) -> Column:
+        values = F.flatten(F.collect_list(name))
+        return F.slice(F.sort_array(values, asc=False), 1, len(self._ranks))
+
+    def shortlist(self, rows: DataFrame, name: str, groups: Sequence[str]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(F.get(name, 0).desc()))
+        return rows.withColumn("_place", place).where(F.col("_place") <= len(self._ranks))
 
     def prepare(self, rows: DataFrame, name: str, window: WindowSpec) -> DataFrame:
         for rank in self._ranks:

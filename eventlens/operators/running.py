@@ -1,6 +1,7 @@
 """Running aggregates per key that stay parallel when one key holds most of the rows."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -73,17 +74,23 @@ def _measured(rows: DataFrame, measures: Measures, earlier: DataFrame | None) ->
 def _summarise(
     values: DataFrame, groups: Sequence[str], order: Sequence[str], measures: Measures
 ) -> DataFrame:
-    position = [IS_INPUT, *order]
-    merged = {name: measure.merge(name, F.struct(*position)) for name, measure in measures.items()}
-    if all(aggregate is not None for aggregate in merged.values()):
-        return values.groupBy(*groups).agg(*(value.alias(name) for name, value in merged.items()))
-    window = _window(groups, position)
-    return (
-        _scan(values, window, measures)
-        .withColumn("_is_followed", F.lead(F.lit(True)).over(window))
-        .where(F.col("_is_followed").isNull())
-        .select(*groups, *measures)
+    """One row per group, reduced in every task before it is shuffled."""
+    position = F.struct(IS_INPUT, *order)
+    merged = {name: measure.merge(name, position).alias(name) for name, measure in measures.items()}
+    shortlists = {
+        name: rows
+        for name, measure in measures.items()
+        if (rows := measure.shortlist(values.select(*groups, name), name, groups)) is not None
+    }
+    direct = [name for name in measures if name not in shortlists]
+    parts = [values.groupBy(*groups).agg(*(merged[name] for name in direct))] if direct else []
+    if not shortlists:
+        return parts[0]
+    merged |= {name: F.first(name, ignorenulls=True).alias(name) for name in direct}
+    stacked = reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True), [*parts, *shortlists.values()]
     )
+    return stacked.groupBy(*groups).agg(*merged.values())
 
 
 def _scan(values: DataFrame, window: WindowSpec, measures: Measures) -> DataFrame:

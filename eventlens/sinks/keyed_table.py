@@ -47,14 +47,16 @@ class KeyedTable:
         parts = self._parts(before=batch_id)
         return self._merge(parts, keys_of) if parts else None
 
-    def upsert(self, rows: DataFrame, batch_id: int, keep: Column | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, batch_id: int, *, keep: Column | None = None, compact: bool = False
+    ) -> None:
         """Insert or replace ``rows``, which hold one row per key.
 
-        Rows that fail ``keep`` are deleted when the next snapshot is written.
+        Rows that fail ``keep`` are deleted with the next snapshot, which ``compact`` writes now.
         """
         parts = self._parts(before=batch_id)
         if parts and self._keys:
-            if len(parts) < MAX_PARTS:
+            if len(parts) < MAX_PARTS and not compact:
                 self._write("changes", rows, batch_id)
                 return
             rows = self._newest(self._scan(parts).unionByName(_stamped(rows, batch_id)))

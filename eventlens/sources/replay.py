@@ -21,6 +21,8 @@ def replay(
     The table is staged once in the run's folder, so a resumed run continues over the same ranges.
     Spark streams files oldest first, so the folder must allow setting modification times.
     """
+    if run.is_one_pass:
+        raise ValueError("a one-pass run takes a single micro-batch, so it cannot be a replay")
     spark = run.spark
     staged = run.folder / name
     if not staged.is_finished():

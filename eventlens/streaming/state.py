@@ -30,8 +30,15 @@ class State:
         """What earlier batches saved, or None. ``keys_of`` narrows it to the keys found there."""
         return None
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
-        """Save one row per changed key. Saved rows that fail ``keep`` may be forgotten."""
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        *,
+        keep: Column | None = None,
+        compact: bool = False,
+    ) -> None:
+        """Save one row per changed key. Rows failing ``keep`` go in time, or now if ``compact``."""
 
     def replace(self, rows: DataFrame) -> None:
         """Save ``rows`` in place of everything saved so far."""
@@ -65,9 +72,16 @@ class BatchState(State):
     def read(self, keys: Sequence[str] = (), keys_of: DataFrame | None = None) -> DataFrame | None:
         return self._table(keys).before(self.batch_id, keys_of)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        *,
+        keep: Column | None = None,
+        compact: bool = False,
+    ) -> None:
         if not self.is_last:
-            self._table(keys).upsert(rows, self.batch_id, keep)
+            self._table(keys).upsert(rows, self.batch_id, keep=keep, compact=compact)
 
     def replace(self, rows: DataFrame) -> None:
         if not self.is_last:

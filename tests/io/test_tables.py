@@ -27,7 +27,7 @@ def test_a_keyed_table_compacts_its_changes_and_drops_what_fails_keep(folder, ta
     stored.upsert(table(PAIRS, ("steady", 1), ("gone", -1)), 0)
     last = MAX_PARTS + 1
     for batch_id in range(1, last + 1):
-        stored.upsert(table(PAIRS, (None, batch_id)), batch_id, keep)
+        stored.upsert(table(PAIRS, (None, batch_id)), batch_id, keep=keep)
 
     assert bag(stored.read()) == Counter([("steady", 1), (None, last)])
     assert bag(stored.before(last, table(PAIRS, (None, 0)))) == Counter([(None, last - 1)])

@@ -49,6 +49,16 @@ def test_ticks_appear_while_a_period_is_open_and_its_state_goes_when_it_closes(f
     assert bag(job.result("late")) == Counter([("e", MINUTE_MS)])
 
 
+def test_a_late_view_moves_its_user_to_an_earlier_tick(feed, run):
+    views = feed(VIEWS)
+    job = track_active_users(views.stream, run)
+    views.add(view("a", 0), view("b", 2.5), view("c", 0.5))
+    job.catch_up()
+    views.add(view("b", 0.75), view("c", 1.5))
+    counts = sorted(bag(job.finish().select("tick", "users")).elements())
+    assert counts == [(minute * MINUTE_MS, 3) for minute in (1, 2, 3, 4, 4.5)]
+
+
 def test_active_users_are_reported_again_while_the_stream_is_idle(feed, run):
     views = feed(VIEWS)
     views.add(view("a", 1), view("b", 2), view("a", 3))

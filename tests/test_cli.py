@@ -1,7 +1,5 @@
 from collections import Counter
 
-import pytest
-
 from eventlens.cli import build_parser, inputs, main, options
 from eventlens.plans.index import JOBS
 from eventlens.sinks.rolling import Rolling
