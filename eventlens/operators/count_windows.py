@@ -30,14 +30,17 @@ def count_window_aggregate(
     numbered = running(rows, keys, order, {"_rows": Count()}, state / "counts")
     window_no = floor_div(F.col("_rows") - 1, size) + 1
     windowed = numbered.withColumn(WINDOW_NO, window_no).drop("_rows", before("_rows"))
-    windowed = (state / "waiting").with_saved(windowed)
+    waiting = (state / "waiting").read(keys, keys_of=rows)
+    if waiting is not None:
+        windowed = windowed.unionByName(waiting.select(F.inline("rows")))
 
     if not state.is_last:
         windowed = state.pin(windowed)
-        window = F.struct(*keys, WINDOW_NO)
-        unfilled = windowed.groupBy(window.alias("_window")).count().where(F.col("count") < size)
-        waiting = windowed.join(unfilled, window == F.col("_window"), "left_semi")
-        (state / "waiting").replace(waiting)
+        # Only a key's last window can be short, so no list here grows beyond one window.
+        held = F.collect_list(F.struct(*windowed.columns)).alias("rows")
+        unfilled = F.flatten(F.collect_list(F.when(F.size("rows") < size, F.col("rows"))))
+        per_key = windowed.groupBy(*keys, WINDOW_NO).agg(held).groupBy(*keys)
+        (state / "waiting").upsert(per_key.agg(unfilled.alias("rows")), keys)
 
     return (
         windowed.groupBy(*keys, WINDOW_NO)

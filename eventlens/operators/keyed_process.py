@@ -3,24 +3,20 @@
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import chain, groupby, islice
+from functools import partial
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from eventlens.functions import ColumnOrName
 from eventlens.functions.time import Duration, minus
 from eventlens.operators.progress import advance_watermark
+from eventlens.operators.records import Record, by_key, key_schema, map_records
 from eventlens.streaming.state import WHOLE_INPUT, State
 
-Record = dict[str, Any]
-
 END_OF_INPUT_MICROS = 2**63 - 1
-RECORDS_PER_BATCH = 10_000
 
 
 @dataclass(slots=True)
@@ -86,18 +82,17 @@ def process_keyed(
         work = work.unionByName(woken.select(*keys, "_saved"), allowMissingColumns=True)
 
     schema = (
-        rows.select(*keys)
-        .schema.toNullable()
+        key_schema(rows, keys)
         .add("_saved", BinaryType())
         .add("_next_timer", LongType())
         .add("_output", StructType.fromDDL(logic.schema))
     )
-    results = (
+    in_order = (
         work.repartition(*keys)
         .sortWithinPartitions(*keys, F.col("_saved").isNull(), *order)
         .withColumn("_reached", reached)
-        .mapInArrow(_task(logic, list(keys), to_arrow_schema(schema), not state.is_last), schema)
     )
+    results = map_records(in_order, partial(_run, logic, keys, not state.is_last), schema)
     if not state.is_last:
         results = state.pin(results)
         changed = results.where(F.col("_output").isNull()).drop("_output")
@@ -129,31 +124,29 @@ def running_fold(
     return process_keyed(rows, keys, order, Fold(), state=state)
 
 
-def _task(logic: KeyedLogic, keys: list[str], schema: pa.Schema, saves_state: bool):
-    def run_key(key: tuple, records: Iterable[Record]) -> Iterator[Record]:
-        context, reached = KeyContext(key), None
-        for record in records:
-            saved, reached = record.pop("_saved"), record.pop("_reached")
-            if saved is None:
-                yield from ({"_output": output} for output in logic.on_row(record, context))
-            else:
-                context.state, context.timers = pickle.loads(saved)
-        while reached is not None and (due := min(context.timers, default=reached)) < reached:
-            context.timers.remove(due)
-            yield from ({"_output": output} for output in logic.on_timer(due, context))
+def _run(
+    logic: KeyedLogic, keys: Sequence[str], saves_state: bool, records: Iterator[Record]
+) -> Iterator[tuple]:
+    """One partition's outputs, and a row per key with its new state and its next timer."""
+    logic.set_up()
+    for key, of_key in by_key(records, keys):
+        context = KeyContext(key)
+        for output in _outputs(logic, context, of_key):
+            yield *key, None, None, output
         if saves_state:
             is_live = context.state is not None or context.timers
-            yield dict(zip(keys, key, strict=True)) | {
-                "_saved": pickle.dumps((context.state, context.timers)) if is_live else None,
-                "_next_timer": min(context.timers, default=None),
-            }
-
-    def run_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        logic.set_up()
-        records = chain.from_iterable(batch.to_pylist() for batch in batches)
-        by_key = groupby(records, key=lambda record: tuple(record[name] for name in keys))
-        results = chain.from_iterable(run_key(key, group) for key, group in by_key)
-        while chunk := list(islice(results, RECORDS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, schema)
-
-    return run_partition
+            saved = pickle.dumps((context.state, context.timers)) if is_live else None
+            yield *key, saved, min(context.timers, default=None), None
+
+
+def _outputs(logic: KeyedLogic, context: KeyContext, records: Iterable[Record]) -> Iterator:
+    reached = None
+    for record in records:
+        saved, reached = record.pop("_saved"), record.pop("_reached")
+        if saved is None:
+            yield from logic.on_row(record, context)
+        else:
+            context.state, context.timers = pickle.loads(saved)
+    while reached is not None and (due := min(context.timers, default=reached)) < reached:
+        context.timers.remove(due)
+        yield from logic.on_timer(due, context)

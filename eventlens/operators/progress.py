@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions import ColumnOrName
+from eventlens.functions import ColumnOrName, present
 from eventlens.functions.time import Duration, floor_time, minus, plus
 from eventlens.operators.measures import Highest
 from eventlens.operators.running import before, running
@@ -47,6 +47,23 @@ def with_lateness(
     )
 
 
+def hold_until_closed(
+    rows: DataFrame, time: ColumnOrName, size: Duration, max_delay: Duration, state: State
+) -> DataFrame:
+    """Release the rows of each tumbling window together, ``max_delay`` after the window's end.
+
+    Whatever works on the windows of a table then works on those of a stream. Rows that come later
+    still are released at once.
+    """
+    held = (state / "held").with_saved(rows.where(present(time)))
+    if state.is_last:
+        return held
+    closes_at = plus(plus(floor_time(time, size), size), max_delay)
+    is_closed = closes_at <= advance_watermark(rows, time, state / "clock")
+    (state / "held").replace(held.where(~is_closed))
+    return held.where(is_closed)
+
+
 def saved_watermark(state: State) -> Column:
     """The latest event time of all earlier micro-batches as a constant; null if there is none."""
     saved = state.read()

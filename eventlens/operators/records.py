@@ -1,0 +1,40 @@
+"""Streaming the rows of each partition through Python, with Arrow carrying them both ways."""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby, islice
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+Record = dict[str, Any]
+
+RECORDS_PER_BATCH = 10_000
+
+
+def map_records(
+    rows: DataFrame, function: Callable[[Iterator[Record]], Iterator[tuple]], schema: StructType
+) -> DataFrame:
+    """Pass each partition's rows to ``function`` as dicts; it yields tuples of type ``schema``."""
+    row_type = to_arrow_type(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = function(chain.from_iterable(batch.to_pylist() for batch in batches))
+        while chunk := list(islice(results, RECORDS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
+
+    return rows.mapInArrow(run, schema)
+
+
+def by_key(records: Iterable[Record], keys: Sequence[str]) -> Iterator[tuple[tuple, Iterator]]:
+    """Each key and its records, given records that are sorted by key."""
+    return groupby(records, key=lambda record: tuple(record[name] for name in keys))
+
+
+def key_schema(rows: DataFrame, keys: Sequence[str]) -> StructType:
+    """A new schema of the key columns, to add further fields to."""
+    if not keys:
+        raise ValueError("expected at least one key column")
+    return rows.select(*keys).schema.toNullable()

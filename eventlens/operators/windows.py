@@ -65,7 +65,8 @@ def apply_to_windows(
     """Call ``function(key, start, end, rows)`` for every key and window of a table.
 
     The function sees a whole window in memory, so a window of more than ``max_rows`` rows fails the
-    job. Use :func:`window_aggregate` wherever an aggregate can state the result.
+    job. Use :func:`window_aggregate` wherever an aggregate can state the result. On a stream, pass
+    each micro-batch through :func:`~eventlens.operators.progress.hold_until_closed` first.
     """
     length = timedelta(milliseconds=millis(size))
     windowed = assign_windows(rows, time, size).withColumn("_start", F.unix_micros(WINDOW_START))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from eventlens.functions import present
 from eventlens.functions.time import Duration, millis
 from eventlens.operators.inactivity import quiet_counts
-from eventlens.operators.keyed_process import KeyContext, KeyedLogic, Record, process_keyed
+from eventlens.operators.keyed_process import KeyContext, KeyedLogic, process_keyed
 from eventlens.operators.ranking import with_position
+from eventlens.operators.records import Record
 from eventlens.streaming.job import Job, stateful_job, upsert_job
 from eventlens.streaming.run import Run
 from eventlens.streaming.state import State

@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.folders import MARK_FINISHED, Folder, OwnFolder
+from eventlens.functions.time import Duration, plus
 
 MAX_PARTS = 8
 PART_NAME = re.compile(r"(snapshot|changes)-(\d+)-\w+")
 WRITTEN_IN = "_batch_id"
+WRITTEN_AT = "_written_at"
 
 
 class _Part(NamedTuple):
@@ -25,11 +27,14 @@ class KeyedTable:
 
     A batch writes only its changes; every few batches they are merged into a new snapshot. Files
     are never modified, so a batch that is run again sees the table as it was the first time.
+
+    With a ``ttl``, such a merge leaves out the keys that have not changed for that long.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str]):
+    def __init__(self, folder: Folder, keys: Sequence[str], ttl: Duration | None = None):
         self._folder = folder
         self._keys = list(keys)
+        self._ttl = ttl
         self._written: dict[int, OwnFolder] = {}
 
     def read(self) -> DataFrame:
@@ -60,6 +65,8 @@ class KeyedTable:
                 self._write("changes", rows, batch_id)
                 return
             rows = self._newest(self._scan(parts).unionByName(_stamped(rows, batch_id)))
+            if self._ttl is not None:
+                rows = rows.where(plus(WRITTEN_AT, self._ttl) >= F.current_timestamp())
         self.replace(rows if keep is None else rows.where(keep), batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
@@ -95,7 +102,7 @@ class KeyedTable:
             wanted = keys_of.select(*(F.col(key).alias(f"_{key}") for key in self._keys)).distinct()
             same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys]
             rows = rows.join(wanted, same_key, "left_semi")
-        return (rows if len(parts) == 1 else self._newest(rows)).drop(WRITTEN_IN)
+        return (rows if len(parts) == 1 else self._newest(rows)).drop(WRITTEN_IN, WRITTEN_AT)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         return self._folder.spark.read.parquet(*(part.folder.path for part in parts))
@@ -107,4 +114,6 @@ class KeyedTable:
 
 
 def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    if WRITTEN_AT not in rows.columns:
+        rows = rows.withColumn(WRITTEN_AT, F.current_timestamp())
     return rows.withColumn(WRITTEN_IN, F.lit(batch_id).cast("long"))

@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame
 from eventlens.folders import Folder, materialize
 from eventlens.sinks.keyed_table import KeyedTable
 
+# A duration after which the state of an idle key may be forgotten. Unset, it is kept forever.
+TTL_SETTING = "spark.eventlens.stateTtl"
+
 
 class State:
     """The state of input that is processed whole: nothing came before it and nothing follows."""
@@ -96,4 +99,7 @@ class BatchState(State):
             self.pinned.pop().unpersist()
 
     def _table(self, keys: Sequence[str]) -> KeyedTable:
-        return self.tables.setdefault(self.folder.path, KeyedTable(self.folder, keys))
+        if self.folder.path not in self.tables:
+            ttl = self.folder.spark.conf.get(TTL_SETTING, None)
+            self.tables[self.folder.path] = KeyedTable(self.folder, keys, ttl)
+        return self.tables[self.folder.path]

@@ -34,6 +34,14 @@ def test_a_keyed_table_compacts_its_changes_and_drops_what_fails_keep(folder, ta
     assert len(folder.names()) <= MAX_PARTS + 2
 
 
+@pytest.mark.parametrize(("ttl", "kept"), [("1 ms", ["busy"]), ("1 day", ["busy", "idle"])])
+def test_keys_that_stay_idle_past_the_ttl_are_forgotten(folder, table, ttl, kept):
+    stored = KeyedTable(folder, ["key"], ttl)
+    stored.upsert(table(PAIRS, ("busy", 1), ("idle", 1)), 0)
+    stored.upsert(table(PAIRS, ("busy", 2)), 1, compact=True)
+    assert sorted(key for key, _ in bag(stored.read())) == kept
+
+
 def test_half_written_batches_are_not_read(folder, table):
     stored, log = KeyedTable(folder / "keyed", ["key"]), BatchLog(folder / "log")
     failing = table(PAIRS, ("a", 2)).withColumn("value", F.raise_error("lost").cast("int"))

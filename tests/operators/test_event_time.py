@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.cumulative import cumulative_distinct
 from eventlens.operators.inactivity import quiet_counts
-from eventlens.operators.progress import with_lateness
+from eventlens.operators.progress import hold_until_closed, with_lateness
 from eventlens.operators.windows import apply_to_windows, window_aggregate
 from eventlens.streaming.job import append_job, stateful_job
 from tests.compare import bag
@@ -55,6 +55,23 @@ def test_a_window_function_sees_key_bounds_and_rows(table):
         apply_to_windows(rows, *arguments, max_rows=2)
 
 
+def test_a_window_function_sees_a_streamed_window_once_and_whole(feed, run):
+    def listed(key, start, end, rows):
+        return pd.DataFrame({"times": [str(sorted(rows["ts"].tolist()))]})
+
+    def step(batch, state):
+        closed = hold_until_closed(batch, time(), "10 ms", "5 ms", state)
+        return apply_to_windows(closed, [], time(), "10 ms", listed, "times string")
+
+    rows = feed("ts bigint")
+    job = stateful_job(rows.stream, run, step)
+    rows.add((1,), (14,), (None,))
+    assert not bag(job.catch_up().result())
+    rows.add((9,), (15,))
+    assert bag(job.catch_up().result()) == Counter([("[1, 9]",)])
+    assert bag(job.finish()) == Counter([("[1, 9]",), ("[14, 15]",)])
+
+
 @pytest.mark.parametrize(
     ("times", "max_delay", "late"),
     [

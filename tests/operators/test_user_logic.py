@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType
 
 from eventlens.operators.keyed_process import KeyedLogic, process_keyed, running_fold
 from eventlens.operators.lookup import Service, look_up
+from eventlens.operators.user_aggregate import Aggregator, aggregate_with
 from eventlens.streaming.job import append_job, stateful_job
 from tests.compare import bag
 
@@ -61,6 +62,29 @@ def test_timers_fire_for_keys_without_new_rows_and_cleared_state_is_gone(feed, r
     assert bag(job.finish()) == Counter([("a", 2), ("b", 1), ("a", 1)])
 
 
+def test_a_python_aggregate_is_accumulated_in_every_task_and_then_merged(spark):
+    class TwoLargest(Aggregator):
+        schema = "rank int, id long, tasks int"
+
+        def start(self):
+            return [], 1
+
+        def add(self, accumulator, row):
+            return self.merge(accumulator, ([row["id"]], 0))
+
+        def merge(self, accumulator, other):
+            return sorted(accumulator[0] + other[0])[-2:], accumulator[1] + other[1]
+
+        def results(self, accumulator):
+            largest, tasks = accumulator
+            return [(rank, value, tasks) for rank, value in enumerate(reversed(largest), start=1)]
+
+    rows = spark.range(1000, numPartitions=4).withColumn("key", F.when(F.col("id") > 0, "hot"))
+    assert bag(aggregate_with(rows, ["key"], TwoLargest())) == Counter(
+        [("hot", 1, 999, 4), ("hot", 2, 998, 4), (None, 1, 0, 1)]
+    )
+
+
 def test_the_end_of_input_also_fires_sparks_own_timeouts(feed, run):
     def count_until_timeout(key, frames, state):
         if state.hasTimedOut:
