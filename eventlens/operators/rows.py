@@ -24,9 +24,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table out to all cores if it is too small for its scan to use them, else leave it."""
+    """Deal a small table out to all cores, since its rows may all lie in one Parquet row group.
+
+    A table that is scanned in more splits than there are cores is left as it is.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def with_route(rows: DataFrame, side_outputs: Mapping[str, Column]) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.folders import scratch_folder
 from eventlens.plans.audience import active_users, journeys, view_counts
-from eventlens.sources.tables import read_table
+from eventlens.sources.tables import read_table, stream_table
 from eventlens.streaming.backfill import stream_through
+from eventlens.streaming.run import Run
 
 
 def cumulative_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,8 +15,9 @@ def cumulative_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_users_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wall-clock report of the distinct users so far in each UTC day."""
-    return stream_through(active_users.report_active_users, spark, data_dir, "page_views")
+    """Wall-clock reports of each open UTC day's users: after the views, and again when idle."""
+    views = stream_table(spark, data_dir, "page_views")
+    return active_users.report_active_users(views, Run.fresh(spark)).finish()
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventlens.folders import MARK_FINISHED, Folder, OwnFolder
 from eventlens.functions.time import Duration, plus
@@ -36,6 +37,7 @@ class KeyedTable:
         self._keys = list(keys)
         self._ttl = ttl
         self._written: dict[int, OwnFolder] = {}
+        self._schema: StructType | None = None
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -75,14 +77,15 @@ class KeyedTable:
 
     def _write(self, kind: str, rows: DataFrame, batch_id: int) -> None:
         part = OwnFolder.inside(self._folder, f"{kind}-{batch_id}")
-        _stamped(rows, batch_id).write.options(**MARK_FINISHED).parquet(part.path)
-        self._written[batch_id] = part
+        stamped = _stamped(rows, batch_id)
+        stamped.write.options(**MARK_FINISHED).parquet(part.path)
+        self._written[batch_id], self._schema = part, stamped.schema
         needed_from = min((p.batch_id for p in self._parts(before=batch_id)), default=0)
         for superseded in [number for number in self._written if number < needed_from]:
             self._written.pop(superseded).remove()
 
     def _parts(self, before: int | None = None) -> list[_Part]:
-        """The newest finished snapshot and the changes after it, one part per batch."""
+        """The newest finished snapshot and the changes after it: one per batch, newest first."""
         found = [
             _Part(int(match[2]), match[1] == "snapshot", self._folder / name)
             for name in self._folder.names()
@@ -105,7 +108,10 @@ class KeyedTable:
         return (rows if len(parts) == 1 else self._newest(rows)).drop(WRITTEN_IN, WRITTEN_AT)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
-        return self._folder.spark.read.parquet(*(part.folder.path for part in parts))
+        spark, paths = self._folder.spark, [part.folder.path for part in parts]
+        # Summing a stored sum widens its type, so the newest part's schema is the one to read with.
+        schema = self._schema or spark.read.parquet(paths[0]).schema
+        return spark.read.schema(schema).parquet(*paths)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         others = (name for name in rows.columns if name not in self._keys)

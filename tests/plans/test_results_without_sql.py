@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import UTC
+from itertools import groupby
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -50,7 +51,11 @@ def test_each_buyer_keeps_one_of_their_names(query, stored):
 
 def test_the_wall_clock_report_counts_each_days_users(query, sightings):
     expected = Counter(day for day, _ in {(ms - ms % DAY_MS, user) for user, ms in sightings})
-    assert bag(query("active_users_wall_clock").drop("reported_at")) == Counter(expected.items())
+    horizon = max(ms for _, ms in sightings) - 12 * HOUR_MS
+    still_open = {day: users for day, users in expected.items() if day + DAY_MS > horizon}
+    rows = sorted(bag(query("active_users_wall_clock")).elements())
+    reports = [[row[1:] for row in report] for _, report in groupby(rows, key=lambda row: row[0])]
+    assert reports == [sorted(expected.items()), sorted(still_open.items())]
 
 
 def test_estimated_users_are_close_to_the_true_number(query, sightings):
