@@ -3,7 +3,9 @@
 import argparse
 import inspect
 import logging
+import shlex
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +30,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("eventlens", description="Event analytics on Spark.")
+    parser = argparse.ArgumentParser(
+        "eventlens",
+        description="Event analytics on Spark. @FILE stands for the arguments in that file.",
+        fromfile_prefix_chars="@",
+    )
+    parser.convert_arg_line_to_args = partial(shlex.split, comments=True)
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", help="run a job on inputs and options of your choice")

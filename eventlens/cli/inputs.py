@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ GENERATED = "generated"
 # Inputs that even a streaming job reads as a table, with the name of their schema.
 SIDE_TABLES = {"driver_directory": "driver_directory", "rule_table": "pattern_rules"}
 
-BROKER_HELP = f"{KAFKA}HOST:PORT, or a Parquet file or folder of messages"
+BROKER_HELP = f"{KAFKA}HOST:PORT[?OPTION=VALUE&...], or a Parquet file or folder of messages"
 HELP = {
     "lines": "text file or folder",
     "model": "folder that the model was saved under",
@@ -59,7 +60,8 @@ def _open(
 ) -> DataFrame | Broker | Folder:
     if name in ("source", "destination"):
         if path.startswith(KAFKA):
-            return KafkaBroker(spark, path.removeprefix(KAFKA))
+            servers, _, options = path.removeprefix(KAFKA).partition("?")
+            return KafkaBroker(spark, servers, dict(parse_qsl(options)))
         return StoredBroker(Folder(spark, path))
     if name == "model":
         return Folder(spark, path)

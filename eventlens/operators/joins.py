@@ -3,6 +3,9 @@
 Every join here is an equi-join on the keys and a slice of time, so a busy key is spread over its
 slices and a row is only compared with near neighbours. Apart from the keys, the two sides must not
 share column names. Null keys and null times match nothing.
+
+On tables, adaptive execution also splits a key that is busy within one slice. On streams it cannot,
+and ``salts`` does that instead: right rows are dealt to that many tasks, and left rows go to each.
 """
 
 from collections.abc import Sequence
@@ -33,18 +36,19 @@ def window_join(
     size: Duration,
     slide: Duration | None = None,
     watermark: Watermark | None = None,
+    salts: int = 1,
 ) -> DataFrame:
     """A row, with ``window_start``, for each pair and each tumbling or sliding window it shares."""
     if slide is None:
         clock = [] if watermark is None else [CLOCK]
         left = assign_windows(left, left_time, size, watermark=watermark).drop(WINDOW_END)
         right = assign_windows(right, right_time, size, watermark=watermark).drop(WINDOW_END)
-        return left.join(right, [*keys, WINDOW_START, *clock]).drop(CLOCK)
+        return _salted_join(left, right, [*keys, WINDOW_START, *clock], salts).drop(CLOCK)
 
     # Pairs are found once and then given their windows, so the rows shuffled and held in state do
     # not multiply with the overlap of the windows.
     reach, step = timedelta(milliseconds=positive_millis(size)), positive_millis(slide)
-    near = interval_join(left, right, keys, left_time, right_time, -reach, reach, watermark)
+    near = interval_join(left, right, keys, left_time, right_time, -reach, reach, watermark, salts)
     first = F.unix_millis(floor_time(minus(F.greatest(left_time, right_time), size), slide)) + step
     last = F.unix_millis(floor_time(F.least(left_time, right_time), slide))
     starts = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step))))
@@ -61,6 +65,7 @@ def interval_join(
     lower: Duration,
     upper: Duration,
     watermark: Watermark | None = None,
+    salts: int = 1,
 ) -> DataFrame:
     """A row for each pair whose right time minus left time is from ``lower`` to ``upper``."""
     if millis(lower) > millis(upper):
@@ -77,7 +82,7 @@ def interval_join(
         left, right = (watermark.apply(side, plus("_slice", width), lead) for side in (left, right))
         on.append(CLOCK)
     in_reach = column(right_time).between(earliest, latest)
-    return left.join(right, on).where(in_reach).drop("_slice", CLOCK)
+    return _salted_join(left, right, on, salts).where(in_reach).drop("_slice", CLOCK)
 
 
 def stack_sides(
@@ -174,3 +179,12 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     """Mark ``rows`` for broadcasting if they measure at most ``max_bytes``, else leave them be."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(rows) if size <= max_bytes else rows
+
+
+def _salted_join(left: DataFrame, right: DataFrame, on: list[str], salts: int) -> DataFrame:
+    if salts <= 1:
+        return left.join(right, on)
+    # The task's number is part of the hash so that even exact copies of a row are dealt out.
+    salt = F.pmod(F.hash(*right.columns, F.spark_partition_id()), F.lit(salts))
+    copied = left.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return copied.join(right.withColumn("_salt", salt), [*on, "_salt"]).drop("_salt")

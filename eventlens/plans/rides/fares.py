@@ -26,6 +26,7 @@ def join_rides_to_fares(
     size: Duration = JOIN_WINDOW,
     clock: str | None = None,
     max_delay: Duration = DEFAULT_MAX_DELAY,
+    salts: int = 1,
 ) -> Job:
     """Pair ride events with the fares of their ride that arrive in the same window.
 
@@ -39,7 +40,8 @@ def join_rides_to_fares(
     times = ("ride_at", "fare_at")
 
     def join(left: DataFrame, right: DataFrame, watermark: Watermark | None) -> DataFrame:
-        return window_join(left, right, ["ride_id"], *times, size, watermark=watermark).drop(*times)
+        pairs = window_join(left, right, ["ride_id"], *times, size, None, watermark, salts)
+        return pairs.drop(*times)
 
     return join_job(rides, fares, run, join, max_delay)
 

@@ -25,11 +25,12 @@ def pair_in_windows(
     size: Duration = "2 milliseconds",
     slide: Duration | None = None,
     max_delay: Duration = DEFAULT_MAX_DELAY,
+    salts: int = 1,
 ) -> Job:
     """Pair readings once for each window they share. Windows tumble unless there is a slide."""
 
     def join(left: DataFrame, right: DataFrame, watermark: Watermark | None) -> DataFrame:
-        pairs = window_join(left, right, SENSOR, *TIMES, size, slide, watermark)
+        pairs = window_join(left, right, SENSOR, *TIMES, size, slide, watermark, salts)
         return pairs.select(in_ms(WINDOW_START), *PAIR)
 
     return join_job(*_channels(sensor_readings), run, join, max_delay)
@@ -42,12 +43,13 @@ def pair_in_intervals(
     lower: Duration = "-2 milliseconds",
     upper: Duration = "1 millisecond",
     max_delay: Duration = DEFAULT_MAX_DELAY,
+    salts: int = 1,
 ) -> Job:
     """Pair readings whose offset, right time minus left time, lies within both bounds."""
     offset_ms = F.unix_millis("right_time") - F.unix_millis("left_time")
 
     def join(left: DataFrame, right: DataFrame, watermark: Watermark | None) -> DataFrame:
-        pairs = interval_join(left, right, SENSOR, *TIMES, lower, upper, watermark)
+        pairs = interval_join(left, right, SENSOR, *TIMES, lower, upper, watermark, salts)
         return pairs.select(*PAIR, offset_ms.alias("offset_ms"))
 
     return join_job(*_channels(sensor_readings), run, join, max_delay)

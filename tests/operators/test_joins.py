@@ -73,12 +73,13 @@ def test_interval_join_matches_a_loop(sides, lower, upper):
     assert pairs(joined) == [(a, b) for a in times for b in times if lower <= b - a <= upper]
 
 
-def test_streams_are_joined_across_batches_even_around_the_epoch(feed, run):
+@pytest.mark.parametrize("salts", [1, 4])
+def test_streams_are_joined_across_batches_even_around_the_epoch(feed, run, salts):
     def timed(source, name):
         return source.stream.withColumn(f"{name}_time", F.timestamp_millis(f"{name}_ms"))
 
     def join(left, right, watermark):
-        return interval_join(left, right, *ON, "-2 ms", "1 ms", watermark)
+        return interval_join(left, right, *ON, "-2 ms", "1 ms", watermark, salts)
 
     lefts, rights = feed("key int, left_ms bigint"), feed("key int, right_ms bigint")
     job = join_job(timed(lefts, "left"), timed(rights, "right"), run, join, max_delay="0 ms")

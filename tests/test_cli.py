@@ -23,6 +23,13 @@ def test_options_get_the_types_of_the_jobs_parameters():
     }
 
 
+def test_arguments_can_come_from_a_file(tmp_path):
+    file = tmp_path / "fraud.args"
+    file.write_text('--card-transactions in\n--timeout "2 hours"  # while testing\n--large 800\n')
+    args = build_parser().parse_args(["run", "detect_fraud", f"@{file}"])
+    assert options.values(args) == {"small": 1.0, "large": 800.0, "timeout": "2 hours"}
+
+
 def test_a_streaming_job_is_caught_up_and_later_resumed_to_its_end(spark, feed, tmp_path):
     readings, root = feed(SCHEMAS["sensor_readings"]), str(tmp_path / "sums")
     command = ["run", "sum_windows", "--sensor-readings", str(readings.folder), "--output", root]
