@@ -21,6 +21,14 @@ def before_here(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def one_group(name: str) -> Column:
+    """A partition key that is 0 for every row, for a window over rows known to be few.
+
+    Without it Spark warns about the window in every micro-batch, and it ignores a plain constant.
+    """
+    return F.hash(name).bitwiseAND(0)
+
+
 class Measure:
     """A value per row and a Spark aggregate function that can also combine its own results."""
 

@@ -1,4 +1,4 @@
-"""How far a stream's event time has advanced, and which rows arrived too late."""
+"""How far a stream's event time has advanced."""
 
 from collections.abc import Sequence
 
@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import ColumnOrName, present
-from eventlens.functions.time import Duration, floor_time, minus, plus
+from eventlens.functions.time import Duration, floor_time, plus
 from eventlens.operators.measures import Highest
-from eventlens.operators.running import before, running
-from eventlens.operators.windows import WINDOW_START
+from eventlens.operators.running import running
 from eventlens.streaming.state import WHOLE_INPUT, State
 
 WATERMARK = "watermark"
-IS_LATE = "is_late"
 
 
 def with_watermark(
@@ -27,26 +25,6 @@ def with_watermark(
     return running(rows, [], order, {WATERMARK: Highest(time)}, state)
 
 
-def with_lateness(
-    rows: DataFrame,
-    order: Sequence[str],
-    time: ColumnOrName,
-    size: Duration,
-    max_delay: Duration = "0 seconds",
-    state: State = WHOLE_INPUT,
-) -> DataFrame:
-    """Add ``window_start`` and ``is_late``: whether the row's tumbling window had already closed.
-
-    A window closes once an earlier row is ``max_delay`` past the window's last millisecond.
-    """
-    start = floor_time(time, size)
-    closes_at = plus(minus(plus(start, size), "1 millisecond"), max_delay)
-    is_late = F.coalesce(F.col(before(WATERMARK)) >= closes_at, F.lit(False))
-    return with_watermark(rows, order, time, state).select(
-        *rows.columns, start.alias(WINDOW_START), is_late.alias(IS_LATE)
-    )
-
-
 def hold_until_closed(
     rows: DataFrame, time: ColumnOrName, size: Duration, max_delay: Duration, state: State
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventlens.operators.measures import Measure, before_here, up_to_here
+from eventlens.operators.measures import Measure, before_here, one_group, up_to_here
 from eventlens.operators.segments import SEGMENT, plan_segments
 from eventlens.streaming.state import WHOLE_INPUT, State
 
@@ -103,7 +103,5 @@ def _scan(values: DataFrame, window: WindowSpec, measures: Measures) -> DataFram
 
 
 def _window(groups: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    # There are no groups only for the summaries of segments, or for an input that was counted and
-    # is too small to cut. Spark would warn about each such window unless it has some partition key.
-    always_zero = F.hash(*order).bitwiseAND(0)
-    return Window.partitionBy(*groups or [always_zero]).orderBy(*order)
+    # There are no groups only for the summaries of segments, or for an input too small to cut.
+    return Window.partitionBy(*groups or [one_group(order[-1])]).orderBy(*order)

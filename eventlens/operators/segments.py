@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -51,36 +51,17 @@ def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     The cuts come from a random sample whose size is bounded whatever the input's. They only decide
     how evenly work is spread: results are the same for any cuts.
     """
-    spark, total = rows.sparkSession, rows.count()
-    wanted = min(
-        total // int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))),
-        shuffle_partitions(spark) * SEGMENTS_PER_PARTITION,
-        MAX_SEGMENTS,
-    )
-    if wanted < 2:
-        return None
-
     key_hash = F.xxhash64(F.lit(0), *keys)
     position = F.struct(key_hash.alias("_key"), *order)
-    sample_size = min(total, wanted * SAMPLES_PER_SEGMENT)
-    sample = (
-        rows.select(*keys, *order)
-        .sample(sample_size / total, seed=0)
-        .select(position.alias("position"))
-        .orderBy("position")
-        .limit(2 * sample_size)
-    )
-    sampled = sample.select("position._key", F.to_json("position")).collect()
-
-    stride = sample_size // wanted
+    sampled = _sample_positions(rows.select(*keys, *order), position)
     cuts = [
         (key, text)
         for key, of_key in groupby(sampled, key=lambda row: row[0])
-        for _, text in list(of_key)[stride::stride]
+        for _, text in list(of_key)[SAMPLES_PER_SEGMENT::SAMPLES_PER_SEGMENT]
     ]
     if not cuts:
         return None
-    position_type = sample.schema["position"].dataType.toNullable()
+    position_type = rows.select(position).schema[0].dataType.toNullable()
     listed = ",".join(text for _, text in cuts)
     return Segments(
         is_split=key_hash.isin(sorted({key for key, _ in cuts})),
@@ -88,3 +69,25 @@ def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         cuts=F.from_json(F.lit(f"[{listed}]"), ArrayType(position_type)),
         cut_count=len(cuts),
     )
+
+
+def _sample_positions(rows: DataFrame, position: Column) -> list[Row]:
+    """The key hash and JSON position, in order, of a few rows for each segment worth making.
+
+    One scan samples densely enough for the smallest segments. That sample stays on the cluster and
+    is thinned out there if it would give more segments than there are tasks to use them.
+    """
+    spark = rows.sparkSession
+    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    segments = min(shuffle_partitions(spark) * SEGMENTS_PER_PARTITION, MAX_SEGMENTS)
+    dense = rows.sample(min(1.0, SAMPLES_PER_SEGMENT / min_rows), seed=0).persist()
+    try:
+        drawn = dense.count()
+        if drawn <= 2 * SAMPLES_PER_SEGMENT:
+            return []
+        wanted = min(drawn, segments * SAMPLES_PER_SEGMENT)
+        sample = dense.sample(wanted / drawn, seed=1).select(position.alias("position"))
+        in_order = sample.orderBy("position").limit(2 * wanted)
+        return in_order.select("position._key", F.to_json("position")).collect()
+    finally:
+        dense.unpersist()

@@ -7,8 +7,8 @@ from eventlens.functions import present
 from eventlens.functions.time import Duration
 from eventlens.operators.changelog import changelog, count_of
 from eventlens.operators.counting import count_changes
+from eventlens.operators.lateness import IS_LATE, with_lateness
 from eventlens.operators.measures import Total
-from eventlens.operators.progress import IS_LATE, with_lateness
 from eventlens.operators.ranking import with_position
 from eventlens.operators.running import totals
 from eventlens.operators.windows import WINDOW_START, assign_windows
@@ -103,7 +103,7 @@ def correct_hourly_views(
     }
 
     def process(views: DataFrame, state: State) -> None:
-        judged = state.pin(with_lateness(views, ["seq"], "view_time", "1 hour", max_delay, state))
+        judged = state.pin(with_lateness(views, "seq", "view_time", "1 hour", max_delay, state))
         late.append(judged.where(is_late).drop(IS_LATE), state.batch_id)
         stored = table.before(state.batch_id, keys_of=judged)
         table.upsert(totals(judged, keys, counts, stored), state.batch_id)

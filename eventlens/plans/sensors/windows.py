@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import present
 from eventlens.functions.time import Duration, in_ms
-from eventlens.operators.progress import IS_LATE, with_lateness
+from eventlens.operators.lateness import IS_LATE, with_lateness
 from eventlens.operators.rows import MAIN, ROUTE, with_route
 from eventlens.operators.windows import WINDOW_END, WINDOW_START, window_aggregate
 from eventlens.sinks.buckets import read_buckets, write_buckets
@@ -58,7 +58,7 @@ def capture_late_readings(
 
     def process(readings: DataFrame, state: State) -> None:
         time = F.timestamp_millis("ts_ms")
-        judged = with_lateness(readings, ["seq"], time, size, max_delay, state)
+        judged = with_lateness(readings, "seq", time, size, max_delay, state)
         kept = judged.where(F.col(IS_LATE) | (F.col("reading") > 0))
         routed = with_route(kept, {"late": F.col(IS_LATE)})
         captured = routed.select(ROUTE, *readings.columns, in_ms(WINDOW_START))

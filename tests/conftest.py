@@ -25,7 +25,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "2",
             # So small that even the keys of a few test rows are split.
-            MIN_ROWS_SETTING: "4",
+            MIN_ROWS_SETTING: "10",
             # No result may depend on the session's zone, so it is one with an awkward offset.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.cumulative import cumulative_distinct
 from eventlens.operators.inactivity import quiet_counts
-from eventlens.operators.progress import hold_until_closed, with_lateness
+from eventlens.operators.lateness import with_lateness
+from eventlens.operators.progress import hold_until_closed
 from eventlens.operators.windows import apply_to_windows, window_aggregate
 from eventlens.streaming.job import append_job, stateful_job
 from tests.compare import bag
@@ -80,8 +81,10 @@ def test_a_window_function_sees_a_streamed_window_once_and_whole(feed, run):
         ([4, 2, 7, 7, 8, 8], "0 ms", [2, 7]),
     ],
 )
-def test_a_row_is_late_if_its_window_had_closed(table, times, max_delay, late):
-    judged = with_lateness(table(ARRIVALS, *alternating(times)), ["seq"], time(), "2 ms", max_delay)
+@pytest.mark.parametrize("far_later", [[], [10**9]], ids=["few windows", "many windows"])
+def test_a_row_is_late_if_its_window_had_closed(table, times, max_delay, late, far_later):
+    rows = table(ARRIVALS, *alternating(times + far_later))
+    judged = with_lateness(rows, "seq", time(), "2 ms", max_delay)
     assert sorted(row.ts for row in judged.where("is_late").collect()) == late
 
 
