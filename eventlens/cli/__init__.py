@@ -16,14 +16,15 @@ from eventlens.plans.index import JOBS, all_queries
 from eventlens.session import get_session
 from eventlens.sinks.console import print_lines
 from eventlens.streaming.restarts import run_with_restarts
-from eventlens.streaming.run import Run
+from eventlens.streaming.run import OUTPUT, Run
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
-    if not args.output and (getattr(args, "resume", False) or getattr(args, "follow", False)):
-        parser.error("--resume and --follow need --output")
+    for option in ("resume", "follow", "show"):
+        if getattr(args, option, None) and not args.output:
+            parser.error(f"--{option} needs --output")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("eventlens").setLevel(logging.INFO)
     args.command(get_session(), args)
@@ -71,6 +72,13 @@ def _add_streaming_arguments(command: argparse.ArgumentParser) -> None:
     mode = group.add_mutually_exclusive_group()
     mode.add_argument("--catch-up", action="store_true", help="stop, but expect more input later")
     mode.add_argument("--follow", action="store_true", help="keep running as input arrives")
+    mode.add_argument(
+        "--show",
+        nargs="?",
+        const=OUTPUT,
+        metavar="SIDE_OUTPUT",
+        help="only print what the newest run has committed",
+    )
     group.add_argument("--every", metavar="DURATION", help="micro-batch interval with --follow")
     group.add_argument("--restarts", type=int, default=3, help="after a failure (default: 3)")
     group.add_argument("--restart-delay", default="5 seconds", metavar="DURATION")
@@ -81,13 +89,16 @@ def _add_streaming_arguments(command: argparse.ArgumentParser) -> None:
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     expects_more = args.catch_up or args.follow
-    if args.resume:
+    if args.resume or args.show:
         run = Run.latest(spark, args.output)
     elif expects_more or args.replay:
         run = Run.fresh(spark, args.output)
     else:
         run = Run.one_pass(spark, args.output)
     job = args.function(**inputs.open_all(spark, args, run), run=run, **options.values(args))
+    if args.show:
+        _print(job.result(args.show))
+        return
     every = (args.every or job.every) if args.follow else None
     run_with_restarts(job, args.restarts, args.restart_delay, every)
     if not expects_more:

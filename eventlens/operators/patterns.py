@@ -65,10 +65,12 @@ def match_patterns(
     item = F.struct(order, kind)
     backwards = state.with_saved(steps).withColumn("_backwards", F.bitwise_not(order))
     closer = {"closer": Last(F.when(F.col("closes"), item))}
-    openers = running(state.pin(backwards), [RULE, *keys], ["_backwards"], closer).where("opens")
+    openers = running(backwards, [RULE, *keys], ["_backwards"], closer).where("opens")
 
     second = F.col(before("closer"))
-    state.replace(openers.where(second.isNull()).select(*steps.columns))
+    if not state.is_last:
+        openers = state.pin(openers)
+        state.replace(openers.where(second.isNull()).select(*steps.columns))
     return openers.where(second.isNotNull()).select(
         RULE, *keys, item.alias("first"), second.alias("second")
     )

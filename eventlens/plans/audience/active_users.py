@@ -100,7 +100,7 @@ def estimate_daily_users(
 ) -> Job:
     """Estimate each UTC day's distinct users up to the end of every hour.
 
-    Only a HyperLogLog sketch of ``2 ** precision`` slots is kept per hour: by default 16 KB, for a
+    Only a HyperLogLog sketch of ``2 ** precision`` slots is kept per hour: by default 32 KB, for a
     standard error of 0.6%. The hours of a day are merged when the table is read.
     """
     # Sketches skip empty strings, but the empty name is a user too, so names are hashed first.

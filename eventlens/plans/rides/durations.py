@@ -49,12 +49,12 @@ class DurationModel:
     def save(self, root: Folder) -> None:
         """Save as the newest model under ``root``."""
         row = literal_rows(root.spark, [(self.weights, self.held_out_rmse)], SAVED_MODEL)
-        row.write.json(Run.fresh(root.spark, root.path).output("model").path)
+        row.write.json(Run.fresh(root.spark, root.path).output().path)
 
     @classmethod
     def load(cls, root: Folder) -> DurationModel:
         """The newest model under ``root``."""
-        path = Run.latest(root.spark, root.path).output("model").path
+        path = Run.latest(root.spark, root.path).output().path
         return cls(*root.spark.read.schema(SAVED_MODEL).json(path).first())
 
 

@@ -41,23 +41,26 @@ def track_minimum_row(sensor_readings: DataFrame, run: Run) -> Job:
 
 def average_count_windows(sensor_readings: DataFrame, run: Run, *, size: int = 3) -> Job:
     """Sum and average each sensor's readings in consecutive windows of a fixed number of rows."""
-    aggregates = (
-        F.max("seq").alias("last_seq"),
-        F.sum("reading").alias("total"),
-        (F.sum("reading") / size).alias("mean"),
-    )
+    last_seq, total = F.max("seq").alias("last_seq"), F.sum("reading").alias("total")
+    mean = (F.sum("reading") / size).alias("mean")
 
     def step(readings: DataFrame, state: State) -> DataFrame:
-        return count_window_aggregate(readings, SENSOR, ["seq"], size, *aggregates, state=state)
+        return count_window_aggregate(
+            readings, SENSOR, ["seq"], size, last_seq, total, mean, state=state
+        )
 
     return stateful_job(_usable(sensor_readings).select("seq", *SENSOR, "reading"), run, step)
 
 
 def average_pairs(sensor_readings: DataFrame, run: Run) -> Job:
     """Average every two consecutive readings of a sensor, and then start afresh."""
-    return average_count_windows(sensor_readings, run, size=2).presented(
-        lambda pairs: pairs.select("last_seq", *SENSOR, "mean").toDF("seq", *SENSOR, "average")
-    )
+    seq, average = F.max("seq").alias("seq"), F.avg("reading").alias("average")
+
+    def step(readings: DataFrame, state: State) -> DataFrame:
+        pairs = count_window_aggregate(readings, SENSOR, ["seq"], 2, seq, average, state=state)
+        return pairs.select("seq", *SENSOR, "average")
+
+    return stateful_job(_usable(sensor_readings).select("seq", *SENSOR, "reading"), run, step)
 
 
 def report_quiet_sensors(

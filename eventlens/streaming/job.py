@@ -119,7 +119,7 @@ class Job:
         spark = self.run.spark
         partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
         defaults = {**STREAM_DEFAULTS, **partitions, **self.settings}
-        checkpoint = (self.run.folder / "checkpoint").qualified_path()
+        checkpoint = self.run.checkpoint.qualified_path()
         if checkpoint.startswith("file:"):
             defaults |= LOCAL_DISK_DEFAULTS
         with _session_defaults(spark, defaults):

@@ -25,6 +25,7 @@ class Run:
     def __init__(self, folder: Folder):
         self.folder = folder.create()
         self.spark = folder.spark
+        self.checkpoint = folder / "checkpoint"
         self._end_of_input = folder / "end-of-input"
 
     @classmethod
@@ -37,12 +38,16 @@ class Run:
 
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> Run:
-        """The newest run under ``root``, to resume it or to read its output."""
+        """The newest run under ``root``, to resume it or to read its output.
+
+        A run that failed before it began to work, say over a mistyped option, is passed over.
+        """
         folder = Folder(spark, root)
-        numbers = cls._numbers(folder)
+        numbers = sorted(cls._numbers(folder), reverse=True)
         if not numbers:
             raise FileNotFoundError(f"there is no run under {root}")
-        return cls._numbered(folder, max(numbers))
+        runs = (cls._numbered(folder, number) for number in numbers)
+        return next((run for run in runs if run.has_begun), cls._numbered(folder, numbers[0]))
 
     @classmethod
     def one_pass(cls, spark: SparkSession, root: str | None = None) -> Run:
@@ -67,6 +72,12 @@ class Run:
     def output(self, name: str = OUTPUT) -> Folder:
         return self.folder / name
 
+    @property
+    def has_begun(self) -> bool:
+        """Whether a streaming query has started here, or a batch job has committed output."""
+        has_files = any(not name.startswith(("_", ".")) for name in self.output().names())
+        return has_files or self.checkpoint.exists()
+
     @property
     def has_ended(self) -> bool:
         return (self._end_of_input / "marker").exists()

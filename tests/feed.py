@@ -34,7 +34,7 @@ class Feed:
 
 def lose_last_commit(run: Run) -> None:
     """Leave the checkpoint as a crash does that comes after a batch's writes, before its commit."""
-    commits = Path(run.folder.path) / "checkpoint" / "commits"
+    commits = Path(run.checkpoint.path, "commits")
     last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)

@@ -1,7 +1,10 @@
 from collections import Counter
+from pathlib import Path
+
+import pytest
 
 from eventlens.cli import build_parser, inputs, main, options
-from eventlens.plans.index import JOBS
+from eventlens.plans.index import JOBS, all_queries
 from eventlens.sinks.rolling import Rolling
 from eventlens.sources.tables import SCHEMAS, table_path
 from eventlens.streaming.run import Run
@@ -30,15 +33,19 @@ def test_arguments_can_come_from_a_file(tmp_path):
     assert options.values(args) == {"small": 1.0, "large": 800.0, "timeout": "2 hours"}
 
 
-def test_a_streaming_job_is_caught_up_and_later_resumed_to_its_end(spark, feed, tmp_path):
+def test_a_streaming_job_is_caught_up_and_later_resumed_to_its_end(spark, feed, tmp_path, capsys):
     readings, root = feed(SCHEMAS["sensor_readings"]), str(tmp_path / "sums")
     command = ["run", "sum_windows", "--sensor-readings", str(readings.folder), "--output", root]
     readings.add((0, 1, "A", 3, 10))
     main([*command, "--size", "5 ms", "--catch-up"])
+    with pytest.raises(ValueError):
+        main([*command, "--size", "mistyped"])
     readings.add((1, 1, "A", 4, 14))
     main([*command, "--size", "5 ms", "--resume"])
     sums = spark.read.parquet(Run.latest(spark, root).output().path)
     assert bag(sums) == Counter([(1, 10, 15, 7)])
+    main([*command, "--show"])
+    assert capsys.readouterr().out == "(1,10,15,7)\n"
 
 
 def test_a_batch_job_and_its_query_print_the_same_rows(spark, data_dirs, capsys):
@@ -47,3 +54,9 @@ def test_a_batch_job_and_its_query_print_the_same_rows(spark, data_dirs, capsys)
     main(["query", "top_prices", data_dirs["odd"]])
     assert sorted(capsys.readouterr().out.splitlines()) == from_job
     assert "(hot,1,250.5)" in from_job
+
+
+def test_the_documentation_lists_every_job_and_query():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    names = [*(job.__name__ for job in JOBS), *all_queries()]
+    assert [name for name in names if f"`{name}`" not in text] == []
