@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import ColumnOrName, column
 
+# The length of a degree of latitude.
 KM_PER_DEGREE = 110.25
 
 

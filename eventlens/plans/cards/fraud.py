@@ -14,6 +14,7 @@ from eventlens.streaming.job import Job, stateful_job
 from eventlens.streaming.run import Run
 from eventlens.streaming.state import WHOLE_INPUT, State
 
+# The default rule: below this amount, then above that one, within this time.
 SMALL_AMOUNT = 1.00
 LARGE_AMOUNT = 500.00
 TIMEOUT = "1 hour"

@@ -12,7 +12,7 @@ from eventlens.operators.ranking import exact_median, top_n
 from eventlens.operators.windows import WINDOW_START, WindowFunction, apply_to_windows
 from eventlens.streaming.job import Job, append_job, join_job
 from eventlens.streaming.run import Run
-from eventlens.streaming.watermarks import DEFAULT_MAX_DELAY, Watermark
+from eventlens.streaming.watermarks import MAX_CLOCK_SKEW, Watermark
 
 JOIN_WINDOW = "10 seconds"
 AMOUNTS = ["tip", "tolls", "total_fare"]
@@ -25,7 +25,7 @@ def join_rides_to_fares(
     *,
     size: Duration = JOIN_WINDOW,
     clock: str | None = None,
-    max_delay: Duration = DEFAULT_MAX_DELAY,
+    max_delay: Duration = MAX_CLOCK_SKEW,
     salts: int = 1,
 ) -> Job:
     """Pair ride events with the fares of their ride that arrive in the same window.

@@ -11,6 +11,8 @@ from eventlens.streaming.state import State
 
 ITEM = ["seq", "color", "shape"]
 RULE_VERSION = ["seq", RULE, "first_shape", "second_shape"]
+
+# The log line of a match: the first item, then the second.
 MESSAGE = "MATCH color: %s, shape: %s - color: %s, shape: %s"
 
 

@@ -12,7 +12,7 @@ from eventlens.functions.time import Duration, processing_time
 from eventlens.operators.windows import WINDOW_END, WINDOW_START, window_aggregate
 from eventlens.streaming.job import Job, append_job, upsert_job
 from eventlens.streaming.run import Run
-from eventlens.streaming.watermarks import DEFAULT_MAX_DELAY, Watermark
+from eventlens.streaming.watermarks import DEFAULT_MAX_DELAY, MAX_CLOCK_SKEW, Watermark
 
 
 def count_by_event_time(
@@ -33,7 +33,7 @@ def count_by_processing_time(
     *,
     size: Duration = "10 seconds",
     clock: str | None = None,
-    max_delay: Duration = DEFAULT_MAX_DELAY,
+    max_delay: Duration = MAX_CLOCK_SKEW,
 ) -> Job:
     """Count ticks per parity and window of processing time.
 

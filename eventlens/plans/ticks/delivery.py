@@ -18,6 +18,8 @@ from eventlens.streaming.job import Job, append_job
 from eventlens.streaming.run import Run
 
 RECORD = ["id", "ts_ms"]
+
+# By default a tick's bucket is the last digit of its id, with the id's sign.
 BUCKETS = 10
 ODD_BUCKETS = (1, 3, 5, 7, 9)
 

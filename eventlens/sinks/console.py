@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.records import tuple_text
 from eventlens.sinks.batch_log import BatchLog
-from eventlens.streaming.job import Job
+from eventlens.streaming.job import Job, or_empty
 from eventlens.streaming.run import OUTPUT, Run
 
 Console = Literal["stdout", "stderr"]
@@ -48,4 +48,5 @@ class PrintTable:
             log.append(self.lines(rows), batch_id)
             self.insert(rows)
 
-        return Job(run, stream.writeStream.foreachBatch(write), {OUTPUT: log.read})
+        outputs = {OUTPUT: or_empty(log.read, self.lines(stream))}
+        return Job(run, stream.writeStream.foreachBatch(write), outputs)

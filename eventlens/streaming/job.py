@@ -17,6 +17,7 @@ from eventlens.functions.time import Duration, interval
 from eventlens.session import shuffle_partitions
 from eventlens.sinks.batch_log import BatchLog
 from eventlens.sinks.keyed_table import KeyedTable
+from eventlens.sources.generated import literal_rows
 from eventlens.streaming.run import OUTPUT, Run
 from eventlens.streaming.state import BatchState, State
 from eventlens.streaming.watermarks import Watermark
@@ -138,7 +139,7 @@ def upsert_job(aggregate: DataFrame, run: Run, keys: Sequence[str]) -> Job:
     """Keep a stored table equal to a streaming aggregate by upserting the groups that change."""
     table = KeyedTable(run.output(), keys)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return Job(run, writer, {OUTPUT: table.read}, NO_EMPTY_BATCHES)
+    return Job(run, writer, {OUTPUT: or_empty(table.read, aggregate)}, NO_EMPTY_BATCHES)
 
 
 def join_job(left: DataFrame, right: DataFrame, run: Run, join: Join, max_delay: Duration) -> Job:
@@ -196,6 +197,18 @@ def custom_job(
     return Job(run, woken_by(stream, run.end_marker()).writeStream.foreachBatch(handle), outputs)
 
 
+def or_empty(read: Reader, like: DataFrame) -> Reader:
+    """A reader that gives no rows, with the columns of ``like``, until something is written."""
+
+    def read_or_empty() -> DataFrame:
+        try:
+            return read()
+        except FileNotFoundError:
+            return literal_rows(like.sparkSession, [], like.schema.toDDL())
+
+    return read_or_empty
+
+
 def woken_by(stream: DataFrame, signal: DataFrame) -> DataFrame:
     """The same rows, but a micro-batch also runs whenever the ``signal`` stream has a row."""
     return stream.unionByName(signal.where(F.lit(False)).select(), allowMissingColumns=True)

@@ -10,9 +10,12 @@ from eventlens.functions import ColumnOrName
 from eventlens.functions.time import Duration, interval, millis
 
 CLOCK = "event_clock"
-DEFAULT_MAX_DELAY = "12 hours"
 END_OF_TIME_MS = 2**52
 
+# Events can be hours late. Their arrival times only differ by the skew between receivers' clocks.
+DEFAULT_MAX_DELAY = "12 hours"
+MAX_CLOCK_SKEW = "1 minute"
+
 
 @dataclass(frozen=True)
 class Watermark:

@@ -81,6 +81,11 @@ def test_processing_time_defaults_to_the_wall_clock(spark, run):
     assert abs(counts[0][1] / 1000 - time.time()) < 300
 
 
+def test_a_table_that_never_got_any_input_is_empty(feed, run):
+    counts = count_by_processing_time(feed("id long").stream, run).finish()
+    assert counts.columns == ["parity", "window_start", "event_count"] and counts.isEmpty()
+
+
 def test_rides_and_fares_of_one_micro_batch_share_a_wall_clock_window(feed, run):
     rides = feed("ride_id long, seq long, is_start boolean, driver_id long")
     fares = feed("ride_id long, payment_type string, tip float, tolls float, total_fare float")
