@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventlens.functions import ColumnOrName, column, present
 from eventlens.functions.time import Duration, floor_time, millis, minus, plus, positive_millis
 from eventlens.operators.measures import Count, Last
-from eventlens.operators.progress import advance_watermark
+from eventlens.operators.progress import hold_until
 from eventlens.operators.running import running
 from eventlens.operators.sessions import SESSION_START, with_sessions
 from eventlens.operators.windows import WINDOW_END, WINDOW_START, assign_windows
@@ -116,13 +116,15 @@ def session_join(
     On a stream, a session's rows are held until event time is ``gap`` plus ``max_delay`` past its
     last one. A row that comes later than that starts a session of its own.
     """
-    rows = (state / "open").with_saved(sides)
+    # Only rows that no late row can precede any more are cut into sessions.
+    settles_at = plus(plus("time", max_delay), "1 millisecond")
+    settled, watermark = hold_until(sides, "time", settles_at, state)
+    rows = (state / "open").with_saved(settled)
     tied = rows.withColumn("_tie", F.xxhash64("left", "right"))
     sessions = state.pin(with_sessions(tied, keys, "time", gap, ["_tie"]).drop("_tie"))
     session = [*keys, SESSION_START]
-    if not state.is_last:
-        horizon = minus(minus(advance_watermark(sides, "time", state / "clock"), gap), max_delay)
-        still_open = sessions.where(F.col("time") >= horizon).select(*session).distinct()
+    if watermark is not None:
+        still_open = sessions.where(plus(settles_at, gap) > watermark).select(*session).distinct()
         (state / "open").replace(sessions.join(still_open, session, "semi").drop(SESSION_START))
         sessions = sessions.join(still_open, session, "anti")
     left, right = (

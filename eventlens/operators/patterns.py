@@ -61,16 +61,25 @@ def match_patterns(
             F.col(kind).eqNullSafe(F.col("closes_on")).alias("closes"),
         )
     )
+    waiter = [RULE, *keys, order]
+    # Of the items that are waiting, only those that this micro-batch can close are loaded.
+    waiting = state.read(waiter, keys_of=steps.where("closes").select(RULE, *keys))
+    steps = steps.withColumn("waits", F.lit(False))
+    if waiting is not None:
+        steps = steps.unionByName(waiting.where("waits"))
+
     # Walking backwards, the next closing item is simply the last one seen.
     item = F.struct(order, kind)
-    backwards = state.with_saved(steps).withColumn("_backwards", F.bitwise_not(order))
+    backwards = steps.withColumn("_backwards", F.bitwise_not(order))
     closer = {"closer": Last(F.when(F.col("closes"), item))}
     openers = running(backwards, [RULE, *keys], ["_backwards"], closer).where("opens")
 
     second = F.col(before("closer"))
     if not state.is_last:
         openers = state.pin(openers)
-        state.replace(openers.where(second.isNull()).select(*steps.columns))
+        changed = openers.where(F.col("waits") != second.isNull())
+        changed = changed.withColumn("waits", second.isNull()).select(*steps.columns)
+        state.upsert(changed, waiter, keep=F.col("waits"))
     return openers.where(second.isNotNull()).select(
         RULE, *keys, item.alias("first"), second.alias("second")
     )

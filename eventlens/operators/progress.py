@@ -1,6 +1,7 @@
 """How far a stream's event time has advanced."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,13 @@ from eventlens.streaming.state import WHOLE_INPUT, State
 WATERMARK = "watermark"
 
 
+class Released(NamedTuple):
+    """The rows that are due, and the event time reached; None once the input has ended."""
+
+    rows: DataFrame
+    watermark: Column | None
+
+
 def with_watermark(
     rows: DataFrame, order: Sequence[str], time: ColumnOrName, state: State = WHOLE_INPUT
 ) -> DataFrame:
@@ -33,13 +41,21 @@ def hold_until_closed(
     Whatever works on the windows of a table then works on those of a stream. Rows that come later
     still are released at once.
     """
-    held = (state / "held").with_saved(rows.where(present(time)))
-    if state.is_last:
-        return held
     closes_at = plus(plus(floor_time(time, size), size), max_delay)
-    is_closed = closes_at <= advance_watermark(rows, time, state / "clock")
-    (state / "held").replace(held.where(~is_closed))
-    return held.where(is_closed)
+    return hold_until(rows, time, closes_at, state).rows
+
+
+def hold_until(rows: DataFrame, time: ColumnOrName, due: Column, state: State) -> Released:
+    """Hold each row that has a ``time`` back until the stream's event time reaches its ``due``."""
+    pending = rows = rows.where(present(time))
+    held = (state / "held").read()
+    if held is not None:
+        pending = rows.unionByName(held.where(due > saved_watermark(state / "clock")))
+    if state.is_last:
+        return Released(pending, None)
+    now = advance_watermark(rows, time, state / "clock")
+    (state / "held").append(rows.where(due > now), keep=due > now)
+    return Released(pending.where(due <= now), now)
 
 
 def saved_watermark(state: State) -> Column:

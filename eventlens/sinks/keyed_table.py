@@ -29,7 +29,8 @@ class KeyedTable:
     A batch writes only its changes; every few batches they are merged into a new snapshot. Files
     are never modified, so a batch that is run again sees the table as it was the first time.
 
-    With a ``ttl``, such a merge leaves out the keys that have not changed for that long.
+    With a ``ttl``, such a merge leaves out the keys that have not changed for that long. In a table
+    without keys no row replaces another, so an upsert appends.
     """
 
     def __init__(self, folder: Folder, keys: Sequence[str], ttl: Duration | None = None):
@@ -49,7 +50,8 @@ class KeyedTable:
     def before(self, batch_id: int, keys_of: DataFrame | None = None) -> DataFrame | None:
         """The rows as batch ``batch_id`` found them, or None if it is the first to write.
 
-        With ``keys_of``, only rows whose key occurs there. Null is a key like any other.
+        With ``keys_of``, only rows that agree with one of its rows in the key columns that it has.
+        Null is a key like any other.
         """
         parts = self._parts(before=batch_id)
         return self._merge(parts, keys_of) if parts else None
@@ -62,7 +64,7 @@ class KeyedTable:
         Rows that fail ``keep`` are deleted with the next snapshot, which ``compact`` writes now.
         """
         parts = self._parts(before=batch_id)
-        if parts and self._keys:
+        if parts:
             if len(parts) < MAX_PARTS and not compact:
                 self._write("changes", rows, batch_id)
                 return
@@ -101,9 +103,9 @@ class KeyedTable:
 
     def _merge(self, parts: list[_Part], keys_of: DataFrame | None = None) -> DataFrame:
         rows = self._scan(parts)
-        if keys_of is not None and self._keys:
-            wanted = keys_of.select(*(F.col(key).alias(f"_{key}") for key in self._keys)).distinct()
-            same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys]
+        if keys_of is not None and (keys := [k for k in self._keys if k in keys_of.columns]):
+            wanted = keys_of.select(*(F.col(key).alias(f"_{key}") for key in keys)).distinct()
+            same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
             rows = rows.join(wanted, same_key, "left_semi")
         return (rows if len(parts) == 1 else self._newest(rows)).drop(WRITTEN_IN, WRITTEN_AT)
 
@@ -114,6 +116,8 @@ class KeyedTable:
         return spark.read.schema(schema).parquet(*paths)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
+        if not self._keys:
+            return rows
         others = (name for name in rows.columns if name not in self._keys)
         newest = (F.max_by(name, WRITTEN_IN).alias(name) for name in others)
         return rows.groupBy(*self._keys).agg(*newest).select(*rows.columns)

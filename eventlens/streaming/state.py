@@ -43,6 +43,9 @@ class State:
     ) -> None:
         """Save one row per changed key. Rows failing ``keep`` go in time, or now if ``compact``."""
 
+    def append(self, rows: DataFrame, keep: Column) -> None:
+        """Add ``rows`` to those saved so far. Saved rows that fail ``keep`` go in time."""
+
     def replace(self, rows: DataFrame) -> None:
         """Save ``rows`` in place of everything saved so far."""
 
@@ -83,9 +86,15 @@ class BatchState(State):
         keep: Column | None = None,
         compact: bool = False,
     ) -> None:
-        if not self.is_last:
+        if not keys:
+            self.replace(rows)
+        elif not self.is_last:
             self._table(keys).upsert(rows, self.batch_id, keep=keep, compact=compact)
 
+    def append(self, rows: DataFrame, keep: Column) -> None:
+        if not self.is_last:
+            self._table(()).upsert(rows, self.batch_id, keep=keep)
+
     def replace(self, rows: DataFrame) -> None:
         if not self.is_last:
             self._table(()).replace(rows, self.batch_id)
@@ -100,6 +109,6 @@ class BatchState(State):
 
     def _table(self, keys: Sequence[str]) -> KeyedTable:
         if self.folder.path not in self.tables:
-            ttl = self.folder.spark.conf.get(TTL_SETTING, None)
+            ttl = self.folder.spark.conf.get(TTL_SETTING, None) if keys else None
             self.tables[self.folder.path] = KeyedTable(self.folder, keys, ttl)
         return self.tables[self.folder.path]
