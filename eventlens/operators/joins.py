@@ -120,8 +120,7 @@ def session_join(
     settles_at = plus(plus("time", max_delay), "1 millisecond")
     settled, watermark = hold_until(sides, "time", settles_at, state)
     rows = (state / "open").with_saved(settled)
-    tied = rows.withColumn("_tie", F.xxhash64("left", "right"))
-    sessions = state.pin(with_sessions(tied, keys, "time", gap, ["_tie"]).drop("_tie"))
+    sessions = state.pin(with_sessions(rows, keys, "time", gap))
     session = [*keys, SESSION_START]
     if watermark is not None:
         still_open = sessions.where(plus(settles_at, gap) > watermark).select(*session).distinct()

@@ -20,6 +20,11 @@ IS_LATE = "is_late"
 MAX_BROADCAST_WINDOWS = 20_000
 
 
+def closing_time(time: ColumnOrName, size: Duration, max_delay: Duration) -> Column:
+    """When a row's tumbling window closes: ``max_delay`` past its last millisecond."""
+    return plus(minus(plus(floor_time(time, size), size), "1 millisecond"), max_delay)
+
+
 def with_lateness(
     rows: DataFrame,
     order: str,
@@ -30,11 +35,10 @@ def with_lateness(
 ) -> DataFrame:
     """Add ``window_start`` and ``is_late``: whether the row's tumbling window had already closed.
 
-    A window closes once an earlier row is ``max_delay`` past the window's last millisecond. Rows
-    without a time are left out.
+    It had if an earlier row reached its :func:`closing_time`. Rows without a time are left out.
     """
     windowed = rows.where(present(time)).withColumn(WINDOW_START, floor_time(time, size))
-    closes_at = plus(minus(plus(WINDOW_START, size), "1 millisecond"), max_delay)
+    closes_at = closing_time(time, size, max_delay)
     closed_earlier = saved_watermark(state) >= closes_at
     if not state.is_last:
         advance_watermark(rows, time, state)

@@ -17,16 +17,16 @@ SESSION_START = "session_start"
 CLOCK_LEAD_MICROS = 2_000 * 365 * 86_400 * 10**6
 
 
-def with_sessions(
-    rows: DataFrame, keys: Sequence[str], time: str, gap: Duration, ties: Sequence[str] = ()
-) -> DataFrame:
+def with_sessions(rows: DataFrame, keys: Sequence[str], time: str, gap: Duration) -> DataFrame:
     """Add ``session_start`` to the rows of a table that have a time.
 
     A busy key is cut into segments, sessions are found within each, and those that touch across a
-    cut are joined up. ``ties`` tell rows of equal time apart, so that even they can be split.
+    cut are joined up.
     """
     rows = rows.where(F.col(time).isNotNull())
-    segments = plan_segments(rows, keys, [time, *ties])
+    # The hash tells rows of equal time apart, so that even they can be split.
+    ordered = rows.withColumn("_tie", F.xxhash64(*rows.columns))
+    segments = plan_segments(ordered, keys, [time, "_tie"])
     if segments is None:
         return rows.withColumn(SESSION_START, _local_start(keys, time, gap))
 
@@ -39,7 +39,7 @@ def with_sessions(
     starts_none = F.col("_continues") & (F.col("_last_start") == F.col("_first"))
     own_start = F.when(starts_none, None).otherwise(F.col("_last_start"))
     continued = (
-        local_sessions(rows.where(segments.is_split))
+        local_sessions(ordered.where(segments.is_split))
         .groupBy(*keys, SEGMENT)
         .agg(
             F.min(time).alias("_first"),
@@ -55,7 +55,7 @@ def with_sessions(
     # At most one row per cut, and the number of cuts is capped.
     is_head = F.struct(*keys, SEGMENT, F.col(SESSION_START).alias("_first")) == F.col("_head")
     return (
-        local_sessions(rows)
+        local_sessions(ordered)
         .join(F.broadcast(continued), is_head, "left")
         .select(*rows.columns, F.coalesce("_true_start", SESSION_START).alias(SESSION_START))
     )

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import present
 from eventlens.functions.numbers import floor_div
-from eventlens.functions.time import Duration, local_date
+from eventlens.functions.time import Duration, local_date, millis
 from eventlens.operators.joins import look_back
+from eventlens.operators.lateness import closing_time
 from eventlens.operators.progress import WATERMARK, with_watermark
+from eventlens.operators.running import before
 from eventlens.operators.sessions import session_aggregate
 from eventlens.streaming.job import Job, append_job
 from eventlens.streaming.run import Run
@@ -72,3 +74,24 @@ def measure_disorder(
         .select("view_day", "row_count", F.inline(F.arrays_zip("permille", "lag_ms")))
         .select("view_day", "permille", "row_count", "lag_ms")
     )
+
+
+def count_late_views_by_delay(
+    page_views: DataFrame,
+    *,
+    size: Duration = "1 hour",
+    delays: Sequence[str] = ("0 seconds", "1 minute", "10 minutes", "1 hour", "12 hours"),
+) -> DataFrame:
+    """Count the views that would miss their window under each candidate for max_delay."""
+    views = page_views.where(present("view_time")).select("seq", "view_time")
+
+    def outcome(delay: Duration) -> Column:
+        is_late = F.col(before(WATERMARK)) >= closing_time("view_time", size, delay)
+        return F.struct(
+            F.lit(millis(delay)).cast("long").alias("max_delay_ms"),
+            F.count_if(is_late).alias("late_views"),
+            F.count("*").alias("views"),
+        )
+
+    outcomes = F.array(*map(outcome, delays)).alias("outcomes")
+    return with_watermark(views, ["seq"], "view_time").agg(outcomes).select(F.inline("outcomes"))

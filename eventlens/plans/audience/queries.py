@@ -75,3 +75,8 @@ def views_before_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_disorder_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily quantiles of how far views lag behind the stream's progress."""
     return journeys.measure_disorder(read_table(spark, data_dir, "page_views"))
+
+
+def late_views_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many views miss their hour if it is held open for each of five delays."""
+    return journeys.count_late_views_by_delay(read_table(spark, data_dir, "page_views"))

@@ -28,6 +28,7 @@ JOBS = (
     journeys.summarise_sessions,
     journeys.attribute_orders,
     journeys.measure_disorder,
+    journeys.count_late_views_by_delay,
     fraud.detect_fraud,
     fraud.audit_fraud_alerts,
     prices.maintain_revenue,
@@ -55,6 +56,7 @@ JOBS = (
     geography.track_popular_cells,
     lifecycle.order_ride_events,
     lifecycle.report_quiet_drivers,
+    lifecycle.find_shifts,
     lifecycle.alert_unfinished_rides,
     lifecycle.maintain_ride_states,
     fares.join_rides_to_fares,

@@ -12,6 +12,7 @@ from eventlens.operators.inactivity import quiet_counts
 from eventlens.operators.keyed_process import KeyContext, KeyedLogic, process_keyed
 from eventlens.operators.ranking import with_position
 from eventlens.operators.records import Record
+from eventlens.operators.sessions import SESSION_START, session_aggregate
 from eventlens.streaming.job import Job, stateful_job, upsert_job
 from eventlens.streaming.run import Run
 from eventlens.streaming.state import State
@@ -47,6 +48,20 @@ def report_quiet_drivers(
     return stateful_job(events.where(present("driver_id", "time")), run, step)
 
 
+def find_shifts(taxi_rides: DataFrame, *, gap: Duration = "4 hours") -> DataFrame:
+    """Cut each taxi driver's events into shifts, which end after a long break."""
+    events = taxi_rides.select("driver_id", "ride_id", event_time().alias("time"))
+    shifts = session_aggregate(
+        events.where(present("driver_id")),
+        ["driver_id"],
+        "time",
+        gap,
+        F.max("time").alias("shift_end"),
+        F.count_distinct("ride_id").alias("rides"),
+    )
+    return shifts.withColumnRenamed(SESSION_START, "shift_start")
+
+
 @dataclass
 class RideDeadline(KeyedLogic):
     """Keeps a ride's earliest start and end, and looks at them when its time is up."""

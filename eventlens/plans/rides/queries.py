@@ -58,6 +58,11 @@ def driver_quiet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_through(lifecycle.report_quiet_drivers, spark, data_dir, "taxi_rides")
 
 
+def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each taxi driver's shifts, which end after four hours without an event."""
+    return lifecycle.find_shifts(read_table(spark, data_dir, "taxi_rides"))
+
+
 def unfinished_ride_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides that did not end within two hours."""
     return stream_through(lifecycle.alert_unfinished_rides, spark, data_dir, "taxi_rides")

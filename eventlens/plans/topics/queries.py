@@ -1,12 +1,14 @@
 """The topic jobs, run to their end over the stored message dump of a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.folders import Folder, scratch_folder
 from eventlens.plans.topics import messages
 from eventlens.sources.tables import read_table, table_path
-from eventlens.sources.topics import StoredBroker
+from eventlens.sources.topics import POSITION, StoredBroker
 from eventlens.streaming.backfill import stream_through
+from eventlens.streaming.consumer import QUARANTINE
 from eventlens.streaming.run import Run
 
 
@@ -22,6 +24,13 @@ def topic_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.ingest_ticks(_dump(spark, data_dir), Run.one_pass(spark)).finish()
 
 
+def topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick messages that ingestion set aside, with their raw bytes in hexadecimal."""
+    job = messages.ingest_ticks(_dump(spark, data_dir), Run.one_pass(spark))
+    job.finish()
+    return job.result(QUARANTINE).select(*POSITION, F.hex("msg_value").alias("value_hex"))
+
+
 def split_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each valid tick message, the message that was forwarded by the parity of its id."""
     source, destination = _dump(spark, data_dir), StoredBroker(scratch_folder(spark))

@@ -102,7 +102,7 @@ def test_sessions_are_joined_up_across_the_segments_of_a_busy_key(table, steps):
         expected += [(key, seq, start) for key in ("hot", None)]
         rows += [(key, seq, ms * 1000) for key in ("hot", None)]
     frame = table("key string, seq int, time timestamp", *rows)
-    sessions = with_sessions(frame, ["key"], "time", "2 ms", ["seq"])
+    sessions = with_sessions(frame, ["key"], "time", "2 ms")
     assert bag(sessions.drop("time")) == Counter(expected)
 
 
