@@ -36,6 +36,9 @@ def with_lateness(
     """Add ``window_start`` and ``is_late``: whether the row's tumbling window had already closed.
 
     It had if an earlier row reached its :func:`closing_time`. Rows without a time are left out.
+
+    If the input spans few windows, the row that closes each is broadcast and nothing else is
+    shuffled. Otherwise every row is given the watermark that it met.
     """
     windowed = rows.where(present(time)).withColumn(WINDOW_START, floor_time(time, size))
     closes_at = closing_time(time, size, max_delay)
@@ -57,7 +60,7 @@ def with_lateness(
 
 
 def _closings(windowed: DataFrame, order: str, newest_closed: Column) -> DataFrame:
-    """For each window, the first row that closes it. Knowing that saves shuffling the rows."""
+    """For each window, the first row that closes it or a later one."""
     closing = F.struct(newest_closed.alias(WINDOW_START), F.col(order).alias("_closed_by"))
     own = F.struct(WINDOW_START, F.lit(None).alias("_closed_by"))
     newest_first = Window.partitionBy(one_group(WINDOW_START)).orderBy(F.desc(WINDOW_START))

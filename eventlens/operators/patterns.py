@@ -45,22 +45,7 @@ def match_patterns(
     the integer ``order`` and ``kind``. One item closes all that are waiting, and may then wait
     itself. Items wait under the rule's name, so they outlast a new version of it.
     """
-    triggers = rules.withColumn(kind, F.explode(F.array_distinct(F.array("opens_on", "closes_on"))))
-    in_force = F.coalesce(F.col(order) >= F.col("valid_from"), F.lit(True)) & F.coalesce(
-        F.col(order) < F.col("valid_until"), F.lit(True)
-    )
-    steps = (
-        items.join(broadcast_if_small(triggers), kind)
-        .where(in_force)
-        .select(
-            RULE,
-            *keys,
-            order,
-            kind,
-            F.col(kind).eqNullSafe(F.col("opens_on")).alias("opens"),
-            F.col(kind).eqNullSafe(F.col("closes_on")).alias("closes"),
-        )
-    )
+    steps = _steps(items, rules, keys, order, kind)
     waiter = [RULE, *keys, order]
     # Of the items that are waiting, only those that this micro-batch can close are loaded.
     waiting = state.read(waiter, keys_of=steps.where("closes").select(RULE, *keys))
@@ -83,3 +68,18 @@ def match_patterns(
     return openers.where(second.isNotNull()).select(
         RULE, *keys, item.alias("first"), second.alias("second")
     )
+
+
+def _steps(
+    items: DataFrame, rules: DataFrame, keys: Sequence[str], order: str, kind: str
+) -> DataFrame:
+    """One row per item and rule in force that the item ``opens``, ``closes`` or both."""
+    triggers = rules.withColumn(kind, F.explode(F.array_distinct(F.array("opens_on", "closes_on"))))
+    has_begun = F.col("valid_from").isNull() | (F.col(order) >= F.col("valid_from"))
+    still_holds = F.col("valid_until").isNull() | (F.col(order) < F.col("valid_until"))
+    opens, closes = (F.col(kind).eqNullSafe(F.col(name)) for name in ("opens_on", "closes_on"))
+    return (
+        items.join(broadcast_if_small(triggers), kind)
+        .where(has_begun & still_holds)
+        .select(RULE, *keys, order, kind, opens.alias("opens"), closes.alias("closes"))
+    )

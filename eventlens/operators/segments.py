@@ -18,6 +18,9 @@ SEGMENTS_PER_PARTITION = 16
 MAX_SEGMENTS = 20_000
 SAMPLES_PER_SEGMENT = 10
 
+# Cuts travel as JSON, which by default would lose the microseconds of a time.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+
 
 @dataclass(frozen=True)
 class Segments:
@@ -66,7 +69,7 @@ def plan_segments(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return Segments(
         is_split=key_hash.isin(sorted({key for key, _ in cuts})),
         position=position.cast(position_type),
-        cuts=F.from_json(F.lit(f"[{listed}]"), ArrayType(position_type)),
+        cuts=F.from_json(F.lit(f"[{listed}]"), ArrayType(position_type), EXACT_TIMES),
         cut_count=len(cuts),
     )
 
@@ -88,6 +91,6 @@ def _sample_positions(rows: DataFrame, position: Column) -> list[Row]:
         wanted = min(drawn, segments * SAMPLES_PER_SEGMENT)
         sample = dense.sample(wanted / drawn, seed=1).select(position.alias("position"))
         in_order = sample.orderBy("position").limit(2 * wanted)
-        return in_order.select("position._key", F.to_json("position")).collect()
+        return in_order.select("position._key", F.to_json("position", EXACT_TIMES)).collect()
     finally:
         dense.unpersist()

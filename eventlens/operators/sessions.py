@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions import present
 from eventlens.functions.time import Duration, interval, plus
 from eventlens.operators.measures import up_to_here
 from eventlens.operators.segments import SEGMENT, plan_segments
@@ -23,7 +24,7 @@ def with_sessions(rows: DataFrame, keys: Sequence[str], time: str, gap: Duration
     A busy key is cut into segments, sessions are found within each, and those that touch across a
     cut are joined up.
     """
-    rows = rows.where(F.col(time).isNotNull())
+    rows = rows.where(present(time))
     # The hash tells rows of equal time apart, so that even they can be split.
     ordered = rows.withColumn("_tie", F.xxhash64(*rows.columns))
     segments = plan_segments(ordered, keys, [time, "_tie"])
@@ -34,26 +35,10 @@ def with_sessions(rows: DataFrame, keys: Sequence[str], time: str, gap: Duration
         start = _local_start([*keys, SEGMENT], time, gap)
         return segments.assign(part).withColumn(SESSION_START, start)
 
-    across = Window.partitionBy(*keys).orderBy(SEGMENT)
-    continues = F.col("_first") <= plus(F.lag("_last").over(across), gap)
-    starts_none = F.col("_continues") & (F.col("_last_start") == F.col("_first"))
-    own_start = F.when(starts_none, None).otherwise(F.col("_last_start"))
-    continued = (
-        local_sessions(ordered.where(segments.is_split))
-        .groupBy(*keys, SEGMENT)
-        .agg(
-            F.min(time).alias("_first"),
-            F.max(time).alias("_last"),
-            F.max(SESSION_START).alias("_last_start"),
-        )
-        .withColumn("_continues", continues)
-        .withColumn("_open_start", F.max(own_start).over(up_to_here(across)))
-        .withColumn("_true_start", F.lag("_open_start").over(across))
-        .where("_continues")
-        .select(F.struct(*keys, SEGMENT, "_first").alias("_head"), "_true_start")
-    )
+    of_split_keys = local_sessions(ordered.where(segments.is_split))
+    continued = _continued_sessions(of_split_keys, keys, time, gap)
     # At most one row per cut, and the number of cuts is capped.
-    is_head = F.struct(*keys, SEGMENT, F.col(SESSION_START).alias("_first")) == F.col("_head")
+    is_head = F.struct(*keys, SEGMENT, F.col(SESSION_START).alias("first")) == F.col("_head")
     return (
         local_sessions(ordered)
         .join(F.broadcast(continued), is_head, "left")
@@ -74,13 +59,37 @@ def session_aggregate(
         return with_sessions(rows, keys, time, gap).groupBy(*keys, SESSION_START).agg(*aggregates)
     clock = F.timestamp_micros(F.unix_micros(time) + CLOCK_LEAD_MICROS)
     return (
-        watermark.apply(rows.where(F.col(time).isNotNull()), clock)
+        watermark.apply(rows.where(present(time)), clock)
         .groupBy(*keys, F.session_window(CLOCK, interval(gap)))
         .agg(F.min(time).alias(SESSION_START), *aggregates)
         .drop("session_window")
     )
 
 
+def _continued_sessions(
+    local: DataFrame, keys: Sequence[str], time: str, gap: Duration
+) -> DataFrame:
+    """For each segment whose first session began in an earlier one, when that really was."""
+    across = Window.partitionBy(*keys).orderBy(SEGMENT)
+    continues = F.col("first") <= plus(F.lag("last").over(across), gap)
+    # A segment that is one unbroken continuation hands on the start that it was handed.
+    is_unbroken = F.col("continues") & (F.col("last_start") == F.col("first"))
+    own_start = F.when(is_unbroken, None).otherwise(F.col("last_start"))
+    return (
+        local.groupBy(*keys, SEGMENT)
+        .agg(
+            F.min(time).alias("first"),
+            F.max(time).alias("last"),
+            F.max(SESSION_START).alias("last_start"),
+        )
+        .withColumn("continues", continues)
+        .withColumn("open_since", F.max(own_start).over(up_to_here(across)))
+        .withColumn("_true_start", F.lag("open_since").over(across))
+        .where("continues")
+        .select(F.struct(*keys, SEGMENT, "first").alias("_head"), "_true_start")
+    )
+
+
 def _local_start(groups: Sequence[str], time: str, gap: Duration) -> Column:
     in_order = Window.partitionBy(*groups).orderBy(time)
     continues = F.col(time) <= plus(F.lag(time).over(in_order), gap)

@@ -72,6 +72,12 @@ def test_a_key_with_a_third_of_the_rows_is_cut_wherever_they_lie(spark, is_hot):
     assert largest < 30_000 / 8
 
 
+def test_rows_that_share_one_microsecond_are_cut_too(spark):
+    rows = spark.range(3000).withColumn("time", F.timestamp_micros(F.lit(1_000_007)))
+    numbers = plan_segments(rows, [], ["time", "id"]).assign(rows).select(SEGMENT)
+    assert max(bag(numbers).values()) < 3000 / 8
+
+
 def test_evenly_spread_keys_are_not_cut(spark):
     rows = spark.range(10_000).withColumn("key", F.col("id"))
     assert plan_segments(rows, ["key"], ["id"]) is None
