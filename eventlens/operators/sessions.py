@@ -22,7 +22,7 @@ def with_sessions(rows: DataFrame, keys: Sequence[str], time: str, gap: Duration
     """Add ``session_start`` to the rows of a table that have a time.
 
     A busy key is cut into segments, sessions are found within each, and those that touch across a
-    cut are joined up.
+    cut are joined up. Rows that are equal in all columns stay together, so keep a unique one.
     """
     rows = rows.where(present(time))
     # The hash tells rows of equal time apart, so that even they can be split.

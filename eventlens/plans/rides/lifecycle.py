@@ -50,7 +50,7 @@ def report_quiet_drivers(
 
 def find_shifts(taxi_rides: DataFrame, *, gap: Duration = "4 hours") -> DataFrame:
     """Cut each taxi driver's events into shifts, which end after a long break."""
-    events = taxi_rides.select("driver_id", "ride_id", event_time().alias("time"))
+    events = taxi_rides.select("seq", "driver_id", "ride_id", event_time().alias("time"))
     shifts = session_aggregate(
         events.where(present("driver_id")),
         ["driver_id"],

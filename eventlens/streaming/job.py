@@ -55,6 +55,8 @@ LOCAL_DISK_DEFAULTS = {
     )
 }
 
+PROGRESS_CHECK_SECONDS = 30
+
 _starting = threading.Lock()
 
 
@@ -72,16 +74,15 @@ class Job:
         """Run in the background, committing a micro-batch at the given interval."""
         return self._start(processingTime=interval(self.every if every is None else every))
 
+    def follow(self, every: Duration | None = None) -> None:
+        """Like :meth:`start`, but wait until the query is stopped or fails."""
+        _attend(self.start(every))
+
     def catch_up(self) -> Job:
         """Process what has arrived and stop. Open windows and timers wait for the next start."""
-        query = self._start(availableNow=True)
-        query.awaitTermination()
-        batches = query.recentProgress
-        if self.run.has_ended and sum(batch.numInputRows > 0 for batch in batches) > 1:
+        batches_with_rows = _attend(self._start(availableNow=True))
+        if batches_with_rows > 1 and self.run.has_ended:
             raise RuntimeError("more input arrived after the run's last micro-batch")
-        dropped = sum(s.numRowsDroppedByWatermark for b in batches for s in b.stateOperators)
-        if dropped:
-            log.warning("at least %d rows came later than max_delay and were left out", dropped)
         return self
 
     def finish(self) -> DataFrame:
@@ -214,6 +215,23 @@ def woken_by(stream: DataFrame, signal: DataFrame) -> DataFrame:
     return stream.unionByName(signal.where(F.lit(False)).select(), allowMissingColumns=True)
 
 
+def _attend(query: StreamingQuery) -> int:
+    """Wait for a query to end, warn of rows that it drops, and count its batches that had input."""
+    last_seen, batches_with_rows, has_stopped = -1, 0, False
+    try:
+        while not has_stopped:
+            has_stopped = query.awaitTermination(PROGRESS_CHECK_SECONDS)
+            for batch in query.recentProgress:
+                if batch.batchId <= last_seen or not batch.numInputRows:
+                    continue
+                last_seen, batches_with_rows = batch.batchId, batches_with_rows + 1
+                if dropped := sum(part.numRowsDroppedByWatermark for part in batch.stateOperators):
+                    log.warning("left out at least %d rows that came later than max_delay", dropped)
+    finally:
+        query.stop()
+    return batches_with_rows
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for as long as it takes a starting query to copy the session."""

@@ -33,7 +33,7 @@ def run_with_restarts(
             if every is None:
                 job.catch_up()
             else:
-                job.start(every).awaitTermination()
+                job.follow(every)
             return failed_runs
         except StreamingQueryException as error:
             failed_runs += 1

@@ -138,6 +138,14 @@ def test_a_poison_row_exhausts_the_restarts_and_the_job_then_resumes(spark, run)
     assert bag(resumed) == Counter((tick, tick * 1000) for tick in range(100))
 
 
+def test_a_job_that_keeps_running_is_restarted_too(feed, run):
+    source = feed("id long, ts_ms long")
+    source.add((77, 0))
+    guarded = store_guarded(source.stream, run, poison_id=77, checkpoint_every="100 ms")
+    with pytest.raises(GaveUp, match="after 2 failed runs"):
+        run_with_restarts(guarded, restarts=1, delay="0 seconds", every=guarded.every)
+
+
 def test_input_after_the_end_is_refused_before_it_is_processed(feed, run):
     rows = feed("id int")
     job = stateful_job(rows.stream, run, lambda batch, state: batch.select(F.col("id") + 1))
