@@ -79,7 +79,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A uniquely named folder made by this process: the only kind the library ever removes."""
+    """A uniquely named folder made by this process. No other kind of folder can be removed."""
 
     @classmethod
     def inside(cls, parent: Folder, prefix: str) -> OwnFolder:
