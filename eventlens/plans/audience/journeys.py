@@ -25,7 +25,11 @@ def summarise_sessions(
     gap: Duration = "30 minutes",
     max_delay: Duration = DEFAULT_MAX_DELAY,
 ) -> Job:
-    """Cut each user's views into sessions, and give each session's span and number of views."""
+    """Cut each user's views into sessions, and give each session's span and number of views.
+
+    A pause longer than the gap ends a session. A late view counts where its time belongs, so it can
+    join two sessions that are still open. Views without a user or a time are left out.
+    """
     sessions = session_aggregate(
         page_views.where(present("user_name")).select("user_name", "view_time"),
         ["user_name"],
@@ -41,7 +45,11 @@ def summarise_sessions(
 def attribute_orders(
     shop_orders: DataFrame, page_views: DataFrame, *, span: Duration = "30 minutes"
 ) -> DataFrame:
-    """For every order, the number of its user's views shortly before it and the last of them."""
+    """For every order, the number of its user's views shortly before it and the last of them.
+
+    Both ends of the span are included, and one view can lead to several orders. An order without a
+    user or a time has no views.
+    """
     matched = look_back(
         shop_orders, page_views, ["user_name"], "seq", "order_time", "view_time", span
     )

@@ -34,7 +34,11 @@ def count_hourly_views(
     view: str = "hourly_page_views",
     max_delay: Duration = DEFAULT_MAX_DELAY,
 ) -> Job:
-    """Count each user's urls per hour with a continuous SQL query, emitting each hour once."""
+    """Count each user's urls per hour with a continuous SQL query, emitting each hour once.
+
+    An hour is held back until it has closed, so consumers never see an update. Views without a time
+    are left out, and an hour whose views all lack a url shows 0.
+    """
     hourly = assign_windows(page_views, "view_time", "1 hour", watermark=run.watermark(max_delay))
     return append_job(query_as_view(hourly, view, HOURLY_VIEWS_SQL, event_time="view_time"), run)
 
@@ -46,7 +50,11 @@ def maintain_view_counts(page_views: DataFrame, run: Run) -> Job:
 
 
 def log_view_count_changes(page_views: DataFrame, run: Run) -> Job:
-    """Retract a user's old number of urls and add the new one whenever it changes."""
+    """Retract a user's old number of urls and add the new one whenever it changes.
+
+    Replaying the log gives the counts as they stood after any view. A user's first view always
+    adds, even a count of 0.
+    """
 
     def step(views: DataFrame, state: State) -> DataFrame:
         counted = count_of("has_url", "url_count")

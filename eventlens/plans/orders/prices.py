@@ -23,19 +23,29 @@ REGION = ["region_name"]
 
 
 def maintain_revenue(shop_orders: DataFrame, run: Run) -> Job:
-    """Keep a table of each region's revenue, the sum of its prices, up to date."""
+    """Keep a table of each region's revenue, the sum of its prices, up to date.
+
+    Quantities play no part, and orders without a finite price are left out.
+    """
     revenue = F.sum(exact_part("price")) + F.sum(inexact_part("price"))
     regions = _priced(shop_orders).groupBy(*REGION).agg(revenue.alias("revenue"))
     return upsert_job(regions, run, REGION)
 
 
 def log_revenue_changes(shop_orders: DataFrame, run: Run) -> Job:
-    """Retract a region's old revenue and add the new one whenever an order changes it."""
+    """Retract a region's old revenue and add the new one whenever an order changes it.
+
+    Each retraction equals the add before it exactly, so a consumer can match them by value.
+    """
     return region_changelog(_priced(shop_orders), run, sum_of("price", "revenue"))
 
 
 def average_prices(shop_orders: DataFrame) -> DataFrame:
-    """Each region's total quantity and its quantity-weighted average price, as a whole number."""
+    """Each region's total quantity and its quantity-weighted average price, as a whole number.
+
+    Prices count in whole cents and the average is truncated. It is null where returns cancel the
+    quantities out.
+    """
     return (
         _weighted(shop_orders)
         .groupBy(*REGION)
@@ -62,7 +72,10 @@ def rank_prices(shop_orders: DataFrame, *, ranks: int = 2) -> DataFrame:
 def log_top_price_changes(
     shop_orders: DataFrame, run: Run, *, ranks: int = 2, only_changes: bool = False
 ) -> Job:
-    """Follow each region's highest positive prices: all ranks on every order, or only changes."""
+    """Follow each region's highest positive prices: all ranks on every order, or only changes.
+
+    Restating all ranks suits a consumer that redraws the ranking; the changes alone are far fewer.
+    """
     positive = F.when(F.col("price") > 0, F.col("price"))
     ranking = largest_of(positive, ranks, "price", "price_rank")
     return region_changelog(_priced(shop_orders), run, ranking, only_changes)

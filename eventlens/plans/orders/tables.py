@@ -26,7 +26,10 @@ def cost_table(run: Run) -> CsvTable:
 
 
 def load_cost_table(shop_orders: DataFrame, output: Folder, *, append: bool = False) -> DataFrame:
-    """Load orders into a fresh CSV table with a computed cost, or the newest one, and return it."""
+    """Load orders into a fresh CSV table with a computed cost, or the newest one, and return it.
+
+    The files hold only user_id, price and quantity, so the cost can never disagree with them.
+    """
     table = cost_table((Run.latest if append else Run.fresh)(output.spark, output.path))
     table.insert(shop_orders.select("user_id", "price", "quantity"))
     return table.read()
@@ -40,7 +43,10 @@ def export_order_costs(shop_orders: DataFrame, run: Run) -> Job:
 
 
 def profile_order_table(shop_orders: DataFrame) -> DataFrame:
-    """Trial-load orders into a new table, report its view's columns and fill, and drop both."""
+    """Trial-load orders into a new table, report its view's columns and fill, and drop both.
+
+    This shows what a real load would contain without leaving anything in the catalog.
+    """
     spark = shop_orders.sparkSession
     loaded = shop_orders.select("region_name", "user_id", "user_name", "price", "order_time")
     with scratch_table(spark, f"orders_{uuid.uuid4().hex}", ORDER_REPORT) as table:
@@ -60,14 +66,20 @@ def list_buyers(shop_orders: DataFrame) -> DataFrame:
 
 
 def publish_order_view(shop_orders: DataFrame, run: Run, *, view: str = "order_stream") -> Job:
-    """Expose orders as a view with business names, and append what a query of it returns."""
+    """Expose orders as a view with business names, and append what a query of it returns.
+
+    The view stays registered, so other queries of the session can read the same stream by name.
+    """
     records = shop_orders.select(*ORDER_FIELDS)
     named = name_fields(records, "country", "customer_id", "customer_name", "revenue")
     return append_job(query_as_view(named, view, "SELECT * FROM IDENTIFIER(:view)"), run)
 
 
 def abbreviate_regions(shop_orders: DataFrame, run: Run, *, begin: int = 0, end: int = 2) -> Job:
-    """Give every order a short form of its region, by the SQL function substring_between."""
+    """Give every order a short form of its region, by the SQL function substring_between.
+
+    Positions count Unicode code points from 0, and the end is excluded. A shorter name stays whole.
+    """
     SUBSTRING_BETWEEN.register(run.spark)
     prefix = SUBSTRING_BETWEEN("region_name", begin, end).alias("prefix")
     return append_job(shop_orders.select("seq", "region_name", prefix), run)

@@ -59,7 +59,10 @@ class DurationModel:
 
 
 def train_duration_model(taxi_rides: DataFrame, output: Folder) -> DataFrame:
-    """Fit and save a duration model, and return its predictions for the held-out fifth of rides."""
+    """Fit and save a duration model, and return its predictions for the held-out fifth of rides.
+
+    Rides whose id is divisible by 5 are held out. Their error is logged and saved with the model.
+    """
     rides = materialize(completed_rides(taxi_rides))
     is_held_out = F.col("ride_id") % HOLD_OUT_ONE_IN == 0
     weights = fit_weights(rides.where(~is_held_out))

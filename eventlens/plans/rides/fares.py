@@ -49,7 +49,11 @@ def join_rides_to_fares(
 def reconcile_rides_with_fares(
     taxi_rides: DataFrame, taxi_fares: DataFrame, *, size: Duration = JOIN_WINDOW
 ) -> DataFrame:
-    """Count per hour the rides that the windowed join pairs, misses, or lacks a side for."""
+    """Count per hour the rides that the windowed join pairs, misses, or lacks a side for.
+
+    A ride is missed when it has both an event and a fare, but never in the same window. It belongs
+    to the hour of its first arrival.
+    """
 
     def arrivals(rows: DataFrame, is_ride: bool) -> DataFrame:
         return rows.select("ride_id", "arrived_at", F.lit(is_ride).alias("is_ride"))
@@ -77,7 +81,10 @@ def reconcile_rides_with_fares(
 
 
 def name_drivers(taxi_rides: DataFrame, driver_directory: DataFrame | Service, run: Run) -> Job:
-    """Give every ride event its taxi driver's name, from a table or an external service."""
+    """Give every ride event its taxi driver's name, from a table or an external service.
+
+    The name is null for a driver whom the directory does not know. No event is dropped.
+    """
     events = taxi_rides.select("seq", "ride_id", "driver_id")
     return append_job(look_up(events, "driver_id", "driver_name", driver_directory), run)
 
@@ -85,7 +92,11 @@ def name_drivers(taxi_rides: DataFrame, driver_directory: DataFrame | Service, r
 def rank_drivers_by_tips(
     taxi_fares: DataFrame, driver_directory: DataFrame | Service, *, ranks: int = 2
 ) -> DataFrame:
-    """Find each hour's best-tipped taxi drivers, counting only the last correction of a fare."""
+    """Find each hour's best-tipped taxi drivers, counting only the last correction of a fare.
+
+    Tips are added up in whole cents, so that the ranking does not depend on the order of the rows.
+    The lower driver id wins a tie.
+    """
     usable = taxi_fares.where(present("driver_id", "start_time") & is_finite("tip"))
     newest_first = [F.desc("arrived_at"), F.desc("tip"), "driver_id", "start_time"]
     cents = F.round(F.col("tip").cast("double") * 100).cast("long")
@@ -101,7 +112,10 @@ def rank_drivers_by_tips(
 
 
 def find_median_fares(taxi_fares: DataFrame, *, size: Duration = "1 hour") -> DataFrame:
-    """Count the fares, and find their exact median, per payment type and window."""
+    """Count the fares, and find their exact median, per payment type and window.
+
+    Fares without a start time or a finite total are left out. Corrections and refunds each count.
+    """
     fares = _timed_fares(taxi_fares).withColumn(WINDOW_START, floor_time("start_time", size))
     medians = exact_median(fares, ["payment_type", WINDOW_START], "total_fare")
     return medians.withColumnsRenamed({"count": "fares", "median": "median_fare"})

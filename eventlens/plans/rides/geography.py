@@ -48,7 +48,11 @@ def locate_rides(taxi_rides: DataFrame, *, grid: Grid = NEW_YORK) -> DataFrame:
 
 
 def count_cell_traffic(taxi_rides: DataFrame, *, grid: Grid = NEW_YORK) -> DataFrame:
-    """Count the rides whose straight path crosses each cell."""
+    """Count the rides whose straight path crosses each cell.
+
+    The path runs from the centre of the start cell to the centre of the end cell. It stands in for
+    the route, which the events do not record.
+    """
     trips = city_trips(taxi_rides, grid).select(
         grid.x("start_lon").alias("x0"),
         grid.y("start_lat").alias("y0"),
@@ -105,7 +109,11 @@ def find_rides_near(
 
 
 def count_headings(taxi_rides: DataFrame, *, grid: Grid = NEW_YORK) -> DataFrame:
-    """Count the rides that move by sector of their heading, under both heading formulas."""
+    """Count the rides that move by sector of their heading, under both heading formulas.
+
+    Sectors are 45 degrees wide. Comparing the two formulas shows how far figures made with the
+    uncorrected one are off.
+    """
     moves = (F.col("start_lon") != F.col("end_lon")) | (F.col("start_lat") != F.col("end_lat"))
 
     def sector(corrected: bool) -> Column:
@@ -124,7 +132,10 @@ def count_headings(taxi_rides: DataFrame, *, grid: Grid = NEW_YORK) -> DataFrame
 def find_pickup_zones(
     taxi_rides: DataFrame, *, grid: Grid = NEW_YORK, busy_factor: int = 2
 ) -> DataFrame:
-    """Merge touching busy cells into zones. A busy cell has a multiple of the mean pick-ups."""
+    """Merge touching busy cells into zones. A busy cell has a multiple of the mean pick-ups.
+
+    Cells also touch at their corners. A zone is named by its lowest cell number.
+    """
     cells = (
         city_trips(taxi_rides, grid)
         .groupBy(grid.x("start_lon").alias("x"), grid.y("start_lat").alias("y"))
@@ -147,7 +158,10 @@ def track_popular_cells(
     grid: Grid = NEW_YORK,
     max_delay: Duration = DEFAULT_MAX_DELAY,
 ) -> Job:
-    """Rank pick-up cells by their distinct rides in each sliding window, once it has closed."""
+    """Rank pick-up cells by their distinct rides in each sliding window, once it has closed.
+
+    Only the start point has to lie in the city, and the lower cell number wins a tie.
+    """
     starts = taxi_rides.where(F.col("is_start") & grid.contains(*START) & present("start_time"))
     pickups = starts.select("ride_id", "start_time", grid.cell_at(*START).alias("cell"))
     counts = (

@@ -38,7 +38,11 @@ def order_ride_events(taxi_rides: DataFrame) -> DataFrame:
 def report_quiet_drivers(
     taxi_rides: DataFrame, run: Run, *, timeout: Duration = "60 seconds"
 ) -> Job:
-    """Report a taxi driver's number of events so far whenever they have been inactive."""
+    """Report a taxi driver's number of events so far whenever they have been inactive.
+
+    Inactivity is measured by the event time that other rides bring, not by the wall clock, so a
+    replay reports the same. The count never resets.
+    """
     events = taxi_rides.select("seq", "driver_id", event_time().alias("time"))
 
     def step(batch: DataFrame, state: State) -> DataFrame:
@@ -90,7 +94,11 @@ def alert_unfinished_rides(
     limit: Duration = "2 hours",
     max_delay: Duration = DEFAULT_MAX_DELAY,
 ) -> Job:
-    """Alert on rides that do not end within the limit, in whatever order their events arrive."""
+    """Alert on rides that do not end within the limit, in whatever order their events arrive.
+
+    A ride is judged once event time is max_delay past its deadline, which gives a late END the
+    chance to clear it. Rides without a START raise nothing.
+    """
     logic = RideDeadline(millis(limit) * 1000)
     is_start, micros = F.col("is_start"), F.unix_micros(event_time())
 
@@ -116,7 +124,11 @@ def alert_unfinished_rides(
 
 
 def maintain_ride_states(taxi_rides: DataFrame, taxi_fares: DataFrame, run: Run) -> Job:
-    """Keep one current row per ride from its START, END and fares, arriving in any order."""
+    """Keep one current row per ride from its START, END and fares, arriving in any order.
+
+    The newest fare wins, so corrections take effect, and a START that comes after its END does not
+    reopen the ride.
+    """
     events = taxi_rides.select("ride_id", "seq", "is_start", "start_time", "end_time", "driver_id")
     fares = taxi_fares.select("ride_id", F.struct("arrived_at", "total_fare").alias("fare"))
     end_seq = F.when(~F.col("is_start"), F.col("seq"))

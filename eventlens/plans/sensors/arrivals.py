@@ -19,7 +19,10 @@ SENSOR = ["sensor_id"]
 
 
 def track_totals(sensor_readings: DataFrame, run: Run) -> Job:
-    """Give every reading its sensor's sum and latest event time so far."""
+    """Give every reading its sensor's sum and latest event time so far.
+
+    A late reading adds to the sum but never turns the time back. Null readings are left out.
+    """
     measures = {"running_total": Total("reading"), "latest_ts_ms": Highest("ts_ms")}
     return _track(sensor_readings, run, measures, list(measures))
 
@@ -40,7 +43,10 @@ def track_minimum_row(sensor_readings: DataFrame, run: Run) -> Job:
 
 
 def average_count_windows(sensor_readings: DataFrame, run: Run, *, size: int = 3) -> Job:
-    """Sum and average each sensor's readings in consecutive windows of a fixed number of rows."""
+    """Sum and average each sensor's readings in consecutive windows of a fixed number of rows.
+
+    Event time plays no part. Readings that do not fill a window give nothing.
+    """
     last_seq, total = F.max("seq").alias("last_seq"), F.sum("reading").alias("total")
     mean = (F.sum("reading") / size).alias("mean")
 
@@ -66,7 +72,11 @@ def average_pairs(sensor_readings: DataFrame, run: Run) -> Job:
 def report_quiet_sensors(
     sensor_readings: DataFrame, run: Run, *, timeout: Duration = "1 second"
 ) -> Job:
-    """Report a sensor's number of rows so far whenever it has been quiet for the timeout."""
+    """Report a sensor's number of rows so far whenever it has been quiet for the timeout.
+
+    Only rows of other sensors can move time past the timeout: a long gap that is first revealed by
+    the sensor's own next row is not reported. The count never resets.
+    """
 
     def step(readings: DataFrame, state: State) -> DataFrame:
         quiet = quiet_counts(readings, SENSOR, ["seq"], F.timestamp_millis("ts_ms"), timeout, state)

@@ -54,7 +54,11 @@ def capture_late_readings(
     size: Duration = "2 milliseconds",
     max_delay: Duration = "0 seconds",
 ) -> Job:
-    """Send readings whose window had closed to the output late, and positive others to main."""
+    """Send readings whose window had closed to the output late, and positive others to main.
+
+    A window has closed once any earlier reading is max_delay past its last millisecond. Late
+    readings are kept whatever their value, so none is lost unnoticed.
+    """
 
     def process(readings: DataFrame, state: State) -> None:
         time = F.timestamp_millis("ts_ms")

@@ -17,7 +17,11 @@ MESSAGE = "MATCH color: %s, shape: %s - color: %s, shape: %s"
 
 
 def match_fixed_rules(shape_events: DataFrame, rule_table: DataFrame, run: Run) -> Job:
-    """Match all items against the newest version of every rule in a table."""
+    """Match all items against the newest version of every rule in a table.
+
+    Each item with a rule's first shape pairs with the next item of its colour that has the second,
+    whatever comes between.
+    """
     rules = latest_rules(rule_table, "seq", "first_shape", "second_shape")
     message = F.format_string(MESSAGE, "color", "first.shape", "color", "second.shape")
 

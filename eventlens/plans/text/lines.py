@@ -17,7 +17,10 @@ from eventlens.streaming.state import State
 
 
 def total_line_lengths(text_lines: DataFrame, run: Run) -> Job:
-    """Give every line its length in UTF-16 code units and the total of all lengths so far."""
+    """Give every line its length in UTF-16 code units and the total of all lengths so far.
+
+    Line terminators are not counted, and the total runs on across files.
+    """
 
     def step(lengths: DataFrame, state: State) -> DataFrame:
         totalled = running(lengths, [], ["seq"], {"total_length": Total("line_length")}, state)

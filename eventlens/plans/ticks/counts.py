@@ -22,7 +22,10 @@ def count_by_event_time(
     size: Duration = "10 seconds",
     max_delay: Duration = DEFAULT_MAX_DELAY,
 ) -> Job:
-    """Count ticks per parity and window of event time, emitting each window once it has closed."""
+    """Count ticks per parity and window of event time, emitting each window once it has closed.
+
+    Parity has the sign of the id, so it is -1, 0 or 1. Ticks without a time are left out.
+    """
     ticks = rate_events.select(_parity(), F.timestamp_millis("ts_ms").alias("time"))
     return append_job(_count(ticks, "parity", size, run.watermark(max_delay)), run)
 
@@ -52,7 +55,10 @@ def total_by_both_clocks(
     clock: str | None = None,
     max_delay: Duration = DEFAULT_MAX_DELAY,
 ) -> Job:
-    """Count all ticks per window, once by event time and once by processing time."""
+    """Count all ticks per window, once by event time and once by processing time.
+
+    Where the two curves part, ticks were delivered late.
+    """
     times = rate_events.select(
         F.timestamp_millis("ts_ms").alias("event"), processing_time(clock).alias("processing")
     )

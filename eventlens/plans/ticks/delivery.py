@@ -33,7 +33,10 @@ def split_to_text(
     rolling: Rolling = Rolling(),
     gather: bool = False,
 ) -> Job:
-    """Write ticks as (id,ts_ms) lines to one folder per bucket; narrow buckets get the bare id."""
+    """Write ticks as (id,ts_ms) lines to one folder per bucket; narrow buckets get the bare id.
+
+    The bucket is the remainder of the id, with its sign. Each bucket's folder can be read alone.
+    """
     layouts = [Layout([tuple_text(*RECORD).alias("line")])]
     if narrow_buckets:
         layouts.insert(0, Layout([F.col("id").cast("string").alias("line")], _in(narrow_buckets)))
@@ -50,7 +53,10 @@ def split_to_parquet(
     rolling: Rolling = Rolling(),
     gather: bool = False,
 ) -> Job:
-    """Write ticks to one Parquet folder per bucket; flagged buckets also get the id's parity."""
+    """Write ticks to one Parquet folder per bucket; flagged buckets also get the id's parity.
+
+    The files of other buckets have no flag column at all, so their readers keep the base schema.
+    """
     layouts = [Layout(RECORD)]
     if flagged_buckets:
         layouts.insert(0, Layout([*RECORD, remainder("id", 2).alias("flag")], _in(flagged_buckets)))
@@ -61,7 +67,10 @@ def split_to_parquet(
 def archive_hourly(
     rate_events: DataFrame, run: Run, *, clock: str | None = None, rolling: Rolling = Rolling()
 ) -> Job:
-    """Archive ticks as (id,ts_ms) lines in one folder per UTC hour of processing time."""
+    """Archive ticks as (id,ts_ms) lines in one folder per UTC hour of processing time.
+
+    ``clock`` names a column that recorded arrival. The default is the wall clock.
+    """
     hourly = rate_events.select(*RECORD, hour_text(processing_time(clock)).alias("hour_folder"))
     layout = Layout([tuple_text(*RECORD).alias("line")])
     return split_job(hourly, run, "hour_folder", [layout], "text", rolling, gather=True)
@@ -94,7 +103,11 @@ def store_guarded(
     poison_id: int | None = None,
     checkpoint_every: Duration = "10 seconds",
 ) -> Job:
-    """Store ticks unchanged, but fail rather than commit a micro-batch with the poison id."""
+    """Store ticks unchanged, but fail rather than commit a micro-batch with the poison id.
+
+    Earlier batches stay committed. Once the cause is dealt with, resume the run without a poison
+    id.
+    """
     ticks = rate_events.select(*RECORD)
     if poison_id is not None:
         message = F.format_string("met the poison id %d", "id")

@@ -26,7 +26,10 @@ TICK_MESSAGE = StructType([StructField("id", LongType()), StructField("timestamp
 def consume_text(
     source: Broker, run: Run, *, topics: Sequence[str], start: Start = "latest"
 ) -> Job:
-    """Subscribe to topics and store each message's value as text."""
+    """Subscribe to topics and store each message's value as text.
+
+    Bytes that are not UTF-8 show as U+FFFD, so no message can stop the job.
+    """
 
     def step(messages: DataFrame, state: State) -> DataFrame:
         text = decode_utf8("msg_value").alias("value_text")
@@ -45,7 +48,12 @@ def ingest_ticks(
     readers: int | None = None,
     strict: bool = False,
 ) -> Job:
-    """Decode every tick message into a typed row, with any number of parallel readers."""
+    """Decode every tick message into a typed row, with any number of parallel readers.
+
+    A valid message is a JSON object with an integer id, and a timestamp that is an integer, null or
+    absent. Others give a row without values and go to the side output ``quarantine``, or fail the
+    job if it is strict.
+    """
     output = BatchLog(run.output())
 
     def deliver(decoded: DataFrame, state: State) -> None:
