@@ -16,7 +16,7 @@ from eventlens.sources.topics import Broker, KafkaBroker, StoredBroker
 from eventlens.streaming.run import Run
 
 KAFKA = "kafka://"
-GENERATED = "generated"
+GENERATED = "generate:"
 
 # Inputs that even a streaming job reads as a table, with the name of their schema.
 SIDE_TABLES = {"driver_directory": "driver_directory", "rule_table": "pattern_rules"}
@@ -27,7 +27,7 @@ HELP = {
     "model": "folder that the model was saved under",
     "source": BROKER_HELP,
     "destination": BROKER_HELP,
-    "rate_events": f"Parquet file or folder, or '{GENERATED}' for one new tick per micro-batch",
+    "rate_events": f"Parquet file or folder, or {GENERATED}N for N new ticks per micro-batch",
 }
 
 
@@ -67,8 +67,8 @@ def _open(
         return Folder(spark, path)
     if name == "lines":
         return stream_lines(spark, path) if run else read_lines(spark, path)
-    if name == "rate_events" and path == GENERATED:
-        return tick_stream(spark)
+    if name == "rate_events" and path.startswith(GENERATED):
+        return tick_stream(spark, int(path.removeprefix(GENERATED)))
 
     schema = SCHEMAS[SIDE_TABLES.get(name, name)]
     if run is None or name in SIDE_TABLES:

@@ -74,8 +74,8 @@ def report_quiet_sensors(
 ) -> Job:
     """Report a sensor's number of rows so far whenever it has been quiet for the timeout.
 
-    Only rows of other sensors can move time past the timeout: a long gap that is first revealed by
-    the sensor's own next row is not reported. The count never resets.
+    Time only moves on when rows arrive, so a long gap that the sensor's own next row is the first
+    to reveal is not reported. The count never resets.
     """
 
     def step(readings: DataFrame, state: State) -> DataFrame:

@@ -56,6 +56,7 @@ LOCAL_DISK_DEFAULTS = {
 }
 
 PROGRESS_CHECK_SECONDS = 30
+INPUT_AFTER_END = "no input can be processed after the run's last micro-batch"
 
 _starting = threading.Lock()
 
@@ -81,8 +82,10 @@ class Job:
     def catch_up(self) -> Job:
         """Process what has arrived and stop. Open windows and timers wait for the next start."""
         batches_with_rows = _attend(self._start(availableNow=True))
-        if batches_with_rows > 1 and self.run.has_ended:
-            raise RuntimeError("more input arrived after the run's last micro-batch")
+        if self.run.has_ended:
+            if batches_with_rows > 1:
+                raise RuntimeError(INPUT_AFTER_END)
+            self.run.close()
         return self
 
     def finish(self) -> DataFrame:
@@ -92,7 +95,6 @@ class Job:
             self.run.end_input()
         if not self.run.is_closed:
             self.catch_up()
-            self.run.close()
         return self.result()
 
     def result(self, name: str = OUTPUT) -> DataFrame:
@@ -117,7 +119,7 @@ class Job:
 
     def _start(self, **trigger) -> StreamingQuery:
         if self.run.is_closed:
-            raise RuntimeError("nothing can be added after the run's last micro-batch")
+            raise RuntimeError(INPUT_AFTER_END)
         spark = self.run.spark
         partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
         defaults = {**STREAM_DEFAULTS, **partitions, **self.settings}
@@ -186,6 +188,8 @@ def custom_job(
     tables: dict[str, KeyedTable] = {}
 
     def handle(rows: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and run.is_one_pass:
+            raise RuntimeError(INPUT_AFTER_END)
         state = BatchState(
             folder=run.folder / "state", batch_id=batch_id, is_last=run.has_ended, tables=tables
         )

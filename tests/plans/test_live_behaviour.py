@@ -16,8 +16,10 @@ from eventlens.plans.ticks.delivery import store_guarded
 from eventlens.sinks.keyed_table import KeyedTable
 from eventlens.sources.generated import tick_stream, ticks
 from eventlens.sources.replay import replay
+from eventlens.sources.tables import stream_parquet
 from eventlens.streaming.job import stateful_job
 from eventlens.streaming.restarts import GaveUp, run_with_restarts
+from eventlens.streaming.run import Run
 from tests.compare import bag
 
 VIEWS = "user_name string, view_time timestamp"
@@ -152,6 +154,16 @@ def test_input_after_the_end_is_refused_before_it_is_processed(feed, run):
     rows.add((1,), (21,), (22,))
     assert sorted(row[0] for row in job.iterate()) == [2, 22, 23]
     rows.add((5,))
-    with pytest.raises((RuntimeError, StreamingQueryException), match="after the run's last"):
+    with pytest.raises(RuntimeError, match="after the run's last"):
         job.catch_up()
     assert job.result().count() == 3
+
+
+def test_a_one_pass_run_refuses_a_source_that_delivers_in_portions(spark, feed):
+    rows = feed("id int")
+    rows.add((1,))
+    rows.add((2,))
+    portions = stream_parquet(spark, str(rows.folder), rows.schema, maxFilesPerTrigger="1")
+    job = stateful_job(portions, Run.one_pass(spark), lambda batch, state: batch)
+    with pytest.raises(StreamingQueryException, match="after the run's last"):
+        job.finish()

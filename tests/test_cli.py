@@ -48,6 +48,12 @@ def test_a_streaming_job_is_caught_up_and_later_resumed_to_its_end(spark, feed,
     assert capsys.readouterr().out == "(1,10,15,7)\n"
 
 
+def test_a_job_can_be_tried_on_generated_ticks(spark, tmp_path):
+    main(["run", "split_to_text", "--rate-events", "generate:100", "--output", str(tmp_path)])
+    lines = spark.read.text(Run.latest(spark, str(tmp_path)).output().path)
+    assert bag(lines.select("bucket")) == Counter({(bucket,): 10 for bucket in range(10)})
+
+
 def test_a_batch_job_and_its_query_print_the_same_rows(spark, data_dirs, capsys):
     main(["run", "rank_prices", "--shop-orders", table_path(data_dirs["odd"], "shop_orders")])
     from_job = sorted(capsys.readouterr().out.splitlines())
