@@ -18,7 +18,7 @@ from eventlens.session import shuffle_partitions
 from eventlens.sinks.batch_log import BatchLog
 from eventlens.sinks.keyed_table import KeyedTable
 from eventlens.sources.generated import literal_rows
-from eventlens.streaming.run import OUTPUT, Run
+from eventlens.streaming.run import END_OF_INPUT, OUTPUT, Run
 from eventlens.streaming.state import BatchState, State
 from eventlens.streaming.watermarks import Watermark
 
@@ -81,6 +81,9 @@ class Job:
 
     def catch_up(self) -> Job:
         """Process what has arrived and stop. Open windows and timers wait for the next start."""
+        if self.run.has_ended and self.run.has_begun:
+            # A restarted query only closes its windows if some new row makes it run a batch.
+            self.run.end_input()
         batches_with_rows = _attend(self._start(availableNow=True))
         if self.run.has_ended:
             if batches_with_rows > 1:
@@ -188,10 +191,13 @@ def custom_job(
     tables: dict[str, KeyedTable] = {}
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and run.is_one_pass:
+        is_last = run.has_ended
+        if is_last and not run.claim_last_batch(batch_id):
+            if rows.isEmpty():
+                return
             raise RuntimeError(INPUT_AFTER_END)
         state = BatchState(
-            folder=run.folder / "state", batch_id=batch_id, is_last=run.has_ended, tables=tables
+            folder=run.folder / "state", batch_id=batch_id, is_last=is_last, tables=tables
         )
         try:
             # The last batch saves no state, so it is read less often, and it can be a whole table.
@@ -226,7 +232,8 @@ def _attend(query: StreamingQuery) -> int:
         while not has_stopped:
             has_stopped = query.awaitTermination(PROGRESS_CHECK_SECONDS)
             for batch in query.recentProgress:
-                if batch.batchId <= last_seen or not batch.numInputRows:
+                inputs = (s for s in batch.sources if END_OF_INPUT not in s.description)
+                if batch.batchId <= last_seen or not any(s.numInputRows for s in inputs):
                     continue
                 last_seen, batches_with_rows = batch.batchId, batches_with_rows + 1
                 if dropped := sum(part.numRowsDroppedByWatermark for part in batch.stateOperators):

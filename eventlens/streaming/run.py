@@ -12,6 +12,7 @@ from eventlens.functions.time import Duration
 from eventlens.streaming.watermarks import Watermark
 
 OUTPUT = "output"
+END_OF_INPUT = "end-of-input"
 RUN_NAME = re.compile(r"run-(\d+)")
 
 
@@ -26,7 +27,7 @@ class Run:
         self.folder = folder.create()
         self.spark = folder.spark
         self.checkpoint = folder / "checkpoint"
-        self._end_of_input = folder / "end-of-input"
+        self._end_of_input = folder / END_OF_INPUT
 
     @classmethod
     def fresh(cls, spark: SparkSession, root: str | None = None) -> Run:
@@ -80,11 +81,18 @@ class Run:
 
     @property
     def has_ended(self) -> bool:
-        return (self._end_of_input / "marker").exists()
+        return any(name.startswith("marker") for name in self._end_of_input.names())
 
     def end_input(self) -> None:
         """Declare, while the job is stopped, that its next micro-batch is the last one."""
-        self._end_of_input.write_line("marker", "end")
+        self._end_of_input.write_line(f"marker-{uuid.uuid4().hex}", "end")
+
+    def claim_last_batch(self, batch_id: int) -> bool:
+        """Whether this is the first micro-batch since the input ended, or a repetition of it."""
+        claims = self.folder / "last-batch"
+        if not claims.names():
+            (claims / str(batch_id)).create()
+        return claims.names() == [str(batch_id)]
 
     @property
     def is_closed(self) -> bool:
@@ -95,7 +103,7 @@ class Run:
         (self.folder / "closed").create()
 
     def end_marker(self) -> DataFrame:
-        """A stream that delivers one row when the input is declared ended."""
+        """A stream that delivers a row each time the input is declared ended."""
         return self.spark.readStream.text(self._end_of_input.create().path)
 
     def watermark(self, max_delay: Duration) -> Watermark:

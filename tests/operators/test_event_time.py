@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 
 import pandas as pd
 import pytest
@@ -9,7 +10,7 @@ from eventlens.operators.inactivity import quiet_counts
 from eventlens.operators.lateness import with_lateness
 from eventlens.operators.progress import hold_until_closed
 from eventlens.operators.windows import apply_to_windows, window_aggregate
-from eventlens.streaming.job import append_job, stateful_job
+from eventlens.streaming.job import NO_EMPTY_BATCHES, append_job, stateful_job
 from tests.compare import bag
 from tests.operators.test_running import KEYED, KEYED_VALUES
 
@@ -43,6 +44,32 @@ def test_a_streamed_window_closes_after_the_delay_and_dropped_rows_are_reported(
     assert "later than max_delay" in caplog.text
 
 
+def test_windows_close_even_if_the_job_stopped_right_after_reading_the_end_marker(feed, run):
+    rows, watermark = feed("ts bigint"), run.watermark("1 hour")
+    counts = window_aggregate(rows.stream, [], time(), "10 ms", F.count("*"), watermark=watermark)
+    job = append_job(counts, run)
+    rows.add((105,))
+    run.end_input()
+    interrupted = replace(job, settings=NO_EMPTY_BATCHES).start("100 ms")
+    interrupted.processAllAvailable()
+    interrupted.stop()
+    assert bag(job.finish()) == Counter([(100, 110, 1)])
+
+
+def test_timers_fire_once_even_if_the_job_stopped_right_after_its_last_batch(feed, run):
+    def step(batch, state):
+        return quiet_counts(batch, ["key"], ["seq"], time(), "1 s", state).select("key")
+
+    rows = feed(ARRIVALS)
+    rows.add((0, "a", 0))
+    job = stateful_job(rows.stream, run, step).catch_up()
+    run.end_input()
+    interrupted = job.start("100 ms")
+    interrupted.processAllAvailable()
+    interrupted.stop()
+    assert bag(job.finish()) == Counter([("a",)])
+
+
 def test_a_window_function_sees_key_bounds_and_rows(table):
     def spread(key, start, end, rows):
         width = rows["value"].max() - rows["value"].min()
