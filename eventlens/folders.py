@@ -109,6 +109,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_once(rows: DataFrame, folder: Folder, file_format: str = "parquet", **options) -> None:
+    """Write ``rows`` to a folder named for this one write of this run, however often it is tried.
+
+    A finished folder stays as it is, and only the leftovers of a failed attempt are replaced.
+    """
+    if folder.is_finished():
+        # Stateful streaming operators upstream only commit their state if their rows are read.
+        rows.write.format("noop").mode("append").save()
+    else:
+        rows.write.save(folder.path, file_format, "overwrite", **MARK_FINISHED, **options)
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:

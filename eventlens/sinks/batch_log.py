@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from eventlens.folders import MARK_FINISHED, Folder
+from eventlens.folders import Folder, write_once
 
 
 class BatchLog:
@@ -16,12 +16,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         self._schema = rows.schema
-        part = self._folder / f"batch={batch_id}"
-        if part.is_finished():
-            # Stateful operators upstream only commit their state if their rows are read.
-            rows.write.format("noop").mode("append").save()
-        else:
-            rows.write.mode("overwrite").options(**MARK_FINISHED).save(part.path, self._format)
+        write_once(rows, self._folder / f"batch={batch_id}", self._format)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlens.folders import MARK_FINISHED, Folder
+from eventlens.folders import Folder, write_once
 from eventlens.operators.rows import conform
 from eventlens.sinks.rolling import Rolling
 from eventlens.sources.generated import literal_rows
@@ -59,12 +59,8 @@ class CsvTable:
 
     def _write(self, rows: DataFrame, name: str) -> None:
         records = conform(rows, StructType.fromDDL(self.schema))
-        (
-            records.write.mode("overwrite")
-            .options(**DIALECT, **MARK_FINISHED)
-            .option("maxRecordsPerFile", self.rolling.rows_per_file(records))
-            .csv((self.folder / name).path)
-        )
+        limit = self.rolling.rows_per_file(records)
+        write_once(records, self.folder / name, "csv", **DIALECT, maxRecordsPerFile=limit)
 
     def _scan(self, reader) -> DataFrame:
         mode = "DROPMALFORMED" if self.skip_malformed else "FAILFAST"

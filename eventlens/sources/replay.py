@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from eventlens.folders import MARK_FINISHED
+from eventlens.folders import write_once
 from eventlens.session import shuffle_partitions
 from eventlens.sources.tables import stream_parquet
 from eventlens.streaming.run import Run
@@ -27,8 +27,7 @@ def replay(
     staged = run.folder / name
     if not staged.is_finished():
         per_batch = max(1, shuffle_partitions(spark) // batches)
-        ranges = table.repartitionByRange(batches * per_batch, *order)
-        ranges.write.mode("overwrite").options(**MARK_FINISHED).parquet(staged.path)
+        write_once(table.repartitionByRange(batches * per_batch, *order), staged)
 
     parts = [file for file in staged.names() if file.startswith("part-")]
     if not (staged / READY).exists():

@@ -11,7 +11,7 @@ from typing import ClassVar, Literal, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.folders import MARK_FINISHED, Folder
+from eventlens.folders import Folder, write_once
 from eventlens.operators.distinct import first_sightings
 from eventlens.sources.tables import SCHEMAS, stream_parquet
 from eventlens.streaming.run import Run
@@ -69,9 +69,6 @@ class StoredBroker:
         writes = self.folder.names()
         attempts = (int(name.split("-")[1]) for name in writes if name.endswith(f"-{write_id}"))
         number = next(attempts, len(writes))
-        target = self.folder / f"write-{number:09d}-{write_id}"
-        if target.is_finished():
-            return
         row_number = F.monotonically_increasing_id() % 2**ROW_NUMBER_BITS
         positioned = messages.select(
             "topic",
@@ -81,7 +78,7 @@ class StoredBroker:
             F.col("msg_value").cast("binary"),
             F.current_timestamp().alias("sent_at"),
         )
-        positioned.write.mode("overwrite").options(**MARK_FINISHED).parquet(target.path)
+        write_once(positioned, self.folder / f"write-{number:09d}-{write_id}")
 
     def read(self, topics: Sequence[str]) -> DataFrame:
         reader = self.folder.spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
@@ -94,7 +91,7 @@ class StoredBroker:
         ends = run.folder / "starting-offsets"
         if not ends.is_finished():
             held = self.read(topics).groupBy(*PARTITION).agg(F.max("msg_offset").alias("_end"))
-            held.write.mode("overwrite").options(**MARK_FINISHED).parquet(ends.path)
+            write_once(held, ends)
         is_new = F.col("_end").isNull() | (F.col("msg_offset") > F.col("_end"))
         known = run.spark.read.parquet(ends.path)
         return messages.join(known, PARTITION, "left").where(is_new).drop("_end")

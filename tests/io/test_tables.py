@@ -13,6 +13,7 @@ from eventlens.sinks.partitioned_table import PartitionedTable
 from eventlens.sources.catalog import scratch_table, temporary_view
 from eventlens.streaming.job import append_job
 from tests.compare import bag
+from tests.feed import lose_last_commit
 
 PAIRS = "key string, value int"
 
@@ -75,6 +76,16 @@ def test_a_computed_column_is_not_stored_and_inserts_append(folder, run):
     assert bag(append_job(orders.read_stream(), run).finish()) == expected
 
 
+def test_a_repeated_batch_leaves_the_files_of_a_csv_table_alone(folder, feed, run):
+    source = feed(PAIRS)
+    source.add(("a", 1))
+    job = CsvTable(folder, PAIRS).insert_stream(source.stream, run).catch_up()
+    files = sorted(Path(folder.path).rglob("*.csv"))
+    lose_last_commit(run)
+    assert bag(job.catch_up().result()) == Counter([("a", 1)])
+    assert sorted(Path(folder.path).rglob("*.csv")) == files
+
+
 def test_text_comes_back_from_a_csv_table_unchanged(folder):
     rows = [("", 1), (None, 2), (" padded ", 3), ('a,"b"', 4), ("two\nlines", 5), ("back\\", 6)]
     notes = CsvTable(folder, PAIRS, multi_line=True)
