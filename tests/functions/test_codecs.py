@@ -33,6 +33,16 @@ def test_json_members_must_have_the_declared_type(table, schema):
     assert bag(decoded.where("r IS NOT NULL").select("r.*")) == Counter([(1, 2.0, None, None)])
 
 
+def test_the_last_of_two_equal_member_names_counts(table, schema):
+    payloads = table("payload binary", (b'{"id":1,"id":2}',))
+    assert payloads.select(decode_json("payload", schema, required={"id"})).first()[0].id == 2
+
+
+def test_stray_white_space_makes_a_csv_record_invalid(table, schema):
+    payloads = table("payload binary", (b" ,2,x,true",), (b' "1",2,x,true',), (b"1,2,x,true\n",))
+    assert bag(payloads.select(decode_csv("payload", schema).isNull())) == Counter(3 * [(True,)])
+
+
 def test_a_very_long_csv_field_is_decoded_whole(table, schema):
     note = 'a"' * 100_000
     records = table(SCHEMA, (1, 1.0, note, True))

@@ -4,7 +4,7 @@ from math import nan
 from pyspark.sql import functions as F
 
 from eventlens.functions.geo import Grid, heading
-from eventlens.functions.numbers import exact_part, inexact_part, weighted_average
+from eventlens.functions.numbers import exact_part, inexact_part, weighted_average, weighted_cents
 from tests.compare import bag
 
 
@@ -22,6 +22,12 @@ def test_weighted_average_truncates_exact_sums_and_takes_retractions(table):
     )
 
 
+def test_half_cents_go_away_from_zero_as_the_price_is_written(table):
+    prices = table("price double", (1.005,), (-1.005,), (0.125,))
+    cents = prices.select(weighted_cents("price", F.lit(1)))
+    assert bag(cents) == Counter([(101,), (-101,), (13,)])
+
+
 def test_split_sums_keep_tiny_and_enormous_values(table):
     rows = table("key int, v double", (1, 0.1), (1, 0.2), (2, 1e-30), (3, 1e300), (3, 1e300))
     sums = rows.groupBy("key").agg(F.sum(exact_part("v")) + F.sum(inexact_part("v")))
