@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
+import string
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +20,14 @@ from eventlens.llm.vocabularies import read_vocabulary
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
+# The first UTF-8 bytes of all control and white-space characters.
+BLANK_LEAD_BYTES = [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]
+
+WORDS_PER_CALL = 256
+
 
 class Tokenizer:
-    """A tokenizer that can be sent to tasks. It adds no special tokens and cuts nothing.
+    """A tokenizer that can be sent to tasks. It adds no special tokens and cuts nothing off.
 
     ``version`` is the name with a digest of the content, so an edited file is a new version.
     """
@@ -27,8 +35,9 @@ class Tokenizer:
     def __init__(self, name: str, definition: bytes):
         self.version = f"{name}@{hashlib.sha256(definition).hexdigest()[:8]}"
         self._definition = definition.decode()
-        self._splits_at_spaces = _splits_at_spaces(json.loads(definition))
-        self.max_id = max(self._load().get_vocab().values())
+        settings, vocabulary = json.loads(definition), self._load().get_vocab()
+        self.max_id = max(vocabulary.values())
+        self._words = _Words(settings, vocabulary) if _is_plain(settings, vocabulary) else None
 
     @classmethod
     def from_file(cls, path: str | None = None) -> Tokenizer:
@@ -36,27 +45,16 @@ class Tokenizer:
 
     def encoder(self) -> Callable[[pa.Array], Ragged]:
         """A function from texts to their ids, for use by one task. Null is the empty text."""
+        # Spark already gives each core a task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         library = self._load()
 
-        def encode_whole(texts: pa.Array) -> Ragged:
-            texts = texts.fill_null("").to_pylist()
-            ids = [library.encode(text, add_special_tokens=False).ids for text in texts]
-            return Ragged.of_lists(pa.array(ids, pa.list_(pa.int32())))
-
-        def encode_words(words: pa.Array) -> Ragged:
-            words = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-            found = library.encode(words, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(found.word_ids, minlength=len(words))
-            return Ragged.of_lengths(np.array(found.ids, np.int32), lengths)
+        def encode(texts: pa.Array) -> Ragged:
+            texts = [text or "" for text in texts.cast(pa.large_string()).to_pylist()]
+            found = library.encode_batch_fast(texts, add_special_tokens=False)
+            return Ragged.of_lists(pa.array([one.ids for one in found], pa.list_(pa.int32())))
 
-        cache = SegmentCache(encode_words)
-
-        def encode_by_words(texts: pa.Array) -> Ragged:
-            text = Ragged.of_bytes(texts)
-            visible = np.pad((text.values > 0x20) & (text.values < 0x7F), 1)
-            return cache.encode(text, (text.values == 0x20) & (visible[:-2] | visible[2:]))
-
-        return encode_by_words if self._splits_at_spaces else encode_whole
+        return self._words.cached(encode) if self._words else encode
 
     def _load(self) -> tokenizers.Tokenizer:
         library = tokenizers.Tokenizer.from_str(self._definition)
@@ -65,19 +63,63 @@ class Tokenizer:
         return library
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    """Whether a space next to a visible character always begins a token, whatever surrounds it.
+class _Words:
+    """Where a plain byte-level tokenizer always begins a token, whatever surrounds the place.
 
-    That holds for plain byte-level tokenizers, whose words can then be encoded one by one.
+    That is before a space that a visible character follows, and where an ASCII letter meets a mark.
+    The stretches between such places can be encoded alone, and each distinct one only once.
     """
-    splitter = definition.get("pre_tokenizer") or {}
+
+    def __init__(self, settings: dict, vocabulary: dict[str, int]):
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._opens_word = np.zeros((256, 256), bool)
+        self._opens_word[ord(" ")] = ~np.isin(np.arange(256), BLANK_LEAD_BYTES)
+        self._closes_word = np.zeros((256, 256), bool)
+        marks = list((string.punctuation + string.whitespace).encode())
+        self._closes_word[np.ix_(list(string.ascii_letters.encode()), marks)] = True
+        for token in settings.get("added_tokens", []):
+            content = token["content"].encode()
+            self._token_bytes[token["id"]] = len(content)
+            for pair in pairwise(content):
+                self._closes_word[pair] = False
+
+    def cached(self, encode: Callable[[pa.Array], Ragged]) -> Callable[[pa.Array], Ragged]:
+        cache = SegmentCache(lambda words: self._encode_each(Ragged.of_bytes(words), encode))
+
+        def encode_by_words(texts: pa.Array) -> Ragged:
+            text = Ragged.of_bytes(texts)
+            pairs = text.values[:-1].astype(np.uint16) << 8 | text.values[1:]
+            cut_before = np.zeros(len(text.values), bool)
+            cut_before[:-1] = self._opens_word.take(pairs)
+            cut_before[1:] |= self._closes_word.take(pairs)
+            return cache.encode(text, cut_before)
+
+        return encode_by_words
+
+    def _encode_each(self, words: Ragged, encode: Callable[[pa.Array], Ragged]) -> Ragged:
+        """Words that begin a token anyway are strung together, since a call costs more than one."""
+        starts = words.offsets[:-1]
+        seconds = words.values.take(starts + 1, mode="clip")
+        follows = (words.lengths() > 1) & self._opens_word[words.values[starts], seconds]
+        follows[::WORDS_PER_CALL] = False
+        strings = Ragged(words.values, np.append(starts[~follows], len(words.values)))
+        ids = encode(strings.to_binary()).values
+        return Ragged(ids, np.searchsorted(self._token_bytes[ids].cumsum(), words.offsets, "right"))
+
+
+def _is_plain(settings: dict, vocabulary: dict[str, int]) -> bool:
+    """Whether a tokenizer spells out the bytes of any text, split by the usual expression."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     return (
-        definition.get("normalizer") is None
+        settings.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and not any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]))
+        and all(byte in vocabulary for byte in tokenizers.pre_tokenizers.ByteLevel.alphabet())
         and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
-            for token in definition.get("added_tokens", [])
+            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
+            for token in settings.get("added_tokens", [])
         )
     )

@@ -9,8 +9,8 @@ import pyarrow as pa
 from eventlens.llm.ragged import Ragged
 
 # A cache that has outgrown either limit starts afresh.
-MAX_SEGMENTS = 400_000
-MAX_BYTES = 8 << 20
+MAX_SEGMENTS = 600_000
+MAX_BYTES = 16 << 20
 
 
 class SegmentCache:
