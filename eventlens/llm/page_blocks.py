@@ -1,12 +1,12 @@
 """A page as nested block elements and the blocks of text between their tags.
 
-An element's *role* stands for its path from the root, with the names of classes and ids. Elements
-that a site's template writes at the same place have the same role on all of its pages.
+An element's *role* stands for its path from the root, with the names of classes and ids. Containers
+without a name are told apart by what they begin with. Elements that a site's template writes at the
+same place thus have the same role on all of its pages.
 """
 
-from __future__ import annotations
-
 import re
+from dataclasses import dataclass
 from html import unescape
 
 import xxhash
@@ -19,6 +19,7 @@ BLOCK_TAGS = CONTAINERS.union(
     "address blockquote caption dd details dl dt fieldset figcaption figure hgroup li ol p pre"
     " summary tfoot th thead ul".split(),
 )
+NAMELESS_PARTS = frozenset(["div", "section", "td"])
 LINE_BREAKS = frozenset(["br", "hr"])
 
 # Elements whose content is no text of the page: first those that hold no markup, then the rest.
@@ -49,29 +50,32 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 NUMBER = re.compile(r"\d+")
 
 
+@dataclass
 class Element:
     """``parent`` is the number of an earlier element. ``names`` are its classes, id and roles."""
 
-    __slots__ = ("names", "parent", "role", "tag")
-
-    def __init__(self, tag: str, names: str, parent: int, role: int):
-        self.tag, self.names, self.parent, self.role = tag, names, parent, role
+    tag: str
+    names: str
+    parent: int
+    begins_with: str = ""
+    role: int = 0
 
 
+@dataclass(eq=False)
 class Block:
     """Text in ``element``, with white space tidied. ``n_before`` elements began before it."""
 
-    __slots__ = ("element", "link_chars", "n_before", "text")
-
-    def __init__(self, text: str, link_chars: int, element: int, n_before: int):
-        self.text, self.link_chars, self.element, self.n_before = text, link_chars, element, n_before
+    text: str
+    link_chars: int
+    element: int
+    n_before: int
 
 
 class Page:
     """The elements and blocks of any string, in page order. Element 0 is the page itself."""
 
     def __init__(self, html: str):
-        self.elements, self.blocks = [Element("body", "", -1, 0)], []
+        self.elements, self.blocks = [Element("body", "", -1)], []
         self._open, self._pieces, self._link_chars, self._in_link = [0], [], 0, False
         position = 0
         while markup := MARKUP.search(html, position):
@@ -85,6 +89,9 @@ class Page:
                 position = self._begin(tag.lower(), attributes, html, position)
         self._add_text(html[position:])
         self._finish_block()
+        for element in self.elements[1:]:
+            mark = element.names or (element.begins_with if element.tag in NAMELESS_PARTS else "")
+            element.role = _token(self.elements[element.parent].role, f"<{element.tag} {mark}")
 
     def token_of(self, block: Block) -> int:
         """What stands for a block's text in its role."""
@@ -97,10 +104,15 @@ class Page:
 
     def _finish_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
+            self._note_content("<text")
             link_chars = min(self._link_chars, len(text))
             self.blocks.append(Block(text, link_chars, self._open[-1], len(self.elements)))
         self._pieces, self._link_chars = [], 0
 
+    def _note_content(self, kind: str) -> None:
+        element = self.elements[self._open[-1]]
+        element.begins_with = element.begins_with or kind
+
     def _begin(self, tag: str, attributes: str, html: str, position: int) -> int:
         """Handle a start tag, and return where the visible content goes on."""
         if tag in RAW_TAGS:
@@ -113,10 +125,9 @@ class Page:
             while self.elements[self._open[-1]].tag in ("p", *ENDED_BY.get(tag, ())):
                 self._open.pop()
             if len(self._open) < MAX_DEPTH:
-                parent, names = self._open[-1], _names(attributes) if attributes else ""
-                role = _token(self.elements[parent].role, f"<{tag} {names}")
-                self._open.append(len(self.elements))
-                self.elements.append(Element(tag, names, parent, role))
+                self._note_content(f"<{tag}")
+                self.elements.append(Element(tag, attributes and _names(attributes), self._open[-1]))
+                self._open.append(len(self.elements) - 1)
         elif tag in LINE_BREAKS:
             self._finish_block()
         elif tag == "a":

@@ -63,11 +63,36 @@ def prose_by_role(page: Page, blocks: Sequence[Block]) -> Counter:
     return prose
 
 
-def article_blocks(page: Page, slots: list[Block], usual_prose: Mapping[int, float]) -> list[Block]:
-    """The slots that make up the article. ``usual_prose`` is the mean prose of the roles in the
-    host's template; it counts for more than this page's own, so that a brief article is found."""
-    prose = prose_by_role(page, slots)
-    prose = {role: amount and usual_prose.get(role, amount) for role, amount in prose.items()}
+def article_blocks(page: Page, template: Mapping[int, float | None]) -> list[Block]:
+    """The blocks that make up the article.
+
+    ``template`` holds the tokens of the host's template, with the mean prose of its elements. That
+    mean counts instead of this page's own prose, so that a very brief article is found too.
+    """
+    blocks = visible_blocks(page)
+    slots = _slots(page, blocks, template)
+    all_prose, prose = prose_by_role(page, blocks), prose_by_role(page, slots)
+    usual = {
+        role: max(template[role] - (all_prose[role] - own), 1) if own and role in template else own
+        for role, own in prose.items()
+    }
+    return _article(page, slots, usual) or _article(page, blocks, all_prose)
+
+
+def _slots(page: Page, blocks: list[Block], template: Mapping[int, float | None]) -> list[Block]:
+    """The blocks that are not fixed text. Where paragraphs vary, so may the rest and a headline."""
+    varying = {block for block in blocks if page.token_of(block) not in template}
+    elements = [page.elements[block.element] for block in blocks]
+    paragraphs = [e for block, e in zip(blocks, elements) if block in varying and e.tag == "p"]
+    roles, parents = {e.role for e in paragraphs}, {e.parent for e in paragraphs}
+    return [
+        block
+        for block, e in zip(blocks, elements)
+        if block in varying or e.role in roles or (e.tag == "h1" and e.parent in parents)
+    ]
+
+
+def _article(page: Page, slots: list[Block], prose: Mapping[int, float]) -> list[Block]:
     declared = [element.role for element in page.elements if _is_article(element)]
     mains = [element.role for element in page.elements if _is_main(element)]
     region = max(declared, key=prose.get, default=None)
@@ -139,7 +164,7 @@ def _has_headline(page: Page, role: int) -> bool:
 
 def _dominant_container(page: Page, prose: Mapping[int, float], role: int) -> int:
     """Descend from ``role`` to where the prose spreads out or a headline stands beside it."""
-    children = defaultdict(dict)
+    children, occurrences = defaultdict(dict), Counter(element.role for element in page.elements)
     for element in page.elements[1:]:
         children[page.elements[element.parent].role][element.role] = element.tag
     while True:
@@ -148,6 +173,9 @@ def _dominant_container(page: Page, prose: Mapping[int, float], role: int) -> in
         beside = {tag for child, tag in children[role].items() if prose[child]}
         if best is None or prose[best] <= DOMINANT_SHARE * prose[role] or {"h1", "p"} <= beside:
             return role
+        # Repeated containers that hold bare text or stand among paragraphs are parts of the text.
+        if occurrences[best] > occurrences[role] and (not children[best] or "p" in beside):
+            return role
         role = best
 
 

@@ -136,8 +136,4 @@ def _main_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arr
 def _main_text(html: str, tokens: pa.ListScalar) -> str:
     fields = tokens.values.flatten() if tokens.is_valid else []
     template = dict(zip(*(field.to_pylist() for field in fields)))
-    page = Page(html)
-    blocks = visible_blocks(page)
-    slots = [block for block in blocks if page.token_of(block) not in template]
-    found = article_blocks(page, slots, template) or article_blocks(page, blocks, template)
-    return "\n".join(block.text for block in found)
+    return "\n".join(block.text for block in article_blocks(Page(html), template))
