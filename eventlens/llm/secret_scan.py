@@ -6,6 +6,7 @@ with a dictionary of identifiers and compresses the text around the candidate, w
 it. Names and placeholders add few bytes, as they are made of known parts; random keys do not.
 """
 
+import random
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -67,15 +68,17 @@ class NoveltyRule:
 
     It has at least ``min_length`` characters and begins on the line of a sensitive word, at most
     ``reach`` characters after it. Given the ``context`` characters on each side and the dictionary,
-    it adds at least ``min_bytes_per_char`` compressed bytes per character. ``identifiers`` extend
-    the dictionary; see :func:`common_identifiers`.
+    it adds at least ``min_bytes_per_char`` compressed bytes per character, and ``min_novelty``
+    times as many as its characters add when shuffled, which makes all alphabets comparable.
+    ``identifiers`` extend the dictionary; see :func:`common_identifiers`.
     """
 
     identifiers: Sequence[str] = ()
     min_length: int = 16
     reach: int = 32
     context: int = 512
-    min_bytes_per_char: float = 0.7
+    min_bytes_per_char: float = 0.45
+    min_novelty: float = 0.85
 
 
 def common_identifiers(documents: DataFrame, limit: int = 4096) -> list[str]:
@@ -131,7 +134,7 @@ class _Scanner:
         self._patterns = {kind: re.compile(text, re.ASCII) for kind, (text, _) in PATTERNS.items()}
         self._sensitive = re.compile(SENSITIVE, re.ASCII)
         self._token = re.compile(rf"[A-Za-z0-9+/_-]{{{rule.min_length},}}={{0,2}}")
-        self._word = re.compile(r"[A-Z]?[a-z-]+|[A-Z-]+|[0-9-]+")
+        self._word = re.compile(r"[A-Z]?[a-z_/-]+|[A-Z_/-]+|[0-9_/-]+")
         words = " ".join(IDENTIFIER_WORDS)
         spellings = [words.replace(" ", "_"), words.upper().replace(" ", "_"), words.title()]
         content = " ".join([*reversed(rule.identifiers), *spellings]).encode()
@@ -174,10 +177,15 @@ class _Scanner:
     def _is_novel(self, candidate: str, background: str, start: int) -> bool:
         end, context = start + len(candidate), self._rule.context
         around = f"{background[end : end + context]}\n{background[max(start - context, 0) : start]}"
-        without, with_it = (
-            len(self._compressor.compress(text.encode())) for text in (around, around + candidate)
+        shuffled = "".join(random.Random(0).sample(candidate, len(candidate)))
+        without, with_it, with_noise = (
+            len(self._compressor.compress((around + end).encode()))
+            for end in ("", candidate, shuffled)
+        )
+        return with_it - without >= max(
+            self._rule.min_bytes_per_char * len(candidate),
+            self._rule.min_novelty * (with_noise - without),
         )
-        return with_it - without >= self._rule.min_bytes_per_char * len(candidate)
 
 
 def _blanked(text: str, spans: list[tuple[int, int]]) -> str:
