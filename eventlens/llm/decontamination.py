@@ -4,9 +4,10 @@ Texts are compared as shingles of words, without regard to case and punctuation.
 less the more items have it, so shared instructions count for little. The similarity of two passages
 is the weight they have in common as a share of the heavier one.
 
-For each length of item, a window of that length slides over every document word by word. A
-window's SimHash is looked up in a Hamming index of the items, and candidates are verified by their
-exact similarity. Windows with too few of the benchmark's shingles to pass that check are not hashed.
+For each length of item, a window of that length slides over every document word by word, and is
+cut short by the document's end. A window's SimHash is looked up in a Hamming index of the items,
+and candidates are verified by their exact similarity. Windows with too few of the benchmark's
+shingles to pass that check are not hashed.
 
 Documents are never shuffled for the search. The items are broadcast in blocks of bounded size, and
 the documents are scanned once for each block.
@@ -190,15 +191,14 @@ class _ItemIndex:
     def search(self, texts: pa.Array) -> pa.Array:
         """The matches of each text."""
         best: list[dict] = [{} for _ in range(len(texts))]
-        for row, start, item, distance, similarity in self._verified(texts):
-            n_words = len(self._shingles[item]) + self._width - 1
-            match = (-similarity, start, n_words, distance)
+        for row, start, length, item, distance, similarity in self._verified(texts):
+            match = (-similarity, start, length + self._width - 1, distance)
             item_id = self._ids[item]
             best[row][item_id] = min(match, best[row].get(item_id, match))
         rows = [[(id_, *rest, -low) for id_, (low, *rest) in found.items()] for found in best]
         return pa.array(rows, pa.list_(ARROW_MATCH))
 
-    def _verified(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, float]]:
+    def _verified(self, texts: pa.Array) -> Iterator[tuple]:
         if not self._by_length:
             return
         shortest, longest = self._by_length[0][0], self._by_length[-1][0]
@@ -215,25 +215,25 @@ class _ItemIndex:
                 yield rows[owner], int(first + start - found.offsets[owner]), *match
 
     def _windows(self, hashes: np.ndarray, room: np.ndarray) -> Iterator[tuple]:
-        """Start, item, distance and similarity of the matching windows. ``room`` says for each
-        start how many shingles its document has left."""
+        """Start, length, item, distance and similarity of the matching windows. ``room`` says for
+        each start how many shingles its document has left."""
         weights = self._weigh(hashes)
         known_before = np.concatenate([[0], np.cumsum(weights > 0)])
         weights[weights == 0] = FULL_WEIGHT
         votes = None
         for length, members, index in self._by_length:
-            starts = np.flatnonzero(room >= length)
-            n_known = known_before[starts + length] - known_before[starts]
-            starts = starts[n_known >= self._needed(length)]
+            ends = np.arange(len(room)) + np.minimum(room, length)
+            n_known = known_before[ends] - known_before[: len(room)]
+            starts = np.flatnonzero(n_known >= self._needed(length))
             if not len(starts):
                 continue
             votes = running_votes(hashes, weights) if votes is None else votes
-            windows, items, distances = index.search(fingerprints(votes, starts, starts + length))
+            windows, items, distances = index.search(fingerprints(votes, starts, ends[starts]))
             for start, item, distance in zip(starts[windows], members[items], distances.tolist()):
-                window = slice(start, start + length)
+                window = slice(start, ends[start])
                 similarity = self._similarity(item, hashes[window], weights[window])
                 if similarity >= self._threshold:
-                    yield start, item, distance, similarity
+                    yield start, ends[start] - start, item, distance, similarity
 
     def _needed(self, length: int) -> int:
         """With fewer known shingles a window falls short, as unknown ones weigh the most."""

@@ -36,7 +36,7 @@ def best_windows(texts: list[str], items: list[str]) -> dict[tuple, tuple]:
     found = {}
     for doc_id, own in enumerate(map(shingles_of, texts)):
         for item_id, item in enumerate(map(shingles_of, items)):
-            for start in reversed(range(len(own) - len(item) + 1)):
+            for start in reversed(range(len(own))):
                 a, b = Counter(own[start : start + len(item)]), Counter(item)
                 similarity = weight(a & b) / max(weight(a), weight(b))
                 if similarity >= found.get((doc_id, item_id), (0, 0.8))[1]:
@@ -75,11 +75,12 @@ def test_quotations_match_a_search_of_all_windows(documents, table, block_shingl
         "",
     ]
     texts = [f"{prose(100 + n, n * 5)} {text} {prose(200, 9)}" for n, text in enumerate(passages)]
+    texts.append(items[1].partition(" ")[2])
     rule = MatchRule(block_shingles=block_shingles)
     rows = find_quotations(documents(*texts), table(ITEMS, *enumerate(items)), rule).collect()
     found = {(row.doc_id, row.item_id): (row.first_word, row.similarity) for row in rows}
     assert found == best_windows(texts, items)
-    assert {doc_id for doc_id, _ in found} == {0, 1, 2, 3, 5}
+    assert {doc_id for doc_id, _ in found} == {0, 1, 2, 3, 5, 8}
 
 
 def test_windows_reach_all_of_a_long_text_but_never_into_the_next(documents, table):
