@@ -13,6 +13,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,15 +62,8 @@ def plan_shards(documents: DataFrame, n_shards: int, *, row_overhead: int = 16)
     rows = groups.attach(rows, F.col("text_hash"), "group").withColumn("group", F.col("group.id"))
     order = ["group", "text_hash", "doc_id", "tie_break"]
     rows = with_offsets(rows, order, {"position": F.lit(1)})
-    shard = _shard_at(F.col("position"), list(enumerate(starts)))
-    return rows.select(
-        "doc_id",
-        "text_hash",
-        "text_crc32",
-        "size",
-        shard["number"].alias("shard"),
-        (F.col("position") - shard["start"]).alias("slot"),
-    )
+    placed = _with_shard_and_slot(rows, starts)
+    return placed.select("doc_id", "text_hash", "text_crc32", "size", "shard", "slot")
 
 
 def write_shards(documents: DataFrame, plan: DataFrame, path: str) -> None:
@@ -178,20 +172,20 @@ def _shard_starts(groups: DataFrame, n_shards: int) -> list[Boundary]:
     totals = groups.agg(*(F.sum(amount) for amount in amounts.values())).first()
 
     def fetch(numbers: list[int]) -> list[Boundary]:
-        wanted = boundaries.where(f"groups IN ({', '.join(map(str, numbers))})")
-        return [Boundary(*row) for row in wanted.collect()]
+        wanted = F.broadcast(groups.sparkSession.createDataFrame(pa.table({"groups": numbers})))
+        return [Boundary(*row) for row in boundaries.join(wanted, "groups", "semi").collect()]
 
     return minimax_cuts(Boundary(*(total or 0 for total in totals)), n_shards, fetch)
 
 
-def _shard_at(position: Column, starts: list[tuple[int, int]]) -> Column:
-    """Number and start of the shard that holds a position, by a balanced tree of comparisons."""
-    middle = len(starts) // 2
-    number, start = starts[middle]
-    if not middle:
-        return F.struct(F.lit(number).alias("number"), F.lit(start).cast("long").alias("start"))
-    earlier, later = _shard_at(position, starts[:middle]), _shard_at(position, starts[middle:])
-    return F.when(position < start, earlier).otherwise(later)
+def _with_shard_and_slot(rows: DataFrame, starts: list[int]) -> DataFrame:
+    """Find each row's ``position`` among the shards' starts, one bit of the shard at a time."""
+    table, shard = F.from_json(F.lit(str(starts)), "array<bigint>"), F.col("shard")
+    rows = rows.withColumn("shard", F.lit(0))
+    for bit in reversed(range(len(starts).bit_length())):
+        has_begun = F.get(table, shard + 2**bit) <= F.col("position")
+        rows = rows.withColumn("shard", F.when(has_begun, shard + 2**bit).otherwise(shard))
+    return rows.withColumn("slot", F.col("position") - table[shard])
 
 
 def _text_hash() -> Column:
