@@ -4,10 +4,3 @@ Operators take and return DataFrames. Documents have the columns ``doc_id`` and
 have ``url`` and ``html``. Where an operator adds columns to its input, they replace any input
 columns of the same names, and all other columns pass through.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the task, so executors do not need a copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -67,8 +67,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def or_empty(name: str) -> Column:
-    """A string column in which null is the empty string."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A string column in which null is the empty string, and bytes that are no UTF-8 are U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def document_key() -> Column:

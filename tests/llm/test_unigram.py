@@ -100,6 +100,12 @@ def test_odd_rows_survive_the_round_trip(model, odd_documents):
     assert decode_ids(encode_texts(odd_documents.limit(0), model), model).collect() == []
 
 
+def test_bytes_that_are_no_utf8_are_replaced(model, table):
+    # The broken text is made up.
+    broken = table("text binary", (b"a\xffb",)).selectExpr("cast(text as string)")
+    assert decode_ids(encode_texts(broken, model), model).first().text == "a\ufffdb"
+
+
 def test_decoding_ids_that_no_encoder_made(model, library, table):
     word, stray_byte = library.piece_to_id("▁the"), library.piece_to_id("<0xFF>")
     lists = [None, [1, word, word, 2], [word, None, 10**6], [stray_byte]]
