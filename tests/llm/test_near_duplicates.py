@@ -10,6 +10,8 @@ from eventlens.llm import hyperminhash, near_duplicates, queries
 from eventlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from eventlens.llm.ragged import matrix_rows
 from eventlens.llm.shingles import as_sets
+from eventlens.plans import defining_sql
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import prose, replace_words, words_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -60,9 +62,11 @@ def test_pairs_right_at_the_threshold_share_a_band_and_pass_the_estimate(common,
     assert hyperminhash.may_reach(0.8, *counts).all()
 
 
-def test_the_query_matches_brute_force(spark, sample_dir, sample_texts):
+def test_the_query_matches_brute_force_and_its_sql(spark, sample_dir, sample_texts):
     expected = brute_force(sample_texts, 3, 85)
-    assert sorted(queries.duplicate_groups(spark, sample_dir).collect()) == expected
+    groups = queries.duplicate_groups(spark, sample_dir)
+    assert sorted(groups.collect()) == expected
+    assert_same_rows(groups.toArrow(), run_sql(defining_sql(queries.duplicate_groups), sample_dir))
     assert not all(kept for *_, kept in expected)
 
 

@@ -1,9 +1,12 @@
+import os
 import random
 import re
 from collections import Counter, defaultdict
 
 from eventlens.llm import queries
 from eventlens.llm.quality import QualityRules, judge_documents, keep_good_documents
+from eventlens.plans import defining_sql
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import DOCUMENTS, prose, words_of
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -42,6 +45,13 @@ def test_the_query_measures_the_sample(spark, sample_dir, sample_texts):
     assert found == {doc_id: measures(text) for doc_id, text in sample_texts.items()}
 
 
+def test_the_query_matches_its_sql(spark):
+    data_dir, query = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), queries.quality_verdicts
+    expected = run_sql(defining_sql(query), data_dir)
+    assert_same_rows(query(spark, data_dir).toArrow(), expected)
+    assert any(expected["n_removed_lines"].to_pylist())
+
+
 def test_boilerplate_goes_on_its_own_host_only(table):
     notice = "Copyright {} by the  Owners of this site"
     rows = [(n, f"{prose(n, 30)}\n\n{notice.format(2000 + n)}", "en", "a") for n in range(6)]

@@ -2,6 +2,7 @@ import random
 import re
 
 from eventlens.llm import queries
+from eventlens.llm.__main__ import main
 from eventlens.llm.urls import UrlVocabulary, judge_urls
 
 PAGES = "page_id long, url string"
@@ -67,3 +68,8 @@ def test_the_query_judges_every_page_without_a_shuffle(spark, sample_dir):
     verdicts = queries.url_verdicts(spark, sample_dir)
     assert {row.verdict for row in verdicts.collect()} == {"allow", "block"}
     assert "Exchange" not in verdicts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_command_line_stores_a_result(spark, sample_dir, tmp_path):
+    main(["url_verdicts", sample_dir, str(tmp_path / "verdicts")])
+    assert "verdict" in spark.read.parquet(str(tmp_path / "verdicts")).columns
