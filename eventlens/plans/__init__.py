@@ -7,9 +7,9 @@ Each package's ``queries`` module runs its jobs over a folder of tables with the
 ``NAME.sql`` beside it states what query ``NAME`` returns, in DuckDB's dialect.
 """
 
-import sys
+import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,5 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def defining_sql(query: Query) -> str | None:
     """The SQL statement of a query's result, or None if SQL cannot state it."""
-    package = sys.modules[query.__module__].__package__
-    file = resources.files(package) / f"{query.__name__}.sql"
+    file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None
