@@ -66,6 +66,13 @@ class Folder:
         if not files.rename(draft, (self / name)._resolve()[1]):
             raise OSError(f"could not create {(self / name).path}")
 
+    def move_to(self, target: Folder) -> None:
+        """Publish this folder under a new path, which must not exist yet."""
+        (files, path), (_, destination) = self._resolve(), target._resolve()
+        files.mkdirs(destination.getParent())
+        if target.exists() or not files.rename(path, destination):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def set_modified(self, name: str, epoch_ms: int) -> None:
         """Set a file's modification time, failing on stores that ignore the request."""
         files, path = (self / name)._resolve()

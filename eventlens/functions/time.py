@@ -51,6 +51,11 @@ def floor_time(time: ColumnOrName, period: Duration) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(positive_millis(period) * 1000)))
 
 
+def last_instant(time: ColumnOrName, period: Duration) -> Column:
+    """The last microsecond of the epoch-aligned period that holds ``time``."""
+    return F.timestamp_micros(F.unix_micros(plus(floor_time(time, period), period)) - 1)
+
+
 def in_ms(name: str) -> Column:
     """The timestamp column ``name`` as epoch milliseconds, named ``NAME_ms``."""
     return F.unix_millis(name).alias(f"{name}_ms")

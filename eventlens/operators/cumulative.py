@@ -17,6 +17,7 @@ PERIOD_START = "period_start"
 class Curve(NamedTuple):
     ticks: DataFrame
     too_late: DataFrame
+    provisional: DataFrame
 
 
 def cumulative_distinct(
@@ -38,7 +39,8 @@ def cumulative_distinct(
 
     On a stream, a tick is reported when event time is ``max_delay`` past it. A period closes, and
     its members are forgotten, when event time is ``grace`` plus ``max_delay`` past its end. Rows
-    that arrive for a closed period come back as ``too_late``.
+    that arrive for a closed period come back as ``too_late``. Ticks that event time has passed, but
+    that late rows can still change, come back as ``provisional``.
     """
     closes_at = plus(plus(plus(PERIOD_START, period), grace), max_delay)
     was_closed = F.coalesce(closes_at <= saved_watermark(state / "clock"), F.lit(False))
@@ -55,12 +57,16 @@ def cumulative_distinct(
     if not state.is_last:
         seconds = state.pin(seconds)
     ticks = _ticks(seconds, positive_millis(step), millis(grace))
+    provisional = ticks.limit(0)
 
     if not state.is_last:
         now = advance_watermark(rows, time, state / "clock")
         is_open = closes_at > now
         tick_is_complete = plus(plus("tick", "1 second"), max_delay) <= now
-        ticks = state.pin(ticks.where(~is_open | (tick_is_complete & ~F.col("is_final"))))
+        is_settled = ~is_open | (tick_is_complete & ~F.col("is_final"))
+        ticks = state.pin(ticks)
+        provisional = ticks.where(~is_settled & (F.col("tick") <= now))
+        ticks = ticks.where(is_settled)
         (state / "members").upsert(
             members.where("is_earlier").select(PERIOD_START, member, "first_ms"),
             [PERIOD_START, member],
@@ -76,7 +82,7 @@ def cumulative_distinct(
     if reported is not None:
         is_new = F.col("reported").isNull() | (F.col("tick") > F.col("reported"))
         ticks = ticks.join(reported, PERIOD_START, "left").where(is_new).drop("reported")
-    return Curve(ticks, too_late)
+    return Curve(ticks, too_late, provisional)
 
 
 def _members(rows: DataFrame, member: str, time: str, state: State) -> DataFrame:

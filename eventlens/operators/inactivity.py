@@ -41,7 +41,7 @@ def quiet_counts(
         .where(quiet_at <= F.col(before(WATERMARK)))
         .select(*keys, *measures)
     )
-    after_last_row = totals(rows, keys, measures, (state / "timers").read(keys), order)
+    after_last_row = totals(timed, keys, measures, (state / "timers").read(keys), order)
     if not state.is_last:
         reached = F.greatest(reached_earlier, latest_time(rows, time))
         after_last_row = after_last_row.where(quiet_at <= reached)

@@ -21,11 +21,16 @@ from eventlens.operators.progress import hold_until
 from eventlens.operators.running import running
 from eventlens.operators.sessions import SESSION_START, with_sessions
 from eventlens.operators.windows import WINDOW_END, WINDOW_START, assign_windows
+from eventlens.session import shuffle_partitions
 from eventlens.streaming.state import WHOLE_INPUT, State
 from eventlens.streaming.watermarks import CLOCK, Watermark
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+# A session with more pairs is shared among tasks, if it is one of so many of the longest.
+PAIRS_PER_TASK = 1_000_000
+LONG_SESSIONS = 10_000
+
 
 def window_join(
     left: DataFrame,
@@ -114,7 +119,7 @@ def session_join(
     """A row, with ``session_start``, for each pair in one session over both :func:`stack_sides`.
 
     On a stream, a session's rows are held until event time is ``gap`` plus ``max_delay`` past its
-    last one. A row that comes later than that starts a session of its own.
+    last one. Rows more than ``max_delay`` late must have been taken out before.
     """
     # Only rows that no late row can precede any more are cut into sessions.
     settles_at = plus(plus("time", max_delay), "1 millisecond")
@@ -130,7 +135,7 @@ def session_join(
         sessions.where(F.col(side).isNotNull()).select(*session, f"{side}.*")
         for side in ("left", "right")
     )
-    return left.join(right, session)
+    return _join_sessions(left, right, session, _long_sessions(sessions, session))
 
 
 def look_back(
@@ -182,6 +187,24 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if size <= max_bytes else rows
 
 
+def _long_sessions(sessions: DataFrame, session: list[str]) -> DataFrame:
+    """The sessions with the most pairs, if more than one task should form, and their ``_salts``."""
+    tasks = F.ceil(F.count("left") / PAIRS_PER_TASK * F.count("right"))
+    sized = sessions.groupBy(*session).agg(F.least(tasks, F.count("right")).alias("_salts"))
+    return sized.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), *session).limit(LONG_SESSIONS)
+
+
+def _join_sessions(left: DataFrame, right: DataFrame, on: list[str], long: DataFrame) -> DataFrame:
+    """Deal the right rows of each ``long`` session to several tasks, and its left rows to all."""
+    salts = F.coalesce("_salts", F.lit(1))
+    left, right = (side.join(F.broadcast(long), on, "left") for side in (left, right))
+    left = left.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    right = right.withColumn("_salt", F.pmod(F.xxhash64(*right.columns), salts)).drop("_salts")
+    # A fixed number of tasks, since adaptive execution would merge them by their small input.
+    tasks, on = shuffle_partitions(left.sparkSession), [*on, "_salt"]
+    return left.repartition(tasks, *on).join(right.repartition(tasks, *on), on).drop("_salt")
+
+
 def _salted_join(left: DataFrame, right: DataFrame, on: list[str], salts: int) -> DataFrame:
     if salts <= 1:
         return left.join(right, on)

@@ -1,23 +1,16 @@
 """Telling the rows that arrive after their window has closed from those that are on time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import ColumnOrName, present
-from eventlens.functions.time import Duration, floor_time, minus, plus, positive_millis
-from eventlens.operators.measures import one_group, up_to_here
-from eventlens.operators.progress import (
-    WATERMARK,
-    advance_watermark,
-    saved_watermark,
-    with_watermark,
-)
+from eventlens.functions.time import Duration, floor_time, minus, plus
+from eventlens.operators.progress import WATERMARK, with_watermark
 from eventlens.operators.running import before
 from eventlens.operators.windows import WINDOW_START
 from eventlens.streaming.state import WHOLE_INPUT, State
 
 IS_LATE = "is_late"
-MAX_BROADCAST_WINDOWS = 20_000
 
 
 def closing_time(time: ColumnOrName, size: Duration, max_delay: Duration) -> Column:
@@ -36,37 +29,11 @@ def with_lateness(
     """Add ``window_start`` and ``is_late``: whether the row's tumbling window had already closed.
 
     It had if an earlier row reached its :func:`closing_time`. Rows without a time are left out.
-
-    If the input spans few windows, the row that closes each is broadcast and nothing else is
-    shuffled. Otherwise every row is given the watermark that it met.
     """
-    windowed = rows.where(present(time)).withColumn(WINDOW_START, floor_time(time, size))
-    closes_at = closing_time(time, size, max_delay)
-    closed_earlier = saved_watermark(state) >= closes_at
-    if not state.is_last:
-        advance_watermark(rows, time, state)
-
-    start_ms = F.unix_millis(WINDOW_START)
-    span_ms = windowed.agg(F.max(start_ms) - F.min(start_ms)).first()[0] or 0
-    if span_ms // positive_millis(size) < MAX_BROADCAST_WINDOWS:
-        newest_closed = minus(floor_time(minus(plus(time, "1 millisecond"), max_delay), size), size)
-        judged = windowed.join(F.broadcast(_closings(windowed, order, newest_closed)), WINDOW_START)
-        closed_here = F.col("_closed_by") < F.col(order)
-    else:
-        judged = with_watermark(windowed, [order], time)
-        closed_here = F.col(before(WATERMARK)) >= closes_at
-    is_late = F.coalesce(closed_earlier | closed_here, F.lit(False))
-    return judged.select(*windowed.columns, is_late.alias(IS_LATE))
-
-
-def _closings(windowed: DataFrame, order: str, newest_closed: Column) -> DataFrame:
-    """For each window, the first row that closes it or a later one."""
-    closing = F.struct(newest_closed.alias(WINDOW_START), F.col(order).alias("_closed_by"))
-    own = F.struct(WINDOW_START, F.lit(None).alias("_closed_by"))
-    newest_first = Window.partitionBy(one_group(WINDOW_START)).orderBy(F.desc(WINDOW_START))
-    return (
-        windowed.select(F.inline(F.array(closing, own)))
-        .groupBy(WINDOW_START)
-        .agg(F.min("_closed_by").alias("_closed_by"))
-        .withColumn("_closed_by", F.min("_closed_by").over(up_to_here(newest_first)))
+    timed = rows.where(present(time))
+    had_closed = F.col(before(WATERMARK)) >= closing_time(time, size, max_delay)
+    return with_watermark(timed, [order], time, state).select(
+        *timed.columns,
+        floor_time(time, size).alias(WINDOW_START),
+        F.coalesce(had_closed, F.lit(False)).alias(IS_LATE),
     )

@@ -39,7 +39,7 @@ def hold_until_closed(
     """Release the rows of each tumbling window together, ``max_delay`` after the window's end.
 
     Whatever works on the windows of a table then works on those of a stream. Rows that come later
-    still are released at once.
+    still are released at once, so take them out first with :func:`is_overdue`.
     """
     closes_at = plus(plus(floor_time(time, size), size), max_delay)
     return hold_until(rows, time, closes_at, state).rows
@@ -58,6 +58,11 @@ def hold_until(rows: DataFrame, time: ColumnOrName, due: Column, state: State) -
     return Released(pending.where(due <= now), now)
 
 
+def is_overdue(due: ColumnOrName, max_delay: Duration, state: State) -> Column:
+    """Whether an earlier micro-batch took event time more than ``max_delay`` past ``due``."""
+    return F.coalesce(plus(due, max_delay) < saved_watermark(state), F.lit(False))
+
+
 def saved_watermark(state: State) -> Column:
     """The latest event time of all earlier micro-batches as a constant; null if there is none."""
     saved = state.read()

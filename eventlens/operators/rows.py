@@ -23,6 +23,19 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return named.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
+def stack(*inputs: DataFrame) -> DataFrame:
+    """Tables or streams as one, with a struct column for each that is null in the others' rows."""
+    first, *others = (rows.select(F.struct("*").alias(f"input_{n}")) for n, rows in enumerate(inputs))
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    return first
+
+
+def unstack(rows: DataFrame) -> list[DataFrame]:
+    """The inputs of :func:`stack` again."""
+    return [rows.where(F.col(name).isNotNull()).select(f"{name}.*") for name in rows.columns]
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small table out to all cores, since its rows may all lie in one Parquet row group.
 

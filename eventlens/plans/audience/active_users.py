@@ -8,19 +8,29 @@ from pyspark.sql import functions as F
 
 from eventlens.folders import Folder
 from eventlens.functions import present
-from eventlens.functions.time import Duration, floor_time, hour_on, local_date, local_hour, plus
+from eventlens.functions.time import (
+    Duration,
+    floor_time,
+    hour_on,
+    last_instant,
+    local_date,
+    local_hour,
+    plus,
+)
 from eventlens.operators.cumulative import PERIOD_START, cumulative_distinct
 from eventlens.operators.distinct import first_sightings
 from eventlens.operators.measures import up_to_here
-from eventlens.operators.progress import advance_watermark, saved_watermark
+from eventlens.operators.progress import advance_watermark, is_overdue, saved_watermark
 from eventlens.operators.windows import WINDOW_START, window_aggregate
 from eventlens.sinks.batch_log import BatchLog
+from eventlens.sinks.keyed_table import KeyedTable
 from eventlens.sinks.partitioned_table import PartitionedTable
 from eventlens.sources.generated import tick_stream
-from eventlens.streaming.job import Job, custom_job, stateful_job, upsert_job, woken_by
+from eventlens.streaming.event_time import LATE, LateRows
+from eventlens.streaming.job import Job, custom_job, or_empty, stateful_job, upsert_job, woken_by
 from eventlens.streaming.run import OUTPUT, Run
 from eventlens.streaming.state import State
-from eventlens.streaming.watermarks import DEFAULT_MAX_DELAY, Watermark
+from eventlens.streaming.watermarks import DEFAULT_MAX_DELAY
 
 DAILY_CURVE = "local_day date, local_hour int, hour_end timestamp, new_users bigint, users bigint"
 
@@ -36,9 +46,12 @@ def track_active_users(
 ) -> Job:
     """Count each period's distinct users at every step of event time, and finally after a grace.
 
-    Views that arrive after their period has closed go to the side output ``late``.
+    The main output gets each tick once, when max_delay has passed and it can no longer change. The
+    output ``live`` also shows the newer ticks as they stand. Views that arrive after their period
+    has closed go to the side output ``late``.
     """
-    ticks, late = BatchLog(run.output()), BatchLog(run.output("late"))
+    ticks, late = BatchLog(run.output()), BatchLog(run.output(LATE))
+    provisional = KeyedTable(run.output("provisional"), [])
 
     def process(views: DataFrame, state: State) -> None:
         curve = cumulative_distinct(
@@ -51,10 +64,19 @@ def track_active_users(
             max_delay=max_delay,
             state=state,
         )
+        if not run.is_one_pass:
+            late.append(curve.too_late, state.batch_id)
+            provisional.replace(curve.provisional, state.batch_id)
         ticks.append(curve.ticks.withColumnRenamed("members", "users"), state.batch_id)
-        late.append(curve.too_late, state.batch_id)
 
-    return custom_job(_sightings(page_views), run, process, {OUTPUT: ticks.read, "late": late.read})
+    def live() -> DataFrame:
+        settled = ticks.read()
+        open_ = or_empty(provisional.read, settled)().withColumn("is_settled", F.lit(False))
+        return settled.withColumn("is_settled", F.lit(True)).union(open_)
+
+    views = _sightings(page_views)
+    outputs = {OUTPUT: ticks.read, LATE: or_empty(late.read, views), "live": live}
+    return custom_job(views, run, process, outputs)
 
 
 def report_active_users(
@@ -67,15 +89,19 @@ def report_active_users(
 ) -> Job:
     """Report every open period's distinct users by the wall clock, also while no views arrive.
 
-    A period stays open until event time is ``max_delay`` past its end.
+    A period stays open until event time is ``max_delay`` past its end. Views that come after that
+    go to the side output ``late``.
     """
+    late = LateRows(run, _sightings(page_views))
 
     def report(views: DataFrame, state: State) -> DataFrame:
         closes_at = plus(plus(PERIOD_START, period), max_delay)
         is_open = F.coalesce(closes_at > saved_watermark(state / "clock"), F.lit(True))
+        is_late = is_overdue(last_instant("view_time", period), max_delay, state / "clock")
+        views = late.divert(views, is_late, state)
         advance_watermark(views, "view_time", state / "clock")
         users = views.select(floor_time("view_time", period).alias(PERIOD_START), "user_name")
-        newcomers = first_sightings(users.where(is_open), users.columns, state / "users", is_open)
+        newcomers = first_sightings(users, users.columns, state / "users", is_open)
         counts = (
             (state / "counts")
             .with_saved(newcomers.select(PERIOD_START, F.lit(1).alias("users")))
@@ -88,26 +114,19 @@ def report_active_users(
 
     heartbeat = tick_stream(run.spark)
     job = stateful_job(woken_by(_sightings(page_views), heartbeat), run, report)
-    return job.triggered(report_every)
+    return job.triggered(report_every).with_outputs(**{LATE: late.read})
 
 
-def estimate_daily_users(
-    page_views: DataFrame,
-    run: Run,
-    *,
-    precision: int = 15,
-    max_delay: Duration = DEFAULT_MAX_DELAY,
-) -> Job:
+def estimate_daily_users(page_views: DataFrame, run: Run, *, precision: int = 15) -> Job:
     """Estimate each UTC day's distinct users up to the end of every hour.
 
     Only a HyperLogLog sketch of ``2 ** precision`` slots is kept per hour: by default 32 KB, for a
-    standard error of 0.6%. The hours of a day are merged when the table is read.
+    standard error of 0.6%. The hours of a day are merged when the table is read. No hour ever
+    closes, so a view counts however late it comes.
     """
     # Sketches skip empty strings, but the empty name is a user too, so names are hashed first.
     sketch = F.hll_sketch_agg(F.xxhash64("user_name"), precision).alias("sketch")
-    hours = window_aggregate(
-        _sightings(page_views), [], "view_time", "1 hour", sketch, watermark=Watermark(max_delay)
-    )
+    hours = window_aggregate(_sightings(page_views), [], "view_time", "1 hour", sketch)
     day = Window.partitionBy(floor_time(WINDOW_START, "1 day")).orderBy(WINDOW_START)
     users = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(up_to_here(day)))
     return upsert_job(hours, run, [WINDOW_START]).presented(

@@ -13,9 +13,10 @@ from eventlens.operators.lateness import closing_time
 from eventlens.operators.progress import WATERMARK, with_watermark
 from eventlens.operators.running import before
 from eventlens.operators.sessions import session_aggregate
+from eventlens.streaming.event_time import gated_job
 from eventlens.streaming.job import Job, append_job
 from eventlens.streaming.run import Run
-from eventlens.streaming.watermarks import DEFAULT_MAX_DELAY
+from eventlens.streaming.watermarks import DEFAULT_MAX_DELAY, Watermark
 
 
 def summarise_sessions(
@@ -29,17 +30,18 @@ def summarise_sessions(
 
     A pause longer than the gap ends a session. A late view counts where its time belongs, so it can
     join two sessions that are still open. Views without a user or a time are left out.
+    Those that come more than max_delay late go to the side output ``late``.
     """
-    sessions = session_aggregate(
-        page_views.where(present("user_name")).select("user_name", "view_time"),
-        ["user_name"],
-        "view_time",
-        gap,
-        F.max("view_time").alias("last_view"),
-        F.count("*").alias("views"),
-        watermark=run.watermark(max_delay),
-    )
-    return append_job(sessions, run)
+    summary = F.max("view_time").alias("last_view"), F.count("*").alias("views")
+
+    def build(views: DataFrame, watermark: Watermark) -> Job:
+        sessions = session_aggregate(
+            views, ["user_name"], "view_time", gap, *summary, watermark=watermark
+        )
+        return append_job(sessions, run)
+
+    views = page_views.select("user_name", "view_time").where(present("user_name", "view_time"))
+    return gated_job(views, run, "view_time", max_delay, build)
 
 
 def attribute_orders(

@@ -11,19 +11,19 @@ from eventlens.operators.lateness import IS_LATE, with_lateness
 from eventlens.operators.measures import Total
 from eventlens.operators.ranking import with_position
 from eventlens.operators.running import totals
-from eventlens.operators.windows import WINDOW_START, assign_windows
+from eventlens.operators.windows import WINDOW_START
 from eventlens.sinks.batch_log import BatchLog
 from eventlens.sinks.keyed_table import KeyedTable
-from eventlens.sources.catalog import query_as_view
-from eventlens.streaming.job import Job, append_job, custom_job, stateful_job, upsert_job
+from eventlens.streaming.event_time import sql_job
+from eventlens.streaming.job import Job, custom_job, stateful_job, upsert_job
 from eventlens.streaming.run import OUTPUT, Run
 from eventlens.streaming.state import State
 from eventlens.streaming.watermarks import DEFAULT_MAX_DELAY
 
 HOURLY_VIEWS_SQL = """
-    SELECT user_name, window_end, count(url) AS url_count
+    SELECT user_name, window.end AS window_end, count(url) AS url_count
     FROM IDENTIFIER(:view)
-    GROUP BY user_name, window_end, event_clock
+    GROUP BY user_name, window(view_time, '1 hour')
 """
 
 
@@ -31,16 +31,17 @@ def count_hourly_views(
     page_views: DataFrame,
     run: Run,
     *,
+    sql: str = HOURLY_VIEWS_SQL,
     view: str = "hourly_page_views",
     max_delay: Duration = DEFAULT_MAX_DELAY,
 ) -> Job:
     """Count each user's urls per hour with a continuous SQL query, emitting each hour once.
 
     An hour is held back until it has closed, so consumers never see an update. Views without a time
-    are left out, and an hour whose views all lack a url shows 0.
+    are left out, and an hour whose views all lack a url shows 0. Views that come more than
+    max_delay late go to the side output ``late``.
     """
-    hourly = assign_windows(page_views, "view_time", "1 hour", watermark=run.watermark(max_delay))
-    return append_job(query_as_view(hourly, view, HOURLY_VIEWS_SQL, event_time="view_time"), run)
+    return sql_job(page_views, run, view, sql, "view_time", max_delay)
 
 
 def maintain_view_counts(page_views: DataFrame, run: Run) -> Job:

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import present
 from eventlens.functions.geo import NEW_YORK, Grid, distance_km, heading
-from eventlens.functions.time import Duration
+from eventlens.functions.time import Duration, last_instant, minus, plus
 from eventlens.operators.cells import crossing_counts, with_zones
 from eventlens.operators.distinct import first_by
 from eventlens.operators.ranking import top_n
 from eventlens.operators.windows import WINDOW_START, assign_windows
 from eventlens.sinks.batch_log import BatchLog
+from eventlens.streaming.event_time import gated_job
 from eventlens.streaming.job import Job
 from eventlens.streaming.run import OUTPUT, Run
-from eventlens.streaming.watermarks import CLOCK, DEFAULT_MAX_DELAY
+from eventlens.streaming.watermarks import CLOCK, DEFAULT_MAX_DELAY, Watermark
 
 START = ("start_lon", "start_lat")
 END = ("end_lon", "end_lat")
@@ -161,14 +162,10 @@ def track_popular_cells(
     """Rank pick-up cells by their distinct rides in each sliding window, once it has closed.
 
     Only the start point has to lie in the city, and the lower cell number wins a tie.
+    Pick-ups for which a window has closed go to the side output ``late``.
     """
     starts = taxi_rides.where(F.col("is_start") & grid.contains(*START) & present("start_time"))
     pickups = starts.select("ride_id", "start_time", grid.cell_at(*START).alias("cell"))
-    counts = (
-        assign_windows(pickups, "start_time", size, slide, run.watermark(max_delay))
-        .groupBy(WINDOW_START, CLOCK, "cell", "ride_id")
-        .count()
-    )
     output = BatchLog(run.output())
 
     def rank(closed: DataFrame, batch_id: int) -> None:
@@ -176,4 +173,10 @@ def track_popular_cells(
         ranked = top_n(cells, [WINDOW_START], [F.desc("rides"), "cell"], ranks, "cell_rank")
         output.append(ranked.select(WINDOW_START, "cell_rank", "cell", "rides"), batch_id)
 
-    return Job(run, counts.writeStream.foreachBatch(rank), {OUTPUT: output.read})
+    def build(on_time: DataFrame, watermark: Watermark) -> Job:
+        windowed = assign_windows(on_time, "start_time", size, slide, watermark)
+        rides = windowed.groupBy(WINDOW_START, CLOCK, "cell", "ride_id").count()
+        return Job(run, rides.writeStream.foreachBatch(rank), {OUTPUT: output.read})
+
+    first_closing = plus(last_instant(minus("start_time", size), slide), size)
+    return gated_job(pickups, run, "start_time", max_delay, build, due=first_closing)

@@ -1,19 +1,24 @@
-"""Pairing a sensor's readings on channel A, the left side, with those on channel B, the right."""
+"""Pairing a sensor's readings on channel A, the left side, with those on channel B, the right.
 
-from pyspark.sql import DataFrame
+Readings that come more than ``max_delay`` late go to the side output ``late``.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import present
 from eventlens.functions.time import Duration, in_ms
-from eventlens.operators.joins import interval_join, session_join, stack_sides, window_join
+from eventlens.operators.joins import interval_join, session_join, window_join
 from eventlens.operators.sessions import SESSION_START
 from eventlens.operators.windows import WINDOW_START
-from eventlens.streaming.job import Job, join_job, stateful_job
+from eventlens.streaming.event_time import holding_job, join_job
+from eventlens.streaming.job import Job
 from eventlens.streaming.run import Run
 from eventlens.streaming.state import State
 from eventlens.streaming.watermarks import DEFAULT_MAX_DELAY, Watermark
 
 SENSOR = ["sensor_id"]
+CHANNELS = {"left": "A", "right": "B"}
 TIMES = ("left_time", "right_time")
 PAIR = ["sensor_id", "left_seq", "left_reading", "right_seq", "right_reading"]
 
@@ -29,11 +34,11 @@ def pair_in_windows(
 ) -> Job:
     """Pair readings once for each window they share. Windows tumble unless there is a slide."""
 
-    def join(left: DataFrame, right: DataFrame, watermark: Watermark | None) -> DataFrame:
-        pairs = window_join(left, right, SENSOR, *TIMES, size, slide, watermark, salts)
+    def join(readings: DataFrame, watermark: Watermark | None) -> DataFrame:
+        pairs = window_join(*_channels(readings), SENSOR, *TIMES, size, slide, watermark, salts)
         return pairs.select(in_ms(WINDOW_START), *PAIR)
 
-    return join_job(*_channels(sensor_readings), run, join, max_delay)
+    return join_job([(_pairable(sensor_readings), "time")], run, join, max_delay)
 
 
 def pair_in_intervals(
@@ -48,11 +53,11 @@ def pair_in_intervals(
     """Pair readings whose offset, right time minus left time, lies within both bounds."""
     offset_ms = F.unix_millis("right_time") - F.unix_millis("left_time")
 
-    def join(left: DataFrame, right: DataFrame, watermark: Watermark | None) -> DataFrame:
-        pairs = interval_join(left, right, SENSOR, *TIMES, lower, upper, watermark, salts)
+    def join(readings: DataFrame, watermark: Watermark | None) -> DataFrame:
+        pairs = interval_join(*_channels(readings), SENSOR, *TIMES, lower, upper, watermark, salts)
         return pairs.select(*PAIR, offset_ms.alias("offset_ms"))
 
-    return join_job(*_channels(sensor_readings), run, join, max_delay)
+    return join_job([(_pairable(sensor_readings), "time")], run, join, max_delay)
 
 
 def pair_in_sessions(
@@ -64,21 +69,32 @@ def pair_in_sessions(
 ) -> Job:
     """Pair readings of the same burst, which both channels together keep going."""
 
-    def step(sides: DataFrame, state: State) -> DataFrame:
+    def step(readings: DataFrame, state: State) -> DataFrame:
+        payloads = (
+            F.when(F.col("channel") == channel, F.struct(*_fields(side))).alias(side)
+            for side, channel in CHANNELS.items()
+        )
+        sides = readings.select(*SENSOR, "time", *payloads)
         pairs = session_join(sides, SENSOR, gap, max_delay, state)
         return pairs.select(in_ms(SESSION_START), *PAIR)
 
-    return stateful_job(stack_sides(*_channels(sensor_readings), SENSOR, *TIMES), run, step)
+    return holding_job(_pairable(sensor_readings), run, "time", max_delay, step)
+
 
+def _pairable(sensor_readings: DataFrame) -> DataFrame:
+    is_pairable = present(*SENSOR, "ts_ms") & F.col("channel").isin(*CHANNELS.values())
+    time = F.timestamp_millis("ts_ms").alias("time")
+    return sensor_readings.where(is_pairable).select("seq", *SENSOR, "channel", "reading", time)
 
-def _channels(sensor_readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    def side(channel: str, name: str) -> DataFrame:
-        rows = sensor_readings.where(present(*SENSOR, "ts_ms") & (F.col("channel") == channel))
-        return rows.select(
-            *SENSOR,
-            F.col("seq").alias(f"{name}_seq"),
-            F.col("reading").alias(f"{name}_reading"),
-            F.timestamp_millis("ts_ms").alias(f"{name}_time"),
+
+def _channels(readings: DataFrame) -> list[DataFrame]:
+    return [
+        readings.where(F.col("channel") == channel).select(
+            *SENSOR, *_fields(side), F.col("time").alias(f"{side}_time")
         )
+        for side, channel in CHANNELS.items()
+    ]
+
 
-    return side("A", "left"), side("B", "right")
+def _fields(side: str) -> list[Column]:
+    return [F.col(name).alias(f"{side}_{name}") for name in ("seq", "reading")]

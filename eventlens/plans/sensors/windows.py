@@ -4,16 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import present
-from eventlens.functions.time import Duration, in_ms
+from eventlens.functions.time import Duration, in_ms, last_instant
 from eventlens.operators.lateness import IS_LATE, with_lateness
 from eventlens.operators.rows import MAIN, ROUTE, with_route
 from eventlens.operators.windows import WINDOW_END, WINDOW_START, window_aggregate
 from eventlens.sinks.buckets import read_buckets, write_buckets
 from eventlens.sinks.side_outputs import side_output_job, with_route_outputs
+from eventlens.streaming.event_time import gated_job
 from eventlens.streaming.job import Job, append_job, custom_job
 from eventlens.streaming.run import OUTPUT, Run
 from eventlens.streaming.state import State
-from eventlens.streaming.watermarks import DEFAULT_MAX_DELAY
+from eventlens.streaming.watermarks import DEFAULT_MAX_DELAY, Watermark
 
 CAPTURED = (
     "seq bigint, route string, sensor_id bigint, reading bigint, ts_ms bigint,"
@@ -28,10 +29,12 @@ def sum_windows(
     size: Duration = "3 milliseconds",
     max_delay: Duration = DEFAULT_MAX_DELAY,
 ) -> Job:
-    """Sum each sensor's readings per tumbling window."""
-    sums = _per_window(sensor_readings, run, size, max_delay, F.sum("reading").alias("total"))
-    bounds = in_ms(WINDOW_START), in_ms(WINDOW_END)
-    return append_job(sums.select("sensor_id", *bounds, "total"), run)
+    """Sum each sensor's readings per tumbling window.
+
+    Readings for a window that has closed go to the side output ``late``.
+    """
+    total = F.sum("reading").alias("total")
+    return _window_job(sensor_readings, run, size, max_delay, total, WINDOW_START, WINDOW_END)
 
 
 def find_window_minima(
@@ -41,10 +44,12 @@ def find_window_minima(
     size: Duration = "3 milliseconds",
     max_delay: Duration = DEFAULT_MAX_DELAY,
 ) -> Job:
-    """Find each sensor's smallest reading per tumbling window."""
+    """Find each sensor's smallest reading per tumbling window.
+
+    Readings for a window that has closed go to the side output ``late``.
+    """
     smallest = F.min("reading").alias("min_reading")
-    minima = _per_window(sensor_readings, run, size, max_delay, smallest)
-    return append_job(minima.select("sensor_id", in_ms(WINDOW_START), "min_reading"), run)
+    return _window_job(sensor_readings, run, size, max_delay, smallest, WINDOW_START)
 
 
 def capture_late_readings(
@@ -80,9 +85,19 @@ def divert_negative_readings(sensor_readings: DataFrame, run: Run) -> Job:
     return job.presented(lambda routed: routed.select("seq", ROUTE, "sensor_id", "reading"))
 
 
-def _per_window(
-    sensor_readings: DataFrame, run: Run, size: Duration, max_delay: Duration, aggregate: Column
-) -> DataFrame:
-    readings = sensor_readings.where(present("sensor_id", "reading"))
-    time, watermark = F.timestamp_millis("ts_ms"), run.watermark(max_delay)
-    return window_aggregate(readings, ["sensor_id"], time, size, aggregate, watermark=watermark)
+def _window_job(
+    sensor_readings: DataFrame,
+    run: Run,
+    size: Duration,
+    max_delay: Duration,
+    aggregate: Column,
+    *bounds: str,
+) -> Job:
+    time, fields = F.timestamp_millis("ts_ms"), ["sensor_id", "reading", "ts_ms"]
+
+    def build(readings: DataFrame, watermark: Watermark) -> Job:
+        rows = window_aggregate(readings, ["sensor_id"], time, size, aggregate, watermark=watermark)
+        return append_job(rows.select("sensor_id", *map(in_ms, bounds), rows.columns[-1]), run)
+
+    readings = sensor_readings.where(present(*fields)).select("seq", *fields)
+    return gated_job(readings, run, time, max_delay, build, due=last_instant(time, size))

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.numbers import remainder
-from eventlens.functions.time import Duration, processing_time
+from eventlens.functions.time import Duration, last_instant, processing_time
 from eventlens.operators.windows import WINDOW_END, WINDOW_START, window_aggregate
+from eventlens.streaming.event_time import gated_job
 from eventlens.streaming.job import Job, append_job, upsert_job
 from eventlens.streaming.run import Run
-from eventlens.streaming.watermarks import DEFAULT_MAX_DELAY, MAX_CLOCK_SKEW, Watermark
+from eventlens.streaming.watermarks import DEFAULT_MAX_DELAY, Watermark
 
 
 def count_by_event_time(
@@ -24,10 +25,17 @@ def count_by_event_time(
 ) -> Job:
     """Count ticks per parity and window of event time, emitting each window once it has closed.
 
-    Parity has the sign of the id, so it is -1, 0 or 1. Ticks without a time are left out.
+    Parity has the sign of the id, so it is -1, 0 or 1. Ticks without a time are left out, and
+    those for a window that has closed go to the side output ``late``.
     """
-    ticks = rate_events.select(_parity(), F.timestamp_millis("ts_ms").alias("time"))
-    return append_job(_count(ticks, "parity", size, run.watermark(max_delay)), run)
+    time = F.timestamp_millis("ts_ms")
+
+    def build(ticks: DataFrame, watermark: Watermark) -> Job:
+        keyed = ticks.select(_parity(), time.alias("time"))
+        return append_job(_count(keyed, "parity", size, watermark), run)
+
+    ticks = rate_events.select("id", "ts_ms")
+    return gated_job(ticks, run, time, max_delay, build, due=last_instant(time, size))
 
 
 def count_by_processing_time(
@@ -36,15 +44,14 @@ def count_by_processing_time(
     *,
     size: Duration = "10 seconds",
     clock: str | None = None,
-    max_delay: Duration = MAX_CLOCK_SKEW,
 ) -> Job:
     """Count ticks per parity and window of processing time.
 
     Counts are upserted as they grow, so the last window shows even if no further tick arrives.
+    No window ever closes, so no tick is late.
     """
     ticks = rate_events.select(_parity(), processing_time(clock).alias("time"))
-    counts = _count(ticks, "parity", size, Watermark(max_delay))
-    return upsert_job(counts, run, ["parity", WINDOW_START])
+    return upsert_job(_count(ticks, "parity", size), run, ["parity", WINDOW_START])
 
 
 def total_by_both_clocks(
@@ -53,23 +60,25 @@ def total_by_both_clocks(
     *,
     size: Duration = "10 seconds",
     clock: str | None = None,
-    max_delay: Duration = DEFAULT_MAX_DELAY,
 ) -> Job:
     """Count all ticks per window, once by event time and once by processing time.
 
-    Where the two curves part, ticks were delivered late.
+    Where the two curves part, ticks were delivered late. Counts are upserted, so a tick counts in
+    its own window however late it comes.
     """
     times = rate_events.select(
         F.timestamp_millis("ts_ms").alias("event"), processing_time(clock).alias("processing")
     )
     ticks = times.unpivot([], times.columns, "clock", "time")
-    return append_job(_count(ticks, "clock", size, run.watermark(max_delay)), run)
+    return upsert_job(_count(ticks, "clock", size), run, ["clock", WINDOW_START])
 
 
 def _parity() -> Column:
     return remainder("id", 2).alias("parity")
 
 
-def _count(ticks: DataFrame, key: str, size: Duration, watermark: Watermark) -> DataFrame:
+def _count(
+    ticks: DataFrame, key: str, size: Duration, watermark: Watermark | None = None
+) -> DataFrame:
     count = F.count("*").alias("event_count")
     return window_aggregate(ticks, [key], "time", size, count, watermark=watermark).drop(WINDOW_END)

@@ -1,5 +1,7 @@
 """An append-only output with one folder per micro-batch."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -20,11 +22,17 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        parts = sorted(self._folder.names(), key=lambda name: int(name.removeprefix("batch=")))
+        rows = self.before(math.inf)
+        if rows is None:
+            raise FileNotFoundError(f"no batch has been written to {self._folder.path} yet")
+        return rows
+
+    def before(self, batch_id: float) -> DataFrame | None:
+        """The rows of the finished batches before this one, or None if there is no such batch."""
+        numbers = sorted(int(name.removeprefix("batch=")) for name in self._folder.names())
+        parts = [self._folder / f"batch={number}" for number in numbers if number < batch_id]
         # Batches are written one after another, so only the newest can be unfinished.
-        if parts and not (self._folder / parts[-1]).is_finished():
+        if parts and not parts[-1].is_finished():
             parts.pop()
-        if not parts:
-            raise FileNotFoundError(f"no batch has been written to {self._folder.path} yet")
-        paths = [(self._folder / name).path for name in parts]
-        return self._folder.spark.read.load(paths, self._format, self._schema)
+        paths = [part.path for part in parts]
+        return self._folder.spark.read.load(paths, self._format, self._schema) if paths else None

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventlens.folders import write_once
 from eventlens.functions import ColumnOrName
 from eventlens.sinks.rolling import Rolling
 from eventlens.sources.generated import literal_rows
@@ -64,18 +65,15 @@ def write_buckets(
 ) -> None:
     """Write one micro-batch to ``BUCKET=value/batch=BATCH`` in the run's output.
 
-    Files are moved there only when complete, so each bucket's folder can be read alone, and a batch
-    that is run again takes the place of its own earlier attempt.
+    Files are moved there only when complete, so each bucket's folder can be read alone. A batch
+    that is run again keeps the files of its first finished attempt, so a stream reads them once.
     """
-    (
-        rows.withColumn(BATCH, F.lit(batch))
-        .write.format(file_format)
-        .partitionBy(bucket, BATCH)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", rolling.rows_per_file(rows.drop(bucket)))
-        .save(run.output().path)
-    )
+    staged = run.folder / "staged" / batch
+    limit = rolling.rows_per_file(rows.drop(bucket))
+    write_once(rows, staged, file_format, partitionBy=bucket, maxRecordsPerFile=limit)
+    for name in staged.names():
+        if name.startswith(f"{bucket}="):
+            (staged / name).move_to(run.output() / name / f"{BATCH}={batch}")
 
 
 def read_buckets(run: Run, schema: str, file_format: str = "parquet") -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens.folders import MARK_FINISHED, Folder, OwnFolder
-from eventlens.functions.time import Duration, plus
 
 MAX_PARTS = 8
 PART_NAME = re.compile(r"(snapshot|changes)-(\d+)-\w+")
 WRITTEN_IN = "_batch_id"
-WRITTEN_AT = "_written_at"
+
+# For each table, the parts that this process wrote, through however many restarts of their job.
+_written_here: dict[str, list[tuple[int, OwnFolder]]] = {}
 
 
 class _Part(NamedTuple):
@@ -29,15 +30,14 @@ class KeyedTable:
     A batch writes only its changes; every few batches they are merged into a new snapshot. Files
     are never modified, so a batch that is run again sees the table as it was the first time.
 
-    With a ``ttl``, such a merge leaves out the keys that have not changed for that long. In a table
-    without keys no row replaces another, so an upsert appends.
+    In a table without keys no row replaces another, so an upsert appends. A process removes the
+    parts that it wrote itself once they are merged; :meth:`superseded` lists those of others.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], ttl: Duration | None = None):
+    def __init__(self, folder: Folder, keys: Sequence[str]):
         self._folder = folder
         self._keys = list(keys)
-        self._ttl = ttl
-        self._written: dict[int, OwnFolder] = {}
+        self._written = _written_here.setdefault(folder.path, [])
         self._schema: StructType | None = None
 
     def read(self) -> DataFrame:
@@ -69,30 +69,40 @@ class KeyedTable:
                 self._write("changes", rows, batch_id)
                 return
             rows = self._newest(self._scan(parts).unionByName(_stamped(rows, batch_id)))
-            if self._ttl is not None:
-                rows = rows.where(plus(WRITTEN_AT, self._ttl) >= F.current_timestamp())
         self.replace(rows if keep is None else rows.where(keep), batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table."""
         self._write("snapshot", rows, batch_id)
 
+    def superseded(self) -> list[str]:
+        """The paths of the parts that neither readers nor a repeated batch will need again."""
+        newest = max((part.batch_id for part in self._parts()), default=0)
+        needed_from = self._needed_from(newest)
+        return [part.folder.path for part in self._all_parts() if part.batch_id < needed_from]
+
     def _write(self, kind: str, rows: DataFrame, batch_id: int) -> None:
         part = OwnFolder.inside(self._folder, f"{kind}-{batch_id}")
         stamped = _stamped(rows, batch_id)
         stamped.write.options(**MARK_FINISHED).parquet(part.path)
-        self._written[batch_id], self._schema = part, stamped.schema
-        needed_from = min((p.batch_id for p in self._parts(before=batch_id)), default=0)
-        for superseded in [number for number in self._written if number < needed_from]:
-            self._written.pop(superseded).remove()
+        self._written.append((batch_id, part))
+        self._schema, needed_from = stamped.schema, self._needed_from(batch_id)
+        while self._written[0][0] < needed_from:
+            self._written.pop(0)[1].remove()
 
-    def _parts(self, before: int | None = None) -> list[_Part]:
-        """The newest finished snapshot and the changes after it: one per batch, newest first."""
-        found = [
+    def _needed_from(self, batch_id: int) -> int:
+        return min((part.batch_id for part in self._parts(before=batch_id)), default=0)
+
+    def _all_parts(self) -> list[_Part]:
+        return [
             _Part(int(match[2]), match[1] == "snapshot", self._folder / name)
             for name in self._folder.names()
-            if (match := PART_NAME.fullmatch(name)) and (before is None or int(match[2]) < before)
+            if (match := PART_NAME.fullmatch(name))
         ]
+
+    def _parts(self, before: int | None = None) -> list[_Part]:
+        """The newest finished snapshot and the changes after it: one per batch, newest first."""
+        found = [part for part in self._all_parts() if before is None or part.batch_id < before]
         live: dict[int, _Part] = {}
         for part in sorted(found, key=lambda p: p.batch_id, reverse=True):
             if part.batch_id not in live and part.folder.is_finished():
@@ -107,7 +117,7 @@ class KeyedTable:
             wanted = keys_of.select(*(F.col(key).alias(f"_{key}") for key in keys)).distinct()
             same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
             rows = rows.join(wanted, same_key, "left_semi")
-        return (rows if len(parts) == 1 else self._newest(rows)).drop(WRITTEN_IN, WRITTEN_AT)
+        return (rows if len(parts) == 1 else self._newest(rows)).drop(WRITTEN_IN)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         spark, paths = self._folder.spark, [part.folder.path for part in parts]
@@ -124,6 +134,4 @@ class KeyedTable:
 
 
 def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-    if WRITTEN_AT not in rows.columns:
-        rows = rows.withColumn(WRITTEN_AT, F.current_timestamp())
     return rows.withColumn(WRITTEN_IN, F.lit(batch_id).cast("long"))

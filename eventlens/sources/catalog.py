@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from eventlens.folders import scratch_folder
 from eventlens.sources.generated import literal_rows
+from eventlens.streaming.watermarks import Watermark
 
 EVENT_TIME_FLAG = "is_event_time"
 
@@ -36,21 +37,34 @@ def temporary_view(rows: DataFrame, name: str, event_time: str | None = None) ->
         rows.sparkSession.catalog.dropTempView(name)
 
 
-def register_view(rows: DataFrame, name: str, event_time: str | None = None) -> None:
-    """Make a table or stream available by name to ``spark.sql`` and ``spark.table``."""
+def register_view(
+    rows: DataFrame, name: str, event_time: str | None = None, watermark: Watermark | None = None
+) -> None:
+    """Make a table or stream available by name to ``spark.sql`` and ``spark.table``.
+
+    On a stream, ``watermark`` goes on the ``event_time`` column, so that SQL can group by
+    ``window(event_time, ...)`` and emit each window when it has closed.
+    """
     if event_time is not None:
         metadata = {**rows.schema[event_time].metadata, EVENT_TIME_FLAG: True}
         rows = rows.withMetadata(event_time, metadata)
+        rows = rows if watermark is None else watermark.on(rows, event_time)
     rows.createOrReplaceTempView(name)
 
 
-def query_as_view(rows: DataFrame, name: str, sql: str, event_time: str | None = None) -> DataFrame:
+def query_as_view(
+    rows: DataFrame,
+    name: str,
+    sql: str,
+    event_time: str | None = None,
+    watermark: Watermark | None = None,
+) -> DataFrame:
     """Register a view and run ``sql``, which calls it ``IDENTIFIER(:view)``.
 
     The query is bound to these rows even if another thread registers the same name.
     """
     with _naming:
-        register_view(rows, name, event_time)
+        register_view(rows, name, event_time, watermark)
         return rows.sparkSession.sql(sql, {"view": name})
 
 

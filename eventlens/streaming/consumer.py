@@ -37,7 +37,7 @@ def consumer_job(
     is_invalid = F.col(RECORD).isNull()
 
     def process(messages: DataFrame, state: State) -> None:
-        decoded = new_messages(messages, source, state).withColumn(RECORD, record)
+        decoded = new_messages(messages, source, state, readers).withColumn(RECORD, record)
         decoded = state.pin(decoded.withColumn("msg_value", F.when(is_invalid, F.col("msg_value"))))
         invalid = decoded.where(is_invalid)
         if strict:

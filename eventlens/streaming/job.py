@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+import math
 import threading
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -12,7 +14,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventlens.functions import present
 from eventlens.functions.time import Duration, interval
 from eventlens.session import shuffle_partitions
 from eventlens.sinks.batch_log import BatchLog
@@ -20,12 +21,10 @@ from eventlens.sinks.keyed_table import KeyedTable
 from eventlens.sources.generated import literal_rows
 from eventlens.streaming.run import END_OF_INPUT, OUTPUT, Run
 from eventlens.streaming.state import BatchState, State
-from eventlens.streaming.watermarks import Watermark
 
 log = logging.getLogger(__name__)
 
 Reader = Callable[[], DataFrame]
-Join = Callable[[DataFrame, DataFrame, Watermark | None], DataFrame]
 
 # Applied to a query unless the session sets them itself.
 STREAM_DEFAULTS = {
@@ -63,17 +62,29 @@ _starting = threading.Lock()
 
 @dataclass(frozen=True)
 class Job:
-    """A streaming query bound to a run. Starting it again continues from the run's checkpoint."""
+    """A streaming query bound to a run. Starting it again continues from the run's checkpoint.
+
+    A ``feeder`` is a job that writes this one's input. The two start and stop together.
+    """
 
     run: Run
     writer: DataStreamWriter
     outputs: Mapping[str, Reader]
     settings: Mapping[str, str] = field(default_factory=dict)
     every: Duration = "10 seconds"
+    feeder: Job | None = None
 
     def start(self, every: Duration | None = None) -> StreamingQuery:
         """Run in the background, committing a micro-batch at the given interval."""
-        return self._start(processingTime=interval(self.every if every is None else every))
+        every = self.every if every is None else every
+        query = self._start(processingTime=interval(every))
+        if not self._is_fed():
+            return query
+        try:
+            return _FedQuery(query, self.feeder.start(every))
+        except BaseException:
+            query.stop()
+            raise
 
     def follow(self, every: Duration | None = None) -> None:
         """Like :meth:`start`, but wait until the query is stopped or fails."""
@@ -81,6 +92,8 @@ class Job:
 
     def catch_up(self) -> Job:
         """Process what has arrived and stop. Open windows and timers wait for the next start."""
+        if self._is_fed():
+            self.feeder.catch_up()
         if self.run.has_ended and self.run.has_begun:
             # A restarted query only closes its windows if some new row makes it run a batch.
             self.run.end_input()
@@ -120,6 +133,9 @@ class Job:
         """The same job, with another default interval for :meth:`start`."""
         return replace(self, every=every)
 
+    def _is_fed(self) -> bool:
+        return self.feeder is not None and not (self.run.is_closed or self.feeder.run.is_closed)
+
     def _start(self, **trigger) -> StreamingQuery:
         if self.run.is_closed:
             raise RuntimeError(INPUT_AFTER_END)
@@ -133,6 +149,30 @@ class Job:
             return self.writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+class _FedQuery(StreamingQuery):
+    """A running query together with the one that writes its input."""
+
+    def __init__(self, query: StreamingQuery, feeder: StreamingQuery):
+        super().__init__(query._jsq)
+        self._feeder = feeder
+
+    def processAllAvailable(self) -> None:
+        self._feeder.processAllAvailable()
+        super().processAllAvailable()
+
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        """Wait until either query ends, and raise its failure if it has one."""
+        deadline = time.monotonic() + (math.inf if timeout is None else timeout)
+        while time.monotonic() < deadline:
+            if self._feeder.awaitTermination(0.5) or super().awaitTermination(0.5):
+                return True
+        return False
+
+    def stop(self) -> None:
+        self._feeder.stop()
+        super().stop()
+
+
 def append_job(stream: DataFrame, run: Run) -> Job:
     """Append the rows of a stream to the run's Parquet output."""
     path = run.output().create().path
@@ -148,25 +188,6 @@ def upsert_job(aggregate: DataFrame, run: Run, keys: Sequence[str]) -> Job:
     return Job(run, writer, {OUTPUT: or_empty(table.read, aggregate)}, NO_EMPTY_BATCHES)
 
 
-def join_job(left: DataFrame, right: DataFrame, run: Run, join: Join, max_delay: Duration) -> Job:
-    """Append to the run's output what ``join(left, right, watermark)`` makes of two streams.
-
-    Spark's streaming join stores every row for the batches to come. A one-pass run has none, so its
-    single batch is joined as two tables, which costs far less and lets Spark split busy groups.
-    """
-    if not run.is_one_pass:
-        job = append_job(join(left, right, Watermark(max_delay)), run)
-        return replace(job, settings=NO_EMPTY_BATCHES)
-
-    def step(rows: DataFrame, state: State) -> DataFrame:
-        return join(*(rows.where(present(side)).select(f"{side}.*") for side in rows.columns), None)
-
-    both = left.select(F.struct("*").alias("left")).unionByName(
-        right.select(F.struct("*").alias("right")), allowMissingColumns=True
-    )
-    return stateful_job(both, run, step)
-
-
 def stateful_job(stream: DataFrame, run: Run, step: Callable[[DataFrame, State], DataFrame]) -> Job:
     """Append to the run's output what ``step`` makes of each micro-batch and its state."""
     output = BatchLog(run.output())
@@ -226,7 +247,10 @@ def woken_by(stream: DataFrame, signal: DataFrame) -> DataFrame:
 
 
 def _attend(query: StreamingQuery) -> int:
-    """Wait for a query to end, warn of rows that it drops, and count its batches that had input."""
+    """Wait for a query to end, and count its batches that had input.
+
+    Warns if Spark discards late rows, as it does for a watermark that has no gate in front of it.
+    """
     last_seen, batches_with_rows, has_stopped = -1, 0, False
     try:
         while not has_stopped:

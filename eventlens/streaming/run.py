@@ -56,10 +56,12 @@ class Run:
 
         No later batch follows, so jobs skip saving what only such a batch would need.
         """
-        run = cls.fresh(spark, root)
-        (run.folder / "one-pass").create()
-        run.end_input()
-        return run
+        return cls.fresh(spark, root)._as_one_pass()
+
+    def stage(self, name: str) -> Run:
+        """A run inside this one, for a query that prepares its input."""
+        stage = Run(self.folder / name)
+        return stage._as_one_pass() if self.is_one_pass and not stage.has_ended else stage
 
     @property
     def is_one_pass(self) -> bool:
@@ -110,6 +112,11 @@ class Run:
         """A watermark that waits ``max_delay`` for late rows, and for none once the input ends."""
         return Watermark(max_delay, self.end_marker())
 
+    def _as_one_pass(self) -> Run:
+        (self.folder / "one-pass").create()
+        self.end_input()
+        return self
+
     @classmethod
     def _numbered(cls, root: Folder, number: int) -> Run:
         return cls(root / f"run-{number:05d}")

@@ -13,11 +13,9 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 
 from eventlens.folders import Folder, materialize
+from eventlens.sinks.batch_log import BatchLog
 from eventlens.sinks.keyed_table import KeyedTable
 
-# A duration after which the state of an idle key may be forgotten. Unset, it is kept forever.
-TTL_SETTING = "spark.eventlens.stateTtl"
-
 
 class State:
     """The state of input that is processed whole: nothing came before it and nothing follows."""
@@ -49,6 +47,13 @@ class State:
     def replace(self, rows: DataFrame) -> None:
         """Save ``rows`` in place of everything saved so far."""
 
+    def logged(self) -> DataFrame | None:
+        """All rows that earlier batches passed to :meth:`log`, or None."""
+        return None
+
+    def log(self, rows: DataFrame) -> None:
+        """Add ``rows`` to state that only grows, and so is never rewritten."""
+
     def pin(self, rows: DataFrame) -> DataFrame:
         """Have ``rows`` computed once although several jobs read them."""
         return materialize(rows)
@@ -99,7 +104,17 @@ class BatchState(State):
         if not self.is_last:
             self._table(()).replace(rows, self.batch_id)
 
+    def logged(self) -> DataFrame | None:
+        return BatchLog(self.folder).before(self.batch_id)
+
+    def log(self, rows: DataFrame) -> None:
+        if not self.is_last:
+            BatchLog(self.folder).append(rows, self.batch_id)
+
     def pin(self, rows: DataFrame) -> DataFrame:
+        if self.is_last:
+            # The last batch can be a whole table, which does not belong in the executors' cache.
+            return materialize(rows)
         self.pinned.append(rows.persist())
         return rows
 
@@ -109,6 +124,5 @@ class BatchState(State):
 
     def _table(self, keys: Sequence[str]) -> KeyedTable:
         if self.folder.path not in self.tables:
-            ttl = self.folder.spark.conf.get(TTL_SETTING, None) if keys else None
-            self.tables[self.folder.path] = KeyedTable(self.folder, keys, ttl)
+            self.tables[self.folder.path] = KeyedTable(self.folder, keys)
         return self.tables[self.folder.path]

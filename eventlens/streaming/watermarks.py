@@ -38,16 +38,20 @@ class Watermark:
         never reads less than a millisecond past the epoch and waits a millisecond longer.
         """
         clocked = stream.withColumn(CLOCK, F.greatest(time, F.timestamp_millis(F.lit(1))))
+        return self.on(clocked, CLOCK, lead)
+
+    def on(self, stream: DataFrame, name: str, lead: Duration = timedelta(0)) -> DataFrame:
+        """Put the watermark on the timestamp column ``name`` itself."""
         delay = interval(timedelta(milliseconds=millis(self.max_delay) + millis(lead) + 1))
         if self.end_marker is None:
-            return clocked.withWatermark(CLOCK, delay)
+            return stream.withWatermark(name, delay)
         end_of_time = F.timestamp_millis(F.lit(END_OF_TIME_MS))
-        marker = self.end_marker.select(end_of_time.alias(CLOCK))
-        is_data = F.col(CLOCK) < end_of_time
+        marker = self.end_marker.select(end_of_time.alias(name))
+        is_data = ~F.col(name).eqNullSafe(end_of_time)
         # The marker's row is null in every other column. They must be nullable in batches without
         # it too, or Spark rejects the state that those batches saved.
-        required = [f.name for f in stream.schema if not f.nullable]
-        clocked = clocked.withColumns({name: F.when(is_data, F.col(name)) for name in required})
+        required = [f.name for f in stream.schema if not f.nullable and f.name != name]
+        stream = stream.withColumns({other: F.when(is_data, F.col(other)) for other in required})
         # Spark keeps a filter on the watermarked column above the watermark, which sees the marker.
-        both = clocked.unionByName(marker, allowMissingColumns=True)
-        return both.withWatermark(CLOCK, delay).where(is_data)
+        both = stream.unionByName(marker, allowMissingColumns=True)
+        return both.withWatermark(name, delay).where(is_data)

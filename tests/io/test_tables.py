@@ -35,12 +35,14 @@ def test_a_keyed_table_compacts_its_changes_and_drops_what_fails_keep(folder, ta
     assert len(folder.names()) <= MAX_PARTS + 2
 
 
-@pytest.mark.parametrize(("ttl", "kept"), [("1 ms", ["busy"]), ("1 day", ["busy", "idle"])])
-def test_keys_that_stay_idle_past_the_ttl_are_forgotten(folder, table, ttl, kept):
-    stored = KeyedTable(folder, ["key"], ttl)
-    stored.upsert(table(PAIRS, ("busy", 1), ("idle", 1)), 0)
-    stored.upsert(table(PAIRS, ("busy", 2)), 1, compact=True)
-    assert sorted(key for key, _ in bag(stored.read())) == kept
+def test_parts_are_cleaned_up_across_restarts_and_those_of_others_are_listed(folder, table):
+    foreign = folder / "snapshot-0-other"
+    table(f"{PAIRS}, _batch_id long", ("old", 0, 0)).write.parquet(foreign.path)
+    for batch_id in range(1, 19):
+        KeyedTable(folder, ["key"]).upsert(table(PAIRS, ("busy", batch_id)), batch_id)
+    stored = KeyedTable(folder, ["key"])
+    assert bag(stored.read()) == Counter([("old", 0), ("busy", 18)])
+    assert len(folder.names()) == 4 and stored.superseded() == [foreign.path]
 
 
 def test_half_written_batches_are_not_read(folder, table):

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.operators import joins
 from eventlens.operators.joins import (
     broadcast_if_small,
     interval_join,
@@ -12,7 +13,8 @@ from eventlens.operators.joins import (
     window_join,
 )
 from eventlens.operators.sessions import session_aggregate, with_sessions
-from eventlens.streaming.job import append_job, join_job
+from eventlens.streaming.event_time import join_job
+from eventlens.streaming.job import append_job
 from tests.compare import bag
 
 ON = (["key"], "left_time", "right_time")
@@ -82,7 +84,8 @@ def test_streams_are_joined_across_batches_even_around_the_epoch(feed, run, salt
         return interval_join(left, right, *ON, "-2 ms", "1 ms", watermark, salts)
 
     lefts, rights = feed("key int, left_ms bigint"), feed("key int, right_ms bigint")
-    job = join_job(timed(lefts, "left"), timed(rights, "right"), run, join, max_delay="0 ms")
+    inputs = [(timed(lefts, "left"), "left_time"), (timed(rights, "right"), "right_time")]
+    job = join_job(inputs, run, join, max_delay="0 ms")
     lefts.add((1, -9), (1, 0), (None, 0))
     rights.add((1, -8), (1, 0), (None, 0))
     job.catch_up()
@@ -106,6 +109,13 @@ def test_sessions_are_joined_up_across_the_segments_of_a_busy_key(table, steps):
     assert bag(sessions.drop("time")) == Counter(expected)
 
 
+def test_the_pairs_of_one_long_session_are_formed_by_several_tasks(sides, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 100)
+    joined = session_join(stack_sides(*sides(range(40), range(30)), *ON), ["key"], "1 ms")
+    assert pairs(joined) == [(left, right) for left in range(40) for right in range(30)]
+    assert len(bag(joined.select(F.spark_partition_id()))) > 1
+
+
 def test_a_late_row_joins_two_streamed_sessions_into_one(feed, run, table):
     schema, minute = "key int, time timestamp", 60 * 10**6
     views, gap, count = feed(schema), "30 minutes", F.count("*")

@@ -51,6 +51,24 @@ def test_ticks_appear_while_a_period_is_open_and_its_state_goes_when_it_closes(f
     assert bag(job.result("late")) == Counter([("e", MINUTE_MS)])
 
 
+def test_a_tick_can_be_read_one_step_after_its_time_and_settles_later(feed, run):
+    views = feed(VIEWS)
+    job = track_active_users(views.stream, run)
+
+    def live():
+        return bag(job.result("live").select("tick", "users", "is_settled"))
+
+    views.add(view("a", 0), view("b", 1.5))
+    assert job.catch_up().result().isEmpty()
+    assert live() == Counter([(MINUTE_MS, 1, False)])
+    views.add(view("c", 0.5))
+    job.catch_up()
+    assert live() == Counter([(MINUTE_MS, 2, False)])
+    job.finish()
+    settled = [(1, 2), (2, 3), (3, 3), (3.5, 3)]
+    assert live() == Counter((minute * MINUTE_MS, users, True) for minute, users in settled)
+
+
 def test_a_late_view_moves_its_user_to_an_earlier_tick(feed, run):
     views = feed(VIEWS)
     job = track_active_users(views.stream, run)
