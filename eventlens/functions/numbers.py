@@ -13,7 +13,7 @@ def is_finite(value: ColumnOrName) -> Column:
 
 def exact_part(value: ColumnOrName) -> Column:
     """A finite double as a decimal, whose sum is the same however the rows are partitioned."""
-    return F.coalesce(column(value).try_cast("decimal(18, 6)"), F.lit(0))
+    return F.coalesce(column(value).try_cast("decimal(28, 6)"), F.lit(0))
 
 
 def inexact_part(value: ColumnOrName) -> Column:
@@ -21,6 +21,12 @@ def inexact_part(value: ColumnOrName) -> Column:
     return column(value) - exact_part(value).cast("double")
 
 
+def float_cents(value: ColumnOrName) -> Column:
+    """A finite 32-bit float in whole cents, rounded from its binary value, halves away from zero."""
+    cents = column(value).cast("double") * 100
+    return (F.signum(cents) * F.floor(F.abs(cents) + 0.5)).cast("long")
+
+
 def weighted_cents(value: ColumnOrName, weight: ColumnOrName) -> Column:
     """``value`` in whole cents (halves away from zero) times a whole ``weight``, exactly."""
     cents = (column(value).cast("decimal(34, 2)") * 100).cast("decimal(34, 0)")

@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions import ColumnOrName
+from eventlens.folders import materialize
+from eventlens.functions import ColumnOrName, column, present
 from eventlens.functions.numbers import exact_part, inexact_part, weighted_cents, whole_average
-from eventlens.operators.measures import Count, Largest, Total
+from eventlens.operators.measures import Count, Largest, Last, Total
 from eventlens.operators.running import Measures, before, running
 from eventlens.streaming.state import WHOLE_INPUT, State
 
@@ -28,11 +29,13 @@ class TableAggregate:
     """An aggregate from many rows to any number of rows.
 
     ``measures`` are what it accumulates, and ``emit`` turns their values, given by name, into an
-    array of structs: the aggregate's current result rows.
+    array of structs: the aggregate's current result rows. ``prepare(rows, keys, order, state)`` may
+    add columns that the measures need.
     """
 
     measures: Measures
     emit: Callable[[Mapping[str, Column]], Column]
+    prepare: Callable[[DataFrame, Sequence[str], Sequence[str], State], DataFrame] | None = None
 
 
 def count_of(value: ColumnOrName, name: str) -> TableAggregate:
@@ -47,15 +50,26 @@ def sum_of(value: ColumnOrName, name: str) -> TableAggregate:
     """
     measures = {
         "_exact": Total(exact_part(value)),
-        "_inexact": Total(inexact_part(value)),
+        "_inexact": Last("_rest"),
         VERSION: Count(F.nullifzero(value)),
     }
 
+    def prepare(rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: State):
+        """What no decimal holds is summed as a double, whose last bits depend on where a key is
+        cut. So that sum is worked out once for each row that changes it, and then only copied."""
+        rest = inexact_part(value)
+        unusual = rows.where(rest != 0)
+        if unusual.count() == 0:
+            return rows.withColumn("_rest", F.lit(None).cast("double"))
+        summed = running(unusual, keys, order, {"_rest": Total(rest)}, state / "rest")
+        fixed = materialize(summed.select(*rows.columns, "_rest"))
+        return fixed.unionByName(rows.where(F.zeroifnull(rest) == 0), allowMissingColumns=True)
+
     def emit(sums: Mapping[str, Column]) -> Column:
-        total = sums["_exact"] + sums["_inexact"]
+        total = sums["_exact"] + F.zeroifnull(sums["_inexact"])
         return F.array(F.struct(total.alias(name), sums[VERSION].alias(VERSION)))
 
-    return TableAggregate(measures, emit)
+    return TableAggregate(measures, emit, prepare)
 
 
 def weighted_average_of(value: ColumnOrName, weight: ColumnOrName, name: str) -> TableAggregate:
@@ -88,6 +102,8 @@ def changelog(
 
     Result rows that stay the same are left out, unless ``only_changes`` is off.
     """
+    if aggregate.prepare is not None:
+        rows = aggregate.prepare(rows, keys, order, state)
     measures = {**aggregate.measures, "_rows": Count()}
     new = aggregate.emit({name: F.col(name) for name in aggregate.measures})
     old = aggregate.emit({name: F.col(before(name)) for name in aggregate.measures})
@@ -110,5 +126,30 @@ def changelog(
     )
 
 
+def newest_row_changes(
+    rows: DataFrame,
+    keys: Sequence[str],
+    precedence: Sequence[ColumnOrName],
+    state: State = WHOLE_INPUT,
+) -> DataFrame:
+    """The changelog of keeping each key's row with the highest ``precedence``; nulls are lowest.
+
+    Where a micro-batch brings a higher one, that row is added and the one it replaces retracted.
+    """
+    values = [name for name in rows.columns if name not in keys]
+    rank = F.struct(*(column(part).alias(f"part{n}") for n, part in enumerate(precedence)))
+    version = F.struct(rank.alias("rank"), F.struct(*values).alias("row"))
+    versions = rows.select(*keys, version.alias("_new"), F.when(F.lit(False), version).alias("_old"))
+    if (saved := state.read(keys, keys_of=rows)) is not None:
+        versions = versions.unionByName(saved.withColumn("_old", F.col("_new")))
+    newest = versions.groupBy(*keys).agg(*(F.max(name).alias(name) for name in ("_new", "_old")))
+    changed = newest.where(~F.col("_new").eqNullSafe(F.col("_old")))
+    if not state.is_last:
+        changed = state.pin(changed)
+        state.upsert(changed.drop("_old"), keys)
+    both = F.stack(F.lit(2), F.lit(False), "_old.row", F.lit(True), "_new.row").alias(IS_ADD, "_row")
+    return changed.select(*keys, both).where(present("_row")).select(IS_ADD, *keys, "_row.*")
+
+
 def _one_row(name: str, value: Column) -> Column:
     return F.array(F.struct(value.alias(name)))

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions import present
-from eventlens.functions.numbers import is_finite
+from eventlens.functions.numbers import float_cents, is_finite
 from eventlens.functions.time import Duration, floor_time, processing_time
 from eventlens.operators.joins import window_join
 from eventlens.operators.lookup import Service, look_up
 from eventlens.operators.ranking import exact_median, top_n
 from eventlens.operators.windows import WINDOW_START, WindowFunction, apply_to_windows
-from eventlens.streaming.job import Job, append_job, join_job
+from eventlens.streaming.event_time import join_job
+from eventlens.streaming.job import Job, append_job
 from eventlens.streaming.run import Run
 from eventlens.streaming.watermarks import MAX_CLOCK_SKEW, Watermark
 
@@ -31,6 +32,7 @@ def join_rides_to_fares(
     """Pair ride events with the fares of their ride that arrive in the same window.
 
     ``clock`` names a column of both streams that recorded arrival. The default is the wall clock.
+    Rows whose recorded arrival is more than max_delay behind go to the side output ``late``.
     """
     arrival = processing_time(clock)
     rides = taxi_rides.select(
@@ -43,7 +45,7 @@ def join_rides_to_fares(
         pairs = window_join(left, right, ["ride_id"], *times, size, None, watermark, salts)
         return pairs.drop(*times)
 
-    return join_job(rides, fares, run, join, max_delay)
+    return join_job(list(zip((rides, fares), times)), run, join, max_delay)
 
 
 def reconcile_rides_with_fares(
@@ -99,11 +101,10 @@ def rank_drivers_by_tips(
     """
     usable = taxi_fares.where(present("driver_id", "start_time") & is_finite("tip"))
     newest_first = [F.desc("arrived_at"), F.desc("tip"), "driver_id", "start_time"]
-    cents = F.round(F.col("tip").cast("double") * 100).cast("long")
     earnings = (
         top_n(usable, ["ride_id"], newest_first, 1, "version")
         .groupBy(floor_time("start_time", "1 hour").alias("hour_start"), "driver_id")
-        .agg(F.sum(cents).alias("tip_cents"), F.count("*").alias("rides"))
+        .agg(F.sum(float_cents("tip")).alias("tip_cents"), F.count("*").alias("rides"))
     )
     best = top_n(earnings, ["hour_start"], [F.desc("tip_cents"), "driver_id"], ranks, "driver_rank")
     return look_up(best, "driver_id", "driver_name", driver_directory).select(

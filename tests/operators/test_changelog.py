@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -89,3 +90,13 @@ def test_retractions_cancel_adds_bit_for_bit_across_segments(spark):
     adds, retractions = (bag(log.where(side).select("total")) for side in ("is_add", "NOT is_add"))
     assert not retractions - adds
     assert adds - retractions == Counter([(20010.0,)])
+
+
+def test_a_retraction_repeats_its_add_exactly_at_any_magnitude(table):
+    rng = random.Random(3)
+    prices = [rng.uniform(-1, 1) * 10.0 ** rng.choice([-9, 2, 13, 30, 31]) for _ in range(400)]
+    rows = table("seq int, price double", *enumerate(prices))
+    log = sorted(changelog(rows, [], ["seq"], sum_of("price", "revenue")).collect())
+    adds, retractions = ([r.revenue for r in log if r.is_add == flag] for flag in (True, False))
+    assert retractions == adds[:-1]
+    assert (len(adds), adds[-1]) == (400, pytest.approx(sum(prices)))
