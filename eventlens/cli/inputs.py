@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.folders import Folder
 from eventlens.sources.generated import tick_stream
-from eventlens.sources.replay import replay
+from eventlens.sources.replay import replay_together
 from eventlens.sources.tables import SCHEMAS, stream_parquet
 from eventlens.sources.text import read_lines, stream_lines
 from eventlens.sources.topics import Broker, KafkaBroker, StoredBroker
@@ -44,9 +44,18 @@ def add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
 
 def open_all(spark: SparkSession, args: argparse.Namespace, run: Run | None = None) -> dict:
     """The job's inputs by parameter name: streams if there is a ``run``, otherwise tables."""
-    batches = getattr(args, "replay", None)
-    names = input_names(args.function)
-    return {name: _open(spark, name, getattr(args, name), run, batches) for name in names}
+    paths = {name: getattr(args, name) for name in input_names(args.function)}
+    opened = {name: _open(spark, name, path, run) for name, path in paths.items()}
+    if batches := getattr(args, "replay", None):
+        stored = {
+            name: _open(spark, name, path, None)
+            for name, path in paths.items()
+            if name in SCHEMAS and name not in SIDE_TABLES and not path.startswith(GENERATED)
+        }
+        tables = list(stored.values())
+        order = "seq" if all("seq" in table.columns for table in tables) else "arrived_at"
+        opened.update(zip(stored, replay_together(tables, order, run, batches) if tables else ()))
+    return opened
 
 
 def input_names(job: Callable) -> list[str]:
@@ -56,7 +65,7 @@ def input_names(job: Callable) -> list[str]:
 
 
 def _open(
-    spark: SparkSession, name: str, path: str, run: Run | None, batches: int | None
+    spark: SparkSession, name: str, path: str, run: Run | None
 ) -> DataFrame | Broker | Folder:
     if name in ("source", "destination"):
         if path.startswith(KAFKA):
@@ -73,8 +82,4 @@ def _open(
     schema = SCHEMAS[SIDE_TABLES.get(name, name)]
     if run is None or name in SIDE_TABLES:
         return spark.read.schema(schema).parquet(path)
-    if batches:
-        table = spark.read.schema(schema).parquet(path)
-        order = "seq" if "seq" in table.columns else "arrived_at"
-        return replay(table, [order], run, batches, f"replay-{name}")
     return stream_parquet(spark, path, schema)

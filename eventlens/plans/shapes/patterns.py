@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import present
 from eventlens.operators.patterns import RULE, latest_rules, match_patterns, rule_history
-from eventlens.streaming.job import Job, stateful_job
-from eventlens.streaming.run import Run
+from eventlens.sinks.batch_log import BatchLog
+from eventlens.streaming.event_time import LATE
+from eventlens.streaming.job import Job, custom_job, or_empty, stateful_job
+from eventlens.streaming.run import OUTPUT, Run
 from eventlens.streaming.state import State
 
 ITEM = ["seq", "color", "shape"]
 RULE_VERSION = ["seq", RULE, "first_shape", "second_shape"]
+MISSED = "missed_up_to_seq"
 
 # The log line of a match: the first item, then the second.
 MESSAGE = "MATCH color: %s, shape: %s - color: %s, shape: %s"
@@ -40,17 +43,23 @@ def match_fixed_rules(shape_events: DataFrame, rule_table: DataFrame, run: Run)
 def match_changing_rules(shape_events: DataFrame, pattern_rules: DataFrame, run: Run) -> Job:
     """Match items while a second stream adds and replaces rules by name.
 
-    Both streams number their rows from one counter. A rule applies to the items after it, provided
-    it arrives no later than they do.
+    Both streams number their rows from one counter, and a rule applies to the items after it. If it
+    arrives when some of those have been processed, it applies to the rest and is reported in the
+    side output ``late``, with the seq of the last item that it missed.
     """
+    output, late = BatchLog(run.output()), BatchLog(run.output(LATE))
 
-    def step(merged: DataFrame, state: State) -> DataFrame:
-        versions = (state / "rules").with_saved(merged.where(present(RULE)).select(*RULE_VERSION))
-        (state / "rules").replace(versions)
+    def process(merged: DataFrame, state: State) -> None:
+        items, new_rules = _items(merged), state.pin(merged.where(present(RULE))[RULE_VERSION])
+        reached = _highest_seq((state / "reached").read())
+        if reached is not None:
+            missed = new_rules.where(F.col("seq") <= reached)
+            late.append(missed.withColumn(MISSED, F.lit(reached).cast("long")), state.batch_id)
+
+        versions = (state / "rules").with_saved(new_rules)
         rules = rule_history(versions, "seq", "first_shape", "second_shape")
-        items = _items(merged)
         matches = match_patterns(items, rules, ["color"], "seq", "shape", state / "waiting")
-        return matches.select(
+        pairs = matches.select(
             RULE,
             "color",
             F.col("first.seq").alias("first_seq"),
@@ -58,10 +67,27 @@ def match_changing_rules(shape_events: DataFrame, pattern_rules: DataFrame, run:
             F.col("second.seq").alias("second_seq"),
             F.col("second.shape").alias("second_item_shape"),
         )
+        output.append(pairs, state.batch_id)
+        if not state.is_last:
+            _save_progress(items, rules, state)
 
     rule_versions = pattern_rules.select(*RULE_VERSION)
     merged = _items(shape_events).unionByName(rule_versions, allowMissingColumns=True)
-    return stateful_job(merged, run, step)
+    late_rules = or_empty(late.read, rule_versions.withColumn(MISSED, F.col("seq")))
+    return custom_job(merged, run, process, {OUTPUT: output.read, LATE: late_rules})
+
+
+def _save_progress(items: DataFrame, rules: DataFrame, state: State) -> None:
+    """Save how far the items have come, and the rule versions that can still apply after that."""
+    reached = (state / "reached").with_saved(items.select("seq")).agg(F.max("seq").alias("seq"))
+    (state / "reached").replace(reached)
+    is_over = (F.col("valid_until") <= F.lit(_highest_seq(reached))).eqNullSafe(True)
+    current = rules.where(~is_over).select("valid_from", RULE, "opens_on", "closes_on")
+    (state / "rules").replace(current.toDF(*RULE_VERSION))
+
+
+def _highest_seq(rows: DataFrame | None) -> int | None:
+    return None if rows is None else rows.agg(F.max("seq")).first()[0]
 
 
 def _items(rows: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventlens.folders import write_once
+from eventlens.operators.rows import stack, unstack
 from eventlens.session import shuffle_partitions
 from eventlens.sources.tables import stream_parquet
 from eventlens.streaming.run import Run
@@ -39,3 +41,12 @@ def replay(
 
     files_per_batch = max(1, len(parts) // batches)
     return stream_parquet(spark, staged.path, table.schema, maxFilesPerTrigger=str(files_per_batch))
+
+
+def replay_together(
+    tables: Sequence[DataFrame], order: str, run: Run, batches: int = 2
+) -> list[DataFrame]:
+    """Streams of tables that share the column ``order``, cut at the same points of it."""
+    stacked = stack(*tables)
+    ordered = stacked.withColumn(order, F.coalesce(*(f"{side}.{order}" for side in stacked.columns)))
+    return unstack(replay(ordered, [order], run, batches).drop(order))

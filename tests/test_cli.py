@@ -4,11 +4,12 @@ from pathlib import Path
 import pytest
 
 from eventlens.cli import build_parser, inputs, main, options
+from eventlens.plans import defining_sql
 from eventlens.plans.index import JOBS, all_queries
 from eventlens.sinks.rolling import Rolling
 from eventlens.sources.tables import SCHEMAS, table_path
 from eventlens.streaming.run import Run
-from tests.compare import bag
+from tests.compare import assert_same_rows, bag, run_sql
 
 
 def test_job_names_are_unique_and_every_job_reads_something():
@@ -66,3 +67,23 @@ def test_the_documentation_lists_every_job_and_query():
     text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
     names = [*(job.__name__ for job in JOBS), *all_queries()]
     assert [name for name in names if f"`{name}`" not in text] == []
+
+
+@pytest.fixture(scope="module")
+def replayed_matches(spark, data_dirs, tmp_path_factory, concurrently):
+    base, data_dir = tmp_path_factory.mktemp("replays"), data_dirs["sample"]
+
+    def compute(batches: int):
+        root = str(base / str(batches))
+        line = ["run", "match_changing_rules", "--replay", str(batches), "--output", root]
+        line += ["--shape-events", table_path(data_dir, "shape_events")]
+        main([*line, "--pattern-rules", table_path(data_dir, "pattern_rules")])
+        return spark.read.parquet(Run.latest(spark, root).output().path).drop("batch").toArrow()
+
+    return concurrently("test_two_replayed_inputs_stay_in_step", compute)
+
+
+@pytest.mark.parametrize("batches", [2, 4, 7])
+def test_two_replayed_inputs_stay_in_step(replayed_matches, data_dirs, batches):
+    sql = defining_sql(all_queries()["pattern_match_rule_updates"])
+    assert_same_rows(replayed_matches[batches,].result(), run_sql(sql, data_dirs["sample"]))
