@@ -1,12 +1,17 @@
 """Keeping one row per key."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.streaming.state import WHOLE_INPUT, State
 
+# Beyond so many groups, one range covers them all.
+MAX_RANGES = 128
+
 
 def first_by(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each key's row with the lowest ``order``, which must be unique and not null."""
@@ -31,3 +36,40 @@ def first_sightings(
         fresh = state.pin(fresh)
         state.upsert(fresh.select(*keys), keys, keep=keep)
     return fresh
+
+
+def unlogged(
+    rows: DataFrame,
+    keys: Sequence[str],
+    state: State = WHOLE_INPUT,
+    ranges_by: Sequence[str] = (),
+    tasks: int | None = None,
+) -> DataFrame:
+    """Like :func:`first_sightings`, for keys that are never forgotten and whose last column is an
+    integer that mostly rises, such as an offset.
+
+    Keys are logged in sorted files. A batch reads only the range of that column which it spans
+    itself, for each value of ``ranges_by``, so its cost does not follow the length of the log.
+    With ``tasks``, the result has that many partitions.
+    """
+    if (seen := state.logged()) is not None:
+        nearby = seen.where(_within_ranges(rows, ranges_by, keys[-1]))
+        known = nearby.select(F.struct(*keys).alias("_seen"))
+        rows = rows.join(known, F.struct(*keys) == F.col("_seen"), "left_anti")
+    fresh = (rows.repartition(tasks, *keys) if tasks else rows).dropDuplicates(list(keys))
+    if not state.is_last:
+        fresh = state.pin(fresh)
+        state.log(fresh.select(*keys).sortWithinPartitions(*ranges_by, keys[-1]))
+    return fresh
+
+
+def _within_ranges(rows: DataFrame, groups: Sequence[str], name: str) -> Column:
+    """A filter that a Parquet scan can apply, and that all of ``rows`` meet."""
+    spans = rows.groupBy(*groups).agg(F.min(name), F.max(name)).take(MAX_RANGES + 1)
+    if len(spans) > MAX_RANGES:
+        return _within_ranges(rows, [], name)
+    within = F.col(name).isNull()
+    for *group, low, high in spans:
+        same = (F.col(key).eqNullSafe(value) for key, value in zip(groups, group))
+        within |= reduce(and_, same, F.col(name).between(low, high))
+    return within

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from eventlens.folders import materialize
 from eventlens.functions import present
 from eventlens.functions.codecs import decode_json, encode_json
 from eventlens.functions.numbers import is_finite, remainder
 from eventlens.functions.text import decode_utf8
-from eventlens.operators.distinct import first_sightings
+from eventlens.operators.distinct import unlogged
 from eventlens.sinks.batch_log import BatchLog
 from eventlens.sinks.buckets import read_buckets, write_buckets
 from eventlens.sources.topic_table import TopicTable
@@ -62,7 +63,7 @@ def ingest_ticks(
         output.append(rows, state.batch_id)
 
     options = {"start": start, "readers": readers, "strict": strict}
-    return consumer_job(source, topic, run, _decoded_tick(), deliver, output.read, **options)
+    return consumer_job(source, topic, run, decoded_tick(), deliver, output.read, **options)
 
 
 def route_by_parity(
@@ -97,7 +98,7 @@ def route_by_parity(
         sent.append(routed, state.batch_id)
 
     options = {"start": start, "strict": strict}
-    job = consumer_job(source, topic, run, _decoded_tick(), deliver, sent.read, **options)
+    job = consumer_job(source, topic, run, decoded_tick(), deliver, sent.read, **options)
     return job.presented(lambda rows: rows.select("partition_no", "msg_offset", *_as_text()))
 
 
@@ -114,7 +115,7 @@ def land_in_buckets(
 
     def deliver(decoded: DataFrame, state: State) -> None:
         ticks = decoded.where(present(RECORD)).select(*_tick())
-        fresh = first_sightings(ticks, ticks.columns, state / "ticks")
+        fresh = unlogged(ticks, ["ts_ms", "id"], state / "ticks")
         bucketed = fresh.withColumn("bucket", remainder("id", buckets))
         write_buckets(bucketed, run, "bucket", str(state.batch_id))
 
@@ -122,7 +123,7 @@ def land_in_buckets(
         return read_buckets(run, "bucket int, id bigint, ts_ms bigint")
 
     options = {"start": start, "strict": strict}
-    return consumer_job(source, topic, run, _decoded_tick(), deliver, landed, **options)
+    return consumer_job(source, topic, run, decoded_tick(), deliver, landed, **options)
 
 
 def publish_ticks(
@@ -153,18 +154,28 @@ def follow_order_topic(source: Broker, run: Run, *, topic: str = "order_rows") -
 
 
 def insert_orders(
-    shop_orders: DataFrame, destination: Broker, *, topic: str = "order_rows"
+    shop_orders: DataFrame, destination: Broker, *, topic: str = "order_rows", strict: bool = False
 ) -> DataFrame:
-    """Insert the orders that its columns can hold into the CSV topic, and return all its rows."""
-    fits_price = F.col("price").isNull() | is_finite("price")
-    fits_quantity = F.col("quantity").eqNullSafe(F.col("quantity").try_cast("int"))
-    table = order_topic_table(destination, topic)
-    orders = shop_orders.where(fits_price & fits_quantity)
-    table.insert(orders.select("user_id", "price", "quantity"))
-    return table.read()
+    """Insert orders into the CSV topic, and return those that it cannot hold, with the reason.
+
+    Its prices are finite and its quantities have 32 bits. If strict, one order that does not fit
+    fails the job before any is inserted.
+    """
+    price, quantity = F.col("price"), F.col("quantity")
+    reason = F.when(~is_finite(price), "price_not_finite").when(
+        ~quantity.eqNullSafe(quantity.try_cast("int")), "quantity_too_large"
+    )
+    orders = shop_orders.select("user_id", price, quantity, reason.alias("reason"))
+    quarantine = materialize(orders.where(present("reason")))
+    if strict and (unfit := quarantine.first()):
+        raise ValueError(f"the topic {topic} cannot hold {unfit}")
+    fitting = orders.where(F.col("reason").isNull()).drop("reason")
+    order_topic_table(destination, topic).insert(fitting)
+    return quarantine
 
 
-def _decoded_tick() -> Column:
+def decoded_tick() -> Column:
+    """The tick that a message holds, or null if it is invalid."""
     return decode_json("msg_value", TICK_MESSAGE, required={"id"})
 
 

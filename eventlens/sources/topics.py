@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.folders import Folder, write_once
-from eventlens.operators.distinct import first_sightings
+from eventlens.operators.distinct import unlogged
 from eventlens.sources.tables import SCHEMAS, stream_parquet
 from eventlens.streaming.run import Run
 from eventlens.streaming.state import State
@@ -36,6 +36,7 @@ class Broker(Protocol):
         """The topics' messages as a stream. ``start`` only matters for the run's first start.
 
         ``readers`` asks for that many parallel tasks, which may be more than there are partitions.
+        A broker that repeats messages leaves this to :func:`new_messages`.
         """
 
     def publish(self, messages: DataFrame, write_id: str) -> None:
@@ -62,7 +63,7 @@ class StoredBroker:
             messages = self._after_first_start(messages, topics, run)
         elif start != "earliest":
             raise ValueError(f"start must be 'latest' or 'earliest', got {start!r}")
-        return messages.repartition(readers) if readers else messages
+        return messages
 
     def publish(self, messages: DataFrame, write_id: str) -> None:
         """Append the messages, unless this write is already there. One publisher at a time."""
@@ -140,8 +141,13 @@ class KafkaBroker:
         )
 
 
-def new_messages(messages: DataFrame, broker: Broker, state: State) -> DataFrame:
-    """The messages of a micro-batch without those at a position that was delivered before."""
+def new_messages(
+    messages: DataFrame, broker: Broker, state: State, readers: int | None = None
+) -> DataFrame:
+    """The messages of a micro-batch without those at a position that was delivered before.
+
+    The one shuffle that this takes also deals them out to the ``readers``.
+    """
     if not broker.repeats_messages:
         return messages
-    return first_sightings(messages, POSITION, state / "positions")
+    return unlogged(messages, POSITION, state / "positions", PARTITION, readers)

@@ -32,6 +32,22 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(zip(*columns, strict=True))
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the file scans of a DataFrame read when it was collected."""
+
+    def below(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return plan.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(plan.plan())
+        return sum(below(plan.children().apply(n)) for n in range(plan.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows. Doubles may differ by what summing in another order causes."""
     actual, expected = _comparable(actual), _comparable(expected)

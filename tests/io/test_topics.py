@@ -1,6 +1,7 @@
 """All messages here are made up for the tests, and some are corrupt on purpose."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -15,11 +16,13 @@ from pyspark.sql.datasource import (
 )
 
 from eventlens.folders import Folder
+from eventlens.operators.distinct import unlogged
 from eventlens.plans.topics import messages
 from eventlens.sources.topics import MESSAGE_SCHEMA, KafkaBroker, StoredBroker
-from eventlens.streaming.job import append_job
+from eventlens.streaming.consumer import consumer_job
 from eventlens.streaming.run import Run
-from tests.compare import bag
+from eventlens.streaming.state import BatchState
+from tests.compare import bag, rows_scanned
 
 
 @pytest.fixture
@@ -68,8 +71,28 @@ def test_a_subscription_starts_at_the_latest_offsets_only_once(dump, source, run
 
 def test_one_partition_can_have_many_readers(dump, source, run):
     dump.add(*(message(offset, b"") for offset in range(100)))
-    tasks = source.subscribe(["rates"], run, "earliest", readers=5).select(F.spark_partition_id())
-    assert len(bag(append_job(tasks.toDF("task"), run).finish())) == 5
+    tasks = set()
+
+    def deliver(decoded, state):
+        tasks.update(row.record for row in decoded.collect())
+
+    options = {"start": "earliest", "readers": 16}
+    consumer_job(source, "rates", run, F.spark_partition_id(), deliver, None, **options).catch_up()
+    assert len(tasks) == 16
+
+
+def test_a_batch_reads_only_the_logged_positions_that_it_could_repeat(spark, run):
+    def batch(number):
+        offsets = spark.range(1000 * number - 5, 1000 * (number + 1), 1, 1).toDF("offset")
+        return offsets.withColumn("part", F.lit(0))
+
+    for number in range(30):
+        state = BatchState(folder=run.folder / "seen", batch_id=number, is_last=False, tables={})
+        if number in (2, 29):
+            fresh = unlogged(batch(number), ["part", "offset"], replace(state, is_last=True), ["part"])
+            assert len(fresh.collect()) == 1000
+            assert rows_scanned(fresh) == 1005
+        state.log(batch(number))
 
 
 def test_inserts_into_a_topic_table_are_csv_without_the_computed_column(destination, table):
@@ -83,6 +106,18 @@ def test_inserts_into_a_topic_table_are_csv_without_the_computed_column(destinat
     )
 
 
+def test_orders_that_the_topic_cannot_hold_are_returned_or_refused(destination, table):
+    rows = [(1, 2.5, 2), (2, float("inf"), 1), (3, 1.0, 2**31)]
+    orders = table("user_id long, price double, quantity long", *rows)
+    with pytest.raises(ValueError, match="cannot hold"):
+        messages.insert_orders(orders, destination, strict=True)
+    assert bag(messages.insert_orders(orders, destination)) == Counter(
+        [(*rows[1], "price_not_finite"), (*rows[2], "quantity_too_large")]
+    )
+    inserted = messages.order_topic_table(destination).read().select("user_id", "cost")
+    assert bag(inserted) == Counter([(1, 5.0)])
+
+
 def test_kafka_is_asked_for_more_readers_than_partitions(spark):
     assert KafkaBroker(spark, "broker.invalid:9092").reader_options(["a", "b"], "latest", 64) == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
