@@ -1,152 +1,85 @@
-"""User-written Python logic over each key's rows in order, with state and event-time timers."""
+"""User-written logic over the keys of a stream, on Spark's own keyed state and event-time timers."""
 
-import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import partial
-from typing import Any
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import starmap
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructType
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import StructType
 
-from eventlens.functions import ColumnOrName
-from eventlens.functions.time import Duration, minus
-from eventlens.operators.progress import advance_watermark
-from eventlens.operators.records import Record, by_key, key_schema, map_records
-from eventlens.streaming.state import WHOLE_INPUT, State
 
-END_OF_INPUT_MICROS = 2**63 - 1
-
-
-@dataclass(slots=True)
 class KeyContext:
-    """What the logic knows about one key.
+    """The ``key`` being processed, with its state and its timers.
 
-    ``state`` is any picklable value and ``timers`` a set of event times in epoch microseconds. A
-    key with no timers and a state of None is forgotten.
+    Timers are event times in epoch milliseconds. Those up to the epoch fire just after it.
     """
 
-    key: tuple
-    state: Any = None
-    timers: set[int] = field(default_factory=set)
+    def __init__(self, handle: StatefulProcessorHandle, state_schema: str):
+        self.key: tuple = ()
+        self._handle, self._state = handle, handle.getValueState("state", state_schema)
+
+    @property
+    def state(self) -> tuple | None:
+        """A tuple of the logic's ``state_schema``. Setting it to None forgets the key."""
+        return self._state.get()
+
+    @state.setter
+    def state(self, value: tuple | None) -> None:
+        if value is None:
+            self._state.clear()
+        else:
+            self._state.update(value)
+
+    def set_timer(self, at_ms: int) -> None:
+        self._handle.registerTimer(max(at_ms, 1))
+
+    def delete_timer(self, at_ms: int) -> None:
+        self._handle.deleteTimer(max(at_ms, 1))
 
 
 class KeyedLogic:
-    """Subclass this. Both handlers return output records, dicts or tuples, of type ``schema``."""
+    """Subclass this. Both handlers return output tuples of type ``schema``."""
 
     schema: str
+    state_schema: str
 
     def set_up(self) -> None:
         """Called once in each task, before any row."""
 
-    def on_row(self, row: Record, context: KeyContext) -> Iterable[Record | tuple]:
+    def on_row(self, row: Row, context: KeyContext) -> Iterable[tuple]:
         raise NotImplementedError
 
-    def on_timer(self, micros: int, context: KeyContext) -> Iterable[Record | tuple]:
+    def on_timer(self, at_ms: int, context: KeyContext) -> Iterable[tuple]:
         return ()
 
 
-def process_keyed(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    logic: KeyedLogic,
-    *,
-    time: ColumnOrName | None = None,
-    max_delay: Duration = "0 seconds",
-    state: State = WHOLE_INPUT,
-) -> DataFrame:
-    """Run ``logic`` over each key's rows in ``order`` and return what it emits.
-
-    A timer fires after the rows of the micro-batch in which ``time`` gets more than ``max_delay``
-    past it, or when the input ends. Spark sorts the rows and they stream through Python, so no key
-    has to fit in memory. Arbitrary logic cannot be split, though: aggregate a busy key's rows first
-    or, better, state the logic as measures for :func:`~eventlens.operators.running.running`.
-    """
-    if state.is_last:
-        reached = F.lit(END_OF_INPUT_MICROS)
-    elif time is None:
-        reached = F.lit(None).cast("long")
-    else:
-        reached = F.unix_micros(minus(advance_watermark(rows, time, state / "clock"), max_delay))
-
-    work = rows.withColumn("_saved", F.lit(None).cast("binary"))
-    saved = (state / "keys").read(keys)
-    if saved is not None:
-        touched = rows.select(F.struct(*keys).alias("_touched")).distinct()
-        woken = saved.join(touched, F.struct(*keys) == F.col("_touched"), "left").where(
-            F.col("_saved").isNotNull()
-            & (F.col("_touched").isNotNull() | (F.col("_next_timer") < reached))
-        )
-        work = work.unionByName(woken.select(*keys, "_saved"), allowMissingColumns=True)
-
-    schema = (
-        key_schema(rows, keys)
-        .add("_saved", BinaryType())
-        .add("_next_timer", LongType())
-        .add("_output", StructType.fromDDL(logic.schema))
-    )
-    in_order = (
-        work.repartition(*keys)
-        .sortWithinPartitions(*keys, F.col("_saved").isNull(), *order)
-        .withColumn("_reached", reached)
-    )
-    results = map_records(in_order, partial(_run, logic, keys, not state.is_last), schema)
-    if not state.is_last:
-        results = state.pin(results)
-        changed = results.where(F.col("_output").isNull()).drop("_output")
-        (state / "keys").upsert(changed, keys, keep=F.col("_saved").isNotNull())
-    return results.where(F.col("_output").isNotNull()).select("_output.*")
-
-
-def running_fold(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str],
-    combine: Callable[[tuple, tuple], tuple],
-    state: State = WHOLE_INPUT,
-) -> DataFrame:
-    """Replace each row's ``values`` by ``combine(so_far, values)``, starting from the first row's.
-
-    ``combine`` need not be associative, which is why each key is folded by a single task.
+def process_keyed(stream: DataFrame, keys: Sequence[str], logic: KeyedLogic) -> DataFrame:
+    """The stream of what ``logic`` emits for a stream that has a watermark.
+
+    A key's rows come in no particular order within a micro-batch, and all in one task, so condense
+    a busy key's rows first. Timers fire after the rows, once the watermark has reached them.
     """
+    processor = _Processor(logic)
+    return stream.groupBy(*keys).transformWithState(processor, logic.schema, "append", "EventTime")
 
-    class Fold(KeyedLogic):
-        schema = rows.schema.toNullable().toDDL()
-
-        def on_row(self, row: Record, context: KeyContext) -> Iterable[Record]:
-            own = tuple(row[name] for name in values)
-            context.state = own if context.state is None else combine(context.state, own)
-            yield row | dict(zip(values, context.state, strict=True))
-
-    return process_keyed(rows, keys, order, Fold(), state=state)
-
-
-def _run(
-    logic: KeyedLogic, keys: Sequence[str], saves_state: bool, records: Iterator[Record]
-) -> Iterator[tuple]:
-    """One partition's outputs, and a row per key with its new state and its next timer."""
-    logic.set_up()
-    for key, of_key in by_key(records, keys):
-        context = KeyContext(key)
-        for output in _outputs(logic, context, of_key):
-            yield *key, None, None, output
-        if saves_state:
-            is_live = context.state is not None or context.timers
-            saved = pickle.dumps((context.state, context.timers)) if is_live else None
-            yield *key, saved, min(context.timers, default=None), None
-
-
-def _outputs(logic: KeyedLogic, context: KeyContext, records: Iterable[Record]) -> Iterator:
-    reached = None
-    for record in records:
-        saved, reached = record.pop("_saved"), record.pop("_reached")
-        if saved is None:
-            yield from logic.on_row(record, context)
-        else:
-            context.state, context.timers = pickle.loads(saved)
-    while reached is not None and (due := min(context.timers, default=reached)) < reached:
-        context.timers.remove(due)
-        yield from logic.on_timer(due, context)
+
+class _Processor(StatefulProcessor):
+    def __init__(self, logic: KeyedLogic):
+        self._logic, self._fields = logic, StructType.fromDDL(logic.schema).names
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._context = KeyContext(handle, self._logic.state_schema)
+        self._logic.set_up()
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        self._context.key = key
+        for row in rows:
+            yield from self._as_rows(self._logic.on_row(row, self._context))
+
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        self._context.key = key
+        outputs = self._logic.on_timer(expiredTimerInfo.getExpiryTimeInMs(), self._context)
+        return self._as_rows(outputs)
+
+    def _as_rows(self, outputs: Iterable[tuple]) -> Iterator[Row]:
+        return starmap(Row(*self._fields), outputs)

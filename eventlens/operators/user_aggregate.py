@@ -2,64 +2,107 @@
 
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from itertools import groupby
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from eventlens.operators.records import Record, by_key, key_schema, map_records
+from eventlens.operators.changelog import IS_ADD
+from eventlens.operators.key_runs import as_batches, key_runs
+from eventlens.streaming.state import WHOLE_INPUT, State
 
-MAX_OPEN_ACCUMULATORS = 100_000
+RESULTS = "results"
 
 
 class Aggregator:
-    """Subclass this. An accumulator is any picklable value, and results have type ``schema``."""
+    """Subclass this. An accumulator is any picklable value, and results have type ``schema``.
+
+    Every task accumulates its own rows, and the accumulators are merged. A row may therefore be
+    retracted from another accumulator than the one that it was added to.
+    """
 
     schema: str
 
-    def start(self) -> Any:
+    def create(self) -> Any:
         """The accumulator of no rows."""
         raise NotImplementedError
 
-    def add(self, accumulator: Any, row: Record) -> Any:
+    def add(self, accumulator: Any, rows: pa.RecordBatch) -> Any:
+        raise NotImplementedError
+
+    def retract(self, accumulator: Any, rows: pa.RecordBatch) -> Any:
+        """Undo :meth:`add`. Only needed for changelogs."""
         raise NotImplementedError
 
     def merge(self, accumulator: Any, other: Any) -> Any:
         """Combine two accumulators. They can come in any order."""
         raise NotImplementedError
 
-    def results(self, accumulator: Any) -> Iterable[Record | tuple]:
+    def results(self, key: tuple, accumulator: Any) -> Iterable[dict | tuple]:
         """The group's result rows: one for an ordinary aggregate, any number for a ranking."""
         raise NotImplementedError
 
 
 def aggregate_with(rows: DataFrame, keys: Sequence[str], aggregator: Aggregator) -> DataFrame:
-    """The keys and results of each group. Tasks accumulate first, and only that is shuffled."""
-
-    def accumulate(records: Iterator[Record]) -> Iterator[tuple]:
-        partials: dict[tuple, Any] = {}
-        for record in records:
-            key = tuple(record[name] for name in keys)
-            so_far = partials[key] if key in partials else aggregator.start()
-            partials[key] = aggregator.add(so_far, record)
-            if len(partials) == MAX_OPEN_ACCUMULATORS:
-                yield from _drain(partials)
-        yield from _drain(partials)
-
-    def finish(records: Iterator[Record]) -> Iterator[tuple]:
-        for key, partials in by_key(records, keys):
-            merged = reduce(aggregator.merge, (pickle.loads(p["_partial"]) for p in partials))
-            yield from ((*key, result) for result in aggregator.results(merged))
-
-    partial_schema = key_schema(rows, keys).add("_partial", BinaryType())
-    result_schema = key_schema(rows, keys).add("_result", StructType.fromDDL(aggregator.schema))
-    shuffled = map_records(rows, accumulate, partial_schema).repartition(*keys)
-    results = map_records(shuffled.sortWithinPartitions(*keys), finish, result_schema)
-    return results.select(*keys, "_result.*")
-
-
-def _drain(partials: dict[tuple, Any]) -> Iterator[tuple]:
-    while partials:
-        key, accumulator = partials.popitem()
-        yield *key, pickle.dumps(accumulator)
+    """The keys and results of each group of a table."""
+    return result_rows(aggregate_changes(rows.withColumn(IS_ADD, F.lit(True)), keys, aggregator))
+
+
+def aggregate_changes(
+    changes: DataFrame, keys: Sequence[str], aggregator: Aggregator, state: State = WHOLE_INPUT
+) -> DataFrame:
+    """Add the rows whose ``is_add`` is true and retract the others.
+
+    Returns the keys and the array ``results`` of each group that changed. It is empty for a group
+    that has no rows left. Tasks accumulate first, and only their accumulators are shuffled.
+    """
+    partial_schema = changes.select(*keys).schema.toNullable()
+    partial_schema.add("_rows", "long").add("_accumulator", "binary")
+    result_type = ArrayType(StructType.fromDDL(aggregator.schema))
+    merged_schema = StructType(list(partial_schema)).add(RESULTS, result_type)
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for key, runs in groupby(key_runs(batches, [*keys, IS_ADD]), lambda run: run[0][:-1]):
+            accumulator, count = aggregator.create(), 0
+            for (*_, is_add), slices in runs:
+                update, sign = (aggregator.add, 1) if is_add else (aggregator.retract, -1)
+                for rows in slices:
+                    accumulator, count = update(accumulator, rows), count + sign * rows.num_rows
+            yield *key, count, pickle.dumps(accumulator)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for key, slices in key_runs(batches, keys):
+            parts = (
+                (rows, pickle.loads(packed))
+                for batch in slices
+                for rows, packed in zip(batch["_rows"].to_pylist(), batch["_accumulator"].to_pylist())
+            )
+            count, accumulator = next(parts)
+            for rows, other in parts:
+                count, accumulator = count + rows, aggregator.merge(accumulator, other)
+            results = list(aggregator.results(key, accumulator)) if count else []
+            yield *key, count, pickle.dumps(accumulator), results
+
+    partials = changes.sortWithinPartitions(*keys, F.desc(IS_ADD)).mapInArrow(
+        lambda batches: as_batches(accumulate(batches), partial_schema), partial_schema
+    )
+    if (saved := state.read(keys, keys_of=changes)) is not None:
+        partials = partials.unionByName(saved)
+    group = keys or [F.lit(False)]
+    merged = (
+        partials.repartition(*group)
+        .sortWithinPartitions(*group)
+        .mapInArrow(lambda batches: as_batches(merge(batches), merged_schema), merged_schema)
+    )
+    if not state.is_last:
+        merged = state.pin(merged)
+        state.upsert(merged.drop(RESULTS), keys, keep=F.col("_rows") != 0)
+    return merged.select(*keys, RESULTS)
+
+
+def result_rows(groups: DataFrame) -> DataFrame:
+    """One row for each result in what :func:`aggregate_changes` returns."""
+    return groups.select(*groups.drop(RESULTS).columns, F.inline(RESULTS))

@@ -1,21 +1,24 @@
 """Tumbling and sliding time windows, aligned to the epoch, start included and end excluded."""
 
-from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from datetime import UTC, datetime
+from itertools import groupby
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens.functions import ColumnOrName
-from eventlens.functions.time import Duration, interval, millis
+from eventlens.functions.time import Duration, interval
+from eventlens.operators.key_runs import as_batches, key_runs
+from eventlens.operators.user_aggregate import Aggregator, aggregate_with
 from eventlens.streaming.watermarks import CLOCK, Watermark
 
 WINDOW_START = "window_start"
 WINDOW_END = "window_end"
 
-WindowFunction = Callable[[tuple, datetime, datetime, pd.DataFrame], pd.DataFrame]
+WindowFunction = Callable[[tuple, datetime, datetime, Iterable[pa.RecordBatch]], Iterable[tuple]]
 
 
 def assign_windows(
@@ -59,24 +62,51 @@ def apply_to_windows(
     time: ColumnOrName,
     size: Duration,
     function: WindowFunction,
-    schema: str | StructType,
-    max_rows: int = 5_000_000,
+    schema: str,
+    passes: int = 1,
 ) -> DataFrame:
-    """Call ``function(key, start, end, rows)`` for every key and window of a table.
+    """The tuples that ``function(key, start, end, batches)`` yields for every key and window.
 
-    The function sees a whole window in memory, so a window of more than ``max_rows`` rows fails the
-    job. Use :func:`window_aggregate` wherever an aggregate can state the result. On a stream, pass
-    each micro-batch through :func:`~eventlens.operators.progress.hold_until_closed` first.
+    ``batches`` are the window's rows as Arrow batches. They stream out of Spark's sort, so a window
+    need not fit in memory, and can be gone through up to ``passes`` times. One task sees the whole
+    window, though: :func:`reduce_windows` and :func:`window_aggregate` share it among all.
     """
-    length = timedelta(milliseconds=millis(size))
-    windowed = assign_windows(rows, time, size).withColumn("_start", F.unix_micros(WINDOW_START))
-    largest = windowed.groupBy(*keys, "_start").count().agg(F.max("count")).first()[0] or 0
-    if largest > max_rows:
-        raise ValueError(f"a window has {largest} rows, more than max_rows={max_rows}")
-
-    def call(group: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        start = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=int(group[-1]))
-        return function(group[:-1], start, start + length, frame.drop(columns="_start"))
-
-    grouped = windowed.drop(WINDOW_START, WINDOW_END).groupBy(*keys, "_start")
-    return grouped.applyInPandas(call, schema)
+    group, fields = [*keys, WINDOW_START, WINDOW_END], rows.columns
+    result_type = StructType.fromDDL(schema)
+
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        runs = key_runs(batches, [*group, "_pass"])
+        for (*key, start, end), scans in groupby(runs, lambda run: run[0][:-1]):
+            bounds = start.astimezone(UTC), end.astimezone(UTC)
+            yield from function(tuple(key), *bounds, _Passes(scans, fields))
+
+    return (
+        assign_windows(rows, time, size)
+        .repartition(*group)
+        .withColumn("_pass", F.explode(F.sequence(F.lit(1), F.lit(passes))))
+        .sortWithinPartitions(*group, "_pass")
+        .mapInArrow(lambda batches: as_batches(call(batches), result_type), result_type)
+    )
+
+
+def reduce_windows(
+    rows: DataFrame, keys: Sequence[str], time: ColumnOrName, size: Duration, aggregator: Aggregator
+) -> DataFrame:
+    """The keys, bounds and results of every window, reduced in each task before the shuffle.
+
+    The key that the aggregator finishes with ends in the window's start and end.
+    """
+    windowed = assign_windows(rows, time, size)
+    return aggregate_with(windowed, [*keys, WINDOW_START, WINDOW_END], aggregator)
+
+
+class _Passes:
+    """A window's batches. Each iteration takes the next of the copies that Spark delivers."""
+
+    def __init__(self, scans: Iterator[tuple], fields: list[str]):
+        self._scans, self._fields = scans, fields
+
+    def __iter__(self) -> Iterator[pa.RecordBatch]:
+        for _, batches in self._scans:
+            return (batch.select(self._fields) for batch in batches)
+        raise ValueError("the function went through a window more often than passes allows")

@@ -3,20 +3,20 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from eventlens.functions import present
-from eventlens.functions.time import Duration, millis
+from eventlens.functions.time import Duration, millis, plus
 from eventlens.operators.inactivity import quiet_counts
 from eventlens.operators.keyed_process import KeyContext, KeyedLogic, process_keyed
 from eventlens.operators.ranking import with_position
-from eventlens.operators.records import Record
 from eventlens.operators.sessions import SESSION_START, session_aggregate
-from eventlens.streaming.job import Job, stateful_job, upsert_job
+from eventlens.streaming.event_time import gated_job
+from eventlens.streaming.job import Job, append_job, stateful_job, upsert_job
 from eventlens.streaming.run import Run
 from eventlens.streaming.state import State
-from eventlens.streaming.watermarks import DEFAULT_MAX_DELAY
+from eventlens.streaming.watermarks import DEFAULT_MAX_DELAY, Watermark
 
 
 def event_time() -> Column:
@@ -72,19 +72,24 @@ class RideDeadline(KeyedLogic):
 
     limit_micros: int
     schema = "ride_id bigint, started bigint, deadline bigint"
+    state_schema = "started bigint, ended bigint, timer_ms bigint"
 
-    def on_row(self, row: Record, context: KeyContext) -> Iterable[tuple]:
-        started, ended = context.state or (None, None)
-        started, ended = _earlier(started, row["started"]), _earlier(ended, row["ended"])
-        context.state = started, ended
+    def on_row(self, row: Row, context: KeyContext) -> Iterable[tuple]:
+        started, ended, old_timer = context.state or (None, None, None)
+        started, ended = _earlier(started, row.started), _earlier(ended, row.ended)
         # An END without a START gets a timer too, only so that it is forgotten in the end.
-        context.timers = {(row["latest"] if started is None else started) + self.limit_micros}
+        timer = ((row.latest if started is None else started) + self.limit_micros) // 1000 + 1
+        context.state = started, ended, timer
+        if timer != old_timer:
+            context.set_timer(timer)
+            if old_timer is not None:
+                context.delete_timer(old_timer)
         return ()
 
-    def on_timer(self, micros: int, context: KeyContext) -> Iterable[tuple]:
-        (started, ended), context.state = context.state, None
-        if started is not None and (ended is None or ended > micros):
-            yield *context.key, started, micros
+    def on_timer(self, at_ms: int, context: KeyContext) -> Iterable[tuple]:
+        (started, ended, _), context.state = context.state, None
+        if started is not None and (ended is None or ended > started + self.limit_micros):
+            yield *context.key, started, started + self.limit_micros
 
 
 def alert_unfinished_rides(
@@ -98,29 +103,37 @@ def alert_unfinished_rides(
 
     A ride is judged once event time is max_delay past its deadline, which gives a late END the
     chance to clear it. Rides without a START raise nothing.
+    Events that come after their ride was judged go to the side output ``late``, so a redelivered
+    START raises no false or second alert.
     """
     logic = RideDeadline(millis(limit) * 1000)
     is_start, micros = F.col("is_start"), F.unix_micros(event_time())
+    latest = F.greatest(event_time(), "start_time")
 
-    def step(events: DataFrame, state: State) -> DataFrame:
-        # One row per ride reaches Python, however often its events were delivered.
+    def condense(events: DataFrame) -> DataFrame:
+        """One row per ride reaches Python, however often its events were delivered."""
         rides = events.groupBy("ride_id").agg(
             F.min(F.when(is_start, micros)).alias("started"),
             F.min(F.when(~is_start, micros)).alias("ended"),
-            F.max(F.greatest(micros, F.unix_micros("start_time"))).alias("latest"),
+            F.max(F.unix_micros(latest)).alias("latest"),
         )
-        time = F.timestamp_micros("latest")
-        alerts = process_keyed(
-            rides, ["ride_id"], [], logic, time=time, max_delay=max_delay, state=state
-        )
-        return alerts.select(
+        # Where no other batch can bring a further event, a ride that ended in time needs no timer.
+        in_time = (F.col("ended") <= F.col("started") + logic.limit_micros).eqNullSafe(True)
+        return rides.where(~in_time) if run.is_one_pass else rides
+
+    def build(rides: DataFrame, watermark: Watermark) -> Job:
+        clocked = watermark.apply(rides, plus(F.timestamp_micros("latest"), limit), lead=limit)
+        alerts = process_keyed(clocked, ["ride_id"], logic).select(
             "ride_id",
             F.timestamp_micros("started").alias("start_time"),
             F.timestamp_micros("deadline").alias("deadline"),
         )
+        return append_job(alerts, run)
 
     events = taxi_rides.select("ride_id", "is_start", "start_time", "end_time")
-    return stateful_job(events.where(present(event_time())), run, step)
+    deadline = plus(F.coalesce("start_time", "end_time"), limit)
+    timed = events.where(present(event_time()))
+    return gated_job(timed, run, latest, max_delay, build, due=deadline, condense=condense)
 
 
 def maintain_ride_states(taxi_rides: DataFrame, taxi_fares: DataFrame, run: Run) -> Job:

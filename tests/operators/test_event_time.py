@@ -1,7 +1,6 @@
 from collections import Counter
 from dataclasses import replace
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,20 +71,29 @@ def test_timers_fire_once_even_if_the_job_stopped_right_after_its_last_batch(fee
 
 def test_a_window_function_sees_key_bounds_and_rows(table):
     def spread(key, start, end, rows):
-        width = rows["value"].max() - rows["value"].min()
-        return pd.DataFrame({"key": key, "start": start, "end": end, "spread": width})
+        values = [value for batch in rows for value in batch["value"].to_pylist()]
+        yield *key, start, end, max(values) - min(values)
 
     schema = "key long, start timestamp, end timestamp, spread long"
     arguments = (["key"], time(), "3 ms", spread, schema)
     rows = table(KEYED, *KEYED_VALUES)
     assert bag(apply_to_windows(rows, *arguments)) == Counter([(1, 0, 3, 21), (2, 3, 6, 18)])
-    with pytest.raises(ValueError, match="a window has 3 rows"):
-        apply_to_windows(rows, *arguments, max_rows=2)
+
+
+def test_a_busy_window_comes_in_batches_as_often_as_asked(spark):
+    def sizes(key, start, end, rows):
+        for _ in range(2):
+            lengths = [batch.num_rows for batch in rows]
+            yield sum(lengths), max(lengths)
+
+    rows = spark.range(25_000).toDF("ts")
+    found = apply_to_windows(rows, [], time(), "1 hour", sizes, "rows int, largest int", passes=2)
+    assert bag(found) == Counter([(25_000, 10_000)] * 2)
 
 
 def test_a_window_function_sees_a_streamed_window_once_and_whole(feed, run):
     def listed(key, start, end, rows):
-        return pd.DataFrame({"times": [str(sorted(rows["ts"].tolist()))]})
+        yield (str(sorted(ts for batch in rows for ts in batch["ts"].to_pylist())),)
 
     def step(batch, state):
         closed = hold_until_closed(batch, time(), "10 ms", "5 ms", state)

@@ -3,18 +3,29 @@ from collections import Counter
 from contextlib import asynccontextmanager
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from eventlens.operators.keyed_process import KeyedLogic, process_keyed, running_fold
+from eventlens.operators.folds import running_fold
+from eventlens.operators.key_runs import key_runs
+from eventlens.operators.keyed_process import KeyedLogic, process_keyed
 from eventlens.operators.lookup import Service, look_up
 from eventlens.operators.user_aggregate import Aggregator, aggregate_with
+from eventlens.streaming.event_time import gated_job
 from eventlens.streaming.job import append_job, stateful_job
 from tests.compare import bag
 
 
+def test_a_key_runs_on_across_batches_even_if_it_is_null_or_nan():
+    keys = [None, None, None, 1.0, 2.0, 2.0, 2.0, float("nan"), float("nan")]
+    runs = key_runs(pa.table({"key": keys}).to_batches(max_chunksize=2), ["key"])
+    found = [(str(key), sum(map(len, batches))) for (key,), batches in runs]
+    assert found == [("None", 3), ("1.0", 1), ("2.0", 3), ("nan", 2)]
+
+
 def test_a_fold_need_not_be_associative_and_continues_across_batches(feed, run):
     points = feed("key string, seq int, x int, y int")
 
@@ -35,25 +46,27 @@ def test_a_fold_need_not_be_associative_and_continues_across_batches(feed, run):
 def test_timers_fire_for_keys_without_new_rows_and_cleared_state_is_gone(feed, run):
     class CountUntilTimer(KeyedLogic):
         schema = "key string, rows int"
+        state_schema = "rows int"
 
         def set_up(self):
             self.wait = 10
 
         def on_row(self, row, context):
-            context.state = (context.state or 0) + 1
-            context.timers = {row["micros"] + self.wait}
+            if (state := context.state) is None:
+                context.set_timer(row.ms + self.wait)
+            context.state = (1 + (state[0] if state else 0),)
             return ()
 
-        def on_timer(self, micros, context):
-            yield {"key": context.key[0], "rows": context.state}
+        def on_timer(self, at_ms, context):
+            yield *context.key, *context.state
             context.state = None
 
-    def step(batch, state):
-        time = F.timestamp_micros("micros")
-        return process_keyed(batch, ["key"], ["micros"], CountUntilTimer(), time=time, state=state)
+    def build(stream, watermark):
+        clocked = watermark.apply(stream, F.timestamp_millis("ms"))
+        return append_job(process_keyed(clocked, ["key"], CountUntilTimer()), run)
 
-    rows = feed("key string, micros bigint")
-    job = stateful_job(rows.stream, run, step)
+    rows = feed("key string, ms bigint")
+    job = gated_job(rows.stream, run, F.timestamp_millis("ms"), "0 ms", build)
     rows.add(("a", 1), ("a", 2))
     assert not bag(job.catch_up().result())
     rows.add(("b", 50))
@@ -66,16 +79,16 @@ def test_a_python_aggregate_is_accumulated_in_every_task_and_then_merged(spark):
     class TwoLargest(Aggregator):
         schema = "rank int, id long, tasks int"
 
-        def start(self):
+        def create(self):
             return [], 1
 
-        def add(self, accumulator, row):
-            return self.merge(accumulator, ([row["id"]], 0))
+        def add(self, accumulator, rows):
+            return self.merge(accumulator, (rows["id"].to_pylist(), 0))
 
         def merge(self, accumulator, other):
             return sorted(accumulator[0] + other[0])[-2:], accumulator[1] + other[1]
 
-        def results(self, accumulator):
+        def results(self, key, accumulator):
             largest, tasks = accumulator
             return [(rank, value, tasks) for rank, value in enumerate(reversed(largest), start=1)]
 
