@@ -6,13 +6,13 @@ from importlib import import_module
 from eventlens.plans import Query
 from eventlens.plans.audience import active_users, journeys, view_counts
 from eventlens.plans.cards import fraud
-from eventlens.plans.orders import backfill, prices, tables
-from eventlens.plans.rides import durations, exports, fares, geography, lifecycle
-from eventlens.plans.sensors import arrivals, channels, windows
+from eventlens.plans.orders import backfill, peaks, prices, tables
+from eventlens.plans.rides import durations, earnings, exports, fares, geography, lifecycle, routes
+from eventlens.plans.sensors import arrivals, channels, outliers, windows
 from eventlens.plans.shapes import patterns
 from eventlens.plans.text import lines, words
 from eventlens.plans.ticks import counts, delivery
-from eventlens.plans.topics import messages
+from eventlens.plans.topics import audit, messages
 
 JOBS = (
     active_users.track_active_users,
@@ -45,6 +45,7 @@ JOBS = (
     tables.publish_order_view,
     tables.abbreviate_regions,
     tables.split_region_words,
+    peaks.query_orders,
     backfill.trace_order_progress,
     geography.cleanse_rides,
     geography.locate_rides,
@@ -64,6 +65,8 @@ JOBS = (
     fares.name_drivers,
     fares.rank_drivers_by_tips,
     fares.find_median_fares,
+    earnings.maintain_driver_earnings,
+    routes.report_routes,
     exports.export_fares,
     exports.export_rides,
     durations.train_duration_model,
@@ -76,6 +79,7 @@ JOBS = (
     arrivals.report_quiet_sensors,
     windows.sum_windows,
     windows.find_window_minima,
+    outliers.find_outliers,
     windows.capture_late_readings,
     windows.divert_negative_readings,
     channels.pair_in_windows,
@@ -105,6 +109,7 @@ JOBS = (
     messages.publish_ticks,
     messages.follow_order_topic,
     messages.insert_orders,
+    audit.audit_delivery,
 )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans.orders import backfill, prices, tables
+from eventlens.plans.orders import backfill, peaks, prices, tables
 from eventlens.sources.replay import replay
 from eventlens.sources.tables import read_table
 from eventlens.streaming.backfill import stream_through
@@ -60,6 +60,11 @@ def order_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.profile_order_table(read_table(spark, data_dir, "shop_orders"))
 
 
+def order_peaks_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's orders per hour, with the busiest minute, by continuous SQL."""
+    return stream_through(peaks.query_orders, spark, data_dir, "shop_orders")
+
+
 def distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One id and name per buyer."""
     return tables.list_buyers(read_table(spark, data_dir, "shop_orders"))

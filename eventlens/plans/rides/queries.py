@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.folders import scratch_folder
-from eventlens.plans.rides import durations, exports, fares, geography, lifecycle
+from eventlens.plans.rides import durations, earnings, exports, fares, geography, lifecycle, routes
 from eventlens.sources.tables import read_table
 from eventlens.streaming.backfill import stream_through
 
@@ -103,6 +103,17 @@ def hourly_fare_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.find_median_fares(read_table(spark, data_dir, "taxi_fares"))
 
 
+def driver_earnings_retracting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each taxi driver's rides, tips, fares and tip rate, after all corrections."""
+    return stream_through(earnings.maintain_driver_earnings, spark, data_dir, "taxi_fares")
+
+
+def taxi_route_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, their median duration and their revenue, from each grid cell to each other."""
+    tables = (read_table(spark, data_dir, name) for name in ("taxi_rides", "taxi_fares"))
+    return routes.report_routes(*tables, scratch_folder(spark))
+
+
 def fare_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the fare export."""
     return exports.export_fares(read_table(spark, data_dir, "taxi_fares"), scratch_folder(spark))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans.sensors import arrivals, channels, windows
+from eventlens.plans.sensors import arrivals, channels, outliers, windows
 from eventlens.streaming.backfill import stream_through
 
 
@@ -46,6 +46,11 @@ def window_min(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_through(windows.find_window_minima, spark, data_dir, "sensor_readings")
 
 
+def sensor_window_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that lie far from their sensor's median of the hour."""
+    return stream_through(outliers.find_outliers, spark, data_dir, "sensor_readings")
+
+
 def late_reading_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late readings and positive on-time readings, each with its route."""
     return stream_through(windows.capture_late_readings, spark, data_dir, "sensor_readings")

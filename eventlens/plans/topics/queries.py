@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.folders import Folder, scratch_folder
-from eventlens.plans.topics import messages
+from eventlens.plans.topics import audit, messages
 from eventlens.sources.tables import read_table, table_path
 from eventlens.sources.topics import POSITION, StoredBroker
 from eventlens.streaming.backfill import stream_through
@@ -55,9 +55,16 @@ def topic_json_producer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_topic_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shop orders with their cost, after a round trip through a CSV topic."""
+    """Shop orders with their cost, after a round trip through a CSV topic, or why it refused them."""
     orders, broker = read_table(spark, data_dir, "shop_orders"), StoredBroker(scratch_folder(spark))
-    return messages.insert_orders(orders, broker).drop("partition_no", "msg_offset")
+    quarantine = messages.insert_orders(orders, broker)
+    inserted = messages.order_topic_table(broker).read().drop("partition_no", "msg_offset")
+    return inserted.unionByName(quarantine, allowMissingColumns=True)
+
+
+def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of tick ids that reached their topic once, repeatedly or never."""
+    return audit.audit_delivery(_dump(spark, data_dir))
 
 
 def _dump(spark: SparkSession, data_dir: str) -> StoredBroker:
