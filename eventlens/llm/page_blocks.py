@@ -1,8 +1,8 @@
 """A page as nested block elements and the blocks of text between their tags.
 
-An element's *role* stands for its path from the root, with the names of classes and ids. Containers
-without a name are told apart by what they begin with. Elements that a site's template writes at the
-same place thus have the same role on all of its pages.
+An element's *role* stands for its path from the root, with the names of classes and ids. Generic
+containers are also told apart by what they begin with. Elements that a site's template writes at
+the same place thus have the same role on all of its pages.
 """
 
 import re
@@ -19,7 +19,7 @@ BLOCK_TAGS = CONTAINERS.union(
     "address blockquote caption dd details dl dt fieldset figcaption figure hgroup li ol p pre"
     " summary tfoot th thead ul".split(),
 )
-NAMELESS_PARTS = frozenset(["div", "section", "td"])
+GENERIC_TAGS = frozenset(["div", "section", "td"])
 LINE_BREAKS = frozenset(["br", "hr"])
 
 # Elements whose content is no text of the page: first those that hold no markup, then the rest.
@@ -47,7 +47,7 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-NUMBER = re.compile(r"\d+")
+SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+")
 
 
 @dataclass
@@ -90,8 +90,9 @@ class Page:
         self._add_text(html[position:])
         self._finish_block()
         for element in self.elements[1:]:
-            mark = element.names or (element.begins_with if element.tag in NAMELESS_PARTS else "")
-            element.role = _token(self.elements[element.parent].role, f"<{element.tag} {mark}")
+            content = element.begins_with if element.tag in GENERIC_TAGS else ""
+            step = f"<{element.tag} {element.names}>{content}"
+            element.role = _token(self.elements[element.parent].role, step)
 
     def token_of(self, block: Block) -> int:
         """What stands for a block's text in its role."""
@@ -126,7 +127,8 @@ class Page:
                 self._open.pop()
             if len(self._open) < MAX_DEPTH:
                 self._note_content(f"<{tag}")
-                self.elements.append(Element(tag, attributes and _names(attributes), self._open[-1]))
+                names = _names(attributes) if attributes else ""
+                self.elements.append(Element(tag, names, self._open[-1]))
                 self._open.append(len(self.elements) - 1)
         elif tag in LINE_BREAKS:
             self._finish_block()
@@ -151,12 +153,12 @@ def _token(parent_role: int, text: str) -> int:
 
 
 def _names(attributes: str) -> str:
-    """Classes, id and roles without their numbers, and ``hidden`` if the element is not shown."""
+    """Classes, id and roles without serial numbers, and ``hidden`` for an element not shown."""
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     names = [values.get(name, "") for name in ("class", "id", "role", "itemprop")]
     if "hidden" in values or HIDING_STYLE.search(values.get("style", "")):
         names.append("hidden")
-    return " ".join(NUMBER.sub("", " ".join(names)).split())
+    return " ".join(SERIAL_NUMBER.sub("", " ".join(names)).split())
 
 
 def _after_element(html: str, position: int, tag: str) -> int:

@@ -29,7 +29,12 @@ QUALIFIERS = frozenset("category has no tag with without".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # A container is entered in search of the article if it holds this share of its parent's prose.
-DOMINANT_SHARE = 0.6
+# Prose under a headline counts several times.
+DOMINANT_SHARE = 0.5
+HEADLINE_WEIGHT = 4
+
+# Text is a list of links if they make up this share of its letters and digits.
+LINK_SHARE = 0.8
 
 
 def visible_blocks(page: Page) -> list[Block]:
@@ -105,7 +110,7 @@ def _article(page: Page, slots: list[Block], prose: Mapping[int, float]) -> list
     if found and region not in declared and not _has_headline(page, region):
         before = slots[: slots.index(found[0])]
         found = [block for block in before if page.elements[block.element].tag == "h1"][-1:] + found
-    return _without_link_lists(page, found)
+    return _without_link_lists(page, found, trusted=region in declared)
 
 
 def _is_article(element: Element) -> bool:
@@ -126,7 +131,7 @@ def _furniture_marks(element: Element) -> set[str]:
 
 
 def _wrappers(page: Page) -> set[int]:
-    """Elements that hold the headline, paragraphs and most of the text, whatever they are called."""
+    """Elements that hold the headline, paragraphs and most of the text, whatever their names."""
     tags = [element.tag for element in page.elements]
     text = _within(page, ((block.element, len(block.text)) for block in page.blocks))
     headlines = _within(page, ((number, tag in ("h1", "main")) for number, tag in enumerate(tags)))
@@ -166,12 +171,25 @@ def _dominant_container(page: Page, prose: Mapping[int, float], role: int) -> in
     """Descend from ``role`` to where the prose spreads out or a headline stands beside it."""
     children, occurrences = defaultdict(dict), Counter(element.role for element in page.elements)
     for element in page.elements[1:]:
-        children[page.elements[element.parent].role][element.role] = element.tag
+        if prose[element.role]:
+            children[page.elements[element.parent].role][element.role] = element.tag
+    headlines = ((n, prose[e.role]) for n, e in enumerate(page.elements) if e.tag == "h1")
+    titles = _within(page, headlines)
+    headed = {e.role for e, title in zip(page.elements, titles) if 0 < title < prose[e.role]}
+
+    def weight(child: int) -> float:
+        if child in headed:
+            return HEADLINE_WEIGHT * prose[child]
+        # A list of like boxes, such as comments or teasers, weighs as much as one of them.
+        boxes = [r for r, tag in children[child].items() if children[r] and tag in ("div", "li")]
+        repeats = (occurrences[box] for box in boxes if 2 * prose[box] > prose[child])
+        return prose[child] / max(repeats, default=1)
+
     while True:
-        containers = [child for child, tag in children[role].items() if tag in CONTAINERS]
-        best = max(containers, key=prose.get, default=None)
-        beside = {tag for child, tag in children[role].items() if prose[child]}
-        if best is None or prose[best] <= DOMINANT_SHARE * prose[role] or {"h1", "p"} <= beside:
+        weights = {r: weight(r) for r, tag in children[role].items() if tag in CONTAINERS}
+        total = prose[role] + sum(weights[child] - prose[child] for child in weights)
+        best, beside = max(weights, key=weights.get, default=None), set(children[role].values())
+        if best is None or weights[best] <= DOMINANT_SHARE * total or {"h1", "p"} <= beside:
             return role
         # Repeated containers that hold bare text or stand among paragraphs are parts of the text.
         if occurrences[best] > occurrences[role] and (not children[best] or "p" in beside):
@@ -179,13 +197,21 @@ def _dominant_container(page: Page, prose: Mapping[int, float], role: int) -> in
         role = best
 
 
-def _without_link_lists(page: Page, blocks: list[Block]) -> list[Block]:
-    """Drop the roles, other than paragraphs and headings, whose text is nearly all links."""
-    links, text = Counter(), Counter()
-    for block in blocks:
+def _without_link_lists(page: Page, blocks: list[Block], trusted: bool) -> list[Block]:
+    """Drop the roles whose text is nearly all links. Headings stay, and so do the paragraphs of a
+    ``trusted`` region; other paragraphs are judged one by one."""
+
+    def unit(block: Block) -> int | Block | None:
         element = page.elements[block.element]
-        if element.tag != "p" and element.tag not in HEADINGS:
-            links[element.role] += block.link_chars
-            text[element.role] += sum(map(str.isalnum, block.text))
-    lists = {role for role in links if links[role] > 0.8 * text[role]}
-    return [block for block in blocks if page.elements[block.element].role not in lists]
+        if element.tag in HEADINGS or (trusted and element.tag == "p"):
+            return None
+        return block if element.tag == "p" else element.role
+
+    links, letters = Counter(), Counter()
+    for block in blocks:
+        links[unit(block)] += block.link_chars
+    for block in blocks:
+        if links[unit(block)]:
+            letters[unit(block)] += sum(map(str.isalnum, block.text))
+    lists = {key for key in letters if key is not None and links[key] > LINK_SHARE * letters[key]}
+    return [block for block in blocks if unit(block) not in lists]

@@ -31,7 +31,8 @@ ARROW_OUTLINE = pa.list_(pa.struct(dict.fromkeys(["token", "parent", "n", "prose
 @dataclass(frozen=True)
 class TemplateRule:
     """A class is frequent if it is on at least ``min_pages`` different pages of a host and on
-    ``min_page_share`` of them. The share bounds a template at that many times a mean page's size."""
+    ``min_page_share`` of them. A template thus has at most a mean page's tokens over that share.
+    """
 
     min_pages: int = 3
     min_page_share: float = 0.1
@@ -46,7 +47,7 @@ def deduce_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> D
 
     A token is valid if it has the same position in its class on every page. Text must also nest:
     its class must hold an element, and the element around it must be in that class or occur equally
-    often on all pages. A sentence that happens to be among the paragraphs of every article does not.
+    often on all pages. A sentence that all articles happen to have as a paragraph does not.
     """
     page = F.struct(url_host(or_empty("url")).alias("host"), F.xxhash64("html").alias("page"))
     outlined = pages.select(
@@ -64,7 +65,7 @@ def deduce_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> D
     vector = F.bit_xor(F.xxhash64("page", "n")).alias("token_class")
     varies = (F.min("n") < F.max("n")).alias("varies")
     classes = Lookup(per_key(uses, host_token, vector, varies))
-    uses = classes.attach(uses, host_token, "own").withColumn("token_class", F.col("own.token_class"))
+    uses = classes.attach(uses, host_token, "own").select("*", "own.token_class")
     position = F.row_number().over(Window.partitionBy("host", "page", "token_class").orderBy("pos"))
     tokens = (
         uses.withColumn("position", position)
@@ -78,11 +79,9 @@ def deduce_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> D
         .withColumn("is_text", F.col("mean_prose").isNull())
     )
     tokens = classes.attach(tokens, F.struct("host", F.col("parent").alias("token")), "around")
+    has_element = F.some(~F.col("is_text")).over(Window.partitionBy("host", "token_class"))
     tokens = tokens.withColumns(
-        {
-            "parent_class": F.col("around.token_class"),
-            "has_element": F.some(~F.col("is_text")).over(Window.partitionBy("host", "token_class")),
-        }
+        {"parent_class": F.col("around.token_class"), "has_element": has_element}
     )
     nests = F.col("has_element") & (
         (F.col("parent_class") == F.col("token_class")) | ~F.col("around.varies")

@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -36,6 +36,7 @@ def unmarked_page(number: int, paragraphs: list[str]) -> str:
 
 def test_single_pages_are_read_by_their_markup(table):
     other, links = prose(3, 90), "<ul><li><a href=a>One</a><li><a href=b>Two</a></ul>"
+    remark = f"<div><b>Someone</b><p>{other}</div>"
     cases = {
         f"<header><h1>Site</h1></header><main>{BODY}</main><footer>{other}</footer>": TEXT,
         f"{links}<div>{BODY}</div><div class='userComments'><p>{other}</div>": TEXT,
@@ -49,6 +50,8 @@ def test_single_pages_are_read_by_their_markup(table):
         "<P title='a>b'> A&amp;B \n <B>c</B>d &lt;p&gt; &#x1F600; 1 < 2": "A&B cd <p> 😀 1 < 2",
         "<title>T</title><script>'</p><p>no'</script><!-- <p>no --><p>a<svg>no</svg>b": "ab",
         "<nav>Home</nav><article></article><footer>End</footer>": "",
+        f"<div class=c1><p>{other}</div><div class=c2>{BODY}</div><div class=c3>Bye</div>": TEXT,
+        f"<div>{BODY}<p><a href=a>One</a> | <a href=b>Two</a></div><div>{remark * 9}</div>": TEXT,
         "plain text": "plain text",
     }
     assert dict(zip(cases, texts_of(table, cases))) == cases
@@ -69,7 +72,9 @@ def test_classes_group_equal_vectors_and_nest(table):
     def kinds(members) -> tuple:
         return len(members), sum(row.is_text for row in members), members[0].n_pages
 
-    classes = {c: [r for r in template if r.token_class == c] for *_, c in (r[:4] for r in template)}
+    classes = defaultdict(list)
+    for row in template:
+        classes[row.token_class].append(row)
     # The paragraphs, the optional offer with its text, and the frame with two fixed texts.
     assert sorted(map(kinds, classes.values())) == [(1, 0, 8), (3, 1, 4), (7, 2, 8)]
     assert {row.parent_class for row in template if row.position == 1} == {None, root}
