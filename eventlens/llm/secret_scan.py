@@ -25,7 +25,8 @@ KINDS = (*PATTERN_KINDS, "novel")
 # For each pattern kind, an expression whose last group is the secret, and its least length.
 PATTERNS = {
     "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         6,
     ),
     "access": (r"(AKIA[A-Z0-9]{16,})", 20),
@@ -45,14 +46,14 @@ IDENTIFIER_WORDS = """
     container content context controller cookie create credentials current customer database decode
     default delete deployment development directory document dummy element encode encrypted
     encryption endpoint environment example expiration external factory file format function
-    generate generator handler header here identifier identity index input insert instance integration
-    interface internal length library loader local location login manager master message method
-    middleware module name namespace number object options output parameter password path payload
-    placeholder primary private process production project properties provider public random reader
-    refresh registry replace repository request resolver resource response result sample secret
-    secure security server service session settings shared signature signing source staging storage
-    store string system template temporary test this timeout token update user username validate
-    validator value variable verification version with your
+    generate generator handler header here identifier identity index input insert instance
+    integration interface internal length library loader local location login manager master message
+    method middleware module name namespace number object options output parameter password path
+    payload placeholder primary private process production project properties provider public random
+    reader refresh registry replace repository request resolver resource response result sample
+    secret secure security server service session settings shared signature signing source staging
+    storage store string system template temporary test this timeout token update user username
+    validate validator value variable verification version with your
     0123456789 abcdefghijklmnopqrstuvwxyz
 """.split()
 

@@ -31,7 +31,8 @@ SOFT_TERMS = {
         1.5,
     ),
     **dict.fromkeys(
-        "bonus buy cash cheap click discount farm free girls hot live loan loans prize win x".split(),
+        "bonus buy cash cheap click discount farm free girls hot live loan loans prize"
+        " win x".split(),
         1.0,
     ),
 }

@@ -10,8 +10,8 @@ from tests.llm.corpus import CLASHING_NAMES, DOCUMENTS, ODD_ROWS
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_dir(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -31,7 +31,7 @@ def best_windows(texts: list[str], items: list[str]) -> dict[tuple, tuple]:
     holders = Counter(shingle for item in set(items) for shingle in set(shingles_of(item)))
 
     def weight(counts: Counter) -> int:
-        return sum(n * math.ceil(FULL_WEIGHT / max(holders[s], 1) ** 0.5) for s, n in counts.items())
+        return sum(math.ceil(FULL_WEIGHT / max(holders[s], 1) ** 0.5) for s in counts.elements())
 
     found = {}
     for doc_id, own in enumerate(map(shingles_of, texts)):

@@ -96,7 +96,8 @@ def test_the_threshold_is_inclusive_and_only_ascii_case_is_ignored(documents):
 def test_odd_rows(odd_documents):
     rows = near_duplicate_groups(odd_documents).collect()
     assert len(rows) == odd_documents.count()
-    assert {(r.doc_id, r.component_id) for r in rows if not r.kept} == {(2, 1), (2**63 - 1, -(2**63))}
+    dropped = {row.doc_id: row.component_id for row in rows if not row.kept}
+    assert dropped == {2: 1, 2**63 - 1: -(2**63)}
     assert {row.doc_id for row in rows if row.n_shingles == 0} == {3, 4, 5}
 
 

@@ -45,8 +45,8 @@ def test_the_query_measures_the_sample(spark, sample_dir, sample_texts):
     assert found == {doc_id: measures(text) for doc_id, text in sample_texts.items()}
 
 
-def test_the_query_matches_its_sql(spark):
-    data_dir, query = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), queries.quality_verdicts
+def test_the_query_matches_its_sql(spark, data_root):
+    data_dir, query = os.path.join(data_root, "sf0.01"), queries.quality_verdicts
     expected = run_sql(defining_sql(query), data_dir)
     assert_same_rows(query(spark, data_dir).toArrow(), expected)
     assert any(expected["n_removed_lines"].to_pylist())

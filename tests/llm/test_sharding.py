@@ -12,6 +12,8 @@ from eventlens.llm import queries, sharding
 from eventlens.llm.sharding import Boundary, minimax_cuts, plan_shards, write_shards
 from tests.llm.corpus import ODD_ROWS
 
+GROUP_SIZES = st.integers(1, 9) | st.integers(1, 300)
+
 
 def least_largest_shard(sizes: list[int], n_shards: int) -> int:
     offsets = [0, *accumulate(sizes)]
@@ -37,7 +39,7 @@ def shard_sizes(sizes: list[int], n_shards: int, fetched: list | None = None) ->
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.integers(1, 9) | st.integers(1, 300), min_size=1, max_size=40), st.integers(1, 9))
+@given(st.lists(GROUP_SIZES, min_size=1, max_size=40), st.integers(1, 9))
 def test_the_largest_shard_is_as_small_as_any_cuts_allow(sizes, n_shards):
     with patch.object(sharding, "FAN_OUT", 3):
         found = shard_sizes(sizes, n_shards)

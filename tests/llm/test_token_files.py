@@ -50,7 +50,9 @@ def test_the_query_reads_back_what_the_library_encodes(spark, sample_dir, sample
 
 
 @pytest.mark.parametrize("end_id", [2, 70_000])
-def test_odd_rows_round_trip(spark, odd_documents, tokenizer, ids_of, tmp_path, monkeypatch, end_id):
+def test_odd_rows_round_trip(
+    spark, odd_documents, tokenizer, ids_of, tmp_path, monkeypatch, end_id
+):
     monkeypatch.setattr(token_files, "BATCH_TOKENS", 4096)
     path = str(tmp_path / "token files")
     options = {"end_id": end_id, "sequence_length": 512, "file_tokens": 300}

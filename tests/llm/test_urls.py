@@ -14,7 +14,7 @@ def judged(table, urls, *options) -> list:
 
 def test_the_longest_fitting_rule_decides(table):
     cases = {
-        "https://WWW.Example.org/es/1?x#y": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "https://M.Example.org/es/1?x#y": ("m.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
         "http://casino.example.org/ES/": ("casino.example.org", "/ES/", "org/", "allow"),
