@@ -22,7 +22,7 @@ def inexact_part(value: ColumnOrName) -> Column:
 
 
 def float_cents(value: ColumnOrName) -> Column:
-    """A finite 32-bit float in whole cents, rounded from its binary value, halves away from zero."""
+    """The binary value of a finite 32-bit float in whole cents, halves away from zero."""
     cents = column(value).cast("double") * 100
     return (F.signum(cents) * F.floor(F.abs(cents) + 0.5)).cast("long")
 

@@ -139,7 +139,8 @@ def newest_row_changes(
     values = [name for name in rows.columns if name not in keys]
     rank = F.struct(*(column(part).alias(f"part{n}") for n, part in enumerate(precedence)))
     version = F.struct(rank.alias("rank"), F.struct(*values).alias("row"))
-    versions = rows.select(*keys, version.alias("_new"), F.when(F.lit(False), version).alias("_old"))
+    none = F.when(F.lit(False), version)
+    versions = rows.select(*keys, version.alias("_new"), none.alias("_old"))
     if (saved := state.read(keys, keys_of=rows)) is not None:
         versions = versions.unionByName(saved.withColumn("_old", F.col("_new")))
     newest = versions.groupBy(*keys).agg(*(F.max(name).alias(name) for name in ("_new", "_old")))
@@ -147,8 +148,9 @@ def newest_row_changes(
     if not state.is_last:
         changed = state.pin(changed)
         state.upsert(changed.drop("_old"), keys)
-    both = F.stack(F.lit(2), F.lit(False), "_old.row", F.lit(True), "_new.row").alias(IS_ADD, "_row")
-    return changed.select(*keys, both).where(present("_row")).select(IS_ADD, *keys, "_row.*")
+    both = F.stack(F.lit(2), F.lit(False), "_old.row", F.lit(True), "_new.row")
+    changes = changed.select(*keys, both.alias(IS_ADD, "_row"))
+    return changes.where(present("_row")).select(IS_ADD, *keys, "_row.*")
 
 
 def _one_row(name: str, value: Column) -> Column:

@@ -1,4 +1,4 @@
-"""User-written logic over the keys of a stream, on Spark's own keyed state and event-time timers."""
+"""User-written logic over the keys of a stream, on Spark's own state and event-time timers."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import starmap

@@ -1,6 +1,7 @@
 """Small steps that treat every row on its own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +24,14 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return named.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, with null in the columns that a row's own part lacks."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def stack(*inputs: DataFrame) -> DataFrame:
     """Tables or streams as one, with a struct column for each that is null in the others' rows."""
-    first, *others = (rows.select(F.struct("*").alias(f"input_{n}")) for n, rows in enumerate(inputs))
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first
+    return union_all(rows.select(F.struct("*").alias(f"in_{n}")) for n, rows in enumerate(inputs))
 
 
 def unstack(rows: DataFrame) -> list[DataFrame]:

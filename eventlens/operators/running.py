@@ -1,12 +1,12 @@
 """Running aggregates per key that stay parallel when one key holds most of the rows."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventlens.operators.measures import Measure, before_here, one_group, up_to_here
+from eventlens.operators.rows import union_all
 from eventlens.operators.segments import SEGMENT, plan_segments
 from eventlens.streaming.state import WHOLE_INPUT, State
 
@@ -87,9 +87,7 @@ def _summarise(
     if not shortlists:
         return parts[0]
     merged |= {name: F.first(name, ignorenulls=True).alias(name) for name in direct}
-    stacked = reduce(
-        lambda a, b: a.unionByName(b, allowMissingColumns=True), [*parts, *shortlists.values()]
-    )
+    stacked = union_all([*parts, *shortlists.values()])
     return stacked.groupBy(*groups).agg(*merged.values())
 
 

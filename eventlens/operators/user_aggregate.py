@@ -78,7 +78,7 @@ def aggregate_changes(
             parts = (
                 (rows, pickle.loads(packed))
                 for batch in slices
-                for rows, packed in zip(batch["_rows"].to_pylist(), batch["_accumulator"].to_pylist())
+                for rows, packed in zip(*batch.drop_columns(keys).to_pydict().values())
             )
             count, accumulator = next(parts)
             for rows, other in parts:

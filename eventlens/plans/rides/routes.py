@@ -63,7 +63,8 @@ def _judged_rides(taxi_rides: DataFrame, taxi_fares: DataFrame, grid: Grid) -> D
     usable = F.when(is_finite("total_fare"), F.struct("arrived_at", "total_fare"))
     fares = taxi_fares.groupBy("ride_id").agg(F.max(usable)["total_fare"].alias("total_fare"))
     ends = events.groupBy("ride_id").agg(
-        F.count("end_seq").alias("ends"), *(F.min_by(name, "end_seq").alias(name) for name in fields)
+        F.count("end_seq").alias("ends"),
+        *(F.min_by(name, "end_seq").alias(name) for name in fields),
     )
     reason = (
         F.when(F.col("ends").isNull(), "fare_without_ride")

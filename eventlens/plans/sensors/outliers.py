@@ -62,7 +62,7 @@ def apply_to_sensor_windows(
     passes: int = 1,
     max_delay: Duration = DEFAULT_MAX_DELAY,
 ) -> Job:
-    """Call a function of one's own on the readings of each sensor and window, once it has closed."""
+    """Call a function of one's own on each sensor's readings in each window that has closed."""
     apply = partial(apply_to_windows, function=function, schema=schema, passes=passes)
     return _window_job(sensor_readings, run, size, max_delay, apply)
 

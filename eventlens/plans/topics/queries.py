@@ -55,7 +55,7 @@ def topic_json_producer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_topic_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shop orders with their cost, after a round trip through a CSV topic, or why it refused them."""
+    """Orders with their cost after a round trip through a CSV topic, or why it refused them."""
     orders, broker = read_table(spark, data_dir, "shop_orders"), StoredBroker(scratch_folder(spark))
     quarantine = messages.insert_orders(orders, broker)
     inserted = messages.order_topic_table(broker).read().drop("partition_no", "msg_offset")

@@ -48,5 +48,5 @@ def replay_together(
 ) -> list[DataFrame]:
     """Streams of tables that share the column ``order``, cut at the same points of it."""
     stacked = stack(*tables)
-    ordered = stacked.withColumn(order, F.coalesce(*(f"{side}.{order}" for side in stacked.columns)))
-    return unstack(replay(ordered, [order], run, batches).drop(order))
+    place = F.coalesce(*(f"{side}.{order}" for side in stacked.columns))
+    return unstack(replay(stacked.withColumn(order, place), [order], run, batches).drop(order))

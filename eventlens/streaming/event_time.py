@@ -15,7 +15,7 @@ from eventlens.folders import write_once
 from eventlens.functions import ColumnOrName, present
 from eventlens.functions.time import Duration, last_instant
 from eventlens.operators.progress import advance_watermark, hold_until_closed, is_overdue
-from eventlens.operators.rows import stack, unstack
+from eventlens.operators.rows import stack, union_all, unstack
 from eventlens.sinks.batch_log import BatchLog
 from eventlens.sources.catalog import query_as_view
 from eventlens.sources.tables import stream_parquet
@@ -90,7 +90,8 @@ def gated_job(
 
     path, schema = gate.output().create().path, condense(stream).schema
     job = build(stream_parquet(run.spark, path, schema, recursiveFileLookup="true"), watermark)
-    return replace(job, feeder=custom_job(stream, gate, admit, {})).with_outputs(**{LATE: late.read})
+    feeder = custom_job(stream, gate, admit, {})
+    return replace(job, feeder=feeder).with_outputs(**{LATE: late.read})
 
 
 def join_job(
@@ -117,17 +118,13 @@ def join_job(
         job = append_job(join(*unstack(rows), Watermark(max_delay)), run)
         return replace(job, settings=NO_EMPTY_BATCHES)
 
-    def late_rows() -> DataFrame:
-        rows, *others = unstack(job.result(LATE))
-        for other in others:
-            rows = rows.unionByName(other, allowMissingColumns=True)
-        return rows
-
     job = gated_job(stacked, run, times, max_delay, build)
-    return job.with_outputs(**{LATE: late_rows})
+    return job.with_outputs(**{LATE: lambda: union_all(unstack(job.result(LATE)))})
 
 
-def sql_job(stream: DataFrame, run: Run, view: str, sql: str, time: str, max_delay: Duration) -> Job:
+def sql_job(
+    stream: DataFrame, run: Run, view: str, sql: str, time: str, max_delay: Duration
+) -> Job:
     """Append the result of continuous ``sql`` over a view whose event-time column is ``time``.
 
     The SQL calls the view ``IDENTIFIER(:view)`` or by its name, and states its own windows. Rows
@@ -168,7 +165,7 @@ def holding_job(
     max_delay: Duration,
     step: Callable[[DataFrame, State], DataFrame],
 ) -> Job:
-    """A stateful job whose ``step`` holds rows back with ``hold_until`` and never sees late ones."""
+    """A job whose ``step`` holds rows back with ``hold_until`` and never sees late ones."""
     output, late = BatchLog(run.output()), LateRows(run, stream)
 
     def process(rows: DataFrame, state: State) -> None:

@@ -38,10 +38,17 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory) -> dict[str, str]:
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def data_dirs(data_root, tmp_path_factory) -> dict[str, str]:
     """Folders of all tables: sample data, rows made to be awkward, and no rows at all."""
     return {
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
+        "sample": os.path.join(data_root, "sf0.001"),
         "odd": odd_tables.write_all(tmp_path_factory.mktemp("odd"), rows=300),
         "empty": odd_tables.write_all(tmp_path_factory.mktemp("empty"), rows=0),
     }

@@ -89,7 +89,8 @@ def test_a_batch_reads_only_the_logged_positions_that_it_could_repeat(spark, run
     for number in range(30):
         state = BatchState(folder=run.folder / "seen", batch_id=number, is_last=False, tables={})
         if number in (2, 29):
-            fresh = unlogged(batch(number), ["part", "offset"], replace(state, is_last=True), ["part"])
+            read_only = replace(state, is_last=True)
+            fresh = unlogged(batch(number), ["part", "offset"], read_only, ["part"])
             assert len(fresh.collect()) == 1000
             assert rows_scanned(fresh) == 1005
         state.log(batch(number))

@@ -113,8 +113,9 @@ def test_a_start_after_the_end_does_not_reopen_a_ride(feed, run):
 
 
 def test_a_ride_may_end_right_at_its_deadline(streamed):
-    ends, starts = [ride(1, 0, 2 * HOUR), ride(2, 0, 2 * HOUR + 1), ride(4, 0, 9)], (1, 2, 3)
-    found = streamed(lifecycle.alert_unfinished_rides, "taxi_rides", ends, [ride(n, 0) for n in starts])
+    ends = [ride(1, 0, 2 * HOUR), ride(2, 0, 2 * HOUR + 1), ride(4, 0, 9)]
+    starts = [ride(n, 0) for n in (1, 2, 3)]
+    found = streamed(lifecycle.alert_unfinished_rides, "taxi_rides", ends, starts)
     assert found == Counter([(2, 0, 2 * HOUR), (3, 0, 2 * HOUR)])
 
 

@@ -35,9 +35,9 @@ def rows_at(table: str, seq: int, ms: int) -> list[tuple]:
     }[table]
 
 
-def by_arrival(job):
-    return partial(job, clock="arrived_at")
-
+count_arrivals = partial(counts.count_by_processing_time, clock="arrived_at")
+join_arrivals = partial(fares.join_rides_to_fares, clock="arrived_at")
+pair_sliding = partial(channels.pair_in_windows, slide="1 ms")
 
 # Each job with its tables, what its output adds up to, and the number of rows that it sets aside.
 CASES = {
@@ -48,16 +48,16 @@ CASES = {
     "user estimates": (active_users.estimate_daily_users, "page_views", "sum(users) = 3", 0),
     "order peaks": (peaks.query_orders, "shop_orders", "sum(order_count) = 2", 1),
     "event time": (counts.count_by_event_time, "rate_events", "sum(event_count) = 2", 1),
-    "arrivals": (by_arrival(counts.count_by_processing_time), "rate_events", "sum(event_count) = 3", 0),
+    "arrivals": (count_arrivals, "rate_events", "sum(event_count) = 3", 0),
     "both clocks": (counts.total_by_both_clocks, "rate_events", "sum(event_count) = 6", 0),
     "popular cells": (geography.track_popular_cells, "taxi_rides", "sum(rides) = 6", 1),
     "unfinished rides": (lifecycle.alert_unfinished_rides, "taxi_rides", "count(*) = 2", 1),
-    "fares": (by_arrival(fares.join_rides_to_fares), "taxi_rides taxi_fares", "count(*) = 2", 2),
+    "fares": (join_arrivals, "taxi_rides taxi_fares", "count(*) = 2", 2),
     "window sums": (windows.sum_windows, "sensor_readings", "sum(total) = 4", 2),
     "window minima": (windows.find_window_minima, "sensor_readings", "count(*) = 2", 2),
     "outliers": (outliers.find_outliers, "sensor_readings", "count(*) = 0", 2),
     "tumbling join": (channels.pair_in_windows, "sensor_readings", "count(*) = 2", 2),
-    "sliding join": (partial(channels.pair_in_windows, slide="1 ms"), "sensor_readings", "count(*) = 4", 2),
+    "sliding join": (pair_sliding, "sensor_readings", "count(*) = 4", 2),
     "interval join": (channels.pair_in_intervals, "sensor_readings", "count(*) = 2", 2),
     "session join": (channels.pair_in_sessions, "sensor_readings", "count(*) = 2", 2),
 }
@@ -71,7 +71,8 @@ def finished_jobs(spark, tmp_path_factory, concurrently):
         build, tables, *_ = CASES[name]
         folder = base / name.replace(" ", "-")
         feeds = {table: Feed(spark, folder / table, SCHEMAS[table]) for table in tables.split()}
-        job = build(*(feed.stream for feed in feeds.values()), Run.fresh(spark, str(folder / "job")))
+        run = Run.fresh(spark, str(folder / "job"))
+        job = build(*(feed.stream for feed in feeds.values()), run)
         for moments in ({0: NOW_MS, 1: NOW_MS + 48 * HOUR_MS}, {2: NOW_MS}):
             for table, feed in feeds.items():
                 feed.add(*(row for moment in moments.items() for row in rows_at(table, *moment)))
@@ -104,7 +105,7 @@ def test_a_redelivered_start_raises_no_false_or_second_alert(feed, run):
 
 
 def test_running_sql_takes_any_window_and_the_end_of_input_closes_it(feed, run):
-    sql = "SELECT window.start, count(*) AS views FROM clicks GROUP BY window(view_time, '5 minutes')"
+    sql = "SELECT window.start, count(*) AS n FROM clicks GROUP BY window(view_time, '5 minutes')"
     views = feed("view_time timestamp")
     views.add(*((minute * 60_000_000,) for minute in (1, 2, 6, -1)))
     job = view_counts.count_hourly_views(views.stream, run, sql=sql, view="clicks", max_delay="0 s")
