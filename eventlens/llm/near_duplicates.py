@@ -1,10 +1,12 @@
 """Near-duplicate groups from banded HyperMinHash sketches, confirmed on whole shingle sets.
 
 1. Each text is sketched once, and texts with equal shingle sets become one node.
-2. Nodes that agree in a band share a bucket, and each is compared with its bucket's first node.
-   That settles groups of close copies, however large, with work in proportion to their size.
+2. Nodes that agree in a band share a bucket, and each is compared with the bucket's pivot: its node
+   with the most bucket mates in all, as the original has among its variants. That settles groups
+   of copies, however large, with work in proportion to their size.
 3. In buckets that still hold several components, nodes of different components are compared in
-   tiles. No bucket is capped or skipped, and only links that join components leave a task.
+   tiles. No bucket is capped or skipped, and only links that join components leave a task. A bucket
+   crowded by a common passage first loses the nodes that provably have too much of their own.
 
 Both comparisons first ask the sketches, and fetch texts only for the pairs that they leave open.
 """
@@ -48,6 +50,9 @@ SKETCH = "n_shingles bigint, set_hash binary, registers binary, bands array<bigi
 CHUNK_NODES = 512
 CHUNK_SHINGLES = 1 << 19
 
+# With more chunks in a bucket, sending each sketch to all costs more than counting shingles.
+CROWDED_CHUNKS = 16
+
 
 def near_duplicate_groups(
     documents: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8
@@ -105,6 +110,10 @@ class LinkRule:
             bands=matrix_rows(band_keys(registers, *self._bands)).to_lists(),
         )
 
+    def shingle_sets(self, texts: pa.Array) -> pa.Array:
+        sets = self._sets(texts)
+        return Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
+
     def plausible_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in batches:
             a, b = unpack_registers(pairs["registers"]), unpack_registers(pairs["pivot_registers"])
@@ -158,10 +167,7 @@ def _groups(documents: DataFrame, rule: LinkRule) -> DataFrame:
     sketches = _sketches(texts, rule)
     nodes = sketches.where(F.col("row") == F.col("node"))
 
-    entries = nodes.select("node", F.explode("bands").alias("group"))
-    buckets = per_key(entries, "group", F.min("node").alias("pivot")).where(F.col("load") > 1)
-    members = Lookup(buckets).matching(entries, F.col("group"), "bucket")
-    members = materialize(members.select("group", "node", "bucket.pivot").where("node != pivot"))
+    members = _bucket_members(nodes)
     contenders = _contenders(members, nodes, texts, rule)
 
     roots = connected_components(_links_to_pivots(members, contenders, rule))
@@ -184,6 +190,18 @@ def _sketches(texts: DataFrame, rule: LinkRule) -> DataFrame:
     return sketches.withColumn("node", F.when(can_link, F.coalesce("first.row", "row")))
 
 
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """The ``group`` and ``pivot`` of each bucket that a ``node`` is in without being its pivot."""
+    entries = nodes.select("node", F.explode("bands").alias("group"))
+    shared = Lookup(per_key(entries, "group").where(F.col("load") > 1))
+    by_node = shared.matching(entries, F.col("group"), "bucket").groupBy("node")
+    mates = by_node.agg(F.collect_list("group").alias("own"), F.sum("bucket.load").alias("mates"))
+    members = materialize(mates).select("node", "mates", F.explode("own").alias("group"))
+    central = F.max(F.struct("mates", "node"))["node"].alias("pivot")
+    members = Lookup(per_key(members, "group", central)).attach(members, F.col("group"), "bucket")
+    return materialize(members.select("group", "node", "bucket.pivot").where("node != pivot"))
+
+
 def _contenders(members: DataFrame, nodes: DataFrame, texts: DataFrame, rule: LinkRule):
     """Text, size and registers of the nodes that share a bucket with another."""
     wanted = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
@@ -218,6 +236,10 @@ def _links_between_labels(
     buckets = mixed_groups(members, F.lit(1), CHUNK_NODES)
     if not buckets.count:
         return None
+    crowded = buckets.entries.where(F.col("minor_chunks") > CROWDED_CHUNKS)
+    if not crowded.isEmpty():
+        members = _without_loners(members, Lookup(crowded), contenders, rule)
+        buckets = mixed_groups(members, F.lit(1), CHUNK_NODES)
     open_ = tiles(members, buckets, contenders.drop("text")).applyInArrow(
         lambda tile: rule.plausible_groups(tile),
         "node long, label long, n_shingles long, group long",
@@ -232,6 +254,22 @@ def _links_between_labels(
     )
 
 
+def _without_loners(
+    members: DataFrame, crowded: Lookup, contenders: DataFrame, rule: LinkRule
+) -> DataFrame:
+    """Take out of crowded buckets the nodes that fall short of the threshold even if one partner
+    had all the shingles that any other node in such a bucket shares with them."""
+    members = crowded.attach(members, F.col("group"), "crowd")
+    nodes = members.where("crowd is not null").select("node").distinct().join(contenders, "node")
+    hashes = sliced_udf("array<long>", lambda: rule.shingle_sets)("text")
+    uses = nodes.select("node", "n_shingles", F.explode(hashes).alias("shingle"))
+    holders = per_key(uses, "shingle", F.min("node").alias("node"), F.min("n_shingles").alias("n"))
+    own = holders.where(F.col("load") == 1).groupBy("node", "n").count()
+    loners = own.where(F.col("n") - F.col("count") + 1 < rule.threshold * F.col("n"))
+    marked = members.join(loners, "node", "left").where("crowd is null or n is null")
+    return materialize(marked.select("group", "node", "label"))
+
+
 def _named_by_smallest_id(sketches: DataFrame, roots: DataFrame) -> DataFrame:
     doc_id = F.col("document.doc_id")
     nodes = per_key(sketches.where("node is not null"), "node", F.min(doc_id).alias("id"))

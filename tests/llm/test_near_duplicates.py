@@ -5,11 +5,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.llm import hyperminhash, near_duplicates, queries
 from eventlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from eventlens.llm.ragged import matrix_rows
 from eventlens.llm.shingles import as_sets
+from eventlens.llm.tiles import tiles
 from eventlens.plans import defining_sql
 from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import prose, replace_words, words_of
@@ -86,6 +88,27 @@ def test_crowded_buckets_lose_no_link(documents, monkeypatch, tiny_broadcasts):
     assert 20 < sum(row.kept for row in found) < 50
 
 
+def test_variants_and_texts_with_a_common_passage_need_no_tiles(documents, monkeypatch):
+    def counting_tiles(members, groups, payload):
+        dealt = tiles(members, groups, payload)
+        tiled.append(dealt.agg(F.collect_list("node").alias("nodes")).collect())
+        return dealt
+
+    tiled = []
+    for name, value in {"tiles": counting_tiles, "CHUNK_NODES": 2, "CROWDED_CHUNKS": 0}.items():
+        monkeypatch.setattr(near_duplicates, name, value)
+    original, passage = prose(1, 200), prose(2, 70)
+    # Each variant is linked to the original, but not to the other variants.
+    variants = [replace_words(original, n, n + 60, n + 120) for n in range(5, 60, 2)]
+    quoting = [f"{passage} {prose(10 + n, 25)}" for n in range(60)]
+    texts = [*variants[:9], original, *variants[9:], *quoting, replace_words(quoting[0], 94)]
+
+    found = sorted(near_duplicate_groups(documents(*texts)).collect())
+    assert found == brute_force(dict(enumerate(texts)), 5, 80)
+    assert sum(row.kept for row in found) == 61
+    assert len({node for rows in tiled for row in rows for node in row.nodes}) <= 2
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_case_is_ignored(documents):
     words = prose(1, 22).split()
     texts = [" ".join(words), " ".join(words[:19]), " ".join(words[4:]), "É b", "é b", "é \tB"]
