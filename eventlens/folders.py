@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -134,5 +135,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventlens-"))
+    own = OwnFolder(spark, Path(tempfile.mkdtemp(prefix="eventlens-")).as_uri())
+    own.remove_at_exit()
+    spark.sparkContext.setCheckpointDir(own.path)
     return spark.sparkContext.getCheckpointDir()
