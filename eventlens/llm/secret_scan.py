@@ -1,14 +1,14 @@
 """Finding credentials by fixed patterns and by how badly they compress.
 
 Three patterns find assigned passwords and tokens, access key ids and long hexadecimal strings. For
-the rest, each long token that closely follows a sensitive word is a candidate. Zstandard is primed
-with a dictionary of identifiers and compresses the text around the candidate, without it and with
+the rest, each long token in a sensitive context is a candidate. Zstandard is primed with
+a dictionary of identifiers and compresses the text around the candidate, without it and with
 it. Names and placeholders add few bytes, as they are made of known parts; random keys do not.
 """
 
 import random
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -36,6 +36,13 @@ PATTERNS = {
 # What makes a context sensitive: a word for a credential, or the user name in an address.
 SENSITIVE = r"(?i)pass|pwd|secret|token|key|credential|auth|bearer|private|signature|://[\w.-]*:"
 
+# Places that are sensitive in themselves: the prefixes that services give their keys, and the body
+# of a private key file.
+KEY_PLACES = (
+    r"\b(?:gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k[-_]|hf_|npm_|AIza|eyJ)"
+    r"|BEGIN[A-Z ]{1,20}PRIVATE KEY-----[^-]*"
+)
+
 # An identifier of several words, such as snake_case or camelCase.
 IDENTIFIER = r"\b(?:[A-Z]?[a-z]{2,}+(?:[A-Z_][a-z]{2,}+){1,7}+|[A-Z]{2,}+(?:_[A-Z]{2,}+){1,7}+)\b"
 
@@ -67,8 +74,10 @@ Span = tuple[str, int, int]
 class NoveltyRule:
     """When a string that no pattern finds is a secret.
 
-    It has at least ``min_length`` characters and begins on the line of a sensitive word, at most
-    ``reach`` characters after it. Given the ``context`` characters on each side and the dictionary,
+    It has at least ``min_length`` characters and begins in one of the ``KEY_PLACES``, or on the
+    line of a sensitive word and at most ``reach`` characters after its start.
+
+    Given the ``context`` characters on each side and the dictionary,
     it adds at least ``min_bytes_per_char`` compressed bytes per character, and ``min_novelty``
     times as many as its characters add when shuffled, which makes all alphabets comparable.
     ``identifiers`` extend the dictionary; see :func:`common_identifiers`.
@@ -134,6 +143,7 @@ class _Scanner:
         self._rule = rule
         self._patterns = {kind: re.compile(text, re.ASCII) for kind, (text, _) in PATTERNS.items()}
         self._sensitive = re.compile(SENSITIVE, re.ASCII)
+        self._key_places = re.compile(KEY_PLACES, re.ASCII)
         self._token = re.compile(rf"[A-Za-z0-9+/_-]{{{rule.min_length},}}={{0,2}}")
         self._word = re.compile(r"[A-Z]?[a-z_/-]+|[A-Z_/-]+|[0-9_/-]+")
         words = " ".join(IDENTIFIER_WORDS)
@@ -144,7 +154,8 @@ class _Scanner:
 
     def scan(self, texts: pa.Array) -> Iterator[tuple[str | None, list[Span]]]:
         """The spans of each text, and the text itself where it had to be looked at."""
-        any_start = "|".join(f"(?:{text})" for text in [SENSITIVE, *dict(PATTERNS.values())])
+        signs = [SENSITIVE, KEY_PLACES, *(pattern for pattern, _ in PATTERNS.values())]
+        any_start = "|".join(f"(?:{text})" for text in signs)
         for row, is_suspect in enumerate(pc.match_substring_regex(texts, any_start).to_pylist()):
             text = texts[row].as_py() if is_suspect else None
             yield text, self._spans(text) if text else []
@@ -156,22 +167,21 @@ class _Scanner:
             for match in pattern.finditer(text)
             if len(match[match.lastindex]) >= PATTERNS[kind][1]
         ]
-        uncovered = bytearray(b"\1") * len(text)
-        for _, start, end in spans:
-            uncovered[start:end] = bytes(end - start)
+        covered = _mask(text, (span[1:] for span in spans))
         candidates = list(self._candidates(text))
         # A key that is given twice must not explain itself, so all candidates leave the context.
         background = _blanked(text, candidates)
         for start, end in candidates:
-            if 1 in uncovered[start:end] and self._is_novel(text[start:end], background, start):
+            if 0 in covered[start:end] and self._is_novel(text[start:end], background, start):
                 spans.append(("novel", start, end))
         return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
         """Long tokens in a sensitive context, other than plain words and numbers."""
+        in_key_place = _mask(text, (place.span() for place in self._key_places.finditer(text)))
         for token in self._token.finditer(text):
             before = text[max(token.start() - self._rule.reach, 0) : token.start()]
-            if self._sensitive.search(before.rpartition("\n")[2]):
+            if in_key_place[token.start()] or self._sensitive.search(before.rpartition("\n")[2]):
                 if not self._word.fullmatch(token[0]):
                     yield token.span()
 
@@ -180,8 +190,8 @@ class _Scanner:
         around = f"{background[end : end + context]}\n{background[max(start - context, 0) : start]}"
         shuffled = "".join(random.Random(0).sample(candidate, len(candidate)))
         without, with_it, with_noise = (
-            len(self._compressor.compress((around + end).encode()))
-            for end in ("", candidate, shuffled)
+            len(self._compressor.compress((around + tail).encode()))
+            for tail in ("", candidate, shuffled)
         )
         return with_it - without >= max(
             self._rule.min_bytes_per_char * len(candidate),
@@ -189,6 +199,13 @@ class _Scanner:
         )
 
 
+def _mask(text: str, spans: Iterable[tuple[int, int]]) -> bytearray:
+    inside = bytearray(len(text))
+    for start, end in spans:
+        inside[start:end] = b"\1" * (end - start)
+    return inside
+
+
 def _blanked(text: str, spans: list[tuple[int, int]]) -> str:
     parts, done = [], 0
     for start, end in spans:
