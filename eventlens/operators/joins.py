@@ -27,8 +27,10 @@ from eventlens.streaming.watermarks import CLOCK, Watermark
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
-# A session with more pairs is shared among tasks, if it is one of so many of the longest.
-PAIRS_PER_TASK = 1_000_000
+SIDES = ("left", "right")
+
+# A session with more rows on a side is shared among tasks, if it is one of so many of the longest.
+CHUNK_ROWS = 4096
 LONG_SESSIONS = 10_000
 
 
@@ -188,21 +190,29 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
 
 
 def _long_sessions(sessions: DataFrame, session: list[str]) -> DataFrame:
-    """The sessions with the most pairs, if more than one task should form, and their ``_salts``."""
-    tasks = F.ceil(F.count("left") / PAIRS_PER_TASK * F.count("right"))
-    sized = sessions.groupBy(*session).agg(F.least(tasks, F.count("right")).alias("_salts"))
-    return sized.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), *session).limit(LONG_SESSIONS)
+    """The sessions that are too long for one task, and into how many chunks to cut each side."""
+    chunks = (F.ceil((F.count(side) + 1) / CHUNK_ROWS).alias(f"_{side}_chunks") for side in SIDES)
+    tiles = F.col("_left_chunks") * F.col("_right_chunks")
+    sized = sessions.groupBy(*session).agg(*chunks)
+    return sized.where(tiles > 1).orderBy(tiles.desc(), *session).limit(LONG_SESSIONS)
 
 
 def _join_sessions(left: DataFrame, right: DataFrame, on: list[str], long: DataFrame) -> DataFrame:
-    """Deal the right rows of each ``long`` session to several tasks, and its left rows to all."""
-    salts = F.coalesce("_salts", F.lit(1))
-    left, right = (side.join(F.broadcast(long), on, "left") for side in (left, right))
-    left = left.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    right = right.withColumn("_salt", F.pmod(F.xxhash64(*right.columns), salts)).drop("_salts")
-    # A fixed number of tasks, since adaptive execution would merge them by their small input.
-    tasks, on = shuffle_partitions(left.sparkSession), [*on, "_salt"]
-    return left.repartition(tasks, *on).join(right.repartition(tasks, *on), on).drop("_salt")
+    """Join so that each chunk of a ``long`` session meets each of the other side's on its own."""
+    tile = [*on, "_left", "_right"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        mine, theirs = (F.coalesce(f"_{side}_chunks", F.lit(1)) for side in (own, other))
+        return (
+            rows.join(F.broadcast(long), on, "left")
+            .withColumn(f"_{own}", F.pmod(F.xxhash64(*rows.columns), mine))
+            .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0), theirs - 1)))
+            .select(*rows.columns, "_left", "_right")
+            # A fixed number of tasks, as adaptive execution would merge them by their small input.
+            .repartition(shuffle_partitions(rows.sparkSession), *tile)
+        )
+
+    return dealt(left, *SIDES).join(dealt(right, *reversed(SIDES)), tile).drop("_left", "_right")
 
 
 def _salted_join(left: DataFrame, right: DataFrame, on: list[str], salts: int) -> DataFrame:

@@ -110,7 +110,7 @@ def test_sessions_are_joined_up_across_the_segments_of_a_busy_key(table, steps):
 
 
 def test_the_pairs_of_one_long_session_are_formed_by_several_tasks(sides, monkeypatch):
-    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 100)
+    monkeypatch.setattr(joins, "CHUNK_ROWS", 10)
     joined = session_join(stack_sides(*sides(range(40), range(30)), *ON), ["key"], "1 ms")
     assert pairs(joined) == [(left, right) for left in range(40) for right in range(30)]
     assert len(bag(joined.select(F.spark_partition_id()))) > 1
