@@ -72,7 +72,7 @@ def gated_job(
     late, watermark = LateRows(run, stream), run.watermark(max_delay)
     if run.is_one_pass and condense is None:
         return build(stream, watermark).with_outputs(**{LATE: late.read})
-    gate, condense = run.stage("gate"), condense or (lambda rows: rows)
+    gate, condense = run.gate(), condense or (lambda rows: rows)
 
     def admit(rows: DataFrame, state: State) -> None:
         is_late = F.lit(False) if refuse is None else refuse

@@ -12,6 +12,8 @@ from eventlens.functions.time import Duration
 from eventlens.streaming.watermarks import Watermark
 
 OUTPUT = "output"
+CHECKPOINT = "checkpoint"
+GATE = "gate"
 END_OF_INPUT = "end-of-input"
 RUN_NAME = re.compile(r"run-(\d+)")
 
@@ -26,7 +28,7 @@ class Run:
     def __init__(self, folder: Folder):
         self.folder = folder.create()
         self.spark = folder.spark
-        self.checkpoint = folder / "checkpoint"
+        self.checkpoint = folder / CHECKPOINT
         self._end_of_input = folder / END_OF_INPUT
 
     @classmethod
@@ -58,10 +60,10 @@ class Run:
         """
         return cls.fresh(spark, root)._as_one_pass()
 
-    def stage(self, name: str) -> Run:
+    def gate(self) -> Run:
         """A run inside this one, for a query that prepares its input."""
-        stage = Run(self.folder / name)
-        return stage._as_one_pass() if self.is_one_pass and not stage.has_ended else stage
+        gate = Run(self.folder / GATE)
+        return gate._as_one_pass() if self.is_one_pass and not gate.has_ended else gate
 
     @property
     def is_one_pass(self) -> bool:
@@ -79,7 +81,7 @@ class Run:
     def has_begun(self) -> bool:
         """Whether a streaming query has started here, or a batch job has committed output."""
         has_files = any(not name.startswith(("_", ".")) for name in self.output().names())
-        return has_files or self.checkpoint.exists()
+        return has_files or self.checkpoint.exists() or (self.folder / GATE / CHECKPOINT).exists()
 
     @property
     def has_ended(self) -> bool:

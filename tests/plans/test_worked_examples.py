@@ -1,8 +1,8 @@
 """Whole jobs on a few rows whose results were worked out by hand."""
 
+import statistics
 from collections import Counter
 
-import pandas as pd
 import pytest
 
 from eventlens.folders import Folder
@@ -114,7 +114,8 @@ def test_a_ride_stream_is_cleansed_and_located_on_a_grid_of_ones_own(through):
 
 def test_a_users_own_median_agrees_with_the_built_in_one(table):
     def median(key, start, end, rows):
-        return pd.DataFrame([(*key, start, len(rows), rows["total_fare"].median())])
+        totals = [total for batch in rows for total in batch["total_fare"].to_pylist()]
+        yield *key, start, len(totals), statistics.median(totals)
 
     amounts = [("CARD", 0, 1.0), ("CARD", 59, 4.0), ("CARD", 60, 9.0), (None, 0, -2.0)]
     rows = table(
