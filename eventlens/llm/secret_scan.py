@@ -1,9 +1,9 @@
 """Finding credentials by fixed patterns and by how badly they compress.
 
 Three patterns find assigned passwords and tokens, access key ids and long hexadecimal strings. For
-the rest, each long token in a sensitive context is a candidate. Zstandard is primed with
-a dictionary of identifiers and compresses the text around the candidate, without it and with
-it. Names and placeholders add few bytes, as they are made of known parts; random keys do not.
+the rest, each long token in a sensitive context is a candidate. Zstandard is primed with a
+dictionary of identifiers and compresses the text around the candidate, without it and with it.
+Names and placeholders add few bytes, as they are made of known parts; random keys do not.
 """
 
 import random
@@ -77,10 +77,10 @@ class NoveltyRule:
     It has at least ``min_length`` characters and begins in one of the ``KEY_PLACES``, or on the
     line of a sensitive word and at most ``reach`` characters after its start.
 
-    Given the ``context`` characters on each side and the dictionary,
-    it adds at least ``min_bytes_per_char`` compressed bytes per character, and ``min_novelty``
-    times as many as its characters add when shuffled, which makes all alphabets comparable.
-    ``identifiers`` extend the dictionary; see :func:`common_identifiers`.
+    Given the ``context`` characters on each side and the dictionary, it adds at least
+    ``min_bytes_per_char`` compressed bytes per character, and ``min_novelty`` times as many as its
+    characters add when shuffled, which makes all alphabets comparable. ``identifiers`` extend the
+    dictionary; see :func:`common_identifiers`.
     """
 
     identifiers: Sequence[str] = ()
