@@ -1,4 +1,4 @@
-"""Quality rules: lines that a host repeats are removed, and documents left with little are rejected.
+"""Quality rules: remove the lines that a host repeats, and reject documents left with little.
 
 Everything here runs in the JVM. A word is what stands between ASCII white space, and lines end at
 a line feed.
@@ -172,9 +172,20 @@ def _n_repeat_words(words: Column, width: int) -> Column:
         own = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(width)))
         return F.aggregate(own, F.lit(0), lambda total, length: total + length)
 
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    runs = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
-    return F.when(F.size(words) > width, let(runs, covered)).otherwise(0)
+    return F.when(F.size(words) > width, let(_run_hashes(words, width), covered)).otherwise(0)
+
+
+def _run_hashes(words: Column, width: int) -> Column:
+    """A hash of each run of ``width`` words, from those of its two halves, which may overlap."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    shift = width // 2
+
+    def paired(halves: Column) -> Column:
+        seconds = F.slice(halves, shift + 1, F.size(halves))
+        return F.transform(seconds, lambda second, at: F.xxhash64(halves[at], second))
+
+    return let(_run_hashes(words, width - shift), paired)
 
 
 def _starts_of_repeated_runs(by_run: Column) -> Column:
