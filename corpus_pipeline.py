@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.folders import materialize
-from eventlens.llm.columns import or_empty
 from eventlens.llm.decontamination import drop_contaminated
 from eventlens.llm.near_duplicates import drop_near_duplicates
 from eventlens.llm.quality import keep_good_documents
 from eventlens.llm.secret_scan import NoveltyRule, common_identifiers, redact_secrets
 from eventlens.llm.tables import read_corpus_table
-from eventlens.llm.unigram import UnigramModel, decode_ids, encode_texts
+from eventlens.llm.unigram import UnigramModel, encode_texts
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,10 +38,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each text into SentencePiece ids, and note whether they decode to it."""
-    model = UnigramModel.from_file()
-    decoded = decode_ids(encode_texts(docs, model), model, "decoded")
-    round_trip = (F.col("decoded") == or_empty("text")).alias("round_trip")
-    return decoded.select("doc_id", "lang", "source", "token_ids", "n_tokens", round_trip)
+    encoded = encode_texts(docs, UnigramModel.from_file())
+    return encoded.select("doc_id", "lang", "source", "token_ids", "n_tokens", "round_trip")
 
 
 STAGES = [

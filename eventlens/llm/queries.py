@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from eventlens.folders import scratch_folder
 from eventlens.llm.bpe import Tokenizer
-from eventlens.llm.columns import or_empty
 from eventlens.llm.decontamination import flag_contaminated
 from eventlens.llm.near_duplicates import near_duplicate_groups
 from eventlens.llm.page_templates import extract_main_text
@@ -20,7 +19,7 @@ from eventlens.llm.secret_scan import (
 from eventlens.llm.sharding import plan_shards
 from eventlens.llm.tables import read_corpus_table
 from eventlens.llm.token_files import read_documents, write_token_files
-from eventlens.llm.unigram import UnigramModel, decode_ids, encode_texts
+from eventlens.llm.unigram import UnigramModel, encode_texts
 from eventlens.llm.urls import UrlRule, judge_urls
 
 N_SHARDS = 40
@@ -36,15 +35,9 @@ URL_RULES = (
 
 def unigram_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    model = UnigramModel.from_file()
-    encoded = encode_texts(read_corpus_table(spark, data_dir, "documents"), model)
-    return decode_ids(encoded, model, "decoded").select(
-        "doc_id",
-        "token_ids",
-        "n_tokens",
-        "n_byte_tokens",
-        (F.col("decoded") == or_empty("text")).alias("round_trip"),
-    )
+    documents = read_corpus_table(spark, data_dir, "documents")
+    encoded = encode_texts(documents, UnigramModel.from_file())
+    return encoded.select("doc_id", "token_ids", "n_tokens", "n_byte_tokens", "round_trip")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from eventlens.llm.trie import NONE, DoubleArrayTrie
 from eventlens.llm.vocabularies import read_vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+ENCODED = "token_ids array<int>, n_tokens bigint, n_byte_tokens bigint, round_trip boolean"
 
 # SentencePiece's white-space marker, its text for an unknown piece, and how far below the worst
 # piece it scores a character that has no piece.
@@ -31,7 +33,8 @@ UNKNOWN_PENALTY = 10.0
 
 
 def encode_texts(documents: DataFrame, model: UnigramModel) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` and ``n_byte_tokens``, the tokens made by byte fallback.
+    """Add ``token_ids``; ``n_tokens``; ``n_byte_tokens``, those made by byte fallback; and
+    ``round_trip``, whether decoding the ids gave the text back.
 
     Every row is encoded whole and on its own, without a shuffle. A null or empty text has no
     tokens. Of equally good segmentations, the one whose later pieces are longer is taken.
@@ -42,16 +45,17 @@ def encode_texts(documents: DataFrame, model: UnigramModel) -> DataFrame:
 
         def compute(texts: pa.Array) -> pa.Array:
             ids = encode(texts)
+            lists = ids.to_lists()
             return struct_array(
-                token_ids=ids.to_lists(),
+                token_ids=lists,
                 n_tokens=ids.lengths(),
                 n_byte_tokens=ids.keep(model.is_byte[ids.values]).lengths(),
+                round_trip=pc.equal(model.decode(lists), texts),
             )
 
         return compute
 
-    encode = sliced_udf("token_ids array<int>, n_tokens bigint, n_byte_tokens bigint", prepare)
-    return with_fields(documents, encode(or_empty("text")))
+    return with_fields(documents, sliced_udf(ENCODED, prepare)(or_empty("text")))
 
 
 def decode_ids(rows: DataFrame, model: UnigramModel, output: str = "text") -> DataFrame:
