@@ -1,6 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
-from itertools import cycle
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,25 +8,28 @@ from pyspark.sql import functions as F
 from eventlens.folders import materialize
 from eventlens.llm.lookup import Lookup, per_key
 
+STEPS_PER_STORE = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it can reach, for each node that is not a root.
 
-    ``links`` has two columns of node numbers. The number of links never grows, the steps needed
-    grow with the logarithm of a component's size, and each step is stored in the shared folder.
+    ``links`` has two columns of node numbers. The number of links never grows, and the steps needed
+    grow with the logarithm of a component's size. Most steps store only the nodes that must move.
     """
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     edges = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     node, root, lowest = F.col("node"), F.col("root"), F.col("around.lowest")
-    for moves_larger_neighbours in cycle((True, False)):
-        edges = materialize(edges.distinct())
+    for step in count():
+        if step % STEPS_PER_STORE == 0:
+            edges = materialize(edges.distinct() if step else edges)
         arcs = edges.union(edges.select("root", "node"))
         # The graph is a forest of stars once no node has a smaller neighbour and another one.
-        around = per_key(arcs, "node", F.min("root").alias("lowest"))
-        unsettled = Lookup(around.where((F.col("lowest") < F.col("key")) & (F.col("load") > 1)))
+        around = per_key(arcs, "node", F.min("root").alias("lowest"), F.max("root").alias("top"))
+        unsettled = Lookup(around.where("lowest < key and lowest < top").drop("top"))
         if not unsettled.count:
-            return edges
-        if moves_larger_neighbours:
+            return materialize(edges.distinct())
+        if step % 2:
             edges, moved = unsettled.attach(edges, root, "around"), node
         else:
             edges = unsettled.attach(edges, node, "around")

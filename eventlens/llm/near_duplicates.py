@@ -224,7 +224,7 @@ def _links_to_pivots(members: DataFrame, contenders: DataFrame, rule: LinkRule)
         others = {f"pivot_{name}": F.col("other")[name] for name in columns}
         return both.withColumns(others).drop("other").mapInArrow(judge, "node long, pivot long")
 
-    pairs = materialize(members.select("node", "pivot").distinct())
+    pairs = members.select("node", "pivot").distinct()
     plausible = materialize(judged(pairs, ["registers", "n_shingles"], rule.plausible_pairs))
     return judged(plausible, ["text"], rule.linked_pairs)
 
