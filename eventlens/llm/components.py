@@ -5,8 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.folders import materialize
 from eventlens.llm.lookup import Lookup, per_key
+from eventlens.llm.tables import store_compactly
 
 STEPS_PER_STORE = 4
 
@@ -22,13 +22,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     node, root, lowest = F.col("node"), F.col("root"), F.col("around.lowest")
     for step in count():
         if step % STEPS_PER_STORE == 0:
-            edges = materialize(edges.distinct() if step else edges)
+            edges = store_compactly(edges.distinct() if step else edges)
         arcs = edges.union(edges.select("root", "node"))
         # The graph is a forest of stars once no node has a smaller neighbour and another one.
         around = per_key(arcs, "node", F.min("root").alias("lowest"), F.max("root").alias("top"))
         unsettled = Lookup(around.where("lowest < key and lowest < top").drop("top"))
         if not unsettled.count:
-            return materialize(edges.distinct())
+            return store_compactly(edges.distinct())
         if step % 2:
             edges, moved = unsettled.attach(edges, root, "around"), node
         else:

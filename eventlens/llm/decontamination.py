@@ -88,10 +88,11 @@ def flag_contaminated(
 ) -> DataFrame:
     """One row per document row: ``doc_id``, ``contaminated``, the sorted ``item_ids`` that it
     quotes, and the highest ``similarity`` to one of them, or 0. See :func:`find_quotations`."""
+    item_ids = F.array_distinct(F.flatten(F.collect_set("matches.item_id")))
     found = per_key(
         _matches(documents, benchmark, rule),
         "document",
-        F.array_distinct(F.flatten(F.collect_set("matches.item_id"))).alias("item_ids"),
+        F.sort_array(item_ids).alias("item_ids"),
         F.max(F.array_max("matches.similarity")).alias("similarity"),
     )
     rows = Lookup(found, 8 * F.size("item_ids")).attach(
@@ -100,7 +101,7 @@ def flag_contaminated(
     return rows.select(
         "doc_id",
         F.col("found").isNotNull().alias("contaminated"),
-        F.coalesce(F.sort_array("found.item_ids"), F.array()).alias("item_ids"),
+        F.coalesce("found.item_ids", F.array()).alias("item_ids"),
         F.coalesce("found.similarity", F.lit(0.0)).alias("similarity"),
     )
 

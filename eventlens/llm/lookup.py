@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.folders import materialize
 from eventlens.llm.columns import spare_name
+from eventlens.llm.tables import store_compactly
 
 BROADCAST_SETTING = "spark.eventlens.lookupBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 << 20
@@ -17,7 +17,7 @@ class Lookup:
     """A stored table whose busiest entries are broadcast while the others are joined by shuffle.
 
     ``entries`` has a unique ``key``, a ``load`` that says how many rows will ask for that key, and
-    any other columns. ``extra_bytes`` is the size of an entry's strings and arrays.
+    any other columns, with lists sorted. ``extra_bytes`` is the size of its strings and arrays.
 
     A table within the broadcast budget is broadcast whole. Otherwise an entry is broadcast if its
     share of the load exceeds its share of the budget, so those entries together always fit.
@@ -25,7 +25,7 @@ class Lookup:
 
     def __init__(self, entries: DataFrame, extra_bytes: Column | int = 0):
         budget = int(entries.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        stored = materialize(entries.withColumn("bytes", F.lit(extra_bytes) + ENTRY_BYTES))
+        stored = store_compactly(entries.withColumn("bytes", F.lit(extra_bytes) + ENTRY_BYTES))
         self.entries = stored.drop("bytes")
         self.count, load, size = stored.agg(F.count("*"), F.sum("load"), F.sum("bytes")).first()
         self._busy, self._quiet = self.entries, None

@@ -42,6 +42,7 @@ from eventlens.llm.hyperminhash import (
 from eventlens.llm.lookup import Lookup, per_key
 from eventlens.llm.ragged import Ragged, matrix_rows
 from eventlens.llm.shingles import as_sets, shingles, spaced_words
+from eventlens.llm.tables import store_compactly
 from eventlens.llm.tiles import lowest_reachable, mixed_groups, overlaps, tiles
 
 SKETCH = "n_shingles bigint, set_hash binary, registers binary, bands array<bigint>"
@@ -195,11 +196,12 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     entries = nodes.select("node", F.explode("bands").alias("group"))
     shared = Lookup(per_key(entries, "group").where(F.col("load") > 1))
     by_node = shared.matching(entries, F.col("group"), "bucket").groupBy("node")
-    mates = by_node.agg(F.collect_list("group").alias("own"), F.sum("bucket.load").alias("mates"))
-    members = materialize(mates).select("node", "mates", F.explode("own").alias("group"))
+    own = F.sort_array(F.collect_list("group")).alias("own")
+    mates = by_node.agg(own, F.sum("bucket.load").alias("mates"))
+    members = store_compactly(mates).select("node", "mates", F.explode("own").alias("group"))
     central = F.max(F.struct("mates", "node"))["node"].alias("pivot")
     members = Lookup(per_key(members, "group", central)).attach(members, F.col("group"), "bucket")
-    return materialize(members.select("group", "node", "bucket.pivot").where("node != pivot"))
+    return store_compactly(members.select("group", "node", "bucket.pivot").where("node != pivot"))
 
 
 def _contenders(members: DataFrame, nodes: DataFrame, texts: DataFrame, rule: LinkRule):
@@ -225,7 +227,7 @@ def _links_to_pivots(members: DataFrame, contenders: DataFrame, rule: LinkRule)
         return both.withColumns(others).drop("other").mapInArrow(judge, "node long, pivot long")
 
     pairs = members.select("node", "pivot").distinct()
-    plausible = materialize(judged(pairs, ["registers", "n_shingles"], rule.plausible_pairs))
+    plausible = store_compactly(judged(pairs, ["registers", "n_shingles"], rule.plausible_pairs))
     return judged(plausible, ["text"], rule.linked_pairs)
 
 
@@ -244,7 +246,7 @@ def _links_between_labels(
         lambda tile: rule.plausible_groups(tile),
         "node long, label long, n_shingles long, group long",
     )
-    open_ = materialize(open_.distinct())
+    open_ = store_compactly(open_.distinct())
     weight = F.greatest("n_shingles", F.lit(CHUNK_SHINGLES // CHUNK_NODES))
     groups = mixed_groups(open_, weight, CHUNK_SHINGLES)
     if not groups.count:
@@ -267,7 +269,7 @@ def _without_loners(
     own = holders.where(F.col("load") == 1).groupBy("node", "n").count()
     loners = own.where(F.col("n") - F.col("count") + 1 < rule.threshold * F.col("n"))
     marked = members.join(loners, "node", "left").where("crowd is null or n is null")
-    return materialize(marked.select("group", "node", "label"))
+    return store_compactly(marked.select("group", "node", "label"))
 
 
 def _named_by_smallest_id(sketches: DataFrame, roots: DataFrame) -> DataFrame:

@@ -100,8 +100,8 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     all show the same article.
     """
     host = url_host(or_empty("url"))
-    templates = deduce_templates(pages, rule).groupBy(F.col("host").alias("key"))
-    templates = templates.agg(F.collect_list(F.struct("token", "mean_prose")).alias("tokens"))
+    tokens = F.sort_array(F.collect_list(F.struct("token", "mean_prose"))).alias("tokens")
+    templates = deduce_templates(pages, rule).groupBy(F.col("host").alias("key")).agg(tokens)
     by_host = Lookup(templates.join(per_key(pages, host), "key"), 32 * F.size("tokens"))
     name = spare_name()
     text = F.arrow_udf(_main_texts, "string")(or_empty("html"), F.col(name)["tokens"])

@@ -127,7 +127,7 @@ def _removals(documents: DataFrame, key: Column, rules: QualityRules) -> Lookup:
     )
     found = Lookup(frequent.select("key", "load")).matching(lines, host_line, "boilerplate")
     removals = found.groupBy("key", "load").agg(
-        F.collect_list("number").alias("numbers"), F.sum("n_words").alias("n_words")
+        F.sort_array(F.collect_list("number")).alias("numbers"), F.sum("n_words").alias("n_words")
     )
     return Lookup(removals, 4 * F.size("numbers"))
 

@@ -1,11 +1,28 @@
-"""The corpus tables of a data folder."""
+"""The corpus tables of a data folder, and the working tables that operators derive from them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.folders import materialize
+from eventlens.session import shuffle_partitions
 from eventlens.sources.tables import table_path
 
+# Shuffle partitions are sized for texts, so this many partitions' worth of keys fit in one file.
+PARTITIONS_PER_FILE = 32
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html) or
     ``benchmark`` (item_id, text), with any further columns that it has."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def store_compactly(rows: DataFrame) -> DataFrame:
+    """Materialize a narrow result of a shuffle in few files, though in one per core at least.
+
+    The stage that computes the rows keeps all its tasks. The rows are then dealt to the files in
+    turn, so a repeated task must give equal rows: collected lists have to be sorted.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_files = max(cores, partitions // PARTITIONS_PER_FILE)
+    return materialize(rows.repartition(n_files) if 4 * n_files < partitions else rows)

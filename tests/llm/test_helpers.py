@@ -6,6 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from eventlens.llm import tables
 from eventlens.llm.columns import SLICE_SIZE, bounded_slices
 from eventlens.llm.components import connected_components
 from eventlens.llm.lookup import Lookup, per_key
@@ -46,6 +47,14 @@ def test_a_lookup_beyond_the_budget_spreads_its_busy_key(spark, tiny_broadcasts)
     assert "SPARK_PARTITION_ID" in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_narrow_table_of_many_partitions_is_stored_in_few_files(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(tables, "shuffle_partitions", lambda _: 5 * cores)
+    stored = tables.store_compactly(spark.range(0, 1000, 1, 5 * cores))
+    assert sorted(row.id for row in stored.collect()) == list(range(1000))
+    assert len(stored.inputFiles()) <= cores
+
+
 def test_offsets_continue_across_ranges(spark):
     rows = spark.range(100).select((99 - F.col("id")).alias("n"))
     found = with_offsets(rows, ["n"], {"rank": F.lit(1), "before": F.col("n")})
