@@ -26,6 +26,11 @@ LINE_BREAKS = frozenset(["br", "hr"])
 RAW_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 
+# Inline elements are no text of the page either if they have one of these names.
+INLINE_TAGS = frozenset("a b em font i ins label small span strong".split())
+UNSEEN_NAMES = frozenset("ad ads adsbygoogle advert advertisement hidden".split())
+MAY_BE_UNSEEN = re.compile(r"\bad|hidden|none", re.IGNORECASE)
+
 # The open elements that a tag ends without an end tag, beside a paragraph.
 ENDED_BY = {
     "li": ("li",),
@@ -119,7 +124,7 @@ class Page:
         if tag in RAW_TAGS:
             is_empty = attributes.endswith("/")
             return position if is_empty else RAW_ENDS[tag].search(html, position).end()
-        if tag in UNSEEN_TAGS and not attributes.endswith("/"):
+        if _is_unseen(tag, attributes) and not attributes.endswith("/"):
             return _after_element(html, position, tag)
         if tag in BLOCK_TAGS:
             self._finish_block()
@@ -127,7 +132,7 @@ class Page:
                 self._open.pop()
             if len(self._open) < MAX_DEPTH:
                 self._note_content(f"<{tag}")
-                names = _names(attributes) if attributes else ""
+                names = _names(tag, attributes) if attributes else ""
                 self.elements.append(Element(tag, names, self._open[-1]))
                 self._open.append(len(self.elements) - 1)
         elif tag in LINE_BREAKS:
@@ -152,9 +157,18 @@ def _token(parent_role: int, text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(errors="replace"), parent_role) >> 1
 
 
-def _names(attributes: str) -> str:
+def _is_unseen(tag: str, attributes: str) -> bool:
+    if tag in INLINE_TAGS and MAY_BE_UNSEEN.search(attributes):
+        return not UNSEEN_NAMES.isdisjoint(_names(tag, attributes).lower().split())
+    return tag in UNSEEN_TAGS
+
+
+def _names(tag: str, attributes: str) -> str:
     """Classes, id and roles without serial numbers, and ``hidden`` for an element not shown."""
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+    if tag in HEADINGS:
+        # A heading's id is an anchor made of its words, such as ``related-work``.
+        values.pop("id", None)
     names = [values.get(name, "") for name in ("class", "id", "role", "itemprop")]
     if "hidden" in values or HIDING_STYLE.search(values.get("style", "")):
         names.append("hidden")

@@ -52,6 +52,9 @@ def test_single_pages_are_read_by_their_markup(table):
         "<nav>Home</nav><article></article><footer>End</footer>": "",
         f"<div class=c1><p>{other}</div><div class=c2>{BODY}</div><div class=c3>Bye</div>": TEXT,
         f"<div>{BODY}<p><a href=a>One</a> | <a href=b>Two</a></div><div>{remark * 9}</div>": TEXT,
+        f"<article>{BODY}<h2 id=related-work>Related work</h2><p>x": f"{TEXT}\nRelated work\nx",
+        "<p>a <span hidden>n<span>o</span>!</span>b <ins class='x adsbygoogle'>Buy</ins>c": "a b c",
+        "<p>a <img class=ad><a href=/ad/hidden>b</a> <span class=comment>c</span>": "a b c",
         "plain text": "plain text",
     }
     assert dict(zip(cases, texts_of(table, cases))) == cases
