@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         arcs = edges.union(edges.select("root", "node"))
         # The graph is a forest of stars once no node has a smaller neighbour and another one.
         around = per_key(arcs, "node", F.min("root").alias("lowest"), F.max("root").alias("top"))
-        unsettled = Lookup(around.where("lowest < key and lowest < top").drop("top"))
+        unsettled = Lookup(around.where("lowest < key and lowest < top").drop("top"), demand=around)
         if not unsettled.count:
             return store_compactly(edges.distinct())
         if step % 2:

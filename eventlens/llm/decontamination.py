@@ -95,9 +95,8 @@ def flag_contaminated(
         F.sort_array(item_ids).alias("item_ids"),
         F.max(F.array_max("matches.similarity")).alias("similarity"),
     )
-    rows = Lookup(found, 8 * F.size("item_ids")).attach(
-        documents.select("doc_id", "text"), document_key(), "found"
-    )
+    leaks = Lookup(found, 8 * F.size("item_ids"), demand=per_key(documents, document_key()))
+    rows = leaks.attach(documents.select("doc_id", "text"), document_key(), "found")
     return rows.select(
         "doc_id",
         F.col("found").isNotNull().alias("contaminated"),
@@ -111,7 +110,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that quote no item, with all their columns. See :func:`find_quotations`."""
     found = per_key(_matches(documents, benchmark, rule), "document")
-    return Lookup(found).others(documents, document_key())
+    leaks = Lookup(found, demand=per_key(documents, document_key()))
+    return leaks.others(documents, document_key())
 
 
 def _matches(documents: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:

@@ -12,6 +12,9 @@ DEFAULT_BROADCAST_BYTES = 16 << 20
 # What an entry of a few numbers takes in a hash table.
 ENTRY_BYTES = 64
 
+# Of the keys without an entry, those with more than this share of their load are broadcast.
+BUSY_SHARE = 1e-4
+
 
 class Lookup:
     """A stored table whose busiest entries are broadcast while the others are joined by shuffle.
@@ -21,31 +24,40 @@ class Lookup:
 
     A table within the broadcast budget is broadcast whole. Otherwise an entry is broadcast if its
     share of the load exceeds its share of the budget, so those entries together always fit.
+
+    Where rows can also crowd on a key that has no entry, ``demand`` gives the ``key`` and ``load``
+    of all that will be asked for. It is only computed if the table exceeds the budget.
     """
 
-    def __init__(self, entries: DataFrame, extra_bytes: Column | int = 0):
+    def __init__(
+        self, entries: DataFrame, extra_bytes: Column | int = 0, *, demand: DataFrame | None = None
+    ):
         budget = int(entries.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         stored = store_compactly(entries.withColumn("bytes", F.lit(extra_bytes) + ENTRY_BYTES))
         self.entries = stored.drop("bytes")
         self.count, load, size = stored.agg(F.count("*"), F.sum("load"), F.sum("bytes")).first()
-        self._busy, self._quiet = self.entries, None
+        self._busy, self._quiet, self._absent = self.entries, None, None
         if self.count and size > budget:
             is_busy = F.col("load") / load * budget > F.col("bytes")
             self._busy = stored.where(is_busy).drop("bytes")
             self._quiet = stored.where(~is_busy).drop("bytes")
+            self._absent = None if demand is None else _busy_absent_keys(demand, stored)
 
     def attach(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
         """``rows`` with the entry of each row's key as the struct ``name``; null if it has none."""
-        on, salt, busy, quiet = (spare_name() for _ in range(4))
+        on, salt, busy, quiet, absent = (spare_name() for _ in range(5))
         rows = rows.withColumn(on, key).join(F.broadcast(_packed(self._busy, on, busy)), on, "left")
         if self._quiet is None:
             return rows.withColumn(name, F.col(busy)).drop(on, busy)
         # Rows that need nothing more are spread out instead of following their key.
         settled = F.col(busy).isNotNull() | F.col(on).isNull()
+        if self._absent is not None:
+            rows = rows.join(F.broadcast(_packed(self._absent, on, absent)), on, "left")
+            settled |= F.col(absent).isNotNull()
         rows = rows.withColumn(salt, F.when(settled, F.spark_partition_id()).otherwise(-1))
         others = _packed(self._quiet, on, quiet).withColumn(on, _salted(on, F.lit(-1)))
         rows = rows.withColumn(on, _salted(on, F.col(salt))).join(others, on, "left")
-        return rows.withColumn(name, F.coalesce(busy, quiet)).drop(on, salt, busy, quiet)
+        return rows.withColumn(name, F.coalesce(busy, quiet)).drop(on, salt, busy, quiet, absent)
 
     def matching(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
         """Like :meth:`attach`, without the rows whose key has no entry."""
@@ -63,6 +75,14 @@ def per_key(rows: DataFrame, key: Column | str, *aggregates: Column) -> DataFram
     return rows.groupBy(key.alias("key")).agg(F.count("*").alias("load"), *aggregates)
 
 
+def _busy_absent_keys(demand: DataFrame, entries: DataFrame) -> DataFrame | None:
+    """The keys that many rows ask for in vain, if any: fewer than one over ``BUSY_SHARE``."""
+    repeated = demand.select("key", "load").where(F.col("load") > 1)
+    absent = store_compactly(repeated.join(entries, "key", "anti"))
+    load = absent.agg(F.sum("load")).first()[0]
+    return absent.where(F.col("load") > BUSY_SHARE * load) if load else None
+
+
 def _packed(entries: DataFrame, key_name: str, value_name: str) -> DataFrame:
     value = F.struct(*(column for column in entries.columns if column != "key"))
     return entries.select(F.col("key").alias(key_name), value.alias(value_name))

@@ -166,10 +166,8 @@ class LinkRule:
 def _groups(documents: DataFrame, rule: LinkRule) -> DataFrame:
     texts = documents.select(document_key().alias("document"), or_empty("text").alias("text"))
     sketches = _sketches(texts, rule)
-    nodes = sketches.where(F.col("row") == F.col("node"))
-
-    members = _bucket_members(nodes)
-    contenders = _contenders(members, nodes, texts, rule)
+    members = _bucket_members(_nodes(sketches))
+    contenders = _contenders(members, sketches, texts, rule)
 
     roots = connected_components(_links_to_pivots(members, contenders, rule))
     members = members.join(roots, "node", "left").select(
@@ -187,10 +185,15 @@ def _sketches(texts: DataFrame, rule: LinkRule) -> DataFrame:
     sketches = materialize(sketches.withColumn("row", F.monotonically_increasing_id()))
     can_link = F.col("document.doc_id").isNotNull() & (F.col("n_shingles") > 0)
     sets = per_key(sketches.where(can_link), "set_hash", F.min("row").alias("row"))
-    sketches = Lookup(sets.where(F.col("load") > 1)).attach(sketches, F.col("set_hash"), "first")
+    copied = Lookup(sets.where(F.col("load") > 1))
+    sketches = copied.attach(sketches, F.when(can_link, F.col("set_hash")), "first")
     return sketches.withColumn("node", F.when(can_link, F.coalesce("first.row", "row")))
 
 
+def _nodes(sketches: DataFrame) -> DataFrame:
+    return sketches.where(F.col("row") == F.col("node"))
+
+
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The ``group`` and ``pivot`` of each bucket that a ``node`` is in without being its pivot."""
     entries = nodes.select("node", F.explode("bands").alias("group"))
@@ -204,13 +207,15 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return store_compactly(members.select("group", "node", "bucket.pivot").where("node != pivot"))
 
 
-def _contenders(members: DataFrame, nodes: DataFrame, texts: DataFrame, rule: LinkRule):
+def _contenders(members: DataFrame, sketches: DataFrame, texts: DataFrame, rule: LinkRule):
     """Text, size and registers of the nodes that share a bucket with another."""
     wanted = members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    keys = nodes.join(wanted, "node").select(
+    nodes = _nodes(sketches).join(wanted, "node")
+    keys = nodes.select(
         F.col("document").alias("key"), "node", F.coalesce("first.load", F.lit(1)).alias("load")
     )
-    found = Lookup(keys).matching(texts, F.col("document"), "wanted")
+    by_document = Lookup(keys, demand=per_key(sketches, "document"))
+    found = by_document.matching(texts, F.col("document"), "wanted")
     found = found.select("wanted.node", "text").dropDuplicates(["node"])
     sketched = with_fields(found, sliced_udf(SKETCH, lambda: rule.sketch)("text"))
     return materialize(sketched.select("node", "text", "n_shingles", "registers"))
@@ -240,7 +245,8 @@ def _links_between_labels(
         return None
     crowded = buckets.entries.where(F.col("minor_chunks") > CROWDED_CHUNKS)
     if not crowded.isEmpty():
-        members = _without_loners(members, Lookup(crowded), contenders, rule)
+        crowds = Lookup(crowded, demand=per_key(members, "group"))
+        members = _without_loners(members, crowds, contenders, rule)
         buckets = mixed_groups(members, F.lit(1), CHUNK_NODES)
     open_ = tiles(members, buckets, contenders.drop("text")).applyInArrow(
         lambda tile: rule.plausible_groups(tile),

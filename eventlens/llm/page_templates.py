@@ -102,7 +102,8 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     host = url_host(or_empty("url"))
     tokens = F.sort_array(F.collect_list(F.struct("token", "mean_prose"))).alias("tokens")
     templates = deduce_templates(pages, rule).groupBy(F.col("host").alias("key")).agg(tokens)
-    by_host = Lookup(templates.join(per_key(pages, host), "key"), 32 * F.size("tokens"))
+    hosts = per_key(pages, host)
+    by_host = Lookup(templates.join(hosts, "key"), 32 * F.size("tokens"), demand=hosts)
     name = spare_name()
     text = F.arrow_udf(_main_texts, "string")(or_empty("html"), F.col(name)["tokens"])
     return with_fields(by_host.attach(pages, host, name), F.struct(text.alias("text"))).drop(name)

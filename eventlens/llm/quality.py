@@ -129,7 +129,7 @@ def _removals(documents: DataFrame, key: Column, rules: QualityRules) -> Lookup:
     removals = found.groupBy("key", "load").agg(
         F.sort_array(F.collect_list("number")).alias("numbers"), F.sum("n_words").alias("n_words")
     )
-    return Lookup(removals, 4 * F.size("numbers"))
+    return Lookup(removals, 4 * F.size("numbers"), demand=distinct)
 
 
 def _hashed_lines(text: Column) -> Column:

@@ -24,7 +24,7 @@ def mixed_groups(members: DataFrame, weight: Column, capacity: int) -> Lookup:
         F.ceil(F.max("weight") / capacity).alias("major_chunks"),
         F.ceil((F.sum("weight") - F.max("weight")) / capacity).alias("minor_chunks"),
     )
-    return Lookup(groups.where(F.col("minor_chunks") > 0))
+    return Lookup(groups.where(F.col("minor_chunks") > 0), demand=groups)
 
 
 def tiles(members: DataFrame, groups: Lookup, payload: DataFrame) -> GroupedData:

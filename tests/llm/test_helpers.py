@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventlens.llm import tables
 from eventlens.llm.columns import SLICE_SIZE, bounded_slices
 from eventlens.llm.components import connected_components
-from eventlens.llm.lookup import Lookup, per_key
+from eventlens.llm.lookup import BROADCAST_SETTING, Lookup, per_key
 from eventlens.llm.offsets import with_offsets
 from eventlens.llm.shingles import shingles, spaced_words
 from eventlens.llm.tiles import mixed_groups, tiles
@@ -47,6 +47,27 @@ def test_a_lookup_beyond_the_budget_spreads_its_busy_key(spark, tiny_broadcasts)
     assert "SPARK_PARTITION_ID" in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_lookup_spreads_a_busy_key_that_has_no_entry(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "200")
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(0, 400, 1, 8).withColumn("k", F.expr("if(id % 2 = 0, -1, id div 4)"))
+    demand = per_key(rows, "k")
+
+    def tasks_of_busy_key(**options) -> int:
+        lookup = Lookup(demand.where("key between 0 and 49"), **options)
+        found = lookup.attach(rows, F.col("k"), "entry").withColumn("task", F.spark_partition_id())
+        found = found.select("k", "entry.load", "task").collect()
+        assert len(found) == 400
+        assert all(row.load == (2 if 0 <= row.k < 50 else None) for row in found)
+        return len({row.task for row in found if row.k == -1})
+
+    assert tasks_of_busy_key() == 1
+    assert tasks_of_busy_key(demand=demand) > 2
+
+
 def test_a_narrow_table_of_many_partitions_is_stored_in_few_files(spark, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
     monkeypatch.setattr(tables, "shuffle_partitions", lambda _: 5 * cores)
