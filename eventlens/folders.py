@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -16,6 +19,8 @@ FINISHED_MARKER = "_SUCCESS"
 # Readers rely on the marker, so writers ask for it even where the cluster turns it off.
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -102,17 +107,32 @@ class OwnFolder(Folder):
         files.deleteOnExit(path)
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application exits."""
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder under ``spark.checkpoint.dir``. It lasts until the :func:`scratch_scope` around
+    the call ends, or else until the application exits."""
     folder = OwnFolder.inside(Folder(spark, _shared_root(spark)), "eventlens")
     folder.create()
     folder.remove_at_exit()
+    if scope := _scope.get():
+        scope.callback(folder.remove)
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a shared scratch table that outlives any executor."""
-    path = (scratch_folder(rows.sparkSession) / "rows").path
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block as soon as the block ends.
+
+    A result that is needed afterwards must be written within the block, to a folder from outside.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a shared table that outlives any executor. It lies in ``folder``,
+    by default a new scratch folder."""
+    path = ((folder or scratch_folder(rows.sparkSession)) / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
