@@ -1,13 +1,14 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes a session, what the stage before it kept, and the data folder. All but the last
-return the columns of ``documents``. Odd rows fare as the stages' operators describe.
+return the columns of ``documents``, extra ones included whatever their names. Texts are read whole,
+however long they are, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.folders import materialize
+from eventlens.folders import materialize, scratch_folder, scratch_scope
 from eventlens.llm.decontamination import drop_contaminated
 from eventlens.llm.near_duplicates import drop_near_duplicates
 from eventlens.llm.quality import keep_good_documents
@@ -17,27 +18,39 @@ from eventlens.llm.unigram import UnigramModel, encode_texts
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and short, repetitive and depleted documents."""
+    """Remove each source's boilerplate lines, and short, repetitive and depleted documents.
+
+    Null and empty texts are short. Null sources are one source, and repeated rows fare alike.
+    """
     return _recount(keep_good_documents(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Rows without an id or without words are in no group and stay. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the folder's ``benchmark`` table."""
+    """Drop the documents that quote an item of the folder's ``benchmark`` table.
+
+    Null and empty texts quote nothing and stay. Repeated rows fare alike.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each credential by a placeholder. The documents themselves stay."""
+    """Replace each credential by a placeholder. All rows stay, and null texts stay null."""
     return _recount(redact_secrets(docs, NoveltyRule(common_identifiers(docs))))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each text into SentencePiece ids, and note whether they decode to it."""
+    """Turn each text into SentencePiece ids, and note whether they decode to it.
+
+    Each row gives one row. A null or empty text has no ids.
+    """
     encoded = encode_texts(docs, UnigramModel.from_file())
     return encoded.select("doc_id", "lang", "source", "token_ids", "n_tokens", "round_trip")
 
@@ -52,10 +65,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each one's result as Parquet."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's ``documents``, storing each one's result as Parquet.
+
+    Once a result is stored, the stage's working tables and the result before it are removed, so
+    scratch space never holds more than two results.
+    """
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        with scratch_scope():
+            docs = materialize(stage(spark, docs, sf_dir), folder)
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
 
 
