@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,15 @@ def data_dir(table, tmp_path) -> str:
     return str(tmp_path)
 
 
-def test_each_stage_takes_effect(spark, documents, data_dir):
+@pytest.fixture
+def scratch(tmp_path_factory, monkeypatch) -> Path:
+    """A scratch root that no other application writes to."""
+    root = tmp_path_factory.mktemp("scratch")
+    monkeypatch.setattr("eventlens.folders._shared_root", lambda _: str(root))
+    return root
+
+
+def test_each_stage_takes_effect_and_only_the_result_is_kept(spark, documents, data_dir, scratch):
     clean = [prose(n, 80) for n in range(6)]
     # The password is made up.
     leaky = f"{prose(12, 40)} password: {{}}"
@@ -24,6 +34,7 @@ def test_each_stage_takes_effect(spark, documents, data_dir):
     documents(*texts, leaky.format("hunter2hunter2")).write.parquet(f"{data_dir}/documents.parquet")
 
     result = decode_ids(corpus_pipeline.run(spark, data_dir), UnigramModel.from_file())
+    assert len(list(scratch.iterdir())) == 1
     expected = dict(enumerate(clean)) | {9: leaky.format("[REDACTED]")}
     assert dict(result.where("round_trip")["doc_id", "text"].collect()) == expected
 
