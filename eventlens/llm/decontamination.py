@@ -4,10 +4,11 @@ Texts are compared as shingles of words, without regard to case and punctuation.
 less the more items have it, so shared instructions count for little. The similarity of two passages
 is the weight they have in common as a share of the heavier one.
 
-For each length of item, a window of that length slides over every document word by word, and is
-cut short by the document's end. A window's SimHash is looked up in a Hamming index of the items,
-and candidates are verified by their exact similarity. Windows with too few of the benchmark's
-shingles to pass that check are not hashed.
+A window of an item's length slides over a document word by word, and is cut short by the document's
+end. Each item is indexed by its *anchors*: so many of its rarest shingles that the others together
+weigh too little for a match. The windows around anchors are verified by their exact similarity, so
+none that reaches the threshold is missed. The SimHash distance of a match is reported but decides
+nothing, since a few heavy shingles can set the fingerprints of similar passages far apart.
 
 Documents are never shuffled for the search. The items are broadcast in blocks of bounded size, and
 the documents are scanned once for each block.
@@ -30,7 +31,7 @@ from eventlens.llm.lookup import Lookup, per_key
 from eventlens.llm.offsets import with_offsets
 from eventlens.llm.ragged import Ragged
 from eventlens.llm.shingles import plain_words, shingles
-from eventlens.llm.simhash import HammingIndex, fingerprints, running_votes
+from eventlens.llm.simhash import fingerprints, running_votes
 
 MATCHES = (
     "array<struct<item_id long, first_word long, n_words long, distance int, similarity double>>"
@@ -57,16 +58,10 @@ FILTER_BITS = 22
 
 @dataclass(frozen=True)
 class MatchRule:
-    """What counts as a quotation.
-
-    Every window within ``radius`` bits of an item is verified. With the defaults that takes in all
-    exact quotations, over 99% of the windows of similarity 0.9, and about 90% of those at 0.8.
-    """
+    """A quotation is any window whose similarity to an item is at least ``threshold``."""
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 17
-    hamming_blocks: int = 6
     block_shingles: int = 2_000_000
 
 
@@ -166,7 +161,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 
 
 class _ItemIndex:
-    """A block of items, with one Hamming index for each length among them."""
+    """A block of items, indexed by their anchors."""
 
     def __init__(self, items: pa.Table, rule: MatchRule):
         self._width, self._threshold = rule.shingle_words, rule.threshold
@@ -175,19 +170,23 @@ class _ItemIndex:
         self._shingles = Ragged(signed.values.view(np.uint64), signed.offsets)
         self._weights = Ragged.of_lists(items["weights"].combine_chunks())
 
-        self._known, first_uses = np.unique(self._shingles.values, return_index=True)
+        self._known, first_uses, entries, n_uses = np.unique_all(self._shingles.values)
         self._known_weights = self._weights.values[first_uses]
         self._may_be_known = np.zeros(1 << FILTER_BITS, bool)
         self._may_be_known[self._known >> (64 - FILTER_BITS)] = True
 
-        prints = np.zeros(len(self._ids), np.uint64)
-        for item, features in enumerate(zip(self._shingles, self._weights)):
-            prints[item] = fingerprints(running_votes(*features), [0], [-1])[0]
-        self._by_length = []
-        for length in np.unique(self._shingles.lengths()).tolist():
-            members = np.flatnonzero(self._shingles.lengths() == length)
-            index = HammingIndex(prints[members], rule.radius, rule.hamming_blocks)
-            self._by_length.append((length, members, index))
+        self._prints = np.zeros(len(self._ids), np.uint64)
+        is_anchor = Ragged(np.zeros(len(entries), bool), signed.offsets)
+        for item, uses in enumerate(Ragged(n_uses[entries], signed.offsets)):
+            weights, commonest_first = self._weights[item], np.argsort(-uses)
+            self._prints[item] = _fingerprint(self._shingles[item], weights)
+            shares = weights[commonest_first].cumsum() / weights.sum()
+            is_anchor[item][commonest_first] = shares >= rule.threshold
+        anchors, holders = entries[is_anchor.values], signed.row_numbers()[is_anchor.values]
+        self._anchored_items = Ragged.of_lengths(
+            holders[np.argsort(anchors)], np.bincount(anchors, minlength=len(self._known))
+        )
+        self._is_anchor = self._anchored_items.lengths() > 0
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The matches of each text."""
@@ -200,12 +199,12 @@ class _ItemIndex:
         return pa.array(rows, pa.list_(ARROW_MATCH))
 
     def _verified(self, texts: pa.Array) -> Iterator[tuple]:
-        if not self._by_length:
+        if not self._ids:
             return
-        shortest, longest = self._by_length[0][0], self._by_length[-1][0]
+        longest = self._shingles.lengths().max()
         found = shingles(plain_words(texts), self._width)
-        n_known = found.keep(self._weigh(found.values) > 0).lengths()
-        rows = np.flatnonzero(n_known >= self._needed(shortest))
+        places, entries = self._look_up(found.values)
+        rows = np.unique(found.offsets.searchsorted(places[self._is_anchor[entries]], "right") - 1)
         found = found.take(rows)
         owners = found.row_numbers()
         room = found.offsets[owners + 1] - np.arange(len(owners))
@@ -218,38 +217,58 @@ class _ItemIndex:
     def _windows(self, hashes: np.ndarray, room: np.ndarray) -> Iterator[tuple]:
         """Start, length, item, distance and similarity of the matching windows. ``room`` says for
         each start how many shingles its document has left."""
-        weights = self._weigh(hashes)
-        known_before = np.concatenate([[0], np.cumsum(weights > 0)])
-        weights[weights == 0] = FULL_WEIGHT
-        votes = None
-        for length, members, index in self._by_length:
-            ends = np.arange(len(room)) + np.minimum(room, length)
-            n_known = known_before[ends] - known_before[: len(room)]
-            starts = np.flatnonzero(n_known >= self._needed(length))
-            if not len(starts):
-                continue
-            votes = running_votes(hashes, weights) if votes is None else votes
-            windows, items, distances = index.search(fingerprints(votes, starts, ends[starts]))
-            for start, item, distance in zip(starts[windows], members[items], distances.tolist()):
-                window = slice(start, ends[start])
-                similarity = self._similarity(item, hashes[window], weights[window])
+        places, entries = self._look_up(hashes)
+        weights = np.full(len(hashes), FULL_WEIGHT, np.int32)
+        weights[places] = self._known_weights[entries]
+        weight_before = _sums_before(weights)
+        for item, first, last in self._anchor_ranges(places, entries):
+            own = self._shingles[item]
+            low, high = max(first - len(own) + 1, 0), last + len(own)
+            starts = np.arange(low, min(last + 1, len(room)))
+            ends = starts + np.minimum(room[starts], len(own))
+            # An upper bound, as it counts a shingle however often the window repeats it.
+            shared_before = _sums_before(weights[low:high] * np.isin(hashes[low:high], own))
+            shared = shared_before[ends - low] - shared_before[starts - low]
+            window_weights = weight_before[ends] - weight_before[starts]
+            near = shared / np.maximum(window_weights, self._weights[item].sum()) >= self._threshold
+            for start, end in zip(starts[near].tolist(), ends[near].tolist()):
+                window = hashes[start:end], weights[start:end]
+                similarity = self._similarity(item, *window)
                 if similarity >= self._threshold:
-                    yield start, ends[start] - start, item, distance, similarity
-
-    def _needed(self, length: int) -> int:
-        """With fewer known shingles a window falls short, as unknown ones weigh the most."""
-        return max(math.floor(self._threshold * length), 1)
-
-    def _weigh(self, hashes: np.ndarray) -> np.ndarray:
-        """The weights of the shingles that an item has, and 0 for the others."""
-        weights = np.zeros(len(hashes), np.int32)
+                    distance = int(_fingerprint(*window) ^ self._prints[item]).bit_count()
+                    yield start, end - start, item, distance, similarity
+
+    def _anchor_ranges(self, places: np.ndarray, entries: np.ndarray) -> Iterator[tuple]:
+        """Each item with an anchor among ``entries``, and the first and last of their places."""
+        entries, firsts, lasts = _ranges(entries, places, places)
+        items = self._anchored_items.take(entries)
+        found_by = items.row_numbers()
+        return zip(*_ranges(items.values, firsts[found_by], lasts[found_by]))
+
+    def _look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the shingles that an item has, and their numbers among the known ones."""
         maybe = np.flatnonzero(self._may_be_known[hashes >> (64 - FILTER_BITS)])
         entries = np.searchsorted(self._known, hashes[maybe]) % len(self._known)
-        weights[maybe] = self._known_weights[entries] * (self._known[entries] == hashes[maybe])
-        return weights
+        is_known = self._known[entries] == hashes[maybe]
+        return maybe[is_known], entries[is_known]
 
     def _similarity(self, item: int, hashes: np.ndarray, weights: np.ndarray) -> float:
         window = Counter(zip(hashes.tolist(), weights.tolist()))
         own = Counter(zip(self._shingles[item].tolist(), self._weights[item].tolist()))
         common = sum(weight * count for (_, weight), count in (window & own).items())
         return common / int(max(weights.sum(), self._weights[item].sum()))
+
+
+def _fingerprint(hashes: np.ndarray, weights: np.ndarray) -> np.uint64:
+    return fingerprints(running_votes(hashes, weights), [0], [-1])[0]
+
+
+def _sums_before(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
+
+
+def _ranges(keys: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys, each with the least of its ``lows`` and the greatest of its ``highs``."""
+    order = np.argsort(keys)
+    keys, starts = np.unique(keys[order], return_index=True)
+    return keys, np.minimum.reduceat(lows[order], starts), np.maximum.reduceat(highs[order], starts)

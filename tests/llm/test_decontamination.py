@@ -83,6 +83,34 @@ def test_quotations_match_a_search_of_all_windows(documents, table, block_shingl
     assert {doc_id for doc_id, _ in found} == {0, 1, 2, 3, 5, 8}
 
 
+def quotations(documents, table, texts: list[str], items: list[str]) -> dict[tuple, tuple]:
+    rows = find_quotations(documents(*texts), table(ITEMS, *enumerate(items))).collect()
+    return {(row.doc_id, row.item_id): (row.first_word, row.similarity) for row in rows}
+
+
+def test_every_edit_of_one_word_matches_a_search_of_all_windows(documents, table):
+    # The items and their corrupted quotations are made up for the test.
+    items, texts, expected = [prose(n, 29 + n % 4) for n in range(20)], [], {}
+    for item_id, item in enumerate(items):
+        edits = [replace_words(item, at) for at in range(len(item.split()))]
+        edits = [f"{prose(100, 3)} {edit} {prose(101, 3)}" for edit in edits]
+        for (number, _), window in best_windows(edits, [item]).items():
+            expected[len(texts) + number, item_id] = window
+        texts += edits
+    assert len(expected) == len(texts)
+    assert quotations(documents, table, texts, items) == expected
+
+
+def test_quotations_are_found_however_unevenly_their_shingles_weigh(documents, table):
+    # Made up for the test: one heavy shingle is changed, or many light ones are left out.
+    items = [f"{prose(50, 30)} {prose(n, 1)}" for n in range(16)]
+    items += [f"{prose(n, 40)} {prose(51, 20)}" for n in range(16, 32)]
+    texts = [replace_words(items[0], 30), prose(16, 40)]
+    found = quotations(documents, table, texts, items)
+    assert found == best_windows(texts, items)
+    assert set(found) == {*((0, n) for n in range(16)), (1, 16)}
+
+
 def test_windows_reach_all_of_a_long_text_but_never_into_the_next(documents, table):
     item = prose(1, 40).split()
     head, tail = " ".join(item[:20] * 3), " ".join(item[20:] * 3)
