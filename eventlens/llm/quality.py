@@ -25,8 +25,10 @@ class QualityRules:
     ``max_repeat_percent`` of them lie in runs of ``repeat_window`` words that it holds twice.
 
     A line is boilerplate on a host if it is in more than ``max_line_documents`` of the host's
-    distinct documents and also in more than ``max_line_percent`` of them. A document is depleted
-    if removing such lines takes more than ``max_removed_percent`` of its words.
+    distinct documents and also in more than ``max_line_percent`` of them. However large the host,
+    so is a line of at least ``stock_line_words`` words in at least ``stock_line_documents`` of
+    them. A document is depleted if removing such lines takes more than ``max_removed_percent`` of
+    its words.
     """
 
     min_words: int = 20
@@ -35,6 +37,8 @@ class QualityRules:
     max_line_documents: int = 5
     max_line_percent: float = 1
     max_removed_percent: float = 60
+    stock_line_words: int = 3
+    stock_line_documents: int = 20
 
 
 def judge_documents(
@@ -120,10 +124,17 @@ def _removals(documents: DataFrame, key: Column, rules: QualityRules) -> Lookup:
     host_line = F.struct("key.host", "line")
 
     hosts = Lookup(per_key(distinct, "key.host"))
-    counted = per_key(lines, host_line, F.count_distinct("key.text").alias("n_documents"))
-    counted = counted.where(F.col("n_documents") > rules.max_line_documents)
+    counted = per_key(
+        lines,
+        host_line,
+        F.count_distinct("key.text").alias("n_documents"),
+        F.max("n_words").alias("n_words"),
+    )
+    holders, words = F.col("n_documents"), F.col("n_words")
+    is_stock = (words >= rules.stock_line_words) & (holders >= rules.stock_line_documents)
+    counted = counted.where(is_stock | (holders > rules.max_line_documents))
     frequent = hosts.attach(counted, F.col("key.host"), "host").where(
-        100 * F.col("n_documents") > rules.max_line_percent * F.col("host.load")
+        is_stock | (100 * holders > rules.max_line_percent * F.col("host.load"))
     )
     found = Lookup(frequent.select("key", "load")).matching(lines, host_line, "boilerplate")
     removals = found.groupBy("key", "load").agg(

@@ -11,7 +11,7 @@ WITH texts AS (
     SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normalised) AS holders,
            holders > 5 AND 100 * holders > (
                SELECT count(DISTINCT body) FROM texts WHERE source IS NOT DISTINCT FROM lines.source
-           ) AS is_removed
+           ) OR (holders >= 20 AND len(normalised) >= 3) AS is_removed
     FROM lines
 ), line_counts AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS repeated,

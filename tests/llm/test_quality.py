@@ -63,6 +63,15 @@ def test_boilerplate_goes_on_its_own_host_only(table):
     assert kept == {n: f"{prose(n, 30)}\n" for n in range(6)} | {6: prose(6, 30), 7: rows[7][1]}
 
 
+def test_a_footer_on_a_small_share_of_a_large_host_goes(documents):
+    footer = "All rights reserved."
+    endings = [footer] * 20 + ["Thank you."] * 20 + ["See you tomorrow."] * 19
+    endings += [""] * (4000 - len(endings))
+    texts = [f"{prose(n, 20)}\n{ending}" for n, ending in enumerate(endings)]
+    kept = keep_good_documents(documents(*texts)).orderBy("doc_id").collect()
+    assert [row.text for row in kept] == [text.removesuffix(f"\n{footer}") for text in texts]
+
+
 def test_depleted_documents_go_and_exact_copies_stay(documents):
     menu = prose(100, 30)
     stubs = [f"{menu}\n{prose(n, 19 + n % 2)}" for n in range(6)]
