@@ -1,9 +1,10 @@
 """Finding credentials by fixed patterns and by how badly they compress.
 
 Three patterns find assigned passwords and tokens, access key ids and long hexadecimal strings. For
-the rest, each long token in a sensitive context is a candidate. Zstandard is primed with a
-dictionary of identifiers and compresses the text around the candidate, without it and with it.
-Names and placeholders add few bytes, as they are made of known parts; random keys do not.
+the rest, each long token in a sensitive context is a candidate, and so is the whole value after a
+sensitive word or an address's user name. Zstandard is primed with a dictionary of identifiers and
+compresses the text around the candidate, without it and with it. Names and placeholders add few
+bytes, as they are made of known parts; random keys do not.
 """
 
 import random
@@ -36,13 +37,40 @@ PATTERNS = {
 # What makes a context sensitive: a word for a credential, or the user name in an address.
 SENSITIVE = r"(?i)pass|pwd|secret|token|key|credential|auth|bearer|private|signature|://[\w.-]*:"
 
-# Places that are sensitive in themselves: the prefixes that services give their keys, and the body
-# of a private key file.
+# Places that are sensitive in themselves: the prefixes that services give their keys, all parts of
+# a JSON Web Token, and the body of a private key file.
 KEY_PLACES = (
-    r"\b(?:gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k[-_]|hf_|npm_|AIza|eyJ)"
+    r"\b(?:gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k[-_]|hf_|npm_|AIza|eyJ[\w.-]*)"
     r"|BEGIN[A-Z ]{1,20}PRIVATE KEY-----[^-]*"
 )
 
+# What leads up to a value: an assignment to a sensitive name, or a sensitive word and a space.
+VALUE_LEADS = (
+    r"(?i)(?:pass|pwd|secret|token|key|credential|auth(?!or(?!i[sz]))|bearer|private|signature)"
+    r"""[\w.-]{0,64}+["'\]]*+[ \t]*+(?::=|=>|[:=])[ \t]*+""",
+    r"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|credential|auth|bearer|signature)s?"
+    r"[ \t]++(?:is[ \t]++)?",
+)
+
+# A value ends at its closing quote, or else at white space or the next assignment of a list.
+QUOTED_VALUE = r"""(["'`])((?:\\.|(?!\1).)*+)\1(?=[,;.)\]}/>]|[^\w\s]*+(?!\w))"""
+BARE_VALUE = r"""(?:(?![&;,]["']?[A-Za-z_]{3,}+["']?[:=])\S)*+"""
+URL_PASSWORD = r"://[^\s:/@]*+:([^\s/]+)@"
+
+# Words and numbers joined as in prose, code or a placeholder. If they are short, compression cannot
+# tell them from noise.
+PLAIN_PART = (
+    r"(?:[A-Z]?[^\W\dA-Z_]{2,}+(?:[A-Z][a-z]{2,}+)*+\d*+|[A-Z]{2,}+\d*+|\d++|\b[A-Za-z]\b)"
+)
+PLAIN_MARK = r"""[-_./,:;=()\[\]{}<>"'`]"""
+PLAIN = (
+    rf"(?:[$%*&@#~]|{PLAIN_MARK})*+"
+    rf"(?:{PLAIN_PART}(?:{PLAIN_MARK}++{PLAIN_PART})*+)?(?:[!?%*]|{PLAIN_MARK})*+"
+)
+
+# For each of the leads, the marks around a token that belong to the code or the sentence.
+PUNCTUATION = ("\"'`()[]{}<>.,;", "\"'`()[]{}<>.,;:!?")
+
 # An identifier of several words, such as snake_case or camelCase.
 IDENTIFIER = r"\b(?:[A-Z]?[a-z]{2,}+(?:[A-Z_][a-z]{2,}+){1,7}+|[A-Z]{2,}+(?:_[A-Z]{2,}+){1,7}+)\b"
 
@@ -75,7 +103,9 @@ class NoveltyRule:
     """When a string that no pattern finds is a secret.
 
     It has at least ``min_length`` characters and begins in one of the ``KEY_PLACES``, or on the
-    line of a sensitive word and at most ``reach`` characters after its start.
+    line of a sensitive word and at most ``reach`` characters after its start. Or it is the whole
+    value after one of the ``VALUE_LEADS`` or the password of an address, with at least
+    ``min_value_length`` characters of any kind.
 
     Given the ``context`` characters on each side and the dictionary, it adds at least
     ``min_bytes_per_char`` compressed bytes per character, and ``min_novelty`` times as many as its
@@ -89,6 +119,7 @@ class NoveltyRule:
     context: int = 512
     min_bytes_per_char: float = 0.45
     min_novelty: float = 0.85
+    min_value_length: int = 6
 
 
 def common_identifiers(documents: DataFrame, limit: int = 4096) -> list[str]:
@@ -146,6 +177,9 @@ class _Scanner:
         self._key_places = re.compile(KEY_PLACES, re.ASCII)
         self._token = re.compile(rf"[A-Za-z0-9+/_-]{{{rule.min_length},}}={{0,2}}")
         self._word = re.compile(r"[A-Z]?[a-z_/-]+|[A-Z_/-]+|[0-9_/-]+")
+        self._leads = [re.compile(lead, re.ASCII) for lead in VALUE_LEADS]
+        self._quoted, self._bare = re.compile(QUOTED_VALUE), re.compile(BARE_VALUE)
+        self._url_password, self._plain = re.compile(URL_PASSWORD), re.compile(PLAIN)
         words = " ".join(IDENTIFIER_WORDS)
         spellings = [words.replace(" ", "_"), words.upper().replace(" ", "_"), words.title()]
         content = " ".join([*reversed(rule.identifiers), *spellings]).encode()
@@ -154,7 +188,7 @@ class _Scanner:
 
     def scan(self, texts: pa.Array) -> Iterator[tuple[str | None, list[Span]]]:
         """The spans of each text, and the text itself where it had to be looked at."""
-        signs = [SENSITIVE, KEY_PLACES, *(pattern for pattern, _ in PATTERNS.values())]
+        signs = [SENSITIVE, KEY_PLACES, "://[^/]*:[^/]*@", *(text for text, _ in PATTERNS.values())]
         any_start = "|".join(f"(?:{text})" for text in signs)
         for row, is_suspect in enumerate(pc.match_substring_regex(texts, any_start).to_pylist()):
             text = texts[row].as_py() if is_suspect else None
@@ -168,12 +202,16 @@ class _Scanner:
             if len(match[match.lastindex]) >= PATTERNS[kind][1]
         ]
         covered = _mask(text, (span[1:] for span in spans))
-        candidates = list(self._candidates(text))
-        # A key that is given twice must not explain itself, so all candidates leave the context.
-        background = _blanked(text, candidates)
-        for start, end in candidates:
-            if 0 in covered[start:end] and self._is_novel(text[start:end], background, start):
-                spans.append(("novel", start, end))
+        tokens = list(self._candidates(text))
+        known = {*tokens, *(span[1:] for span in spans)}
+        values = sorted(set(self._values(text, known)), key=lambda span: (span[0], -span[1]))
+        for candidates in filter(None, (values, tokens)):
+            # A key that is given twice must not explain itself, so candidates leave the context.
+            background = _blanked(text, [*tokens, *candidates])
+            for start, end in candidates:
+                if 0 in covered[start:end] and self._is_novel(text[start:end], background, start):
+                    spans.append(("novel", start, end))
+                    covered[start:end] = b"\1" * (end - start)
         return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
     def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
@@ -185,6 +223,32 @@ class _Scanner:
                 if not self._word.fullmatch(token[0]):
                     yield token.span()
 
+    def _values(self, text: str, known: set[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+        """Whole values, other than plain ones and ``known`` tokens with punctuation around them."""
+        least = self._rule.min_value_length
+        for match in self._url_password.finditer(text):
+            if len(match[1]) >= least and (match[1].isalnum() or not self._is_plain(match[1])):
+                yield match.span(1)
+        for leads, marks in zip(self._leads, PUNCTUATION):
+            for start, end in self._values_after(leads, text):
+                value = text[start:end]
+                inner = end - len(value.lstrip(marks)), start + len(value.rstrip(marks))
+                if len(value) >= least and inner not in known and not self._is_plain(value):
+                    yield start, end
+
+    def _values_after(self, leads: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
+        done = 0
+        for lead in leads.finditer(text):
+            if quoted := self._quoted.match(text, lead.end()):
+                yield quoted.span(2)
+            elif lead.end() >= done:
+                done = self._bare.match(text, lead.end()).end()
+                yield lead.end(), done
+
+    def _is_plain(self, value: str) -> bool:
+        pieces = value.split()
+        return 2 * sum(bool(self._plain.fullmatch(piece)) for piece in pieces) > len(pieces)
+
     def _is_novel(self, candidate: str, background: str, start: int) -> bool:
         end, context = start + len(candidate), self._rule.context
         around = f"{background[end : end + context]}\n{background[max(start - context, 0) : start]}"
@@ -208,9 +272,9 @@ def _mask(text: str, spans: Iterable[tuple[int, int]]) -> bytearray:
 
 def _blanked(text: str, spans: list[tuple[int, int]]) -> str:
     parts, done = [], 0
-    for start, end in spans:
-        parts += [text[done:start], " " * (end - start)]
-        done = end
+    for start, end in sorted(spans):
+        parts += [text[done:start], " " * (end - max(start, done))]
+        done = max(done, end)
     return "".join([*parts, text[done:]])
 
 
