@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.folders import materialize
@@ -21,21 +21,24 @@ from eventlens.llm.columns import bounded_slices, or_empty, sliced_udf, spare_na
 from eventlens.llm.lookup import Lookup, per_key
 from eventlens.llm.page_blocks import Page
 from eventlens.llm.page_regions import article_blocks, prose_by_role, visible_blocks
+from eventlens.llm.tables import store_compactly
 from eventlens.llm.urls import url_host
 
 # A page's distinct tokens in order of appearance. ``prose`` is null for a block of text.
 OUTLINE = "array<struct<token long, parent long, n long, prose long>>"
 ARROW_OUTLINE = pa.list_(pa.struct(dict.fromkeys(["token", "parent", "n", "prose"], pa.int64())))
 
+# Tokens on this share of a host's pages are sent to all of its pages, and rarer ones only to those
+# that have them. That bounds what a page is sent and has no effect on its text.
+HOST_WIDE_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class TemplateRule:
-    """A class is frequent if it is on at least ``min_pages`` different pages of a host and on
-    ``min_page_share`` of them. A template thus has at most a mean page's tokens over that share.
-    """
+    """A class is frequent if it is on at least ``min_pages`` different pages of a host, however
+    many other pages the host has."""
 
     min_pages: int = 3
-    min_page_share: float = 0.1
 
 
 def deduce_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
@@ -49,18 +52,28 @@ def deduce_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> D
     its class must hold an element, and the element around it must be in that class or occur equally
     often on all pages. A sentence that all articles happen to have as a paragraph does not.
     """
-    page = F.struct(url_host(or_empty("url")).alias("host"), F.xxhash64("html").alias("page"))
-    outlined = pages.select(
-        page.alias("key"), sliced_udf(OUTLINE, lambda: _outlines)(or_empty("html")).alias("tokens")
-    )
+    return _templates_and_uses(pages, rule)[0]
+
+
+def _page_key() -> Column:
+    return F.struct(url_host(or_empty("url")).alias("host"), F.xxhash64("html").alias("page"))
+
+
+def _templates_and_uses(pages: DataFrame, rule: TemplateRule) -> tuple[DataFrame, DataFrame]:
+    """The templates, and the ``host``, ``page`` and ``token`` of each use of a frequent token."""
+    outline = sliced_udf(OUTLINE, lambda: _outlines)(or_empty("html"))
+    outlined = pages.select(_page_key().alias("key"), outline.alias("tokens"))
     outlines = materialize(outlined.dropDuplicates(["key"]).select("key.*", "tokens"))
     uses = outlines.select("host", "page", F.posexplode("tokens")).select("*", "col.*").drop("col")
     host_token = F.struct("host", "token")
 
-    counted = per_key(uses, host_token).where(F.col("load") >= rule.min_pages)
-    counted = Lookup(per_key(outlines, "host")).attach(counted, F.col("key.host"), "pages")
-    frequent = counted.where(F.col("load") >= rule.min_page_share * F.col("pages.load"))
-    uses = materialize(Lookup(frequent.drop("pages")).matching(uses, host_token, "n_pages"))
+    counted = per_key(uses, host_token, F.some(F.col("prose").isNotNull()).alias("is_element"))
+    counted = store_compactly(counted.where(F.col("load") >= rule.min_pages))
+    # Text can only share its class with an element that is on as many pages.
+    host_load = F.struct("key.host", "load")
+    element_loads = Lookup(per_key(counted, host_load, F.some("is_element").alias("has_element")))
+    frequent = element_loads.attach(counted, host_load, "peers").where("peers.has_element")
+    uses = materialize(Lookup(frequent.select("key", "load")).matching(uses, host_token, "n_pages"))
 
     vector = F.bit_xor(F.xxhash64("page", "n")).alias("token_class")
     varies = (F.min("n") < F.max("n")).alias("varies")
@@ -87,7 +100,7 @@ def deduce_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> D
         (F.col("parent_class") == F.col("token_class")) | ~F.col("around.varies")
     )
     valid = (F.col("position") == F.col("last_position")) & (~F.col("is_text") | nests)
-    return tokens.where(valid).drop("last_position", "around", "has_element")
+    return tokens.where(valid).drop("last_position", "around", "has_element"), uses
 
 
 def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
@@ -101,12 +114,27 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     """
     host = url_host(or_empty("url"))
     tokens = F.sort_array(F.collect_list(F.struct("token", "mean_prose"))).alias("tokens")
-    templates = deduce_templates(pages, rule).groupBy(F.col("host").alias("key")).agg(tokens)
-    hosts = per_key(pages, host)
-    by_host = Lookup(templates.join(hosts, "key"), 32 * F.size("tokens"), demand=hosts)
-    name = spare_name()
-    text = F.arrow_udf(_main_texts, "string")(or_empty("html"), F.col(name)["tokens"])
-    return with_fields(by_host.attach(pages, host, name), F.struct(text.alias("text"))).drop(name)
+    templates, uses = _templates_and_uses(pages, rule)
+    hosts = Lookup(per_key(pages, host))
+    templates = store_compactly(hosts.attach(templates, F.col("host"), "pages"))
+    is_wide = F.col("n_pages") >= HOST_WIDE_SHARE * F.col("pages.load")
+    wide = templates.where(is_wide).groupBy(F.col("host").alias("key"), "pages.load").agg(tokens)
+    of_host, of_page = spare_name(), spare_name()
+    rows = Lookup(wide, 32 * F.size("tokens"), demand=hosts.entries).attach(pages, host, of_host)
+    template = F.col(of_host)["tokens"]
+
+    host_token, rare = F.struct("host", "token"), templates.where(~is_wide)
+    if not rare.isEmpty():
+        rare = rare.select(host_token.alias("key"), F.col("n_pages").alias("load"), "mean_prose")
+        own = Lookup(rare).matching(uses, host_token, "rare").select("*", "rare.mean_prose")
+        own = own.groupBy(F.struct("host", "page").alias("key")).agg(tokens)
+        copies = per_key(pages, _page_key())
+        by_page = Lookup(own.join(copies, "key"), 32 * F.size("tokens"), demand=copies)
+        rows = by_page.attach(rows, _page_key(), of_page)
+        template = F.flatten(F.array_compact(F.array(template, F.col(of_page)["tokens"])))
+
+    text = F.arrow_udf(_main_texts, "string")(or_empty("html"), template)
+    return with_fields(rows, F.struct(text.alias("text"))).drop(of_host, of_page)
 
 
 def _outlines(htmls: pa.Array) -> pa.Array:

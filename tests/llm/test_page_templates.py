@@ -66,6 +66,14 @@ def test_the_template_removes_what_markup_cannot_tell(table, tiny_broadcasts):
     assert texts_of(table, pages, "one") == ["\n".join(paragraphs) for paragraphs in articles]
 
 
+def test_a_small_section_of_a_large_host_has_its_own_template(table, tiny_broadcasts):
+    articles = [[prose(10 * n + k, 25) for k in range(1 + n % 3)] for n in range(8)]
+    section = [unmarked_page(n, paragraphs) for n, paragraphs in enumerate(articles)]
+    others = [prose(2000 + n, 20) for n in range(150)]
+    pages = section + [f"<article><p>{text}</article>" for text in others]
+    assert texts_of(table, pages, "one") == [*map("\n".join, articles), *others]
+
+
 def test_classes_group_equal_vectors_and_nest(table):
     pages = [unmarked_page(n, [prose(10 * n + k, 5) for k in range(1 + n % 3)]) for n in range(8)]
     rows = [(n, "http://a.example/", page) for n, page in enumerate(pages * 2)]
