@@ -89,6 +89,34 @@ def apply_to_windows(
     )
 
 
+def select_in_windows(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: ColumnOrName,
+    size: Duration,
+    value: str,
+    function: WindowFunction,
+    schema: str,
+) -> DataFrame:
+    """The rows whose ``value`` a function of their key and window picks, with the window's bounds.
+
+    ``function(key, start, end, batches)`` gets each distinct ``value`` once, with its ``count``.
+    For each that it picks it yields the value and then the fields of ``schema``, which are added to
+    the rows. Counting and joining are shared among all tasks, so only the distinct values of a
+    window go through one. ``rows`` are scanned twice.
+    """
+    windowed, on = assign_windows(rows, time, size), [*keys, WINDOW_START, WINDOW_END, value]
+    counted = windowed.groupBy(*on).count()
+
+    def pick(key: tuple, start: datetime, end: datetime, batches) -> Iterator[tuple]:
+        return ((*key, start, end, *found) for found in function(key, start, end, batches))
+
+    result_type = f"{counted.select(*on).schema.toNullable().toDDL()}, {schema}"
+    picked = apply_to_windows(counted, keys, WINDOW_START, size, pick, result_type)
+    picked = picked.withColumn("_on", F.struct(*on)).drop(*on)
+    return windowed.withColumn("_on", F.struct(*on)).join(picked, "_on").drop("_on")
+
+
 def reduce_windows(
     rows: DataFrame, keys: Sequence[str], time: ColumnOrName, size: Duration, aggregator: Aggregator
 ) -> DataFrame:

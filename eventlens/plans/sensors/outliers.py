@@ -18,16 +18,14 @@ from eventlens.operators.windows import (
     WindowFunction,
     apply_to_windows,
     reduce_windows,
+    select_in_windows,
 )
 from eventlens.streaming.event_time import closed_window_job
 from eventlens.streaming.job import Job
 from eventlens.streaming.run import Run
 from eventlens.streaming.watermarks import DEFAULT_MAX_DELAY
 
-OUTLIER = (
-    "seq bigint, sensor_id bigint, reading bigint, window_start timestamp, window_end timestamp,"
-    " median_reading double, median_deviation double"
-)
+MEDIANS = "median_reading double, median_deviation double"
 
 
 def find_outliers(
@@ -44,9 +42,8 @@ def find_outliers(
     that has closed go to the side output ``late``.
     """
     function = partial(_outliers, factor)
-    job = apply_to_sensor_windows(
-        sensor_readings, run, function, OUTLIER, size=size, passes=2, max_delay=max_delay
-    )
+    select = partial(select_in_windows, value="reading", function=function, schema=MEDIANS)
+    job = _window_job(sensor_readings, run, size, max_delay, select)
     medians, bounds = ("median_reading", "median_deviation"), map(in_ms, (WINDOW_START, WINDOW_END))
     columns = ["seq", "sensor_id", "reading", *bounds, *medians]
     return job.presented(lambda rows: rows.select(*columns))
@@ -90,19 +87,14 @@ def _window_job(sensor_readings: DataFrame, run: Run, size: Duration, max_delay:
 def _outliers(
     factor: float, key: tuple, start: datetime, end: datetime, rows: Iterable[pa.RecordBatch]
 ) -> Iterator[tuple]:
-    """Count each distinct reading on the first pass over a window, and judge on the second."""
-    values, counts = np.empty(0), np.empty(0)
-    for batch in rows:
-        seen = np.concatenate([values, batch["reading"].to_numpy()])
-        values, places = np.unique(seen, return_inverse=True)
-        counts = np.bincount(places, np.concatenate([counts, np.ones(batch.num_rows)]))
-    median = _median(values, counts)
-    spread = _median(np.abs(values - median), counts)
-    for batch in rows:
-        readings = batch["reading"].to_numpy()
-        far = np.abs(readings - median) > factor * spread
-        for seq, reading in zip(batch["seq"].to_numpy()[far], readings[far]):
-            yield seq, *key, reading, start, end, median, spread
+    """The outlying ones among a window's counted readings, each with both medians."""
+    counted = pa.Table.from_batches(batch.select(["reading", "count"]) for batch in rows)
+    readings, counts = counted["reading"].to_numpy(), counted["count"].to_numpy()
+    median = _median(readings.astype(float), counts)
+    deviations = np.abs(readings - median)
+    spread = _median(deviations, counts)
+    for reading in readings[deviations > factor * spread]:
+        yield reading, median, spread
 
 
 def _median(values: np.ndarray, counts: np.ndarray) -> float:

@@ -195,6 +195,22 @@ def test_an_outlier_is_strictly_beyond_three_median_deviations(streamed):
     assert found == Counter([(6, 1, 14, 0, HOUR, 10.0, 1.0)])
 
 
+def test_a_busy_window_reaches_python_as_one_row_for_each_reading(streamed, monkeypatch):
+    judge = outliers._outliers
+
+    def judge_counted(factor, key, start, end, batches):
+        batches = list(batches)
+        if sum(batch.num_rows for batch in batches) != 4:
+            raise ValueError("the window's readings were not counted first")
+        return judge(factor, key, start, end, batches)
+
+    monkeypatch.setattr(outliers, "_outliers", judge_counted)
+    values = [50, 50, *[9, 10, 11] * 300]
+    readings = [{"sensor_id": 1, "reading": value, "ts_ms": 5} for value in values]
+    found = streamed(outliers.find_outliers, "sensor_readings", readings)
+    assert found == Counter((seq, 1, 50, 0, HOUR, 10.0, 1.0) for seq in (0, 1))
+
+
 def test_a_reduced_window_is_finished_with_its_bounds(streamed):
     class PerSecond(Aggregator):
         schema = "rate double"
