@@ -107,9 +107,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets, with counts and a digest of those that the fixed patterns find."""
+    """Each document's secrets, with counts and a digest of those that the fixed patterns find.
+
+    A pattern's span is its whole match, so that of an assignment holds the name and the value.
+    """
     documents = read_corpus_table(spark, data_dir, "documents")
-    found = find_secrets(documents, NoveltyRule(common_identifiers(documents)))
+    found = find_secrets(documents, NoveltyRule(common_identifiers(documents)), whole_matches=True)
 
     def of_kinds(*kinds: str):
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))

@@ -130,15 +130,20 @@ def common_identifiers(documents: DataFrame, limit: int = 4096) -> list[str]:
     return [row.name for row in usable.orderBy(F.desc("count"), "name").take(limit)]
 
 
-def find_secrets(documents: DataFrame, rule: NoveltyRule = NoveltyRule()) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, rule: NoveltyRule = NoveltyRule(), whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end`` of each, in code points.
 
     They are ordered by start and then as in ``KINDS``. Spans of different pattern kinds may
     overlap. Each row is scanned whole and on its own, without a shuffle; a null text has none.
+
+    An ``assign`` span is the assigned value. With ``whole_matches`` it starts at the word that
+    names the value, such as ``password``; the same secrets are found either way.
     """
 
     def prepare():
-        scan = _Scanner(rule).scan
+        scan = _Scanner(rule, whole_matches).scan
         return lambda texts: pa.array([spans for _, spans in scan(texts)], ARROW_SPANS)
 
     spans = sliced_udf(SPANS, prepare)(or_empty("text"))
@@ -170,8 +175,8 @@ def format_spans(spans: Column) -> Column:
 
 
 class _Scanner:
-    def __init__(self, rule: NoveltyRule):
-        self._rule = rule
+    def __init__(self, rule: NoveltyRule, whole_matches: bool = False):
+        self._rule, self._whole_matches = rule, whole_matches
         self._patterns = {kind: re.compile(text, re.ASCII) for kind, (text, _) in PATTERNS.items()}
         self._sensitive = re.compile(SENSITIVE, re.ASCII)
         self._key_places = re.compile(KEY_PLACES, re.ASCII)
@@ -195,15 +200,15 @@ class _Scanner:
             yield text, self._spans(text) if text else []
 
     def _spans(self, text: str) -> list[Span]:
-        spans = [
-            (kind, *match.span(match.lastindex))
-            for kind, pattern in self._patterns.items()
-            for match in pattern.finditer(text)
-            if len(match[match.lastindex]) >= PATTERNS[kind][1]
-        ]
-        covered = _mask(text, (span[1:] for span in spans))
+        spans, secrets = [], []
+        for kind, pattern in self._patterns.items():
+            for match in pattern.finditer(text):
+                if len(match[match.lastindex]) >= PATTERNS[kind][1]:
+                    secrets.append(match.span(match.lastindex))
+                    spans.append((kind, *(match.span() if self._whole_matches else secrets[-1])))
+        covered = _mask(text, secrets)
         tokens = list(self._candidates(text))
-        known = {*tokens, *(span[1:] for span in spans)}
+        known = {*tokens, *secrets}
         values = sorted(set(self._values(text, known)), key=lambda span: (span[0], -span[1]))
         for candidates in filter(None, (values, tokens)):
             # A key that is given twice must not explain itself, so candidates leave the context.
