@@ -32,7 +32,7 @@ class Lookup:
     def __init__(
         self, entries: DataFrame, extra_bytes: Column | int = 0, *, demand: DataFrame | None = None
     ):
-        budget = int(entries.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        budget = _budget(entries)
         stored = store_compactly(entries.withColumn("bytes", F.lit(extra_bytes) + ENTRY_BYTES))
         self.entries = stored.drop("bytes")
         self.count, load, size = stored.agg(F.count("*"), F.sum("load"), F.sum("bytes")).first()
@@ -75,6 +75,19 @@ def per_key(rows: DataFrame, key: Column | str, *aggregates: Column) -> DataFram
     return rows.groupBy(key.alias("key")).agg(F.count("*").alias("load"), *aggregates)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Store rows of a few numbers, and mark them for broadcast if they fit the budget.
+
+    A wide table that is joined to them then loses its unmatched rows before any shuffle.
+    """
+    stored = store_compactly(rows)
+    return F.broadcast(stored) if stored.count() * ENTRY_BYTES <= _budget(rows) else stored
+
+
+def _budget(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _busy_absent_keys(demand: DataFrame, entries: DataFrame) -> DataFrame | None:
     """The keys that many rows ask for in vain, if any: fewer than one over ``BUSY_SHARE``."""
     repeated = demand.select("key", "load").where(F.col("load") > 1)

@@ -39,13 +39,14 @@ from eventlens.llm.hyperminhash import (
     registers_of,
     unpack_registers,
 )
-from eventlens.llm.lookup import Lookup, per_key
+from eventlens.llm.lookup import Lookup, broadcast_if_small, per_key
 from eventlens.llm.ragged import Ragged, matrix_rows
 from eventlens.llm.shingles import as_sets, shingles, spaced_words
 from eventlens.llm.tables import store_compactly
 from eventlens.llm.tiles import lowest_reachable, mixed_groups, overlaps, tiles
 
 SKETCH = "n_shingles bigint, set_hash binary, registers binary, bands array<bigint>"
+PAIR = ["node", "pivot", "chunk"]
 
 # Half a tile holds about this many nodes at most, and about this many shingles.
 CHUNK_NODES = 512
@@ -121,7 +122,7 @@ class LinkRule:
             sizes = pairs["n_shingles"].to_numpy(), pairs["pivot_n_shingles"].to_numpy()
             agreeing, occupied = ((a == b) & (a > 0)).sum(axis=1), ((a | b) > 0).sum(axis=1)
             open_ = may_reach(self.threshold, agreeing, occupied, *sizes)
-            yield pairs.select(["node", "pivot"]).filter(open_)
+            yield pairs.select(PAIR).filter(open_)
 
     def linked_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,7 +131,7 @@ class LinkRule:
                 a, b = self._sets(pairs["text"]), self._sets(pairs["pivot_text"])
                 common = [len(np.intersect1d(*sets, assume_unique=True)) for sets in zip(a, b)]
                 linked = self._reaches(np.array(common), a.lengths(), b.lengths())
-                yield pairs.select(["node", "pivot"]).filter(linked)
+                yield pairs.select(PAIR).filter(linked)
 
     def plausible_groups(self, tile: pa.Table) -> pa.Table:
         """Regroup a tile's nodes by the links between components that their sketches leave open.
@@ -216,24 +217,36 @@ def _contenders(members: DataFrame, sketches: DataFrame, texts: DataFrame, rule:
     )
     by_document = Lookup(keys, demand=per_key(sketches, "document"))
     found = by_document.matching(texts, F.col("document"), "wanted")
-    found = found.select("wanted.node", "text").dropDuplicates(["node"])
     sketched = with_fields(found, sliced_udf(SKETCH, lambda: rule.sketch)("text"))
-    return materialize(sketched.select("node", "text", "n_shingles", "registers"))
+    stored = materialize(sketched.select("wanted.*", "text", "n_shingles", "registers"))
+    if stored.count() > by_document.count:
+        # A row that repeats both id and text was found again. Only a node with copies can have one.
+        copied = F.col("load") > 1
+        once = materialize(stored.where(copied).dropDuplicates(["node"]))
+        stored = stored.where(~copied).unionByName(once)
+    return stored.drop("load")
 
 
 def _links_to_pivots(members: DataFrame, contenders: DataFrame, rule: LinkRule) -> DataFrame:
     def judged(pairs: DataFrame, columns: list[str], judge) -> DataFrame:
-        sides = contenders.select("node", *columns)
-        pivots = per_key(pairs, "pivot").join(sides.withColumnRenamed("node", "key"), "key")
-        both = Lookup(pivots, F.octet_length(columns[0])).attach(
-            pairs.join(sides, "node"), F.col("pivot"), "other"
-        )
-        others = {f"pivot_{name}": F.col("other")[name] for name in columns}
-        return both.withColumns(others).drop("other").mapInArrow(judge, "node long, pivot long")
+        pairs, sides = broadcast_if_small(pairs), contenders.select("node", *columns)
+        chunks = pairs.select(F.col("pivot").alias("node"), "chunk").distinct()
+        names = {"node": "pivot"} | {name: f"pivot_{name}" for name in columns}
+        pivots = sides.join(chunks, "node").withColumnsRenamed(names)
+        both = sides.join(pairs, "node").join(pivots, ["pivot", "chunk"])
+        return both.mapInArrow(judge, pairs.schema)
+
+    plausible = judged(_pivot_pairs(members), ["registers", "n_shingles"], rule.plausible_pairs)
+    return judged(plausible, ["text"], rule.linked_pairs).drop("chunk")
+
 
+def _pivot_pairs(members: DataFrame) -> DataFrame:
+    """Each ``node`` with each ``pivot`` it has. A busy pivot's pairs are spread by ``chunk``."""
     pairs = members.select("node", "pivot").distinct()
-    plausible = store_compactly(judged(pairs, ["registers", "n_shingles"], rule.plausible_pairs))
-    return judged(plausible, ["text"], rule.linked_pairs)
+    busy = Lookup(per_key(pairs, "pivot").where(F.col("load") > CHUNK_NODES))
+    n_chunks = F.coalesce(F.ceil(F.col("busy.load") / CHUNK_NODES), F.lit(1))
+    pairs = busy.attach(pairs, F.col("pivot"), "busy")
+    return pairs.withColumn("chunk", F.pmod(F.xxhash64("node"), n_chunks)).select(PAIR)
 
 
 def _links_between_labels(

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from eventlens.llm.lookup import Lookup
+from eventlens.llm.lookup import Lookup, broadcast_if_small
 from eventlens.llm.ragged import Ragged
 
 MATRIX_COLUMNS = 2048
@@ -37,7 +37,8 @@ def tiles(members: DataFrame, groups: Lookup, payload: DataFrame) -> GroupedData
     is_major, spread = F.col("label") == F.col("plan.major"), F.xxhash64("node")
     own = F.when(is_major, minor + F.pmod(spread, major)).otherwise(F.pmod(spread, minor))
     partners = F.sequence(F.lit(0), F.when(is_major, minor).otherwise(minor + major) - 1)
-    dealt = groups.matching(members, F.col("group"), "plan").join(payload, "node")
+    planned = broadcast_if_small(groups.matching(members, F.col("group"), "plan"))
+    dealt = planned.join(payload, "node")
     dealt = dealt.withColumn("partner", F.explode(F.array_remove(partners, own)))
     tile = {"low": F.least(own, "partner"), "high": F.greatest(own, "partner")}
     return dealt.withColumns(tile).drop("plan", "partner").groupBy("group", *tile)

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from eventlens.llm.bpe import Tokenizer
@@ -51,3 +52,28 @@ def tiny_broadcasts(spark):
     spark.conf.set(BROADCAST_SETTING, "200")
     yield
     spark.conf.unset(BROADCAST_SETTING)
+
+
+@pytest.fixture
+def planned_steps(spark, monkeypatch):
+    """The name and row type of each step in the plans of the tables written during the test.
+
+    Only what is marked for it is broadcast, as with large tables.
+    """
+
+    def visit(step):
+        if step.nodeName() == "AdaptiveSparkPlan":
+            step = step.executedPlan()
+        steps.append((step.nodeName(), step.schema().catalogString()))
+        for number in range(step.children().size()):
+            visit(step.children().apply(number))
+
+    def recording_write(writer, path):
+        visit(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, path)
+
+    steps, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield steps
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

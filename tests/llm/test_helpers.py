@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventlens.llm import tables
 from eventlens.llm.columns import SLICE_SIZE, bounded_slices
 from eventlens.llm.components import connected_components
-from eventlens.llm.lookup import BROADCAST_SETTING, Lookup, per_key
+from eventlens.llm.lookup import BROADCAST_SETTING, Lookup, broadcast_if_small, per_key
 from eventlens.llm.offsets import with_offsets
 from eventlens.llm.shingles import shingles, spaced_words
 from eventlens.llm.tiles import mixed_groups, tiles
@@ -68,6 +68,15 @@ def test_a_lookup_spreads_a_busy_key_that_has_no_entry(spark):
     assert tasks_of_busy_key(demand=demand) > 2
 
 
+def test_rows_are_marked_for_broadcast_only_within_the_budget(spark, tiny_broadcasts):
+    def is_marked(n_rows: int) -> bool:
+        stored = broadcast_if_small(spark.range(n_rows))
+        assert stored.count() == n_rows
+        return "broadcast" in stored._jdf.queryExecution().analyzed().toString()
+
+    assert is_marked(0) and is_marked(3) and not is_marked(4)
+
+
 def test_a_narrow_table_of_many_partitions_is_stored_in_few_files(spark, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
     monkeypatch.setattr(tables, "shuffle_partitions", lambda _: 5 * cores)

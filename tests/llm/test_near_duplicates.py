@@ -14,7 +14,7 @@ from eventlens.llm.shingles import as_sets
 from eventlens.llm.tiles import tiles
 from eventlens.plans import defining_sql
 from tests.compare import assert_same_rows, run_sql
-from tests.llm.corpus import prose, replace_words, words_of
+from tests.llm.corpus import DOCUMENTS, prose, replace_words, words_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -109,6 +109,38 @@ def test_variants_and_texts_with_a_common_passage_need_no_tiles(documents, monke
     assert len({node for rows in tiled for row in rows for node in row.nodes}) <= 2
 
 
+def test_texts_move_only_to_where_they_are_compared(documents, planned_steps):
+    texts = [prose(1, 200), replace_words(prose(1, 200), 7), prose(2, 200)]
+    found = sorted(near_duplicate_groups(documents(*texts)).collect())
+    assert found == brute_force(dict(enumerate(texts)), 5, 80)
+    moves = [name for name, row in planned_steps if "Exchange" in name and "text:string" in row]
+    assert moves == ["Exchange", "Exchange"]
+
+
+def test_the_pairs_of_a_busy_pivot_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CHUNK_NODES", 50)
+    members = spark.range(2, 412).selectExpr("id as node", "if(id < 402, 0L, 1L) as pivot")
+    pairs = near_duplicates._pivot_pairs(members.union(members)).collect()
+    assert sorted((pair.node, pair.pivot) for pair in pairs) == sorted(members.collect())
+    loads = Counter((pair.pivot, pair.chunk) for pair in pairs)
+    assert loads[1, 0] == 10 and len(loads) == 9 and max(loads.values()) < 100
+
+
+def test_repeated_rows_and_nulls_among_near_copies(table):
+    text, other = prose(1, 104), prose(2, 104)
+    variant, last = replace_words(text, 0), replace_words(text, 103)
+    rows = [(5, text)] * 3 + [(3, variant)] * 2 + [(4, last), (4, other), (None, text), (1, None)]
+    found = near_duplicate_groups(table(DOCUMENTS, *((*row, None, None) for row in rows)))
+    assert Counter(map(tuple, found.collect())) == {
+        (5, 100, 3, False): 3,
+        (3, 100, 3, True): 2,
+        (4, 100, 3, False): 1,
+        (4, 100, 4, True): 1,
+        (None, 100, None, True): 1,
+        (1, 0, 1, True): 1,
+    }
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_case_is_ignored(documents):
     words = prose(1, 22).split()
     texts = [" ".join(words), " ".join(words[:19]), " ".join(words[4:]), "É b", "é b", "é \tB"]
