op7_sharding: size the ranges of an ordering by their data

Symptom: Planning shards took 37 CPU seconds a GB on 0.51 GB, though reading and hashing the texts was only a third of its JVM time.
Evidence: Both orderings cut a table of 7 to 12 MB into one range per shuffle partition, a count meant for texts. Four stages of 51 tiny tasks each wrote a file per task, which later steps opened again.
Fix: with_offsets no longer fixes the count, so adaptive execution merges neighbouring ranges up to its advisory size. The count still grows with the table. Token file manifests and large benchmarks are ordered by the same code.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 419 -> 270 s, shuffle 0.08 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.70 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 118 -> 36 MB; at 6 GB of input CPU 809 -> 526 s, shuffle 1.05 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 6.91 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 117 -> 50 MB; with hot keys, at 0.6 GB of input CPU 409 -> 247 s, shuffle 0.06 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.26 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 110 -> 36 MB.

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.folders import materialize
-from eventlens.session import shuffle_partitions
 
 
 def with_offsets(rows: DataFrame, order: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
@@ -15,9 +14,8 @@ def with_offsets(rows: DataFrame, order: Sequence[str], amounts: Mapping[str, Co
     The rows are stored in ranges of the order. Only one total per range reaches the client, and
     each range continues from the totals of those before it. Tied rows follow one another.
     """
-    spark = rows.sparkSession
-    n_ranges = shuffle_partitions(spark)
-    ranged = rows.repartitionByRange(n_ranges, *order).withColumn("range", F.spark_partition_id())
+    # Without a fixed count, Spark starts from the shuffle partitions and merges small neighbours.
+    ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
     ranged = materialize(ranged)
     totals = ranged.groupBy("range").agg(*(F.sum(amount) for amount in amounts.values())).collect()
     totals = {number: sums for number, *sums in totals}

@@ -54,6 +54,22 @@ def tiny_broadcasts(spark):
     spark.conf.unset(BROADCAST_SETTING)
 
 
+@pytest.fixture
+def tiny_partitions(spark):
+    """Shuffles have 16 partitions, which are only merged up to the size of a few dozen rows."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    }
+    for name, value in {"spark.sql.shuffle.partitions": "16", **sizes}.items():
+        spark.conf.set(name, value)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    for name in sizes:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def planned_steps(spark, monkeypatch):
     """The name and row type of each step in the plans of the tables written during the test.

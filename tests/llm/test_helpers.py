@@ -85,12 +85,28 @@ def test_a_narrow_table_of_many_partitions_is_stored_in_few_files(spark, monkeyp
     assert len(stored.inputFiles()) <= cores
 
 
-def test_offsets_continue_across_ranges(spark):
+def test_offsets_continue_across_ranges(spark, tiny_partitions):
     rows = spark.range(100).select((99 - F.col("id")).alias("n"))
     found = with_offsets(rows, ["n"], {"rank": F.lit(1), "before": F.col("n")})
     assert sorted(found.collect()) == list(zip(range(100), range(100), [0, *accumulate(range(99))]))
 
 
+def test_the_number_of_ranges_follows_the_size_of_the_table(spark, tiny_partitions):
+    def n_ranges(n_rows: int) -> int:
+        found = with_offsets(spark.range(0, n_rows, 1, 1), ["id"], {"rank": F.lit(1)})
+        assert sorted(found.collect()) == [(n, n) for n in range(n_rows)]
+        return len(found.inputFiles())
+
+    assert n_ranges(32) < n_ranges(500) < n_ranges(5000) == 16
+
+
+def test_null_and_tied_rows_get_offsets_of_their_own(table, tiny_partitions):
+    values = [None] * 30 + [n // 7 for n in range(300)]
+    rows = table("n long", *((value,) for value in reversed(values)))
+    found = with_offsets(rows, ["n"], {"rank": F.lit(1)}).select("rank", "n")
+    assert sorted(found.collect()) == list(enumerate(values))
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(table):
     chain = random.Random(1).sample(range(12), 12)
     links = [*zip(chain, chain[1:]), *((200, n) for n in range(100, 110)), (7, 7), (300, 300)]
