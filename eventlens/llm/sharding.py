op7_sharding: order the corpus once and rank only copies again

Symptom: Over half of the JVM time went to ordering narrow rows, with 52 MB of shuffle and a 29 MB broadcast on 0.51 GB.
Evidence: After the groups were ordered, all of them were joined back and all 256,410 rows ordered again, though only 32,468 rows share their text with another.
Fix: A group of one row takes its position from the groups' order. Only copies are looked up and ranked, still over ranges, so a huge group does not meet in one task.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 419 -> 270 s, shuffle 0.08 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.70 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 118 -> 36 MB; at 6 GB of input CPU 809 -> 526 s, shuffle 1.05 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 6.91 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 117 -> 50 MB; with hot keys, at 0.6 GB of input CPU 409 -> 247 s, shuffle 0.06 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.26 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 110 -> 36 MB.

@@ -55,14 +55,9 @@ def plan_shards(documents: DataFrame, n_shards: int, *, row_overhead: int = 16)
             F.monotonically_increasing_id().alias("tie_break"),
         )
     )
-    sized = per_key(rows, "text_hash", F.min("doc_id").alias("id"), F.sum("size").alias("size"))
-    groups = Lookup(sized)
-    starts = [boundary.rows for boundary in _shard_starts(groups.entries, n_shards)]
-
-    rows = groups.attach(rows, F.col("text_hash"), "group").withColumn("group", F.col("group.id"))
-    order = ["group", "text_hash", "doc_id", "tie_break"]
-    rows = with_offsets(rows, order, {"position": F.lit(1)})
-    placed = _with_shard_and_slot(rows, starts)
+    groups = _ordered_groups(rows)
+    starts = [boundary.rows for boundary in _shard_starts(groups, n_shards)]
+    placed = _with_shard_and_slot(_with_positions(rows, groups), starts)
     return placed.select("doc_id", "text_hash", "text_crc32", "size", "shard", "slot")
 
 
@@ -166,10 +161,43 @@ class _CoarseView:
         return offset, offset
 
 
+def _ordered_groups(rows: DataFrame) -> DataFrame:
+    """Each group with its boundary, and how many of the groups before it are ``singles``."""
+    groups = per_key(
+        rows,
+        "text_hash",
+        F.min("doc_id").alias("doc_id"),
+        F.min("text_crc32").alias("text_crc32"),
+        F.sum("size").alias("size"),
+    )
+    amounts = {
+        "groups": F.lit(1),
+        "bytes": F.col("size"),
+        "rows": F.col("load"),
+        "singles": (F.col("load") == 1).cast("long"),
+    }
+    return materialize(with_offsets(groups, ["doc_id", "key"], amounts))
+
+
+def _with_positions(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows with their ``position`` in the whole order.
+
+    A group of one row already says all about it. Only copies are ranked, among themselves.
+    """
+    own = ["doc_id", "text_hash", "text_crc32", "size"]
+    singles = groups.where(F.col("load") == 1).withColumnRenamed("key", "text_hash")
+    copied = Lookup(groups.where(F.col("load") > 1).select("key", "load", "groups", "singles"))
+    copies = copied.matching(rows, F.col("text_hash"), "before")
+    copies = copies.select(*own, "tie_break", "before.groups", "before.singles")
+    copies = with_offsets(copies, ["groups", "doc_id", "tie_break"], {"rank": F.lit(1)})
+    return singles.select(*own, F.col("rows").alias("position")).unionByName(
+        copies.select(*own, (F.col("singles") + F.col("rank")).alias("position"))
+    )
+
+
 def _shard_starts(groups: DataFrame, n_shards: int) -> list[Boundary]:
-    amounts = dict(zip(Boundary._fields, (F.lit(1), F.col("size"), F.col("load"))))
-    boundaries = materialize(with_offsets(groups, ["id", "key"], amounts).select(*amounts))
-    totals = groups.agg(*(F.sum(amount) for amount in amounts.values())).first()
+    boundaries = groups.select(*Boundary._fields)
+    totals = groups.agg(F.count("*"), F.sum("size"), F.sum("load")).first()
 
     def fetch(numbers: list[int]) -> list[Boundary]:
         wanted = F.broadcast(groups.sparkSession.createDataFrame(pa.table({"groups": numbers})))

@@ -2,15 +2,18 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from hashlib import sha256
 from itertools import accumulate, pairwise
 from unittest.mock import patch
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from eventlens.llm import queries, sharding
+from eventlens.llm.offsets import with_offsets
 from eventlens.llm.sharding import Boundary, minimax_cuts, plan_shards, write_shards
-from tests.llm.corpus import ODD_ROWS
+from tests.llm.corpus import DOCUMENTS, ODD_ROWS
 
 GROUP_SIZES = st.integers(1, 9) | st.integers(1, 300)
 
@@ -90,5 +93,47 @@ def test_odd_rows_are_all_planned_and_written(spark, odd_documents, tmp_path, ti
     assert {row.shard for row in written} == {0, 1, 2, 3}
 
 
+def test_only_copies_are_ordered_a_second_time(documents, monkeypatch):
+    def counting_offsets(rows, order, amounts):
+        ordered.append(rows.count())
+        return with_offsets(rows, order, amounts)
+
+    ordered = []
+    monkeypatch.setattr(sharding, "with_offsets", counting_offsets)
+    plan = plan_shards(documents(*"abcbdefb"), 1)
+    assert [row.doc_id for row in plan.orderBy("slot").collect()] == [0, 1, 3, 7, 2, 4, 5, 6]
+    assert ordered == [6, 3]
+
+
+@pytest.mark.parametrize("beyond_budget", [False, True])
+def test_nulls_repeats_and_a_huge_group_keep_their_order(
+    table, tiny_partitions, request, beyond_budget
+):
+    if beyond_budget:
+        request.getfixturevalue("tiny_broadcasts")
+    rows = [(n, "common" if n % 3 == 1 else f"text {n % 500}") for n in range(600)]
+    rows += [(None, "alone"), (None, "pair"), (None, "pair"), (None, "text 30"), (9, "same id")]
+    rows += [(700, None), (650, ""), (None, None), *[(12, "text 12")] * 40]
+    plan = plan_shards(table(DOCUMENTS, *((*row, None, None) for row in rows)), 7)
+    found = plan.orderBy("shard", "slot").collect()
+
+    def nulls_first(doc_id):
+        return -1 if doc_id is None else doc_id
+
+    groups = defaultdict(list)
+    for doc_id, text in rows:
+        groups[(text or "").encode()].append(doc_id)
+    first = {text: min(set(ids) - {None}, default=-1) for text, ids in groups.items()}
+    expected = [
+        (doc_id, sha256(text).digest()[:16], zlib.crc32(text), len(text) + 16)
+        for text in sorted(groups, key=lambda text: (first[text], sha256(text).digest()))
+        for doc_id in sorted(groups[text], key=nulls_first)
+    ]
+    assert [tuple(row[:4]) for row in found] == expected
+    assert len({(row.text_crc32, row.shard) for row in found}) == len(groups)
+    lengths = Counter(row.shard for row in found)
+    assert [row.slot for row in found] == [n for shard in range(7) for n in range(lengths[shard])]
+
+
 def test_an_empty_table(documents):
     assert plan_shards(documents(), 3).collect() == []
