op7_sharding: let tiny ranges share a task where Spark does not merge them

Symptom: On the hot-key input, with 211 shuffle partitions and no adaptive merging, planning shards took 38 CPU seconds for 51,282 rows.
Evidence: Each running sum took 211 tasks of about 200 rows at most, and the 211 files of the first were opened again by seven later scans.
Fix: with_offsets sums neighbouring ranges in one task while together they stay within spark.eventlens.minSegmentRows. Larger ranges keep a task each.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 419 -> 270 s, shuffle 0.08 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.70 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 118 -> 36 MB; at 6 GB of input CPU 809 -> 526 s, shuffle 1.05 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 6.91 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 117 -> 50 MB; with hot keys, at 0.6 GB of input CPU 409 -> 247 s, shuffle 0.06 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.26 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 110 -> 36 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.folders import materialize
+from eventlens.operators.segments import DEFAULT_MIN_ROWS, MIN_ROWS_SETTING
 
 
 def with_offsets(rows: DataFrame, order: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
@@ -17,13 +18,20 @@ def with_offsets(rows: DataFrame, order: Sequence[str], amounts: Mapping[str, Co
     # Without a fixed count, Spark starts from the shuffle partitions and merges small neighbours.
     ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
     ranged = materialize(ranged)
-    totals = ranged.groupBy("range").agg(*(F.sum(amount) for amount in amounts.values())).collect()
-    totals = {number: sums for number, *sums in totals}
+    summaries = ranged.groupBy("range").agg(F.count("*"), *map(F.sum, amounts.values())).collect()
+    totals = {number: sums for number, _, *sums in summaries}
     starts = [[0] * len(amounts)]
     for number in range(max(totals, default=0)):
         added = totals.get(number, [0] * len(amounts))
         starts.append([before + more for before, more in zip(starts[-1], added)])
 
+    # Without adaptive execution the ranges can still be too small to be worth a task each.
+    min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    longest = max((n_rows for _, n_rows, *_ in summaries), default=1)
+    merged = max(min_rows // longest, 1)
+    starts = starts[::merged]
+    ranged = ranged.withColumn("range", (F.col("range") / merged).cast("int"))
+
     start = F.from_json(F.lit(str(starts)), "array<array<bigint>>")[F.col("range")]
     earlier = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = {

@@ -13,6 +13,7 @@ from eventlens.llm.lookup import BROADCAST_SETTING, Lookup, broadcast_if_small,
 from eventlens.llm.offsets import with_offsets
 from eventlens.llm.shingles import shingles, spaced_words
 from eventlens.llm.tiles import mixed_groups, tiles
+from eventlens.operators.segments import MIN_ROWS_SETTING
 from tests.llm.corpus import words_of
 
 
@@ -100,6 +101,16 @@ def test_the_number_of_ranges_follows_the_size_of_the_table(spark, tiny_partitio
     assert n_ranges(32) < n_ranges(500) < n_ranges(5000) == 16
 
 
+def test_tiny_ranges_share_a_task_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "20")
+    session.conf.set(MIN_ROWS_SETTING, "30")
+    rows = session.range(0, 100, 1, 1).selectExpr("nullif(id, 0) as n")
+    found = with_offsets(rows, ["n"], {"rank": F.lit(1)}).withColumn("task", F.spark_partition_id())
+    assert found.collect() == [(n or None, n, n // 30) for n in range(100)]
+
+
 def test_null_and_tied_rows_get_offsets_of_their_own(table, tiny_partitions):
     values = [None] * 30 + [n // 7 for n in range(300)]
     rows = table("n long", *((value,) for value in reversed(values)))
