@@ -43,7 +43,7 @@ from eventlens.llm.lookup import Lookup, broadcast_if_small, per_key
 from eventlens.llm.ragged import Ragged, matrix_rows
 from eventlens.llm.shingles import as_sets, shingles, spaced_words
 from eventlens.llm.tables import store_compactly
-from eventlens.llm.tiles import lowest_reachable, mixed_groups, overlaps, tiles
+from eventlens.llm.tiles import lowest_reachable, mixed_groups, overlaps, same_group, tiles
 
 SKETCH = "n_shingles bigint, set_hash binary, registers binary, bands array<bigint>"
 PAIR = ["node", "pivot", "chunk"]
@@ -143,8 +143,9 @@ class LinkRule:
         placed = matrix_rows(np.arange(BUCKETS) << 16 | registers).keep(registers.ravel() > 0)
         empty = (registers == 0).astype(np.float32)
         occupied = BUCKETS - empty @ empty.T
-        open_ = may_reach(self.threshold, overlaps(placed), occupied, sizes[:, None], sizes)
-        open_ &= labels[:, None] != labels
+        wanted = same_group(tile) & (labels[:, None] != labels)
+        agreeing = np.where(wanted, overlaps(placed), 0)
+        open_ = wanted & may_reach(self.threshold, agreeing, occupied, sizes[:, None], sizes)
         nodes = tile.select(["node", "label", "n_shingles"])
         groups = pa.array(lowest_reachable(open_, labels))
         return nodes.append_column("group", groups).filter(open_.any(axis=1))
@@ -153,7 +154,7 @@ class LinkRule:
         """At most one link per node, which together join all that the tile's texts connect."""
         sets, labels = self._sets(tile["text"].combine_chunks()), tile["label"].to_numpy()
         linked = self._reaches(overlaps(sets), sets.lengths()[:, None], sets.lengths())
-        lowest = lowest_reachable(linked, labels)
+        lowest = lowest_reachable(linked & same_group(tile), labels)
         return pa.table({"label": labels, "lowest": lowest}).filter(labels != lowest)
 
     def _sets(self, texts: pa.Array) -> Ragged:

@@ -1,6 +1,7 @@
 """Comparing the members of groups in tasks of bounded size, without a row for each pair."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -9,11 +10,15 @@ from eventlens.llm.ragged import Ragged
 
 MATRIX_COLUMNS = 2048
 
+# Small groups share a tile, about this many of them, since every tile costs a call to Python.
+GROUPS_PER_TILE = 16
+
 
 def mixed_groups(members: DataFrame, weight: Column, capacity: int) -> Lookup:
     """How to cut each ``group`` whose members have more than one ``label`` into chunks.
 
     A chunk weighs about ``capacity``. The heaviest label, the major one, gets chunks of its own.
+    A group ``is_small`` if ``GROUPS_PER_TILE`` of its kind fill half a chunk at most.
     """
     labels = members.groupBy("group", "label").agg(
         F.sum(weight).alias("weight"), F.count("*").alias("load")
@@ -23,6 +28,7 @@ def mixed_groups(members: DataFrame, weight: Column, capacity: int) -> Lookup:
         F.max(F.struct("weight", "label"))["label"].alias("major"),
         F.ceil(F.max("weight") / capacity).alias("major_chunks"),
         F.ceil((F.sum("weight") - F.max("weight")) / capacity).alias("minor_chunks"),
+        (F.sum("weight") * GROUPS_PER_TILE <= capacity / 2).alias("is_small"),
     )
     return Lookup(groups.where(F.col("minor_chunks") > 0), demand=groups)
 
@@ -31,7 +37,8 @@ def tiles(members: DataFrame, groups: Lookup, payload: DataFrame) -> GroupedData
     """Deal members, with the ``payload`` of their ``node``, into tiles of two chunks.
 
     Any two members of a group that differ in label meet in a tile. Chunks of the major label do
-    not meet each other, so a huge group with a few outsiders costs no more than its size.
+    not meet each other, so a huge group with a few outsiders costs no more than its size. Small
+    groups share tiles, where :func:`same_group` keeps them apart.
     """
     minor, major = F.col("plan.minor_chunks"), F.col("plan.major_chunks")
     is_major, spread = F.col("label") == F.col("plan.major"), F.xxhash64("node")
@@ -40,8 +47,16 @@ def tiles(members: DataFrame, groups: Lookup, payload: DataFrame) -> GroupedData
     planned = broadcast_if_small(groups.matching(members, F.col("group"), "plan"))
     dealt = planned.join(payload, "node")
     dealt = dealt.withColumn("partner", F.explode(F.array_remove(partners, own)))
-    tile = {"low": F.least(own, "partner"), "high": F.greatest(own, "partner")}
-    return dealt.withColumns(tile).drop("plan", "partner").groupBy("group", *tile)
+    hashed, n_packs = F.xxhash64("group"), groups.count // GROUPS_PER_TILE + 1
+    pack = F.when(F.col("plan.is_small"), F.pmod(hashed, n_packs)).otherwise(hashed)
+    tile = {"pack": pack, "low": F.least(own, "partner"), "high": F.greatest(own, "partner")}
+    return dealt.withColumns(tile).drop("plan", "partner").groupBy(*tile)
+
+
+def same_group(tile: pa.Table) -> np.ndarray:
+    """The matrix of whether each two rows of a tile are members of one group."""
+    groups = tile["group"].to_numpy()
+    return groups[:, None] == groups
 
 
 def overlaps(sets: Ragged) -> np.ndarray:

@@ -135,3 +135,14 @@ def test_members_with_different_labels_meet_in_a_small_tile(table):
     assert all(pair in met for pair in combinations(range(180), 2) if pair[1] >= 150)
     assert max(map(len, contents)) < 40
     assert len(contents) <= 3 * 15 + 3
+
+
+def test_small_groups_share_tiles_and_a_heavy_one_does_not(spark):
+    members = spark.range(640).selectExpr("id div 2 as group", "id as node", "id as label")
+    groups = mixed_groups(members, F.expr("if(group = 7, 40, 1)"), 100)
+    dealt = tiles(members, groups, members.select("node"))
+    contents = [sorted(row[-1]) for row in dealt.agg(F.collect_list("node")).collect()]
+
+    assert sorted(sum(contents, [])) == list(range(640))
+    assert all(node ^ 1 in nodes for nodes in contents for node in nodes)
+    assert [14, 15] in contents and len(contents) <= 22 and max(map(len, contents)) < 100
